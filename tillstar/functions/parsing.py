@@ -50,11 +50,15 @@ def parse_integer(text: Column) -> Column:
     return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
 
 
+def parse_decimal(text: Column) -> Column:
+    """ASCII digits with an optional sign, point and exponent, as a double."""
+    return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
+
+
 def parse_whole_part(text: Column) -> Column:
     """A decimal number such as "101.0" or "1e2", truncated toward zero to a bigint."""
-    number = F.when(text.rlike(_DECIMAL), text.try_cast("double"))
     # The cast alone would saturate 2**63 to the largest bigint.
-    return F.nullif(number, F.lit(2.0**63)).try_cast("bigint")
+    return F.nullif(parse_decimal(text), F.lit(2.0**63)).try_cast("bigint")
 
 
 def parse_date(text: Column) -> Column:

@@ -26,7 +26,8 @@ MIN_CONFIDENCE = 0.01
 
 def learn_links(transactions: DataFrame) -> DataFrame:
     """The ``confidence`` that a purchase of a ``source`` book has a ``target`` for its neighbour."""
-    both_ways = F.array(F.struct("source", "target"), F.struct(F.col("target").alias("source"), F.col("source").alias("target")))
+    backwards = F.struct(F.col("target").alias("source"), F.col("source").alias("target"))
+    both_ways = F.array(F.struct("source", "target"), backwards)
     neighbours = materialize(
         next_purchases(transactions)
         .select(F.inline(both_ways), "weight")

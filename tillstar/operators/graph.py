@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillstar.operators.joins import join_grouped
 from tillstar.sources.scratch import materialize
 
+_PASSES_BY_ID = 2
 _JUMPS_PER_PASS = 3
 _ITERATIONS_PER_PLAN = 5
 
@@ -17,14 +18,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Uses randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into its
     neighbour with the lowest hash, until no edge is left. Each pass shrinks the graph by a
-    constant share, so even a long chain takes only logarithmically many passes. Nodes that are
-    linked only to themselves are left out.
+    constant share, so even a long chain takes only logarithmically many passes. The first passes
+    go by the id itself, which folds a star around its lowest id at once, however large it is.
+    Nodes are bigints; those linked only to themselves are left out.
     """
     merges = []
     remaining = materialize(_simple(edges))
     while not remaining.isEmpty():
-        merges.append(_lowest_neighbours(remaining, seed=len(merges)))
-        remaining = materialize(_simple(_moved(_moved(remaining, "a", merges[-1]), "b", merges[-1])))
+        merge = _lowest_neighbours(remaining, passes_done=len(merges))
+        merges.append(merge)
+        remaining = materialize(_simple(_moved(_moved(remaining, "a", merge), "b", merge)))
     if not merges:
         return remaining.toDF("node", "component")
 
@@ -41,9 +44,11 @@ def _simple(edges: DataFrame) -> DataFrame:
     return ordered.where(F.col("a") != F.col("b")).distinct()
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """Per ``node``, the one it merges ``into``: the lowest by hash of itself and its neighbours."""
-    lot_a, lot_b = F.xxhash64("a", F.lit(seed)), F.xxhash64("b", F.lit(seed))
+def _lowest_neighbours(edges: DataFrame, passes_done: int) -> DataFrame:
+    """Per ``node``, the one it merges ``into``: the lowest of itself and its neighbours."""
+    lot_a, lot_b = (
+        F.col(end) if passes_done < _PASSES_BY_ID else F.xxhash64(end, F.lit(passes_done)) for end in "ab"
+    )
     ends = edges.select(
         F.explode(F.array("a", "b")).alias("node"),
         F.when(lot_a <= lot_b, F.col("a")).otherwise(F.col("b")).alias("into"),

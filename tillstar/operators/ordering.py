@@ -78,9 +78,11 @@ def running_max(rows: DataFrame, order: Order, value: Column, name: str) -> Data
     return _scan(rows, order, {name: value}, _MAXIMUM)
 
 
-def forward_fill(rows: DataFrame, order: Order, value: Column, name: str) -> DataFrame:
-    """Add ``value``, or where it is null the nearest earlier one that is not."""
-    return _scan(rows, order, {name: value}, _LAST_KNOWN)
+def forward_fill(
+    rows: DataFrame, order: Order, value: Column, name: str, within: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``value``, or where it is null the nearest earlier one of its group that is not."""
+    return _scan(rows, order, {name: value}, _LAST_KNOWN, within)
 
 
 def with_previous(

@@ -21,9 +21,10 @@ def top_k_per_group(rows: DataFrame, groups: Sequence[str], order: Order, k: int
     """The first k rows of each group, with their ``rank``.
 
     Spark applies the limit before the shuffle as well, so a hot group arrives with at most k rows
-    from each task.
+    from each task. It leaves that step out after a join on the same columns, even when the join is
+    then split for skew. Packing the group into a struct makes sure that the step is always there.
     """
-    rank = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
+    rank = F.row_number().over(Window.partitionBy(F.struct(*groups)).orderBy(*order))
     return rows.withColumn("rank", rank).where(F.col("rank") <= k)
 
 

@@ -6,7 +6,7 @@ repeated key is the last, and whose time a row without one borrows. Extra column
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -76,25 +76,30 @@ def clean_users(raw_users: DataFrame) -> DataFrame:
     return raw_users.where(is_usable_user()).withColumns(user_values())
 
 
-def fill_timestamps(raw_transactions: DataFrame, flag: str | None = None) -> DataFrame:
+def fill_timestamps(
+    raw_transactions: DataFrame, flag: str | None = None, within: Sequence[str] = ()
+) -> DataFrame:
     """Parse ``timestamp``; an unreadable one borrows the nearest readable time before it.
 
-    ``flag`` names an extra column that tells whether the time was borrowed.
+    ``flag`` names an extra column that tells whether the time was borrowed. Rows that differ in
+    the ``within`` columns, such as the files of different shops, do not lend to each other.
     """
     parsed = raw_transactions.withColumn("timestamp", own_time())
-    filled = forward_fill(parsed, ["line_no"], F.col("timestamp"), "_filled")
+    filled = forward_fill(parsed, ["line_no"], F.col("timestamp"), "_filled", within)
     if flag:
         filled = filled.withColumn(flag, F.col("timestamp").isNull() & F.col("_filled").isNotNull())
     return filled.withColumn("timestamp", F.col("_filled")).drop("_filled")
 
 
-def clean_transactions(raw_transactions: DataFrame, users: DataFrame) -> DataFrame:
+def clean_transactions(
+    raw_transactions: DataFrame, users: DataFrame, within: Sequence[str] = ()
+) -> DataFrame:
     """The paid sales of a named book to one of the cleaned ``users``, with typed ids and times.
 
     Times are filled first, so a row that is then dropped still lends its time. Refunds are dropped
     and not netted, books are not looked up, and repeated transaction ids stay.
     """
-    typed = fill_timestamps(raw_transactions.withColumns(transaction_ids()))
+    typed = fill_timestamps(raw_transactions.withColumns(transaction_ids()), within=within)
     amount = F.col("amount")
     sales = typed.where(is_finite(amount) & (amount > ZERO_TOLERANCE) & (F.col("book_id") != NO_BOOK))
     known_users = users.select(F.col("id").alias("user_id")).distinct()

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators import profiles
-from tillstar.operators.joins import join_grouped
 
 DATASET_KEY = ["shop_id", "dataset"]
 PROFILE_KEY = [*DATASET_KEY, "run_date"]

@@ -132,6 +132,51 @@ UNION ALL SELECT transaction_id, 'book_id', book_id FROM sales
 ANTI JOIN (SELECT book_id FROM oltp_books UNION SELECT book_id FROM next_books) USING (book_id)"""
 
 
+def load_preflight(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rule of the operational tables that the delivery would break; a load stops at the first."""
+    delivered = operational_sources(next_delivery(spark, data_dir))
+    return rules.preflight(delivered, lambda spec: stored(spark, data_dir, spec))
+
+
+_PREFLIGHT_COUNTS = {
+    "users": {
+        "not_null(id)": "merged_users WHERE id IS NULL",
+        "not_null(name)": "merged_users WHERE name IS NULL",
+    },
+    "books": {
+        "types": "converted_books WHERE NOT fits",
+        "not_null(book_id)": "merged_books WHERE book_id IS NULL",
+        "not_null(title)": "merged_books WHERE title IS NULL",
+        "range(base_price)": "merged_books WHERE base_price < 0",
+        "range(pages)": "merged_books WHERE pages < 0",
+        "unique(isbn)": "(FROM merged_books QUALIFY count(isbn) OVER (PARTITION BY isbn) > 1)",
+    },
+    "transactions": {
+        "types": "transactions WHERE amount IS NULL",
+        "not_null(transaction_id)": "merged_sales WHERE transaction_id IS NULL",
+        "not_null(amount)": "merged_sales WHERE amount IS NULL",
+        "not_null(timestamp)": 'merged_sales WHERE "timestamp" IS NULL',
+        "range(amount)": "merged_sales WHERE amount < 0",
+        "parent(user_id)": "merged_sales ANTI JOIN merged_users ON user_id = id",
+        "parent(book_id)": "merged_sales ANTI JOIN merged_books USING (book_id)",
+    },
+}
+LOAD_PREFLIGHT_SQL = f"""
+WITH {_ROWS_TO_STORE_SQL},
+converted_books AS (
+  SELECT converted.*, title, isbn FROM books JOIN ({CONFORM_TYPES_SQL}) converted USING (line_no)),
+merged_users AS ({merged("oltp_users", "FROM users", "id")}),
+merged_books AS ({merged("oltp_books", "FROM converted_books", "book_id")}),
+merged_sales AS ({merged("oltp_transactions", "FROM transactions", "transaction_id")})
+""" + " UNION ALL ".join(
+    f"""
+SELECT 'oltp.{table}' AS table_name, '{rule}' AS rule, count(*) AS num_rows
+FROM {offenders} HAVING num_rows > 0"""
+    for table, counts in _PREFLIGHT_COUNTS.items()
+    for rule, offenders in counts.items()
+)
+
+
 def warehouse_load_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivery's good rows, and list those set aside because they would stop the load."""
     cleaned = operational_sources(next_delivery(spark, data_dir))

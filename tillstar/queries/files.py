@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.jobs.transform import INPUT_TYPES
-from tillstar.operators.joins import union_labelled
-from tillstar.queries.inputs import read_table, stored
+from tillstar.operators.joins import union_all, union_labelled
+from tillstar.plans import shops
+from tillstar.queries.inputs import full_delivery, next_delivery, read_table, stored
 from tillstar.sources import csv_files, csv_text
 from tillstar.sources.lookup import LookupStore
 from tillstar.sources.parquet import write_dataset
 from tillstar.sources.scratch import materialize, scratch_path
-from tillstar.warehouse.specs import TRANSACTIONS
+from tillstar.warehouse.specs import TRANSACTIONS, USERS
 
 log = logging.getLogger(__name__)
 
@@ -44,7 +45,7 @@ def scan_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     refused = write_dataset(csv_text.refused_files(parsed), report_path).count()
     if refused:
         log.warning("refused %d malformed files, listed in %s", refused, report_path)
-    return csv_text.records_by_name(parsed, list(INPUT_TYPES["transactions"]))
+    return csv_text.records_by_name(parsed, shops.TRANSACTION_COLUMNS)
 
 
 def refused_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +58,33 @@ def infer_csv_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_text.infer_schemas(_shop_files(spark, data_dir))
 
 
+def resent_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that repeat an earlier file of their shop, and would double its sales if loaded."""
+    return shops.resent_files(read_table(spark, data_dir, "csv_files"))
+
+
+RESENT_CSV_FILES_SQL = """
+SELECT file_id, shop_id, delivered_at,
+  first(file_id) OVER (PARTITION BY shop_id, content ORDER BY delivered_at, file_id) AS first_file_id
+FROM csv_files WHERE content <> '' QUALIFY file_id <> first_file_id"""
+
+
+def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns that each file has gained or lost against the first file of its shop."""
+    return shops.header_changes(_shop_files(spark, data_dir))
+
+
+def shop_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each branch shop's revenue, transactions and active users per day, from the files it sent."""
+    known = (
+        stored(spark, data_dir, USERS),
+        full_delivery(spark, data_dir).users,
+        next_delivery(spark, data_dir).users,
+    )
+    users = union_all(rows.select("id") for rows in known)
+    return shops.daily_sales(read_table(spark, data_dir, "csv_files"), users)
+
+
 def lookup_layout(
     spark: SparkSession,
     data_dir: str,

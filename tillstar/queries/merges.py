@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.operators.joins import union_labelled
 from tillstar.operators.merge import change_summary
-from tillstar.plans import summaries
 from tillstar.queries.cleaning import (
     CLEAN_NEXT_TRANSACTIONS_SQL,
     CLEAN_NEXT_USERS_SQL,

@@ -6,12 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.operators.joins import union_labelled
 from tillstar.plans import quality, star, summaries
-from tillstar.queries.cleaning import (
-    CLEAN_TRANSACTIONS_SQL,
-    CLEAN_USERS_SQL,
-    typed_transactions_sql,
-    typed_users_sql,
-)
+from tillstar.queries.cleaning import CLEAN_TRANSACTIONS_SQL, typed_transactions_sql, typed_users_sql
 from tillstar.queries.inputs import full_delivery, read_table
 from tillstar.queries.sql_text import exact_sum
 from tillstar.queries.star import (

@@ -12,18 +12,25 @@ from pyspark.sql import SparkSession
 Key = TypeVar("Key")
 Result = TypeVar("Result")
 
-# Results never depend on these settings; the plans count on them to spread hot keys.
-PLANNER_SETTINGS = {
+# Results never depend on these settings; the jobs count on them at scale.
+SCALE_SETTINGS = {
     # Split a hot key's join partition even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Start splitting as soon as there is more than one partition's worth to split.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     # Apply a per-group limit before the shuffle, up to the largest limit a request may name.
     "spark.sql.optimizer.windowGroupLimitThreshold": "5000",
+    # Keep streaming state off the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
 def tune(spark: SparkSession) -> SparkSession:
-    """Apply the planner settings that the session's owner has left open."""
-    for name, value in PLANNER_SETTINGS.items():
+    """Apply those ``SCALE_SETTINGS`` that the session's owner has left open."""
+    for name, value in SCALE_SETTINGS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark

@@ -7,7 +7,7 @@ A quote inside a quoted field is doubled and a backslash is ordinary. An empty f
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,7 +24,7 @@ from tillstar.sources.scratch import materialize
 LINE_NO = "line_no"
 
 # Up to this many input splits, their offsets are broadcast; beyond it they join by a shuffle.
-MAX_BROADCAST_SPLITS = 2_000_000
+MAX_BROADCAST_SPLITS = 1_000_000
 
 _DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 _SPLIT, _READ_ORDER, _RAGGED = "_split", "_read_order", "_ragged_record"
@@ -65,17 +65,20 @@ def read_csv(
     """
     landed = materialize(_scan(spark, path, line_breaks_in_values))
     names = [name for name in landed.columns if name not in (_SPLIT, _READ_ORDER, _RAGGED)]
-    overlong = F.count_if(F.array_size(split_fields(F.col(_RAGGED))) > len(names))
-    chosen = F.array(*[_column_type(name, (types or {}).get(name)) for name in names])
-    num_overlong, found_types = landed.agg(overlong, chosen).first()
-    if num_overlong:
-        raise UnreadableDelivery(f"{num_overlong} records in {path} are longer than the header")
+    types = types or {}
+    inferred = [name for name in names if types.get(name) != "string"]
+    splits = materialize(_describe_splits(landed, len(names), inferred))
 
-    typed = [
-        column(name) if kind == "string" else blank_to_null(column(name)).cast(kind).alias(name)
-        for name, kind in zip(names, found_types)
-    ]
-    return _with_line_numbers(landed).select(LINE_NO, *typed)
+    chosen = [_column_type(index, types.get(name)) for index, name in enumerate(inferred)]
+    num_splits, overlong, *kinds = splits.agg(F.count("*"), F.sum("overlong"), *chosen).first()
+    if overlong:
+        raise UnreadableDelivery(f"{overlong} records in {path} are longer than the header")
+
+    typed = {
+        name: blank_to_null(column(name)).cast(kind) for name, kind in zip(inferred, kinds) if kind != "string"
+    }
+    numbered = _with_line_numbers(landed, splits, num_splits)
+    return numbered.select(LINE_NO, *[typed.get(name, column(name)).alias(name) for name in names])
 
 
 def _scan(spark: SparkSession, path: str, line_breaks_in_values: bool) -> DataFrame:
@@ -98,26 +101,32 @@ def _scan(spark: SparkSession, path: str, line_breaks_in_values: bool) -> DataFr
     return records.withColumns({_SPLIT: split, _READ_ORDER: F.monotonically_increasing_id()})
 
 
-def _column_type(name: str, declared: str | None) -> Column:
-    """Aggregate: the name of the type that a text column gets."""
-    if declared == "string":
-        return F.lit(declared)
-    bits = F.bit_and(type_bits(column(name), allow_not_finite=True))
+def _describe_splits(landed: DataFrame, width: int, inferred: Sequence[str]) -> DataFrame:
+    """Per input split: its records, and the ``type_bits`` common to each column to be typed."""
+    bits = [F.bit_and(type_bits(column(name), allow_not_finite=True)) for name in inferred]
+    return landed.groupBy(_SPLIT).agg(
+        F.count("*").alias("records"),
+        F.max(_READ_ORDER).alias("last"),
+        F.count_if(F.array_size(split_fields(F.col(_RAGGED))) > width).alias("overlong"),
+        F.array(*bits).cast("array<int>").alias("bits"),
+    )
+
+
+def _column_type(index: int, declared: str | None) -> Column:
+    """Aggregate over the splits: the name of the type that a column gets."""
+    bits = F.bit_and(F.col("bits")[index])
     if declared is None:
         return narrowest_type(bits)
     return F.when(bits.bitwiseAND(TYPE_BITS[declared]) == 0, narrowest_type(bits)).otherwise(declared)
 
 
-def _with_line_numbers(landed: DataFrame) -> DataFrame:
+def _with_line_numbers(landed: DataFrame, splits: DataFrame, num_splits: int) -> DataFrame:
     """Number the records without moving them: each split only needs to know where it starts."""
-    splits = materialize(
-        landed.groupBy(_SPLIT).agg(F.count("*").alias("records"), F.max(_READ_ORDER).alias("last"))
-    )
     order = [_numbers_by_value(F.col(_SPLIT)["file_path"]), _SPLIT]
     counted = running_totals(splits, order, {"records_so_far": F.col("records")})
     offset = (F.col("records_so_far") - F.col("last")).alias("_offset")
     offsets = materialize(counted.select(_SPLIT, offset))
-    if offsets.count() <= MAX_BROADCAST_SPLITS:
+    if num_splits <= MAX_BROADCAST_SPLITS:
         offsets = F.broadcast(offsets)
     return landed.join(offsets, _SPLIT).withColumn(LINE_NO, F.col(_READ_ORDER) + F.col("_offset"))
 

@@ -26,6 +26,9 @@ class Folder:
         self.path = path.rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        if self._system.getUri().getScheme() == "file":
+            # Hadoop's local checksum files would make a file unreadable once it is edited by hand.
+            self._system = self._system.getRawFileSystem()
 
     def path_of(self, name: str) -> str:
         """The full path of something in this folder."""

@@ -20,7 +20,7 @@ from tillstar.functions.calendar import local_time
 from tillstar.session import side_by_side
 from tillstar.sources.files import Folder
 
-_LAYOUT, _SHELF = "layout.json", "shelf"
+_LAYOUT, _SHELF, _DAY = "layout.json", "shelf", "_day"
 
 
 class LookupStore:
@@ -30,19 +30,21 @@ class LookupStore:
         self._spark = spark
         self._folder = Folder(spark, location)
 
-    def write(self, rows: DataFrame, keys: Sequence[str], time: str, buckets: int = 0) -> None:
+    def write(self, rows: DataFrame, keys: Sequence[str], time: str, buckets: int | None = None) -> None:
         """Fill an unused location. By default a key has one bucket per shuffle partition."""
         buckets = buckets or int(self._spark.conf.get("spark.sql.shuffle.partitions"))
+        # Spark does not test zoneless times against Parquet's statistics, but it does test dates.
+        dated = rows.withColumn(_DAY, F.to_date(time))
 
         def write_copy(column: str, shelf: Column) -> None:
             # Rebalancing splits the folder of a hot key or month over many tasks.
-            shelved = rows.withColumn(_SHELF, shelf).hint("rebalance", _SHELF)
+            shelved = dated.withColumn(_SHELF, shelf).hint("rebalance", _SHELF)
             writer = shelved.sortWithinPartitions(_SHELF, column).write.partitionBy(_SHELF)
             writer.parquet(self._folder.path_of(f"by_{column}"))
 
         shelves = {key: _bucket(F.col(key), buckets) for key in keys} | {time: _month(F.col(time))}
         side_by_side(self._spark, {name: partial(write_copy, name, shelves[name]) for name in shelves})
-        layout = {"schema": rows.schema.jsonValue(), "time": time, "buckets": buckets}
+        layout = {"schema": dated.schema.jsonValue(), "time": time, "buckets": buckets}
         self._folder.create_json(_LAYOUT, layout)
 
     def by_key(self, key: str, value: Any) -> DataFrame:
@@ -55,7 +57,8 @@ class LookupStore:
         """The rows from ``start`` up to, but excluding, ``end``."""
         time, low, high = self._layout["time"], local_time(start), local_time(end)
         in_months = F.col(_SHELF).between(_month(low), _month(high))
-        return self._search(time, in_months & (F.col(time) >= low) & (F.col(time) < high))
+        in_days = F.col(_DAY).between(start.date(), end.date())
+        return self._search(time, in_months & in_days & (F.col(time) >= low) & (F.col(time) < high))
 
     @cached_property
     def _layout(self) -> dict[str, Any]:
@@ -67,7 +70,7 @@ class LookupStore:
 
     def _search(self, column: str, condition: Column) -> DataFrame:
         reader = self._spark.read.schema(self._schema.add(_SHELF, IntegerType()))
-        return reader.parquet(self._folder.path_of(f"by_{column}")).where(condition).drop(_SHELF)
+        return reader.parquet(self._folder.path_of(f"by_{column}")).where(condition).drop(_SHELF, _DAY)
 
 
 def _bucket(key: Column, buckets: int) -> Column:

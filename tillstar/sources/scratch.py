@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import threading
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +13,7 @@ from tillstar.sources.files import Folder, OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_roots: dict[tuple[str, str], str] = {}
+_roots: dict[tuple[str, str], OwnFolder] = {}
 _roots_lock = threading.Lock()
 
 
@@ -27,16 +28,19 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path inside this application's own folder, which goes when the application ends."""
+def _own_folder(spark: SparkSession, label: str) -> OwnFolder:
     with _roots_lock:
         shared = _shared_folder(spark)
         owner = (spark.sparkContext.applicationId, shared)
         if owner not in _roots:
-            root = OwnFolder(Folder(spark, shared), "tillstar")
-            root.remove_at_exit()
-            _roots[owner] = root.path
-    return f"{_roots[owner]}/{label}-{uuid.uuid4().hex}"
+            _roots[owner] = OwnFolder(Folder(spark, shared), "tillstar")
+            _roots[owner].remove_at_exit()
+    return OwnFolder(_roots[owner], label)
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path inside this application's own folder, which goes when the application ends."""
+    return _own_folder(spark, label).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -45,7 +49,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage like ``checkpoint``, and leaves later plans with column pruning and a
     true size to choose join strategies by.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "rows")
+    return _written(rows, scratch_path(rows.sparkSession, "rows"))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """The same for the length of a block, so that a job which never ends leaves nothing behind."""
+    folder = _own_folder(rows.sparkSession, "rows")
+    try:
+        yield _written(rows, folder.path)
+    finally:
+        folder.remove()
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

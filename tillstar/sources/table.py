@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from tillstar.operators import merge
 from tillstar.operators.joins import matching
 from tillstar.sources.files import Folder, OwnFolder
-from tillstar.sources.scratch import materialize
+from tillstar.sources.scratch import materialized
 
 _VERSIONS = "_versions"
 
@@ -89,13 +89,13 @@ class StoredTable:
     ) -> Draft:
         """Draft the table, new if absent, with a source merged in as by ``merge.upsert``."""
         merge.require_columns(source, keys)
-        source = materialize(source)
-        if not self.exists():
-            return self.replace(source.repartitionByRange(*keys))
-        return self.rewrite(
-            source.select(*keys),
-            lambda stored: merge.upsert(stored, source, keys, update_columns, add_columns),
-        )
+        with materialized(source) as rows:
+            if not self.exists():
+                return self.replace(rows.repartitionByRange(*keys))
+            return self.rewrite(
+                rows.select(*keys),
+                lambda stored: merge.upsert(stored, rows, keys, update_columns, add_columns),
+            )
 
     def unused_paths(self) -> list[str]:
         """Files and folders that the table no longer needs, for a retention job to remove."""

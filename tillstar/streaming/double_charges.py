@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillstar.functions.calendar import MICROS_PER_SECOND, epoch_micros
 from tillstar.plans.quality import double_charges
-from tillstar.sources.files import OwnFolder
+from tillstar.sources.files import Folder, OwnFolder
 from tillstar.sources.table import Draft, StoredTable
 from tillstar.streaming.sink import Notes, into_table
 
@@ -18,16 +18,17 @@ def flag_double_charges(sales: DataFrame, table: StoredTable, within_seconds: in
 
     All that is remembered between batches is the tail: the sales within reach of the latest one.
     """
+    tails = Folder(table.spark, table.folder.path_of("_tails"))
 
     def apply(batch: DataFrame, notes: Notes) -> tuple[Draft, Notes]:
         recent = batch.withColumn("is_new", F.lit(True))
         if "tail" in notes:
-            earlier = table.spark.read.schema(batch.schema).parquet(table.folder.path_of(notes["tail"]))
+            earlier = table.spark.read.schema(batch.schema).parquet(tails.path_of(notes["tail"]))
             recent = recent.unionByName(earlier.withColumn("is_new", F.lit(False)))
 
         micros = epoch_micros(F.col("timestamp"))
-        reach = F.lit(recent.agg(F.max(micros)).first()[0]) - within_seconds * MICROS_PER_SECOND
-        tail = OwnFolder(table.folder, "_checkpoint/tails/tail")
+        reach = recent.agg(F.max(micros)).scalar() - within_seconds * MICROS_PER_SECOND
+        tail = OwnFolder(tails, "tail")
         recent.where(micros >= reach).drop("is_new").write.parquet(tail.path)
 
         flagged = double_charges(recent, within_seconds).where("is_new").drop("is_new")

@@ -32,7 +32,7 @@ def restore(warehouse: Warehouse, snapshots: Mapping[TableSpec, DataFrame]) -> W
 
     def fill(spec: TableSpec) -> None:
         rows = snapshots[spec].to(spec.schema)
-        warehouse.table(spec).replace(rows).publish(primary_key=spec.key)
+        warehouse.table(spec).replace(rows).publish(**spec.rules)
 
     side_by_side(warehouse.spark, {spec: partial(fill, spec) for spec in snapshots})
     return warehouse
@@ -107,8 +107,9 @@ def upsert_with_summary(warehouse: Warehouse, summary: StoredTable, delivered: D
     merged = transactions.rewrite(source.select(key), lambda rows: merge.upsert(rows, source, key))
     sales = matching(merged.read().select("*", summaries.sales_date()), touched)
     recounted = materialize(summaries.daily_book_sales(sales.drop("date")))
-    summary.rewrite(
-        touched,
-        lambda rows: not_matching(rows, touched).unionByName(recounted).repartitionByRange(*touched.columns),
-    ).publish()
+
+    def with_recounts(rows: DataFrame) -> DataFrame:
+        return not_matching(rows, touched).unionByName(recounted).repartitionByRange(*touched.columns)
+
+    summary.rewrite(touched, with_recounts).publish()
     merged.publish()

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import logging
+from collections import ChainMap
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillstar.errors import RuleViolation
 from tillstar.operators import merge
@@ -35,7 +35,7 @@ class LoadResult:
 
     loaded: Sequence[TableSpec] = ()
     rejected: TableSpec | None = None
-    broken_rules: Sequence[str] = field(default_factory=list)
+    broken_rules: Sequence[str] = ()
 
     def statuses(self) -> dict[str, str]:
         """Per table name, "loaded", "rejected" or "skipped"."""
@@ -55,31 +55,39 @@ class _Candidate(NamedTuple):
     converted: DataFrame
 
 
+class _Checked(NamedTuple):
+    """A table's draft, with the rules that it breaks."""
+
+    draft: Draft
+    broken_rules: list[str]
+
+
 def load_warehouse(
     warehouse: Warehouse, processed: Processed, before_publish: BeforePublish | None = None
 ) -> LoadResult:
     """Merge the three operational tables, then replace the six analytic ones.
 
-    The tables of a namespace are drafted and checked side by side, and published parents first.
+    All nine are drafted and checked side by side, then published in quick succession, parents first.
     The first table that breaks a rule is rejected and keeps its rows, as do all tables after it.
     ``before_publish`` is called for each table once it is written and checked.
     """
     warehouse.create()
-    loaded = []
-    for draft_namespace in (_draft_operational, _draft_analytic):
-        candidates = draft_namespace(warehouse, processed)
-        checks = {spec: partial(_broken_rules, spec, candidates) for spec in candidates}
-        for spec, broken in side_by_side(warehouse.spark, checks).items():
-            if broken:
-                for unpublished in candidates.keys() - loaded:
-                    candidates[unpublished].draft.discard()
-                log.error("%s is rejected: it would break %s", spec.name, ", ".join(broken))
-                return LoadResult(loaded, spec, broken)
-            if before_publish:
-                before_publish(spec)
-            candidates[spec].draft.publish()
-            loaded.append(spec)
-    return LoadResult(loaded)
+    drafting = {
+        "oltp": lambda: _checked(_draft_operational(warehouse, processed)),
+        "olap": lambda: _checked(_draft_analytic(warehouse, processed)),
+    }
+    pending = ChainMap(*side_by_side(warehouse.spark, drafting).values())
+    for position, spec in enumerate(specs.ALL_TABLES):
+        draft, broken_rules = pending[spec]
+        if broken_rules:
+            log.error("%s is rejected: it would break %s", spec.name, ", ".join(broken_rules))
+            for unpublished in specs.ALL_TABLES[position:]:
+                pending[unpublished].draft.discard()
+            return LoadResult(specs.ALL_TABLES[:position], spec, broken_rules)
+        if before_publish:
+            before_publish(spec)
+        draft.publish()
+    return LoadResult(specs.ALL_TABLES)
 
 
 def refresh_star(warehouse: Warehouse, processed: Processed) -> None:
@@ -126,10 +134,11 @@ def build_analytic(
             specs.DIM_DATE: lambda: star.dim_date(processed.transactions),
         }
     )
-    users, books = tables[specs.DIM_USER], tables[specs.DIM_BOOK]
+    fact = star.fact_transactions(processed.transactions, tables[specs.DIM_USER], tables[specs.DIM_BOOK])
     return tables | stored(
         {
-            specs.FACT_TRANSACTIONS: lambda: star.fact_transactions(processed.transactions, users, books),
+            # Sorted by user, a purchase history needs only a page or two of each file.
+            specs.FACT_TRANSACTIONS: lambda: fact.sortWithinPartitions("user_sk"),
             specs.FACT_DAILY_SALES: lambda: processed.daily_sales,
             specs.FACT_BOOK_SALES: lambda: processed.book_sales,
         }
@@ -161,8 +170,12 @@ def _draft_analytic(warehouse: Warehouse, processed: Processed) -> dict[TableSpe
     return {spec: candidates[spec] for spec in build_analytic(processed, store)}
 
 
-def _broken_rules(spec: TableSpec, candidates: Mapping[TableSpec, _Candidate]) -> list[str]:
-    draft, converted = candidates[spec]
-    misfits = converted.where(~F.col(FITS)).groupBy(F.lit("types")).count()
-    broken = rules.violations(draft.read(), spec, lambda parent: candidates[parent].draft.read())
-    return sorted(f"{rule} in {count} rows" for rule, count in broken.union(misfits).collect())
+def _checked(candidates: Mapping[TableSpec, _Candidate]) -> dict[TableSpec, _Checked]:
+    """Check a namespace's drafts, each against the drafts of its parents."""
+    contents = {spec: candidate.draft.read() for spec, candidate in candidates.items()}
+    findings = {
+        spec.name: rules.offences(contents[spec], candidate.converted, spec, contents.get)
+        for spec, candidate in candidates.items()
+    }
+    broken = rules.broken_rules(findings)
+    return {spec: _Checked(candidate.draft, broken[spec.name]) for spec, candidate in candidates.items()}

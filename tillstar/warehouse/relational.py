@@ -41,7 +41,7 @@ class DatabaseWarehouse:
 
 
 class _Rejected(Exception):
-    """Carries the table that broke a rule, and the rule."""
+    """Carries a table and the rules that it broke."""
 
 
 def load_database(
@@ -53,16 +53,15 @@ def load_database(
     try:
         for spec, delivered in operational_sources(processed).items():
             with _blamed_on(spec):
-                source = _fitting(rules.rows_to_store(delivered, spec), spec)
+                source = _vetted(rules.rows_to_store(delivered, spec), spec)
                 if before_publish:
                     before_publish(spec)
                 warehouse.database.upsert(spec.name, source, [spec.key])
             loaded.append(spec)
-        star = build_analytic(processed, lambda spec, rows: _fitting(conform(rows, spec.columns), spec))
+        star = build_analytic(processed, lambda spec, rows: _vetted(conform(rows, spec.columns), spec))
         _replace_together(warehouse.database, star, before_publish)
     except _Rejected as rejection:
-        spec, rule = rejection.args
-        return LoadResult(loaded, spec, [rule])
+        return LoadResult(loaded, *rejection.args)
     return LoadResult([*loaded, *star])
 
 
@@ -71,14 +70,15 @@ def _blamed_on(spec: TableSpec) -> Iterator[None]:
     try:
         yield
     except RuleViolation as violation:
-        raise _Rejected(spec, str(violation)) from violation
+        raise _Rejected(spec, [str(violation)]) from violation
 
 
-def _fitting(converted: DataFrame, spec: TableSpec) -> DataFrame:
+def _vetted(converted: DataFrame, spec: TableSpec) -> DataFrame:
+    """The rows to send. What a row can break on its own is found here, before the database is busied."""
     rows = materialize(converted)
-    misfits = rows.where(~F.col(FITS)).count()
-    if misfits:
-        raise _Rejected(spec, f"types in {misfits} rows")
+    broken = rules.broken_rules({spec.name: rules.row_offences(rows, rows, spec)})[spec.name]
+    if broken:
+        raise _Rejected(spec, broken)
     return rows.select(*[name for name in spec.columns if name in rows.columns])
 
 

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators import constraints
 from tillstar.operators.dedupe import keep_last, keep_last_or_unkeyed
-from tillstar.operators.joins import union_all
-from tillstar.operators.merge import require_columns
+from tillstar.operators.joins import union_all, union_labelled
+from tillstar.operators.merge import require_columns, upsert
+from tillstar.sources.scratch import materialize
 from tillstar.warehouse.specs import TableSpec
 
 ReadTable = Callable[[TableSpec], DataFrame]
@@ -30,22 +33,52 @@ def merge_source(delivered: DataFrame, spec: TableSpec) -> DataFrame:
     return constraints.conform(last, spec.columns).select(*supplied)
 
 
-def violations(rows: DataFrame, spec: TableSpec, read_parent: ReadTable) -> DataFrame:
-    """Each ``rule`` that a table's content breaks, with the number of offending rows."""
-    found = union_all([_row_violations(rows, spec), *_key_violations(rows, spec, read_parent)])
-    return found.groupBy("rule").agg(F.sum("num_rows").alias("num_rows"))
+def offences(rows: DataFrame, converted: DataFrame, spec: TableSpec, read_parent: ReadTable) -> DataFrame:
+    """Each offence in a table's content: the ``rule`` broken, and by how many rows (``num_rows``).
 
+    ``converted`` are the new rows among them, with ``fits``; one that does not fit breaks "types".
+    """
+    return union_all([row_offences(rows, converted, spec), *_key_offences(rows, spec, read_parent)])
 
-def _row_violations(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """The rules that a row can break on its own, all tested in one pass."""
-    tests = {f"not_null({name})": F.col(name).isNull() for name in spec.required}
-    tests |= {f"range({rule.column})": rule.is_broken() for rule in spec.bounds}
+
+def row_offences(rows: DataFrame, converted: DataFrame, spec: TableSpec) -> DataFrame:
+    """Those ``offences`` that a row commits on its own, in the columns that it has."""
+    tests = {f"not_null({name})": F.isnull(name) for name in spec.required if name in rows.columns}
+    tests |= {f"range({rule.column})": rule.is_broken() for rule in spec.bounds if rule.column in rows.columns}
     broken = F.array(*[F.when(test, rule) for rule, test in tests.items()])
-    offenders = rows.where(F.greatest(F.lit(False), *tests.values()))
-    return offenders.select(F.explode(broken).alias("rule"), F.lit(1).alias("num_rows")).dropna()
+    offenders = rows.where(reduce(or_, tests.values()))
+    found = offenders.select(F.explode(broken).alias("rule"), F.lit(1).alias("num_rows")).dropna()
+    return found.union(converted.where(~F.col(constraints.FITS)).select(F.lit("types"), F.lit(1)))
+
+
+def tally(offences_by_table: Mapping[str, DataFrame]) -> DataFrame:
+    """The number of offending rows per ``table_name`` and broken ``rule``."""
+    labelled = union_labelled("table_name", offences_by_table)
+    return labelled.groupBy("table_name", "rule").agg(F.sum("num_rows").alias("num_rows"))
+
+
+def broken_rules(offences_by_table: Mapping[str, DataFrame]) -> dict[str, list[str]]:
+    """The ``tally`` in words, per table name."""
+    found = {table: [] for table in offences_by_table}
+    for table, rule, count in sorted(tally(offences_by_table).collect()):
+        found[table].append(f"{rule} in {count} rows")
+    return found
+
+
+def preflight(delivered: Mapping[TableSpec, DataFrame], read_stored: ReadTable) -> DataFrame:
+    """The ``tally`` of the tables as they would be with the delivered rows merged in."""
+    sources = {spec: materialize(rows_to_store(rows, spec)) for spec, rows in delivered.items()}
+
+    def merged(spec: TableSpec) -> DataFrame:
+        source, has_key = sources[spec], F.col(spec.key).isNotNull()
+        keyed = upsert(read_stored(spec), source.where(has_key), [spec.key])
+        return materialize(keyed.unionByName(source.where(~has_key), allowMissingColumns=True))
+
+    tables = {spec: merged(spec) for spec in sources}
+    return tally({spec.name: offences(tables[spec], sources[spec], spec, tables.get) for spec in tables})
 
 
-def _key_violations(rows: DataFrame, spec: TableSpec, read_parent: ReadTable) -> Iterator[DataFrame]:
+def _key_offences(rows: DataFrame, spec: TableSpec, read_parent: ReadTable) -> Iterator[DataFrame]:
     for name in (spec.key, *spec.unique):
         repeats = constraints.repeated_values(rows, name)
         yield repeats.select(F.lit(f"unique({name})").alias("rule"), "num_rows")

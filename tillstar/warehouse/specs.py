@@ -6,7 +6,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
+from typing import Any
 
 from pyspark.sql.types import StructType
 
@@ -40,6 +41,17 @@ class TableSpec:
         """All columns that may not be null."""
         return [self.key, *self.not_null]
 
+    @property
+    def rules(self) -> dict[str, Any]:
+        """The rules as plain values, to be stored with the table."""
+        return {
+            "primary_key": self.key,
+            "not_null": list(self.not_null),
+            "unique": list(self.unique),
+            "bounds": [asdict(rule) for rule in self.bounds],
+            "parents": {column: parent.name for column, parent in self.parents.items()},
+        }
+
     @property
     def schema(self) -> StructType:
         """The columns as a Spark schema."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,12 +36,16 @@ class Warehouse:
     def create(self) -> Warehouse:
         """Create the namespaces and tables that are absent. Existing tables keep their rows."""
         for spec in ALL_TABLES:
-            self.table(spec).create(spec.schema, primary_key=spec.key)
+            self.table(spec).create(spec.schema, **spec.rules)
         return self
 
     def connect(self) -> None:
         """Raise ``WarehouseUnreachable`` unless there is a warehouse at the location."""
-        if not self.table_names():
+        try:
+            found = self.table_names()
+        except Py4JJavaError as error:
+            raise WarehouseUnreachable(self.location) from error
+        if not found:
             raise WarehouseUnreachable(self.location)
 
     def table_names(self) -> list[str]:
