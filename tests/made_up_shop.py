@@ -51,7 +51,9 @@ KEY_REQUESTS = (
     "request_id bigint, request_type string, user_id bigint, new_user_id bigint, book_id bigint,"
     " new_book_id bigint"
 )
-SNAPSHOTS = "shop_id bigint, dataset string, run_date date, name string, type string, nullable boolean"
+SNAPSHOTS = (
+    "shop_id bigint, dataset string, run_date date, name string, type string, nullable boolean"
+)
 COLUMNS = {
     "raw_users": RAW_USERS,
     "raw_books": RAW_BOOKS,

@@ -25,7 +25,11 @@ SALES = [
 
 def delivery(spark, users=USERS, books=BOOKS, sales=SALES):
     """The records as a delivery, in the order given."""
-    inputs = {"users": (RAW_USERS, users), "books": (RAW_BOOKS, books), "transactions": (RAW_TRANSACTIONS, sales)}
+    inputs = {
+        "users": (RAW_USERS, users),
+        "books": (RAW_BOOKS, books),
+        "transactions": (RAW_TRANSACTIONS, sales),
+    }
 
     def read(name):
         columns, records = inputs[name]

@@ -28,7 +28,7 @@ def rows_of(result):
     return sorted(ordered_rows(result), key=lambda row: [(v is not None, v) for v in row])
 
 
-def duck(data_dir):
+def _connect(data_dir):
     """A DuckDB connection with a view of every table in a folder."""
     connection = duckdb.connect()
     for path in Path(data_dir).glob("*.parquet"):
@@ -36,6 +36,11 @@ def duck(data_dir):
     return connection
 
 
+def sql_rows(data_dir, statement):
+    """The rows that DuckDB gives for a statement over a folder's tables."""
+    return _connect(data_dir).execute(statement).fetchall()
+
+
 def assert_same_rows(actual, expected):
     """Equal as multisets of tuples, with floats equal to twelve digits."""
 
@@ -54,7 +59,7 @@ def assert_same_rows(actual, expected):
 
 def assert_matches_sql(result, sql, data_dir):
     """The DataFrame has the columns and rows of the statement."""
-    connection = duck(data_dir)
+    connection = _connect(data_dir)
     expected = connection.sql(sql)
     assert result.columns == expected.columns
     assert_same_rows(ordered_rows(result), expected.fetchall())

@@ -28,15 +28,21 @@ def test_values_and_order_survive_a_round_trip(spark, tmp_path, files):
         return rng.choice([None, *["".join(rng.choices(AWKWARD, k=length)) for length in range(6)]])
 
     numbers = [None, -0.0, 1e-300, 0.1 + 0.2, math.nan, -math.inf]
-    records = [(text(), rng.choice(numbers), text()) for _ in range(1500)] + [("x" * 200_000, None, None)]
+    records = (
+        [(text(), rng.choice(numbers), text()) for _ in range(1500)] + [("x" * 200_000, None, None)]
+    )
     lines = [(7 * line, *record) for line, record in enumerate(records)]
-    rows = frame(spark, "line_no bigint, first string, number double, last string", lines, partitions=5)
+    rows = frame(
+        spark, "line_no bigint, first string, number double, last string", lines, partitions=5
+    )
 
     path = str(tmp_path / "out")
     write_csv(rows, path, files)
     add_header_file(rows, path)
     read = read_csv(spark, path, {"first": "string", "last": "string"})
-    assert_same_rows(ordered_rows(read), [(line, *record) for line, record in enumerate(records, 1)])
+    assert_same_rows(
+        ordered_rows(read), [(line, *record) for line, record in enumerate(records, 1)]
+    )
 
 
 def test_types_are_declared_where_they_fit_and_else_inferred(spark, tmp_path):
@@ -45,8 +51,20 @@ def test_types_are_declared_where_they_fit_and_else_inferred(spark, tmp_path):
         a='isbn,price,pages,year,copies,gift,a.b,unused\n007,1,10,,1,true,1,\n',
         b='isbn,price,pages,year,copies,gift,a.b,unused\n008,2,2.5,,"",FALSE,true,\n',
     )
-    read = read_csv(spark, path, {"isbn": "string", "price": "double", "pages": "bigint", "year": "bigint"})
-    kinds = ["bigint", "string", "double", "double", "bigint", "bigint", "boolean", "string", "string"]
+    read = read_csv(
+        spark, path, {"isbn": "string", "price": "double", "pages": "bigint", "year": "bigint"}
+    )
+    kinds = [
+        "bigint",
+        "string",
+        "double",
+        "double",
+        "bigint",
+        "bigint",
+        "boolean",
+        "string",
+        "string",
+    ]
     assert [kind for _, kind in read.dtypes] == kinds
     assert rows_of(read)[1] == (2, "008", 2.0, 2.5, None, None, False, "true", None)
 

@@ -1,11 +1,11 @@
-"""Shop files against a character-by-character reader. The broken files are made up for the tests."""
+"""Shop files against a plain state machine. The broken files are made up for the tests."""
 
 import random
 import re
 
 import pytest
 
-from tests.support import duck, frame, rows_of
+from tests.support import frame, rows_of, sql_rows
 from tillstar.queries import files
 from tillstar.sources import csv_text
 
@@ -34,7 +34,9 @@ def read_by_hand(content):
             return "bad_quote"
         else:
             state, field = "plain", field + symbol
-    return "overlong_record" if any(len(record) > len(records[0]) for record in records) else records
+    return (
+        "overlong_record" if any(len(record) > len(records[0]) for record in records) else records
+    )
 
 
 def accepted_files(contents):
@@ -42,22 +44,32 @@ def accepted_files(contents):
         records = read_by_hand(content)
         if isinstance(records, list) and records:
             header, *rest = records
-            yield file_id, header, [record + [None] * (len(header) - len(record)) for record in rest]
+            yield file_id, header, [
+                record + [None] * (len(header) - len(record)) for record in rest
+            ]
 
 
 def expected_records(contents):
     found = [
-        (file_id, number, [record[header.index(name)] if name in header else None for name in NAMES])
+        (
+            file_id,
+            number,
+            [record[header.index(name)] if name in header else None for name in NAMES],
+        )
         for file_id, header, records in accepted_files(contents)
         for number, record in enumerate(records, 1)
     ]
-    return [(file_id, number, row, *values) for row, (file_id, number, values) in enumerate(found, 1)]
+    return [
+        (file_id, number, row, *values) for row, (file_id, number, values) in enumerate(found, 1)
+    ]
 
 
 def type_of(values):
     tests = {
         "bigint": lambda text: re.fullmatch(r"[+-]?[0-9]+", text) and -(2**63) <= int(text) < 2**63,
-        "double": lambda text: re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", text),
+        "double": lambda text: re.fullmatch(
+            r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", text
+        ),
         "boolean": lambda text: text.lower() in ("true", "false"),
     }
     known = [value for value in values if value is not None]
@@ -66,7 +78,13 @@ def type_of(values):
 
 def expected_schemas(contents):
     return [
-        (file_id, at + 1, name, type_of(values := [record[at] for record in records]), None in values)
+        (
+            file_id,
+            at + 1,
+            name,
+            type_of(values := [record[at] for record in records]),
+            None in values,
+        )
         for file_id, header, records in accepted_files(contents)
         for at, name in enumerate(header)
     ]
@@ -81,31 +99,54 @@ def expected_problems(contents):
 def odd_contents():
     rng = random.Random(11)
     headers = [*NAMES, "Amount", '"amount"', "", '""', " amount"]
-    values = ["", '""', "1", "-7", '"2"', "2.5", "1e3", str(2**63), "true", "FALSE", " 1", "a\rb", "\\"]
+    values = [
+        "",
+        '""',
+        "1",
+        "-7",
+        '"2"',
+        "2.5",
+        "1e3",
+        str(2**63),
+        "true",
+        "FALSE",
+        " 1",
+        "a\rb",
+        "\\",
+    ]
     values += ['"a,b"', '"say ""hi"""', '"two\r\n\nlines"', '""""', "🐢"]
     faults = ['a"b', '"a"b', '"open', ' "a"', '"a"\r', "x,y,z"]
 
     def line(choices, width):
-        return ",".join(rng.choice(faults if rng.random() < 0.02 else choices) for _ in range(width))
+        return ",".join(
+            rng.choice(faults if rng.random() < 0.02 else choices) for _ in range(width)
+        )
 
     def content():
         width, usual = rng.randint(1, 5), rng.sample(values, 3)
-        lines = [line(headers, width), *(line(usual, rng.randint(0, width)) for _ in range(rng.randrange(6)))]
+        lines = [
+            line(headers, width),
+            *(line(usual, rng.randint(0, width)) for _ in range(rng.randrange(6))),
+        ]
         ending = rng.choice(["\n", "\r\n", "\n\n"])
-        return rng.choice(["", "", "\ufeff", ending]) + ending.join(lines) + rng.choice(["", ending])
+        return (
+            rng.choice(["", "", "\ufeff", ending]) + ending.join(lines) + rng.choice(["", ending])
+        )
 
     return list(enumerate([None, "", "\n", "\ufeff", *(content() for _ in range(1500))]))
 
 
 def test_odd_files_are_read_as_by_hand(spark, odd_contents):
-    parsed = csv_text.parse_files(frame(spark, "file_id bigint, content string", odd_contents, partitions=4))
+    parsed = csv_text.parse_files(
+        frame(spark, "file_id bigint, content string", odd_contents, partitions=4)
+    )
     assert rows_of(csv_text.records_by_name(parsed, NAMES)) == expected_records(odd_contents)
     assert rows_of(csv_text.infer_schemas(parsed)) == expected_schemas(odd_contents)
     assert rows_of(csv_text.refused_files(parsed)) == expected_problems(odd_contents) != []
 
 
 def test_sample_files_are_read_as_by_hand(spark, sample_shop):
-    contents = duck(sample_shop).execute("SELECT file_id, content FROM csv_files").fetchall()
+    contents = sql_rows(sample_shop, "SELECT file_id, content FROM csv_files")
     assert rows_of(files.scan_csv_files(spark, sample_shop)) == expected_records(contents)
     assert rows_of(files.infer_csv_schemas(spark, sample_shop)) == expected_schemas(contents)
     refused = files.refused_csv_files(spark, sample_shop).select("file_id", "problem")
@@ -115,7 +156,9 @@ def test_sample_files_are_read_as_by_hand(spark, sample_shop):
 def test_a_very_long_file_and_field_are_read_whole(spark):
     long_field = 'ab""' * 100_000
     content = f'amount\n"{long_field}"\n' + "1\n" * 100_000
-    parsed = csv_text.parse_files(frame(spark, "file_id bigint, content string", [(1, content)], partitions=1))
+    parsed = csv_text.parse_files(
+        frame(spark, "file_id bigint, content string", [(1, content)], partitions=1)
+    )
     records = csv_text.records_by_name(parsed, ["amount"])
     assert rows_of(records.selectExpr("max(row_no)", "max(length(amount))")) == [(100_001, 300_000)]
     assert rows_of(csv_text.infer_schemas(parsed)) == [(1, 1, "amount", "string", False)]

@@ -1,4 +1,4 @@
-"""The daily run and the requests, from CSV files on. All people and faults are made up for the tests."""
+"""The daily run and the requests. All people and faults in the files are made up for the tests."""
 
 import dataclasses
 import json
@@ -52,7 +52,9 @@ def contents(warehouse):
 def new_run(spark, folder):
     deliver(folder)
     warehouse = Warehouse(spark, str(folder / "warehouse"))
-    return DailyRun(str(folder / "input"), str(folder / "processed"), warehouse, retry_delay_seconds=0)
+    return DailyRun(
+        str(folder / "input"), str(folder / "processed"), warehouse, retry_delay_seconds=0
+    )
 
 
 @pytest.fixture
@@ -70,7 +72,7 @@ def finished(spark, tmp_path_factory):
 def test_a_second_run_changes_nothing_and_reports_its_audit(finished):
     before, alerts = contents(finished.warehouse), []
     report = dataclasses.replace(finished, alert=lambda *alert: alerts.append(alert)).run()
-    assert (report.gate_status, report.resumed_stages, report.failed_stage) == ("no_drift", [], None)
+    assert (report.gate_status, report.resumed_stages, report.error) == ("no_drift", [], None)
     assert contents(finished.warehouse) == before
     assert list(report.audit.values()) == [1, 1, 2, 2, 1, 7, False]
     assert alerts == [(logging.INFO, "Daily run finished", report.audit)]
@@ -83,7 +85,8 @@ def test_drift_replaces_the_datasets_but_not_the_warehouse(spark, run, tmp_path)
 
     report = run.run()
     assert (report.failed_stage, report.gate_status) == ("schema_gate", "drift_detected")
-    assert isinstance(report.error, SchemaDrift) and set(report.table_statuses.values()) == {"skipped"}
+    assert isinstance(report.error, SchemaDrift)
+    assert set(report.table_statuses.values()) == {"skipped"}
     assert contents(run.warehouse) == before
     written = transform.read_processed(spark, transform.processed_paths(run.processed_root))
     assert rows_of(written.transactions.select("channel")) == [("web",), ("web",)]
@@ -116,7 +119,9 @@ def test_a_missing_input_is_named(run, tmp_path):
     assert isinstance(error, FileNotFoundError) and "books.csv" in str(error)
 
 
-@pytest.mark.parametrize("stop_at", [specs.USERS, specs.FACT_TRANSACTIONS], ids=lambda spec: spec.name)
+@pytest.mark.parametrize(
+    "stop_at", [specs.USERS, specs.FACT_TRANSACTIONS], ids=lambda spec: spec.name
+)
 def test_a_killed_run_resumes_at_its_load(run, finished, stop_at):
     def kill(spec):
         if spec is stop_at:
@@ -127,7 +132,9 @@ def test_a_killed_run_resumes_at_its_load(run, finished, stop_at):
     assert run.warehouse.read(stop_at).isEmpty()
 
     report = run.run()
-    assert (report.resumed_stages, report.gate_status) == (["transform", "schema_gate"], "baseline_created")
+    assert (report.resumed_stages, report.gate_status) == (
+        ["transform", "schema_gate"], "baseline_created"
+    )
     assert contents(run.warehouse) == contents(finished.warehouse)
 
 
@@ -150,7 +157,9 @@ def test_a_rejected_load_is_not_tried_again(run, tmp_path):
     published = []
     report = dataclasses.replace(run, before_publish=published.append).run()
     assert isinstance(report.error, RuleViolation) and report.failed_stage == "load"
-    assert (report.table_statuses["oltp.transactions"], published) == ("rejected", [specs.USERS, specs.BOOKS])
+    assert (report.table_statuses["oltp.transactions"], published) == (
+        "rejected", [specs.USERS, specs.BOOKS]
+    )
 
 
 def test_only_an_unreachable_warehouse_falls_back(spark, finished, tmp_path):
@@ -176,7 +185,9 @@ def command(spark, capsys):
     return call
 
 
-def test_the_command_line_loads_a_database_and_answers_from_it_while_it_is_there(spark, run, command):
+def test_the_command_line_loads_a_database_and_answers_from_it_while_it_is_there(
+    spark, run, command
+):
     def purchase_times(*places):
         return [row["timestamp"] for row in command("purchases", "1", *places)[1]]
 
@@ -194,6 +205,9 @@ def test_the_command_line_loads_a_database_and_answers_from_it_while_it_is_there
 def test_the_command_line_tells_bad_requests_from_missing_data(finished, command, tmp_path):
     places = ("--processed", finished.processed_root, "--warehouse", finished.warehouse.location)
     assert command("sales", "2030-01-01", *places) == (0, [])
-    assert [row["date"] for row in command("trend", "2030-01-01", *places)[1]] == ["2024-01-02", "2024-01-01"]
+    assert [row["date"] for row in command("trend", "2030-01-01", *places)[1]] == [
+        "2024-01-02",
+        "2024-01-01",
+    ]
     assert command("top-books", "--limit", "0", *places) == (cli.EXIT_BAD_REQUEST, [])
     assert command("top-books", "--processed", str(tmp_path)) == (cli.EXIT_NO_DATA, [])

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import duck
+from tests.support import sql_rows
 from tillstar.plans import customers, sales
 from tillstar.queries.customers import approx_active_users
 from tillstar.queries.sales import approx_amount_quantiles, approx_bestsellers
@@ -19,14 +19,21 @@ def shop(request):
 
 
 def fetch(shop, columns):
-    return duck(shop).execute(f"SELECT {columns} FROM oltp_transactions LEFT JOIN oltp_books USING (book_id)").fetchall()
+    return sql_rows(
+        shop, f"SELECT {columns} FROM oltp_transactions LEFT JOIN oltp_books USING (book_id)"
+    )
 
 
 def test_active_users_are_within_four_percent(spark, shop):
     purchases = fetch(shop, "timestamp::DATE, user_id")
     first_day, buyers = min(purchases)[0], defaultdict(list)
     for day, user in purchases:
-        starts = {"day": day, "month": day.replace(day=1), "year": dt.date(day.year, 1, 1), "total": first_day}
+        starts = {
+            "day": day,
+            "month": day.replace(day=1),
+            "year": dt.date(day.year, 1, 1),
+            "total": first_day,
+        }
         for period in starts.items():
             buyers[period].append(user)
 
@@ -38,7 +45,9 @@ def test_active_users_are_within_four_percent(spark, shop):
 
 
 def test_a_days_sketch_stays_small_however_many_buy(spark):
-    busy_day = spark.range(2_000_000).selectExpr("id AS user_id", "timestamp_ntz'2024-01-01' AS timestamp")
+    busy_day = spark.range(2_000_000).selectExpr(
+        "id AS user_id", "timestamp_ntz'2024-01-01' AS timestamp"
+    )
     sketches = customers.daily_user_sketches(busy_day)
     assert sketches.select(F.length("sketch")).first()[0] < 17_000
     estimates = customers.estimated_active_users(sketches).collect()
@@ -51,9 +60,13 @@ def test_quantiles_are_within_a_thousandth_in_rank(spark, shop):
         amounts[category].append(amount)
 
     result = approx_amount_quantiles(spark, shop).collect()
-    assert Counter(row[:2] for row in result) == Counter((c, p) for c in amounts for p in (25, 50, 75, 90, 99))
+    assert Counter(row[:2] for row in result) == Counter(
+        (c, p) for c in amounts for p in (25, 50, 75, 90, 99)
+    )
     for category, percentile, size, amount in result:
-        below, up_to = (find(amounts[category], amount) for find in (bisect.bisect_left, bisect.bisect_right))
+        below, up_to = (
+            find(amounts[category], amount) for find in (bisect.bisect_left, bisect.bisect_right)
+        )
         assert size == len(amounts[category]) and below < up_to
         assert below <= (percentile / 100 + 0.001) * size + 1
         assert up_to >= (percentile / 100 - 0.001) * size - 1
@@ -70,11 +83,16 @@ def assert_bestsellers(result, purchases):
 
 
 def test_no_bestseller_is_missed(spark, shop):
-    assert_bestsellers(approx_bestsellers(spark, shop), fetch(shop, "date_trunc('month', timestamp)::DATE, book_id"))
+    assert_bestsellers(
+        approx_bestsellers(spark, shop),
+        fetch(shop, "date_trunc('month', timestamp)::DATE, book_id"),
+    )
 
 
 def test_bestsellers_on_the_threshold_are_found_among_far_more_books_than_the_sketch_holds(spark):
     book = "CASE WHEN id % 200 < 20 THEN id % 200 WHEN id % 280 = 21 THEN 21 ELSE id + 1000 END"
-    month = spark.range(0, 400_000, 1, 8).selectExpr(f"{book} AS book_id", "timestamp_ntz'2024-05-09' AS timestamp")
+    month = spark.range(0, 400_000, 1, 8).selectExpr(
+        f"{book} AS book_id", "timestamp_ntz'2024-05-09' AS timestamp"
+    )
     purchases = [(dt.date(2024, 5, 1), book) for book in month.toArrow()["book_id"].to_pylist()]
     assert_bestsellers(sales.monthly_bestsellers(month), purchases)

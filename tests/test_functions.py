@@ -53,14 +53,30 @@ def test_only_the_first_occurrence_is_replaced(spark):
 
 
 def test_narrowest_type_of_single_values(spark):
-    expected = {"-1": "bigint", str(2**63): "double", "1e3": "double", "TRUE": "boolean", "NaN": "string"}
-    found = evaluate(spark, "string", expected, lambda text: parsing.narrowest_type(parsing.type_bits(text)))
+    expected = {
+        "-1": "bigint",
+        str(2**63): "double",
+        "1e3": "double",
+        "TRUE": "boolean",
+        "NaN": "string",
+    }
+    found = evaluate(
+        spark, "string", expected, lambda text: parsing.narrowest_type(parsing.type_bits(text))
+    )
     assert found == list(expected.values())
 
 
 def test_cents_are_rounded_on_the_shortest_decimal_form(spark):
     amounts = [1.005, 2.675, -0.125, 0.004, math.nan, -math.inf, None]
-    assert evaluate(spark, "double", amounts, money.to_cents) == [1.01, 2.68, -0.13, 0, None, None, None]
+    assert evaluate(spark, "double", amounts, money.to_cents) == [
+        1.01,
+        2.68,
+        -0.13,
+        0,
+        None,
+        None,
+        None,
+    ]
 
 
 @pytest.mark.parametrize(
@@ -91,4 +107,7 @@ def test_times_are_not_moved_by_the_sessions_clock_change(spark):
     times = [dt.datetime(2024, 3, 10, 2, 30, 0, 7), dt.datetime(1969, 12, 31, 23, 59, 59)]
     texts = evaluate(spark, "timestamp_ntz", times, calendar.time_text)
     assert texts == ["2024-03-10 02:30:00", "1969-12-31 23:59:59"]
-    assert evaluate(spark, "timestamp_ntz", times, calendar.epoch_micros) == [1710037800000007, -1_000_000]
+    assert evaluate(spark, "timestamp_ntz", times, calendar.epoch_micros) == [
+        1710037800000007,
+        -1_000_000,
+    ]

@@ -7,7 +7,7 @@ from itertools import combinations, pairwise
 
 import pytest
 
-from tests.support import assert_same_rows, duck, frame, ordered_rows, rows_of
+from tests.support import assert_same_rows, frame, ordered_rows, rows_of, sql_rows
 from tillstar.operators import graph, overlap
 from tillstar.queries.customers import duplicate_accounts
 from tillstar.queries.sales import book_rank
@@ -25,16 +25,22 @@ def test_components_of_a_sorted_chain_a_star_and_random_links(spark):
     rng = random.Random(2)
     edges = [*pairwise(range(-100, 100)), *((5000, leaf) for leaf in range(1000, 1400))]
     edges += [(rng.randrange(200, 500), rng.randrange(500, 800)) for _ in range(300)]
-    result = graph.connected_components(frame(spark, "a bigint, b bigint", edges + edges[:9] + [(9, 9)]))
-    assert rows_of(result) == sorted((node, min(group)) for node, group in components_by_hand(edges).items())
+    result = graph.connected_components(
+        frame(spark, "a bigint, b bigint", edges + edges[:9] + [(9, 9)])
+    )
+    assert rows_of(result) == sorted(
+        (node, min(group)) for node, group in components_by_hand(edges).items()
+    )
 
 
 @pytest.mark.parametrize("shop", ["sample_shop", "odd_shop"])
 def test_duplicate_accounts_equal_brute_force(spark, request, shop):
     data_dir = request.getfixturevalue(shop)
-    users = duck(data_dir).execute("SELECT id, email, social_security_number FROM oltp_users").fetchall()
+    users = sql_rows(data_dir, "SELECT id, email, social_security_number FROM oltp_users")
     lower = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
-    tidy = [(user, (email or "").strip(" ").translate(lower), number) for user, email, number in users]
+    tidy = [
+        (user, (email or "").strip(" ").translate(lower), number) for user, email, number in users
+    ]
     links = [(user, user) for user, _, _ in users] + [
         (a, b)
         for (a, email_a, number_a), (b, email_b, number_b) in combinations(tidy, 2)
@@ -48,26 +54,37 @@ def test_long_chains_end_and_circles_do_not(spark):
     chain, circle = list(pairwise(range(301))), [*pairwise(range(400, 464)), (463, 400)]
     endless = [*circle, (500, 500), (600, 601), (601, 410)]
     result = graph.follow_chains(frame(spark, "node bigint, next bigint", chain + endless))
-    expected = [(node, 300, 300 - node) for node, _ in chain] + [(node, None, None) for node, _ in endless]
+    expected = (
+        [(node, 300, 300 - node) for node, _ in chain] + [(node, None, None) for node, _ in endless]
+    )
     assert rows_of(result) == sorted(expected)
 
 
 @pytest.mark.parametrize("shop", ["sample_shop", "odd_shop"])
 def test_book_rank_equals_plain_power_iteration(spark, request, shop):
     data_dir = request.getfixturevalue(shop)
-    in_order = "SELECT user_id, book_id FROM oltp_transactions ORDER BY user_id, timestamp, transaction_id"
-    sales = duck(data_dir).execute(in_order).fetchall()
+    in_order = """SELECT user_id, book_id FROM oltp_transactions
+                  ORDER BY user_id, timestamp, transaction_id"""
+    sales = sql_rows(data_dir, in_order)
     weights = defaultdict(Counter)
     for (user, book), (next_user, next_book) in pairwise(sales):
         if user == next_user and book != next_book:
             weights[book][next_book] += 1
-    assert_same_rows(ordered_rows(book_rank(spark, data_dir)), ranks_by_hand({book for _, book in sales}, weights, 20))
+    assert_same_rows(
+        ordered_rows(book_rank(spark, data_dir)),
+        ranks_by_hand({book for _, book in sales}, weights, 20),
+    )
 
 
 def test_dead_ends_and_lone_nodes_spread_their_scores(spark):
-    edges = frame(spark, "source bigint, target bigint, weight bigint", [(0, 1, 3), (0, 2, 1), (1, 2, 1)])
+    edges = frame(
+        spark, "source bigint, target bigint, weight bigint", [(0, 1, 3), (0, 2, 1), (1, 2, 1)]
+    )
     result = graph.page_rank(spark.range(4).toDF("node"), edges, iterations=7, damping=0.85)
-    assert_same_rows(ordered_rows(result), ranks_by_hand(range(4), {0: Counter({1: 3, 2: 1}), 1: Counter([2])}, 7))
+    assert_same_rows(
+        ordered_rows(result),
+        ranks_by_hand(range(4), {0: Counter({1: 3, 2: 1}), 1: Counter([2])}, 7),
+    )
 
 
 def ranks_by_hand(nodes, weights, iterations):
@@ -89,7 +106,8 @@ def groups_by_item(monkeypatch):
     rng = random.Random(8)
     families = [rng.sample(range(150), size) for size in (1, 2, 3, 4, 5, 6, 8, 13, 30, 60)]
     return {
-        item: {group for group in [*rng.choice(families), -1, -2] if rng.random() < 0.6} for item in range(160)
+        item: {group for group in [*rng.choice(families), -1, -2] if rng.random() < 0.6}
+        for item in range(160)
     }
 
 
@@ -107,7 +125,9 @@ def test_frequent_pairs_equal_brute_force(spark, groups_by_item):
 @pytest.mark.parametrize(("threshold", "min_groups"), [(0.3, 5), (0.5, 1), (0.1, 2)])
 def test_similar_pairs_equal_brute_force(spark, groups_by_item, threshold, min_groups):
     large = [(item, groups) for item, groups in groups_by_item.items() if len(groups) >= min_groups]
-    pairs = [(a, b, len(x), len(y), len(x & y) / len(x | y)) for (a, x), (b, y) in combinations(large, 2)]
+    pairs = [
+        (a, b, len(x), len(y), len(x & y) / len(x | y)) for (a, x), (b, y) in combinations(large, 2)
+    ]
     result = overlap.similar_pairs(memberships(spark, groups_by_item), threshold, min_groups)
     assert rows_of(result) == [pair for pair in pairs if pair[4] >= threshold]
 

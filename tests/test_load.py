@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.made_up_shop import KEY_REQUESTS
 from tests.small_delivery import BOOKS, SALES, USERS, delivery, processed
-from tests.support import assert_same_rows, duck, frame, ordered_rows, rows_of
+from tests.support import assert_same_rows, frame, ordered_rows, rows_of, sql_rows
 from tillstar.errors import RuleViolation
 from tillstar.plans.summaries import daily_book_sales
 from tillstar.queries import jobs, merges
@@ -24,12 +24,20 @@ NEWCOMER = (0, "Di", "di@shop.example", None, None, "Town")
 TIME = "2025-01-01 10:00:00"
 FAULTS = {
     "user without id": (specs.USERS, "not_null(id)", {"users": [*USERS, (None, *NEWCOMER[1:])]}),
-    "huge year": (specs.BOOKS, "types", {"books": [(101, "T", None, None, 1.0, "1", 2**31, 1, None)]}),
-    "negative pages": (specs.BOOKS, "range(pages)", {"books": [(7, "T", None, None, 1.0, "1", 1, -1, None)]}),
+    "huge year": (
+        specs.BOOKS, "types", {"books": [(101, "T", None, None, 1.0, "1", 2**31, 1, None)]}
+    ),
+    "negative pages": (
+        specs.BOOKS, "range(pages)", {"books": [(7, "T", None, None, 1.0, "1", 1, -1, None)]}
+    ),
     "stored isbn": (specs.BOOKS, "unique(isbn)", {"books": [(7, *BOOKS[0][1:])]}),
-    "unknown book": (specs.TRANSACTIONS, "parent(book_id)", {"sales": [(9, "1", "999", 1.0, TIME)]}),
+    "unknown book": (
+        specs.TRANSACTIONS, "parent(book_id)", {"sales": [(9, "1", "999", 1.0, TIME)]}
+    ),
     "no time": (specs.TRANSACTIONS, "not_null(timestamp)", {"sales": [(9, "1", "101", 1.0, None)]}),
-    "superseded undated sale": (specs.DIM_DATE, "not_null(date)", {"sales": [(1, "1", "101", 1.0, None), *SALES]}),
+    "superseded undated sale": (
+        specs.DIM_DATE, "not_null(date)", {"sales": [(1, "1", "101", 1.0, None), *SALES]}
+    ),
 }
 
 
@@ -51,17 +59,31 @@ def warehouse(spark, first_load, tmp_path):
     return changes.restore(copy, {spec: first_load.read(spec) for spec in specs.ALL_TABLES})
 
 
-def test_tables_have_their_declared_types_and_can_be_read_by_sql(spark, first_load):
+def test_tables_have_their_declared_types(first_load):
     for spec in specs.ALL_TABLES:
         assert first_load.read(spec).dtypes == list(spec.columns.items())
-    first_load.register_views()
-    spending = "SELECT name, sum(amount) FROM olap_fact_transactions JOIN olap_dim_user USING (user_sk) GROUP BY 1"
-    assert rows_of(spark.sql(spending)) == [("Bo", Decimal(32))]
+
+
+def test_empty_and_changed_tables_can_be_read_by_sql(spark, warehouse, tmp_path):
+    spending = """SELECT name, sum(amount) FROM shop_oltp.transactions
+                  JOIN shop_olap.dim_user USING (user_id) GROUP BY name"""
+    Warehouse(spark, str(tmp_path / "new")).create().register_views("shop_")
+    assert (spark.sql("SHOW TABLES IN shop_olap").count(), rows_of(spark.sql(spending))) == (6, [])
+
+    late_sale = delivery(spark, sales=[(9, "1", "101", 1.0, TIME)]).transactions
+    changes.insert_new(warehouse, specs.TRANSACTIONS, late_sale)
+    warehouse.register_views("shop_")
+    assert rows_of(spark.sql(spending)) == [("Ann", Decimal(1)), ("Bo", Decimal(32))]
 
 
 def test_history_is_kept_while_the_star_is_replaced(spark, warehouse):
     superseded_fault = (101, None, None, None, -1.0, "002", 2**40, -1, None)
-    later = processed(spark, users=[NEWCOMER], books=[superseded_fault, BOOKS[1]], sales=[(3, "0", "101", 1.0, TIME)])
+    later = processed(
+        spark,
+        users=[NEWCOMER],
+        books=[superseded_fault, BOOKS[1]],
+        sales=[(3, "0", "101", 1.0, TIME)],
+    )
     assert set(load_warehouse(warehouse, later).statuses().values()) == {"loaded"}
     assert [len(rows) for rows in contents(warehouse).values()] == [3, 2, 3, 1, 1, 1, 1, 1, 1]
 
@@ -74,7 +96,8 @@ def test_the_first_offending_table_stops_the_load_and_leaves_no_trace(spark, war
     files_before = [sorted(warehouse.read(spec).inputFiles()) for spec in untouched]
 
     result = load_warehouse(warehouse, processed(spark, **records))
-    assert list(result.statuses().values()) == ["loaded"] * position + ["rejected"] + ["skipped"] * (8 - position)
+    expected = ["loaded"] * position + ["rejected"] + ["skipped"] * (8 - position)
+    assert list(result.statuses().values()) == expected
     assert [sorted(warehouse.read(spec).inputFiles()) for spec in untouched] == files_before
     assert not [path for spec in untouched for path in warehouse.table(spec).unused_paths()]
     with pytest.raises(RuleViolation) as raised:
@@ -94,21 +117,33 @@ def test_a_database_gets_the_same_tables_and_enforces_their_rules_itself(spark,
 
 
 def test_quarantine_loads_good_rows_and_keeps_the_others_as_delivered(spark, warehouse, tmp_path):
-    books = [(7, "Good", None, None, 1.0, "7", 1, 1, None), (101, "Dear", None, None, 1e12, None, 1, 1, None)]
+    books = [
+        (7, "Good", None, None, 1.0, "7", 1, 1, None),
+        (101, "Dear", None, None, 1e12, None, 1, 1, None),
+    ]
     books += [(8, "Copy", *BOOKS[0][2:])]
     sales = [(sale, "USER_1", str(book), 1.0, TIME) for sale, book in ((10, 7), (11, 8), (12, 101))]
     cleaned = operational_sources(delivery(spark, books=books, sales=sales))
 
     refused = load_with_quarantine(warehouse, cleaned, str(tmp_path / "quarantine"))
-    assert rows_of(refused[specs.BOOKS]) == [(2, *books[1], "does_not_fit"), (3, *books[2], "isbn_conflict")]
-    assert rows_of(refused[specs.TRANSACTIONS].select("transaction_id", "reason")) == [(11, "no_parent")]
-    assert rows_of(warehouse.read(specs.BOOKS).select("book_id", "title"))[:2] == [(7, "Good"), (101, "One")]
+    assert rows_of(refused[specs.BOOKS]) == [
+        (2, *books[1], "does_not_fit"),
+        (3, *books[2], "isbn_conflict"),
+    ]
+    refused_sales = refused[specs.TRANSACTIONS].select("transaction_id", "reason")
+    assert rows_of(refused_sales) == [(11, "no_parent")]
+    assert rows_of(warehouse.read(specs.BOOKS).select("book_id", "title"))[:2] == [
+        (7, "Good"),
+        (101, "One"),
+    ]
     assert [row[0] for row in rows_of(warehouse.read(specs.TRANSACTIONS))] == [1, 2, 10, 12]
 
 
 def test_only_omitted_columns_get_defaults(spark, warehouse):
     load_time = dt.datetime(2025, 3, 9, 2, 30)
-    supplied = frame(spark, "line_no int, user_id bigint, book_id bigint", [(9, 1, 101), (4, 2, 102)])
+    supplied = frame(
+        spark, "line_no int, user_id bigint, book_id bigint", [(9, 1, 101), (4, 2, 102)]
+    )
     changes.append_with_defaults(warehouse, specs.TRANSACTIONS, supplied, load_time)
     timeless = supplied.limit(1).withColumn("timestamp", F.lit(None).cast("timestamp_ntz"))
     changes.append_with_defaults(warehouse, specs.TRANSACTIONS, timeless, load_time)
@@ -123,14 +158,17 @@ def test_extending_keys_twice_adds_nothing(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path))
     table.replace(frame(spark, "id bigint, key bigint", [(50, 1)])).publish()
     for _ in range(2):
-        changes.extend_keys(table, frame(spark, "id bigint", [(60,), (None,), (50,), (7,), (7,)]), "id", "key")
+        changes.extend_keys(
+            table, frame(spark, "id bigint", [(60,), (None,), (50,), (7,), (7,)]), "id", "key"
+        )
         assert rows_of(table.read()) == [(7, 2), (50, 1), (60, 3)]
 
 
 def test_a_correction_moves_a_sale_out_of_its_summary_row(spark, warehouse, tmp_path):
     summary = StoredTable(spark, str(tmp_path / "summary"))
     changes.start_summary(warehouse, summary)
-    correction = delivery(spark, sales=[(2, "USER_1", "101", 3.0, "2024-12-30 23:00:00")]).transactions
+    moved_sale = (2, "USER_1", "101", 3.0, "2024-12-30 23:00:00")
+    correction = delivery(spark, sales=[moved_sale]).transactions
     for _ in range(2):
         changes.upsert_with_summary(warehouse, summary, correction)
         assert rows_of(summary.read()) == [(dt.date(2024, 12, 30), 101, 15, 2, 2)]
@@ -138,7 +176,11 @@ def test_a_correction_moves_a_sale_out_of_its_summary_row(spark, warehouse, tmp_
 
 
 def test_renumbering_and_deleting_change_the_parents_too(spark, warehouse):
-    rows = [(1, "rekey", 2, 20, 101, 102), (2, "rekey", None, None, 102, 5), (3, "delete", 1, None, 5, None)]
+    rows = [
+        (1, "rekey", 2, 20, 101, 102),
+        (2, "rekey", None, None, 102, 5),
+        (3, "delete", 1, None, 5, None),
+    ]
     requests = frame(spark, KEY_REQUESTS, rows)
     referential.cascade_renumberings(warehouse, requests)
     outcomes = referential.delete_unreferenced(warehouse, requests)
@@ -154,14 +196,15 @@ def sample_totals(sample_shop):
     statement = f"""
         SELECT 'oltp.users', count(*), NULL FROM ({merges.UPSERT_USERS_SQL})
         UNION ALL SELECT 'oltp.books', count(*), sum(base_price) FROM ({merges.UPSERT_BOOKS_SQL})
-        UNION ALL SELECT 'oltp.transactions', count(*), sum(amount) FROM ({merges.UPSERT_TRANSACTIONS_SQL})
+        UNION ALL SELECT 'oltp.transactions', count(*), sum(amount)
+          FROM ({merges.UPSERT_TRANSACTIONS_SQL})
         UNION ALL SELECT table_name, row_count, money_total FROM ({jobs.STAR_REFRESH_JOB_SQL})"""
-    return duck(sample_shop).execute(statement).fetchall()
+    return sql_rows(sample_shop, statement)
 
 
 def stored_counts(shop):
     return {
-        spec.name: duck(shop).execute(f"SELECT count(*) FROM {spec.name.replace('.', '_')}").fetchone()[0]
+        spec.name: len(sql_rows(shop, f"FROM {spec.name.replace('.', '_')}"))
         for spec in specs.OPERATIONAL
     }
 
@@ -173,8 +216,12 @@ def test_the_sample_delivery_loads_alone_and_in_the_daily_run(spark, sample_shop
     assert_same_rows(ordered_rows(jobs.daily_batch_job(spark, sample_shop)), gated)
 
 
-def test_an_interrupted_sample_run_ends_like_an_uninterrupted_one(spark, sample_shop, sample_totals):
-    merged = {name: count for name, count, _ in sample_totals if name in ("oltp.users", "oltp.books")}
+def test_an_interrupted_sample_run_ends_like_an_uninterrupted_one(
+    spark, sample_shop, sample_totals
+):
+    merged = {
+        name: count for name, count, _ in sample_totals if name in ("oltp.users", "oltp.books")
+    }
     at_stop = stored_counts(sample_shop) | merged
     expected = [(name, at_stop.get(name, 0), count, money) for name, count, money in sample_totals]
     assert_same_rows(ordered_rows(jobs.daily_batch_restart(spark, sample_shop)), expected)
@@ -182,9 +229,16 @@ def test_an_interrupted_sample_run_ends_like_an_uninterrupted_one(spark, sample_
 
 def test_the_faulty_sample_delivery_stops_at_its_books(spark, sample_shop):
     before = stored_counts(sample_shop)
-    users = len(duck(sample_shop).execute(merges.UPSERT_MISSING_COLUMNS_SQL).fetchall())
-    statuses, after = {"oltp.users": "loaded", "oltp.books": "rejected"}, before | {"oltp.users": users}
+    users = len(sql_rows(sample_shop, merges.UPSERT_MISSING_COLUMNS_SQL))
+    statuses, after = (
+        {"oltp.users": "loaded", "oltp.books": "rejected"}, before | {"oltp.users": users}
+    )
     assert rows_of(jobs.warehouse_load_rollback(spark, sample_shop)) == sorted(
-        (spec.name, statuses.get(spec.name, "skipped"), before.get(spec.name, 0), after.get(spec.name, 0))
+        (
+            spec.name,
+            statuses.get(spec.name, "skipped"),
+            before.get(spec.name, 0),
+            after.get(spec.name, 0),
+        )
         for spec in specs.ALL_TABLES
     )

@@ -32,7 +32,11 @@ def test_known_keys_change_only_in_the_update_columns(spark, target, update_colu
 
 def test_columns_match_by_name_and_missing_ones_are_kept(spark, target):
     source = frame(spark, "extra string, age int, id bigint", [("x", 41, 2), ("y", 50, 3)])
-    assert rows_of(merge.upsert(target, source, ["id"])) == [(1, "Ann", 30), (2, "Bo", 41), (3, None, 50)]
+    assert rows_of(merge.upsert(target, source, ["id"])) == [
+        (1, "Ann", 30),
+        (2, "Bo", 41),
+        (3, None, 50),
+    ]
 
 
 def test_added_columns_accumulate(spark, target):
@@ -52,10 +56,14 @@ def test_a_source_without_the_key_is_refused(target, operator):
 @given(stored=TABLES, delivered=TABLES)
 def test_merging_twice_on_a_composite_key_equals_one_dictionary_update(spark, stored, delivered):
     def table(values):
-        return frame(spark, "a int, b string, value int", [(*key, value) for key, value in values.items()])
+        return frame(
+            spark, "a int, b string, value int", [(*key, value) for key, value in values.items()]
+        )
 
     once = merge.upsert(table(stored), table(delivered), ["a", "b"])
-    assert rows_of(merge.upsert(once, table(delivered), ["a", "b"])) == rows_of(table(stored | delivered))
+    assert rows_of(merge.upsert(once, table(delivered), ["a", "b"])) == rows_of(
+        table(stored | delivered)
+    )
 
 
 def test_change_summary_tells_null_from_empty_text(spark):
@@ -67,7 +75,10 @@ def test_change_summary_tells_null_from_empty_text(spark):
 def test_the_last_version_wins_whole(spark):
     rows = [(1, 9, None), (1, 2, "old"), (None, 3, "a"), (None, 4, "b")]
     versions = frame(spark, "id int, line_no int, name string", rows, partitions=3)
-    assert rows_of(keep_last(versions, ["id"], "line_no", "versions")) == [(None, 4, "b", 2), (1, 9, None, 2)]
+    assert rows_of(keep_last(versions, ["id"], "line_no", "versions")) == [
+        (None, 4, "b", 2),
+        (1, 9, None, 2),
+    ]
     assert rows_of(keep_last_or_unkeyed(versions, "id", "line_no")) == [rows[2], rows[3], rows[0]]
 
 
@@ -83,7 +94,9 @@ def test_conform_rounds_away_from_zero_and_flags_overflow(spark):
 
 
 def test_bounds_are_inclusive_and_let_null_and_nan_pass(spark):
-    months = frame(spark, "line int, month double", enumerate([0.999, 1.0, 12.0, 12.5, None, float("nan")]))
+    months = frame(
+        spark, "line int, month double", enumerate([0.999, 1.0, 12.0, 12.5, None, float("nan")])
+    )
     found = constraints.out_of_range(months, ["line"], [Bounds("month", 1, 12)])
     assert rows_of(found) == [(0, "month", 0.999), (3, "month", 12.5)]
 
@@ -92,4 +105,5 @@ def test_null_offends_a_primary_key_but_no_other_key(spark):
     keys = frame(spark, "id int", [(None,), (None,), (1,), (1,), (2,)])
     assert rows_of(constraints.repeated_values(keys, "id")) == [(1, 2)]
     assert rows_of(constraints.repeated_values(keys, "id", primary_key=True)) == [(None, 2), (1, 2)]
-    assert rows_of(constraints.orphans(keys, "id", frame(spark, "parent int", [(1,), (None,)]))) == [(2,)]
+    parents = frame(spark, "parent int", [(1,), (None,)])
+    assert rows_of(constraints.orphans(keys, "id", parents)) == [(2,)]

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.made_up_shop import STORED_TRANSACTIONS
-from tests.support import duck, frame, rows_of
+from tests.support import frame, rows_of, sql_rows
 from tillstar.functions.calendar import local_time
 from tillstar.models.categories import predict_categories
 from tillstar.models.forecast import forecast_revenue
@@ -24,7 +24,8 @@ from tillstar.warehouse.specs import BOOKS, TRANSACTIONS
 
 def libraries(shop, condition):
     owned = defaultdict(set)
-    for user, book in duck(shop).execute(f"SELECT user_id, book_id FROM oltp_transactions WHERE {condition}").fetchall():
+    purchases = f"SELECT user_id, book_id FROM oltp_transactions WHERE {condition}"
+    for user, book in sql_rows(shop, purchases):
         owned[user].add(book)
     return owned
 
@@ -39,15 +40,23 @@ def one_sale(spark):
 
 
 def test_suggestions_beat_the_most_popular_books_on_later_purchases(spark, large_shop):
-    earlier, later = (libraries(large_shop, f"timestamp {side} '{models.CUTOFF}'") for side in ("<", ">="))
+    earlier, later = (
+        libraries(large_shop, f"timestamp {side} '{models.CUTOFF}'") for side in ("<", ">=")
+    )
     readers = Counter(book for books in earlier.values() for book in books)
     popular = sorted(readers, key=lambda book: (-readers[book], book))
-    baseline = {user: set(islice((book for book in popular if book not in earlier[user]), 10)) for user in earlier}
+    baseline = {
+        user: set(islice((book for book in popular if book not in earlier[user]), 10))
+        for user in earlier
+    }
 
     suggested = defaultdict(set)
     for user, _, book, _ in models.recommend_books(spark, large_shop).collect():
         suggested[user].add(book)
-    hits, baseline_hits = (sum(bool(advice[user] & later[user]) for user in earlier) for advice in (suggested, baseline))
+    hits, baseline_hits = (
+        sum(bool(advice[user] & later[user]) for user in earlier)
+        for advice in (suggested, baseline)
+    )
     assert all(len(suggested[user] - earlier[user]) == 10 for user in earlier)
     assert hits > 1.25 * baseline_hits
 
@@ -69,11 +78,15 @@ def test_suggestions_equal_scoring_every_unowned_book(spark, request, shop):
         scores = Counter({book: count / readers.total() for book, count in readers.items()})
         for book in books:
             scores.update(links[book])
-        assert result[user] == pytest.approx(sorted((scores[b] for b in scores.keys() - books), reverse=True)[:10])
+        assert result[user] == pytest.approx(
+            sorted((scores[b] for b in scores.keys() - books), reverse=True)[:10]
+        )
 
 
 def test_hits_count_users_and_not_purchases(spark):
-    suggestions = frame(spark, "user_id int, rank int, book_id int", [(1, 1, 7), (1, 2, 8), (2, 1, 7), (3, 1, 7)])
+    suggestions = frame(
+        spark, "user_id int, rank int, book_id int", [(1, 1, 7), (1, 2, 8), (2, 1, 7), (3, 1, 7)]
+    )
     later = frame(spark, "user_id int, book_id int", [(1, 7), (1, 7), (1, 8), (2, 9), (4, 7)])
     assert rows_of(measure_hits(suggestions, later)) == [(2, 1)]
 
@@ -107,13 +120,15 @@ def test_repeat_purchases_are_ranked_well_and_calibrated(spark, request, shop):
 
 def test_later_sales_change_the_outcomes_but_no_probability(spark, odd_shop):
     sales = stored(spark, odd_shop, TRANSACTIONS)
-    full, blind = (rows_of(repeat_purchase_chances(rows, models.CUTOFF)) for rows in (sales, before(sales, models.CUTOFF)))
+    full, blind = (
+        rows_of(repeat_purchase_chances(rows, models.CUTOFF))
+        for rows in (sales, before(sales, models.CUTOFF))
+    )
     assert [row[2] for row in full] == pytest.approx([row[2] for row in blind], abs=1e-9)
-    assert [(user, count, again) for user, count, _, again in full] == duck(odd_shop).execute(
-        """SELECT user_id, count(*) FILTER (timestamp < '2024-01-01') AS earlier,
-             bool_or(timestamp >= '2024-01-01' AND timestamp < '2024-03-31')
-           FROM oltp_transactions GROUP BY user_id HAVING earlier > 0 ORDER BY user_id"""
-    ).fetchall()
+    outcomes = """SELECT user_id, count(*) FILTER (timestamp < '2024-01-01') AS earlier,
+                    bool_or(timestamp >= '2024-01-01' AND timestamp < '2024-03-31')
+                  FROM oltp_transactions GROUP BY user_id HAVING earlier > 0 ORDER BY user_id"""
+    assert [(user, count, again) for user, count, _, again in full] == sql_rows(odd_shop, outcomes)
 
 
 def test_a_history_too_short_to_learn_from_gives_even_odds(one_sale):
@@ -123,7 +138,12 @@ def test_a_history_too_short_to_learn_from_gives_even_odds(one_sale):
 def test_the_forecast_beats_repeating_the_last_week(spark, large_shop):
     daily = """SELECT category, timestamp::DATE, sum(amount)::DOUBLE
                FROM oltp_transactions LEFT JOIN oltp_books USING (book_id) GROUP BY ALL"""
-    revenue = Counter({(category, day): total for category, day, total in duck(large_shop).execute(daily).fetchall()})
+    revenue = Counter(
+        {
+            (category, day): total
+            for category, day, total in sql_rows(large_shop, daily)
+        }
+    )
     error = naive_error = 0
     for category, day, forecast, actual in models.revenue_forecast(spark, large_shop).collect():
         assert actual == pytest.approx(revenue[category, day])
@@ -134,8 +154,12 @@ def test_the_forecast_beats_repeating_the_last_week(spark, large_shop):
 
 
 def test_later_sales_change_no_forecast(spark, odd_shop):
-    sales, books, start = stored(spark, odd_shop, TRANSACTIONS), stored(spark, odd_shop, BOOKS), models.FORECAST_START
-    full, blind = (rows_of(forecast_revenue(rows, books, start).drop("actual_revenue")) for rows in (sales, before(sales, start)))
+    sales, books = stored(spark, odd_shop, TRANSACTIONS), stored(spark, odd_shop, BOOKS)
+    start = models.FORECAST_START
+    full, blind = (
+        rows_of(forecast_revenue(rows, books, start).drop("actual_revenue"))
+        for rows in (sales, before(sales, start))
+    )
     assert full == blind
     assert Counter(row[0] for row in full)[None] == 28
     assert all(0 <= forecast < float("inf") for _, _, forecast in full)
@@ -152,7 +176,13 @@ def test_categories_of_held_out_books_are_mostly_right(spark, request, shop):
 def test_held_out_labels_change_no_prediction(spark, odd_shop):
     books = stored(spark, odd_shop, BOOKS)
     held_out = F.col("book_id") % 5 == 0
-    relabelled = books.withColumn("category", F.when(held_out, "Other").otherwise(F.col("category")))
-    first, second = (rows_of(predict_categories(rows).select("book_id", "predicted")) for rows in (books, relabelled))
+    relabelled = books.withColumn(
+        "category", F.when(held_out, "Other").otherwise(F.col("category"))
+    )
+    first, second = (
+        rows_of(predict_categories(rows).select("book_id", "predicted"))
+        for rows in (books, relabelled)
+    )
     assert first == second and {label for _, label in first} <= {"crime", "café"}
-    assert rows_of(predict_categories(books.where(held_out)).select("predicted").distinct()) == [(None,)]
+    untrained = predict_categories(books.where(held_out))
+    assert rows_of(untrained.select("predicted").distinct()) == [(None,)]

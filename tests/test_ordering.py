@@ -4,6 +4,7 @@ import datetime as dt
 import random
 import statistics
 from collections import Counter
+from functools import reduce
 from itertools import accumulate
 
 import pytest
@@ -21,7 +22,11 @@ FEW_EXAMPLES = settings(max_examples=8, deadline=None, derandomize=True, databas
 
 
 def skipping_nulls(combine):
-    return lambda before, own: own if before is None else before if own is None else combine(before, own)
+    def step(before, own):
+        known = [value for value in (before, own) if value is not None]
+        return reduce(combine, known) if known else None
+
+    return step
 
 
 @pytest.mark.parametrize(
@@ -50,7 +55,11 @@ def grouped_rows():
     """A third of the rows share a group and a time, which differs from others by a microsecond."""
     rng, start = random.Random(3), dt.datetime(2024, 3, 10, 2)
     spread = [
-        (rng.choice([None, "", "b", "🐢"]), start + dt.timedelta(microseconds=rng.randrange(9)), number)
+        (
+            rng.choice([None, "", "b", "🐢"]),
+            start + dt.timedelta(microseconds=rng.randrange(9)),
+            number,
+        )
         for number in range(400)
     ]
     return spread + [("hot", start, number) for number in range(400, 600)]
@@ -82,7 +91,12 @@ def test_exact_median_of_weighted_values(spark):
     table = frame(spark, "group int, value double, copies int", rows)
     result = ranking.exact_median(table, "group", F.col("value"), F.col("copies"), "median")
     assert rows_of(result) == [
-        (group, statistics.median(value for g, value, copies in rows if g == group for _ in range(copies)))
+        (
+            group,
+            statistics.median(
+                value for g, value, copies in rows if g == group for _ in range(copies)
+            ),
+        )
         for group in sorted({row[0] for row in rows})
     ]
 

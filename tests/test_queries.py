@@ -1,25 +1,15 @@
 """Every ready-made query against its SQL statement, on typical, odd and empty tables."""
 
-import importlib
 import inspect
-import pkgutil
 
 import pytest
 
-import tillstar.queries
 from tests.support import assert_matches_sql, final_plan
+from tillstar.queries import all_queries
 
-MODULES = [
-    importlib.import_module(found.name)
-    for found in pkgutil.iter_modules(tillstar.queries.__path__, "tillstar.queries.")
-]
 QUERIES = {
-    function: getattr(module, f"{name.upper()}_SQL", None)
-    for module in MODULES
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ != "tillstar.queries.inputs"
-    and not name.startswith("_")
-    and "data_dir" in inspect.signature(function).parameters
+    query: getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None)
+    for name, query in all_queries().items()
 }
 WITH_SQL = [query for query, sql in QUERIES.items() if sql]
 WITHOUT_SQL = [query for query, sql in QUERIES.items() if not sql]

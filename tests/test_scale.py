@@ -1,4 +1,4 @@
-"""What the plans do when nothing is small enough to broadcast and one user has a third of the rows."""
+"""Plans when nothing is small enough to broadcast and one user has a third of the rows."""
 
 import re
 
@@ -22,9 +22,15 @@ AS_IF_LARGE = {
 def delivery(spark):
     inputs = {
         "users": spark.range(1, 5000).selectExpr(
-            "id AS line_no", "id", "'@' AS email", "'' AS signup_date", "'' AS social_security_number"
+            "id AS line_no",
+            "id",
+            "'@' AS email",
+            "'' AS signup_date",
+            "'' AS social_security_number",
+        ),
+        "books": spark.range(1, 500).selectExpr(
+            "id AS line_no", "id AS book_id", "'' AS category", "1d AS base_price"
         ),
-        "books": spark.range(1, 500).selectExpr("id AS line_no", "id AS book_id", "'' AS category", "1d AS base_price"),
         "transactions": spark.range(90_000).selectExpr(
             "id AS line_no",
             "id AS transaction_id",
@@ -65,9 +71,13 @@ def test_a_hot_users_history_is_limited_before_it_is_shuffled(delivery, as_if_la
 
 def test_one_users_key_reaches_the_scan_of_the_fact(delivery):
     built = star.Star.of(delivery)
-    history = requests.purchases_from_star(materialize(built.fact), built.users, built.books, built.dates, user_id=42)
+    history = requests.purchases_from_star(
+        materialize(built.fact), built.users, built.books, built.dates, user_id=42
+    )
     with settings(history.sparkSession, {"spark.sql.maxMetadataStringLength": "1000"}):
-        assert re.search(r"EqualTo\(user_sk,42\).*ReadSchema: struct<transaction_id", final_plan(history))
+        assert re.search(
+            r"EqualTo\(user_sk,42\).*ReadSchema: struct<transaction_id", final_plan(history)
+        )
 
 
 def test_best_sellers_need_no_full_sort_and_no_titles(spark, sample_shop):

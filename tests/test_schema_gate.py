@@ -19,7 +19,9 @@ def test_the_first_run_sets_the_baseline_and_column_order_is_no_drift(spark, peo
         {"name": "id", "type": "int", "nullable": False},
         {"name": "name", "type": "string", "nullable": True},
     ]
-    second = check_schemas(spark, {"people": people.select("id", "name"), "new": people.limit(0)}, str(tmp_path))
+    second = check_schemas(
+        spark, {"people": people.select("id", "name"), "new": people.limit(0)}, str(tmp_path)
+    )
     statuses = {name: report["status"] for name, report in second.reports.items()}
     assert statuses == {"people": "no_drift", "new": "baseline_created"}
     second.raise_on_drift()

@@ -96,7 +96,8 @@ def test_a_cluster_without_a_checkpoint_folder_is_refused():
 def test_each_lookup_is_complete_and_reads_a_small_part_of_the_store(spark, tmp_path):
     size = 400_000
     rows = spark.range(size).selectExpr(
-        "if(id % 3 = 0, 0, id % 1000) AS user_id", "timestampadd(MINUTE, id, timestamp_ntz'2024-01-01') AS time"
+        "if(id % 3 = 0, 0, id % 1000) AS user_id",
+        "timestampadd(MINUTE, id, timestamp_ntz'2024-01-01') AS time",
     )
     LookupStore(spark, str(tmp_path)).write(rows, ["user_id"], "time")
 

@@ -75,13 +75,18 @@ def test_summaries_count_every_repeat_and_come_in_order(star):
 
 def test_the_fact_keeps_the_last_version_of_each_matched_sale(star):
     assert rows_of(star.users.select("user_sk", "user_id")) == [(1, 1), (2, 2)]
-    assert rows_of(star.books.select("book_sk", "book_id", "base_price")) == [(1, 101, 10), (2, 102, 20.01)]
+    assert rows_of(star.books.select("book_sk", "book_id", "base_price")) == [
+        (1, 101, 10),
+        (2, 102, 20.01),
+    ]
     assert rows_of(star.fact) == [(2, 2, 1, 20241230, 12), (4, 2, 2, 20240102, 20)]
 
 
 def test_a_day_without_sales_gives_no_row_and_leaves_the_best_sellers(star):
     daily = summaries.daily_sales(star.transactions)
-    assert rows_of(requests.sales_on_date(daily, "2024-12-30")) == [(20241230, "2024-12-30", 42, 2, 2)]
+    assert rows_of(requests.sales_on_date(daily, "2024-12-30")) == [
+        (20241230, "2024-12-30", 42, 2, 2)
+    ]
     assert rows_of(requests.sales_trend(daily, "2024-12-29", 1)) == [(20240102, NEXT_DAY, 20, 1, 1)]
 
     best = requests.top_books(summaries.book_sales(star.transactions), star.books, 1)
@@ -91,7 +96,9 @@ def test_a_day_without_sales_gives_no_row_and_leaves_the_best_sellers(star):
 
 def test_one_users_purchases(star):
     def from_star(user_id):
-        return rows_of(requests.purchases_from_star(star.fact, star.users, star.books, star.dates, 1, user_id))
+        return rows_of(
+            requests.purchases_from_star(star.fact, star.users, star.books, star.dates, 1, user_id)
+        )
 
     assert from_star(2) == [(2, 1, 4, 102, 20, "2024-01-02T00:00:00Z")]
     assert from_star(1) == from_star(77) == []
@@ -127,9 +134,18 @@ def test_shop_files_count_once_and_do_not_lend_times_to_each_other(spark, delive
         (7, usual.replace("amount", "Amount")),
         (7, usual + '"unclosed'),
     ]
-    rows = [(file, shop, dt.datetime(2024, 1, 2), text) for file, (shop, text) in enumerate(contents)]
-    files = frame(spark, "file_id bigint, shop_id bigint, delivered_at timestamp_ntz, content string", rows)
+    rows = [
+        (file, shop, dt.datetime(2024, 1, 2), text) for file, (shop, text) in enumerate(contents)
+    ]
+    files = frame(
+        spark, "file_id bigint, shop_id bigint, delivered_at timestamp_ntz, content string", rows
+    )
 
     assert rows_of(shops.resent_files(files).select("file_id", "first_file_id")) == [(1, 0)]
-    assert rows_of(shops.header_changes(shops.parse_files(files))) == [(3, 7, ["Amount"], ["amount"])]
-    assert rows_of(shops.daily_sales(files, delivery.users)) == [(7, NEW_YEAR, 11, 2, 2), (8, None, 7, 1, 1)]
+    assert rows_of(shops.header_changes(shops.parse_files(files))) == [
+        (3, 7, ["Amount"], ["amount"])
+    ]
+    assert rows_of(shops.daily_sales(files, delivery.users)) == [
+        (7, NEW_YEAR, 11, 2, 2),
+        (8, None, 7, 1, 1),
+    ]

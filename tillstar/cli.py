@@ -1,4 +1,4 @@
-"""The command line: the daily run, and the dashboard's requests as lines of JSON."""
+"""The command line: the daily run, the dashboard's requests and the ready-made queries."""
 
 from __future__ import annotations
 
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstar.errors import NoDataAvailable
 from tillstar.jobs.daily import DailyRun
 from tillstar.jobs.serving import SalesSource, open_source
+from tillstar.queries import all_queries
 from tillstar.session import build_session
 from tillstar.sources.database import Database
 from tillstar.warehouse.relational import DatabaseWarehouse
@@ -28,6 +29,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tillstar").setLevel(logging.INFO)
     spark = spark or build_session()
+    if arguments.command == "query":
+        all_queries()[arguments.name](spark, arguments.data).write.parquet(arguments.output)
+        return 0
+
     warehouse = _open_warehouse(spark, arguments.warehouse) if arguments.warehouse else None
     if arguments.command == "daily":
         return _run_daily(arguments, warehouse)
@@ -86,22 +91,35 @@ def _parser() -> argparse.ArgumentParser:
         added.add_argument("--warehouse", required=name == "daily", help="a folder, or a JDBC URL")
         return added
 
-    daily = command("daily", "take a delivery from CSV files into the warehouse, or resume doing so")
-    daily.add_argument("--input", required=True, help="folder of users.csv, books.csv and transactions.csv")
-    daily.add_argument("--retry-delay", type=float, default=60, help="seconds before a stage is tried again")
+    daily = command(
+        "daily", "take a delivery from CSV files into the warehouse, or resume doing so"
+    )
+    daily.add_argument(
+        "--input", required=True, help="folder of users.csv, books.csv and transactions.csv"
+    )
+    daily.add_argument(
+        "--retry-delay", type=float, default=60, help="seconds before a stage is tried again"
+    )
     daily.add_argument(
         "--single-line-records",
         action="store_true",
-        help="promise that no value holds a line break, so that many tasks can share one large file",
+        help="promise that no value holds a line break, so that tasks can share one large file",
     )
 
     command("sales", "revenue, transactions and active users on a date").add_argument("date")
     command("dashboard", "a date's totals beside the five best sellers").add_argument("date")
-    command("top-books", "the books with the highest revenue").add_argument("--limit", type=int, default=5)
+    command("top-books", "the books with the highest revenue").add_argument(
+        "--limit", type=int, default=5
+    )
     trend = command("trend", "the totals of the latest sales days up to a date")
     trend.add_argument("date")
     trend.add_argument("--limit", type=int, default=365)
     purchases = command("purchases", "a user's latest purchases")
     purchases.add_argument("user_id", type=int)
     purchases.add_argument("--limit", type=int, default=100)
+
+    query = commands.add_parser("query", help="run a ready-made query and store its result")
+    query.add_argument("name", choices=sorted(all_queries()))
+    query.add_argument("--data", required=True, help="folder of the Parquet tables")
+    query.add_argument("--output", required=True, help="new folder for the result, as Parquet")
     return parser

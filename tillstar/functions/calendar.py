@@ -48,7 +48,7 @@ def epoch_micros(time: Column) -> Column:
 
 
 def time_text(time: Column) -> Column:
-    """A zoneless time as yyyy-mm-dd hh:mm:ss; ``date_format`` would move it across a clock change."""
+    """A zoneless time as yyyy-mm-dd hh:mm:ss; ``date_format`` would shift it at a clock change."""
     return F.substring_index(time.cast("string"), ".", 1)
 
 

@@ -6,9 +6,9 @@ import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
-_EXACT_TYPE = "decimal(24,6)"
-_EXACT_BELOW = 1e18
+_WHOLE_DIGITS = 18
 
 
 def is_finite(amount: Column) -> Column:
@@ -17,18 +17,20 @@ def is_finite(amount: Column) -> Column:
 
 
 def to_cents(amount: Column) -> Column:
-    """Round a double's shortest decimal form to cents, halves away from zero; null if not finite."""
+    """A double's shortest decimal form in cents, halves away from zero; null if not finite."""
     return F.when(is_finite(amount), F.round(amount, 2))
 
 
 def exact_sum(amount: Column, decimals: int = 6) -> Column:
-    """Aggregate: the finite amounts, each taken to six decimals, summed and rounded once.
+    """Aggregate: the sum of the finite amounts, rounded once to ``decimals``; null without any.
 
-    A sum of doubles varies with the order of addition, which would upset rankings, so the sum is
-    decimal. Amounts too large for that have no fraction left and are added as they are. The
-    result is a double, null without finite amounts.
+    A sum of doubles varies with the order of addition, which would upset rankings. So each amount
+    is first taken to a decimal of at least six places. Amounts too large for that have no fraction
+    left and are added as they are. The result is a double.
     """
-    is_exact = F.abs(amount) < _EXACT_BELOW
-    exact = F.round(F.sum(F.when(is_exact, amount.cast(_EXACT_TYPE))), decimals).cast("double")
+    is_exact = F.abs(amount) < 10.0**_WHOLE_DIGITS
+    places = max(decimals, 6)
+    as_decimal = F.when(is_exact, amount.cast(DecimalType(_WHOLE_DIGITS + places, places)))
+    exact = F.round(F.sum(as_decimal), decimals).cast("double")
     rest = F.sum(F.when(~is_exact & is_finite(amount), amount.cast("double")))
     return F.coalesce(exact + rest, exact, rest)

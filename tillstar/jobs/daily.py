@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import logging
 import time
 from collections.abc import Callable, Mapping
@@ -14,7 +13,6 @@ from tillstar.jobs import transform
 from tillstar.jobs.journal import Journal
 from tillstar.jobs.schema_gate import check_schemas
 from tillstar.plans.summaries import Processed, load_audit
-from tillstar.sources.files import Folder
 from tillstar.warehouse.load import BeforePublish, LoadResult, load_warehouse
 from tillstar.warehouse.relational import DatabaseWarehouse, load_database
 from tillstar.warehouse.store import Warehouse
@@ -64,7 +62,8 @@ class DailyRun:
     def run(self) -> RunReport:
         """Run the stages until one fails, and report how far the run came."""
         spark, report = self.warehouse.spark, RunReport()
-        journal = Journal(spark, f"{self.processed_root}/runs", self._identity(), "audit")
+        delivery = transform.fingerprint(spark, self.input_root)
+        journal = Journal(spark, f"{self.processed_root}/runs", delivery, last_stage="audit")
 
         def stage(name: str, work: Callable[[], Any]) -> Any:
             report.failed_stage = name
@@ -97,7 +96,9 @@ class DailyRun:
         )
 
     def _gate(self, processed: Processed, report: RunReport) -> str:
-        gate = check_schemas(self.warehouse.spark, processed.cleaned(), f"{self.processed_root}/schema")
+        gate = check_schemas(
+            self.warehouse.spark, processed.cleaned(), f"{self.processed_root}/schema"
+        )
         report.gate_status = gate.status
         gate.raise_on_drift()
         return gate.status
@@ -130,9 +131,3 @@ class DailyRun:
             else:
                 log.info("stage %s finished in %.1f s", stage, time.monotonic() - started)
                 return outcome
-
-    def _identity(self) -> str:
-        """A digest of the input files' names, sizes and times: a changed delivery is a new run."""
-        inputs = Folder(self.warehouse.spark, self.input_root)
-        listing = [inputs.path, *(inputs.entries(f"{name}.csv") for name in transform.INPUT_TYPES)]
-        return hashlib.sha256(repr(listing).encode()).hexdigest()

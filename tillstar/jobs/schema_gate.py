@@ -54,8 +54,10 @@ class GateResult:
             )
 
 
-def check_schemas(spark: SparkSession, datasets: Mapping[str, DataFrame], location: str) -> GateResult:
-    """Profile the datasets, compare them with their baselines as read back, and write the reports."""
+def check_schemas(
+    spark: SparkSession, datasets: Mapping[str, DataFrame], location: str
+) -> GateResult:
+    """Profile the datasets, compare them with their stored baselines, and write the reports."""
     folder = Folder(spark, location)
     profile = profiles.profile({name: rows.drop("line_no") for name, rows in datasets.items()})
     columns = [row.asDict() for row in sorted(profile.drop("null_count").collect())]
@@ -71,7 +73,10 @@ def check_schemas(spark: SparkSession, datasets: Mapping[str, DataFrame], locati
     comparison = profiles.compare(profiles.in_spark_terms(baselines), current, ["dataset"])
     found = profiles.reports(comparison, ["dataset"], F.col("dataset").isin(new)).collect()
 
-    reports = {row.dataset: {"status": row.status, "drift": row.drift.asDict(True)} for row in sorted(found)}
+    reports = {
+        row.dataset: {"status": row.status, "drift": row.drift.asDict(True)}
+        for row in sorted(found)
+    }
     for name, report in reports.items():
         folder.write_json(f"reports/{name}.report.json", report)
     return GateResult(reports)

@@ -54,7 +54,9 @@ class WarehouseSource(SalesSource):
         self._read = warehouse.read
 
     def top_books(self, limit: int = 5) -> DataFrame:
-        return requests.top_books(self._read(specs.FACT_BOOK_SALES), self._read(specs.DIM_BOOK), limit)
+        return requests.top_books(
+            self._read(specs.FACT_BOOK_SALES), self._read(specs.DIM_BOOK), limit
+        )
 
     def purchases(self, user_id: int | None = None, limit: int = 100) -> DataFrame:
         star = (specs.FACT_TRANSACTIONS, specs.DIM_USER, specs.DIM_BOOK, specs.DIM_DATE)
@@ -65,7 +67,7 @@ class WarehouseSource(SalesSource):
 
 
 class FileSource(SalesSource):
-    """Answers from the processed datasets; raises ``NoDataAvailable`` if the one needed is absent."""
+    """Answers from the processed datasets; an absent one raises ``NoDataAvailable``."""
 
     name = "files"
 

@@ -66,7 +66,7 @@ def transform(
 ) -> dict[str, str]:
     """Clean and summarise the delivery under ``input_root``, and return each dataset's path.
 
-    Raises ``UnreadableDelivery``, before anything is written, if a date, number or id is unreadable.
+    An unreadable date, number or id raises ``UnreadableDelivery`` before anything is written.
     """
     delivery = read_delivery(spark, input_root, line_breaks_in_values=line_breaks_in_values)
     _refuse_unreadable_values(delivery)
@@ -83,7 +83,19 @@ def find_inputs(spark: SparkSession, root: str) -> dict[str, str]:
     return {name: folder.path_of(f"{name}.csv") for name in INPUT_TYPES}
 
 
-def read_delivery(spark: SparkSession, root: str, *, line_breaks_in_values: bool = True) -> Delivery:
+def fingerprint(spark: SparkSession, root: str) -> str:
+    """A digest of the input files' paths, sizes and times, which tells deliveries apart."""
+    try:
+        paths = list(find_inputs(spark, root).values())
+    except FileNotFoundError:
+        return "incomplete"
+    files = spark.read.format("binaryFile").load(paths)
+    return str(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
+
+
+def read_delivery(
+    spark: SparkSession, root: str, *, line_breaks_in_values: bool = True
+) -> Delivery:
     """Read the three inputs by their header names, keeping the order of their records."""
 
     def read(name: str, path: str) -> DataFrame:
@@ -101,7 +113,11 @@ def read_delivery(spark: SparkSession, root: str, *, line_breaks_in_values: bool
 
 def export_delivery(delivery: Delivery, root: str, files: int | None = None) -> str:
     """Write a delivery's raw rows under an unused root, as the inputs that a run expects."""
-    raw = {"users": delivery.raw_users, "books": delivery.books, "transactions": delivery.raw_transactions}
+    raw = {
+        "users": delivery.raw_users,
+        "books": delivery.books,
+        "transactions": delivery.raw_transactions,
+    }
     writes = {name: partial(write_csv, raw[name], f"{root}/{name}.csv", files) for name in raw}
     side_by_side(delivery.books.sparkSession, writes)
     return root
@@ -122,13 +138,18 @@ def write_processed(delivery: Delivery, root: str) -> Processed:
 
     cleaned = write(delivery.cleaned())
     sales = cleaned["transactions"]
-    totals = {"daily_sales": summaries.daily_sales(sales), "book_sales": summaries.book_sales(sales)}
+    totals = {
+        "daily_sales": summaries.daily_sales(sales),
+        "book_sales": summaries.book_sales(sales),
+    }
     return Processed(**cleaned, **write(totals))
 
 
 def read_processed(spark: SparkSession, paths: dict[str, str]) -> Processed:
     """The five datasets at ``processed_paths``; a missing one raises ``FileNotFoundError``."""
-    return Processed(**side_by_side(spark, {name: partial(read_dataset, spark, paths[name]) for name in paths}))
+    return Processed(
+        **side_by_side(spark, {name: partial(read_dataset, spark, paths[name]) for name in paths})
+    )
 
 
 def _refuse_unreadable_values(delivery: Delivery) -> None:
@@ -137,5 +158,7 @@ def _refuse_unreadable_values(delivery: Delivery) -> None:
     )
     per_column = values.groupBy("column_name").agg(F.count("*"), F.min("line_no")).collect()
     if per_column:
-        faults = (f"{count} in {name}, first in record {line}" for name, count, line in sorted(per_column))
+        faults = (
+            f"{count} in {name}, first in record {line}" for name, count, line in sorted(per_column)
+        )
         raise UnreadableDelivery(f"unreadable values: {'; '.join(faults)}")

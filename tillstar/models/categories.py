@@ -20,18 +20,22 @@ OWN_FREQUENCY_ODDS = 1.0
 
 
 def predict_categories(books: DataFrame) -> DataFrame:
-    """Per book: its tidied ``label``, its ``role`` (train, test or unlabelled) and the ``predicted`` one."""
+    """Per book: its ``role`` (train, test or unlabelled), tidy ``label`` and ``predicted`` one."""
     label = blank_to_null(F.lower(F.trim("category")))
     role = (
         F.when(label.isNull(), "unlabelled")
         .when(F.col("book_id") % HOLDOUT_EVERY == 0, "test")
         .otherwise("train")
     )
-    described = books.select("book_id", role.alias("role"), label.alias("label"), _tokens().alias("tokens"))
+    described = books.select(
+        "book_id", role.alias("role"), label.alias("label"), _tokens().alias("tokens")
+    )
     tokens = described.withColumn("token", F.explode("tokens"))
     is_training = F.col("role") == "train"
 
-    priors = materialize(described.where(is_training).groupBy("label").agg(F.log(F.count("*")).alias("prior")))
+    priors = materialize(
+        described.where(is_training).groupBy("label").agg(F.log(F.count("*")).alias("prior"))
+    )
     evidence = (
         tokens.select("book_id", "token")
         .join(_token_weights(tokens.where(is_training)), "token")
@@ -39,7 +43,9 @@ def predict_categories(books: DataFrame) -> DataFrame:
         .agg(F.sum("weight").alias("weight"))
     )
     score = F.round(F.col("prior") + F.col("weight"), 9)
-    best = evidence.join(priors, "label").groupBy("book_id").agg(F.max(_guess(score)).alias("guess"))
+    best = (
+        evidence.join(priors, "label").groupBy("book_id").agg(F.max(_guess(score)).alias("guess"))
+    )
     # Of the labels that no token of a book speaks for, only the commonest can win.
     commonest = priors.agg(F.max(_guess(F.col("prior")))).scalar()
     return described.join(best, "book_id", "left").select(
@@ -63,8 +69,12 @@ def _tokens() -> Column:
         "price": band("base_price"),
         "pages": band("pages"),
     }
-    words = F.regexp_extract_all(F.lower(F.coalesce("title", F.lit(""))), F.lit(r"[\p{L}\p{M}]+"), 0)
-    tagged = [F.concat(F.lit(f"{name}:"), value.cast("string")) for name, value in attributes.items()]
+    words = F.regexp_extract_all(
+        F.lower(F.coalesce("title", F.lit(""))), F.lit(r"[\p{L}\p{M}]+"), 0
+    )
+    tagged = [
+        F.concat(F.lit(f"{name}:"), value.cast("string")) for name, value in attributes.items()
+    ]
     return F.array_union(words, F.array_compact(F.array(*tagged)))
 
 
@@ -76,4 +86,6 @@ def _token_weights(training_tokens: DataFrame) -> DataFrame:
     total = counts.agg(F.sum("count")).scalar()
     lift = (F.col("count") / F.col("label_total")) / (F.col("token_total") / total)
     joined = join_grouped(join_grouped(counts, per_token, "token"), per_label, "label")
-    return materialize(joined.select("token", "label", F.log1p(OWN_FREQUENCY_ODDS * lift).alias("weight")))
+    return materialize(
+        joined.select("token", "label", F.log1p(OWN_FREQUENCY_ODDS * lift).alias("weight"))
+    )

@@ -25,17 +25,24 @@ def forecast_revenue(
     """
     sold = materialize(
         with_category(transactions, books)
-        .groupBy(F.struct("category").alias("series"), F.datediff(sales_date(), F.lit(start)).alias("day"))
+        .groupBy(
+            F.struct("category").alias("series"),
+            F.datediff(sales_date(), F.lit(start)).alias("day"),
+        )
         .agg(F.sum("amount").alias("revenue"))
     )
     history = sold.where(F.col("day") < 0)
-    every_day = F.explode(F.sequence(F.greatest("first_day", F.lit(-7 * LEVEL_WEEKS)), F.lit(days - 1)))
+    every_day = F.explode(
+        F.sequence(F.greatest("first_day", F.lit(-7 * LEVEL_WEEKS)), F.lit(days - 1))
+    )
     calendar = (
         history.groupBy("series")
         .agg(F.min("day").alias("first_day"))
         .select("series", every_day.alias("day"))
         .join(sold, ["series", "day"], "left")
-        .withColumns({"weekday": F.pmod("day", F.lit(7)), "revenue": F.col("revenue").cast("double")})
+        .withColumns(
+            {"weekday": F.pmod("day", F.lit(7)), "revenue": F.col("revenue").cast("double")}
+        )
         .join(F.broadcast(_weekday_factors(history)), "weekday", "left")
         .fillna(0)
     )
@@ -57,4 +64,6 @@ def _weekday_factors(history: DataFrame) -> DataFrame:
     """At most seven rows: each weekday's typical revenue. Only their proportions matter."""
     recent = history.where(F.col("day") >= -7 * PATTERN_WEEKS)
     totals = recent.groupBy("day").agg(F.sum("revenue").alias("revenue"))
-    return totals.groupBy(F.pmod("day", F.lit(7)).alias("weekday")).agg(F.median("revenue").alias("factor"))
+    return totals.groupBy(F.pmod("day", F.lit(7)).alias("weekday")).agg(
+        F.median("revenue").alias("factor")
+    )

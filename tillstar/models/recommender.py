@@ -25,7 +25,7 @@ MIN_CONFIDENCE = 0.01
 
 
 def learn_links(transactions: DataFrame) -> DataFrame:
-    """The ``confidence`` that a purchase of a ``source`` book has a ``target`` for its neighbour."""
+    """The ``confidence`` that a ``target`` book is bought just before or after a ``source``."""
     backwards = F.struct(F.col("target").alias("source"), F.col("source").alias("target"))
     both_ways = F.array(F.struct("source", "target"), backwards)
     neighbours = materialize(
@@ -41,7 +41,7 @@ def learn_links(transactions: DataFrame) -> DataFrame:
 
 
 def recommend(transactions: DataFrame, count: int = 10) -> DataFrame:
-    """Per buyer, the best ``count`` books that they have not bought, with ``rank`` and ``score``."""
+    """Per buyer, the best ``count`` books that they do not own, with ``rank`` and ``score``."""
     owned = materialize(transactions.select("user_id", "book_id").distinct())
     learnt = side_by_side(
         transactions.sparkSession,
@@ -50,7 +50,9 @@ def recommend(transactions: DataFrame, count: int = 10) -> DataFrame:
     linked = owned.withColumnRenamed("book_id", "source").join(learnt["links"], "source")
     candidates = (
         linked.select("user_id", F.col("target").alias("book_id"), "confidence")
-        .unionByName(_popular_candidates(owned, learnt["popularity"], count), allowMissingColumns=True)
+        .unionByName(
+            _popular_candidates(owned, learnt["popularity"], count), allowMissingColumns=True
+        )
         .groupBy("user_id", "book_id")
         .agg(F.sum("confidence").alias("confidence"))
         .join(owned, ["user_id", "book_id"], "left_anti")
@@ -63,7 +65,7 @@ def recommend(transactions: DataFrame, count: int = 10) -> DataFrame:
 
 
 def measure_hits(suggestions: DataFrame, later_transactions: DataFrame) -> DataFrame:
-    """One row: the ``returning_users`` among those advised, and the ``hits`` who bought a suggestion."""
+    """One row: the advised ``returning_users``, and the ``hits`` who bought a suggestion."""
     bought = later_transactions.select("user_id", "book_id").distinct()
     outcomes = (
         bought.join(suggestions, ["user_id", "book_id"], "left")
@@ -96,4 +98,6 @@ def _popular_candidates(owned: DataFrame, popularity: DataFrame, count: int) ->
     )
     starts = blockers.select("user_id", "place").union(libraries.select("user_id", F.lit(0)))
     following = F.explode(F.sequence(F.col("place") + 1, F.col("place") + count)).alias("place")
-    return starts.select("user_id", following).join(popularity, "place").select("user_id", "book_id")
+    return (
+        starts.select("user_id", following).join(popularity, "place").select("user_id", "book_id")
+    )

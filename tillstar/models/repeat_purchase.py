@@ -34,8 +34,10 @@ def repeat_purchase_chances(
     )
 
 
-def _histories(days: DataFrame, viewpoints: Sequence[datetime.date], horizon_days: int) -> DataFrame:
-    """Per user and viewpoint: what was known of the user then, and whether they ``bought_again``."""
+def _histories(
+    days: DataFrame, viewpoints: Sequence[datetime.date], horizon_days: int
+) -> DataFrame:
+    """Per user and viewpoint: what was known of them then, and whether they ``bought_again``."""
     age = F.datediff("viewpoint", "date")
 
     def past(value: Column) -> Column:
@@ -58,7 +60,9 @@ def _histories(days: DataFrame, viewpoints: Sequence[datetime.date], horizon_day
 
 
 def _features() -> list[Column]:
-    usual_gaps_missed = F.col("days_since_last") * F.col("visits") / (F.col("days_since_first") + 30)
+    usual_gaps_missed = (
+        F.col("days_since_last") * F.col("visits") / (F.col("days_since_first") + 30)
+    )
     counts = ("past_purchases", "visits", "days_since_last", "days_since_first", "recent_visits")
     return [F.log1p(value) for value in (*counts, usual_gaps_missed)]
 

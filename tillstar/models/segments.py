@@ -19,7 +19,8 @@ def segment_buyers(transactions: DataFrame, segments: int = 5, seed: int = 7) ->
     """
     buyers = buyer_measures(transactions).withColumn("monetary", F.col("monetary").cast("double"))
     logs = [F.log1p(F.greatest(name, F.lit(0))) for name in MEASURES]
-    means, spreads = buyers.agg(F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))).first()
+    moments = [F.array(*map(moment, logs)) for moment in (F.avg, F.stddev_pop)]
+    means, spreads = buyers.agg(*moments).first()
     if not any(spreads):
         return buyers.withColumn("segment", F.lit(0))
 

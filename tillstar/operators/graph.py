@@ -47,7 +47,8 @@ def _simple(edges: DataFrame) -> DataFrame:
 def _lowest_neighbours(edges: DataFrame, passes_done: int) -> DataFrame:
     """Per ``node``, the one it merges ``into``: the lowest of itself and its neighbours."""
     lot_a, lot_b = (
-        F.col(end) if passes_done < _PASSES_BY_ID else F.xxhash64(end, F.lit(passes_done)) for end in "ab"
+        F.col(end) if passes_done < _PASSES_BY_ID else F.xxhash64(end, F.lit(passes_done))
+        for end in "ab"
     )
     ends = edges.select(
         F.explode(F.array("a", "b")).alias("node"),
@@ -71,7 +72,9 @@ def follow_chains(steps: DataFrame) -> DataFrame:
     finishes no walk proves that only circles are left.
     """
     walks = materialize(
-        steps.select("node", "next", F.lit(1).cast("bigint").alias("hops"), F.lit(False).alias("done"))
+        steps.select(
+            "node", "next", F.lit(1).cast("bigint").alias("hops"), F.lit(False).alias("done")
+        )
     )
     unfinished, before = walks.count(), None
     while unfinished not in (0, before):
@@ -121,12 +124,14 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
 
 
 def _flows(nodes: DataFrame, edges: DataFrame, size: int) -> DataFrame:
-    """The ``share`` of each ``source``'s score that reaches a ``target``; null is the common part."""
+    """The ``share`` of a ``source``'s score that reaches a ``target``; null is the common part."""
     outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
     linked = join_grouped(edges, outgoing, "source").select(
         "source", "target", (F.col("weight") / F.col("outgoing")).alias("share")
     )
     dead_ends = nodes.toDF("source").join(outgoing, "source", "left_anti")
-    own = linked.unionByName(dead_ends.withColumn("share", F.lit(1 / size)), allowMissingColumns=True)
+    own = linked.unionByName(
+        dead_ends.withColumn("share", F.lit(1 / size)), allowMissingColumns=True
+    )
     from_every_node = own.groupBy("target").agg(F.sum("share").alias("share"))
     return own.unionByName(from_every_node, allowMissingColumns=True)

@@ -21,7 +21,7 @@ TILE_SIDE = 512
 
 
 def frequent_pairs(memberships: DataFrame) -> DataFrame:
-    """Each ``item_a`` < ``item_b`` with at least two groups in common, and how many are ``shared``."""
+    """Each ``item_a`` < ``item_b`` with two or more groups in common, counted in ``shared``."""
     ranked = materialize(_with_group_rank(memberships).where(F.col("rank.size") > 1))
     largest = ranked.groupBy("item").agg(F.max("rank").alias("largest"))
     prefixes = join_grouped(ranked, largest, "item").where(F.col("rank") < F.col("largest"))
@@ -119,5 +119,7 @@ def _meetings(prefixes: DataFrame, can_pair: Column) -> DataFrame:
     own = F.pmod(F.xxhash64("member"), F.col("strips"))
     every = F.explode(F.sequence(F.lit(0), F.col("strips") - 1))
     rows = cut.select("group", own.alias("row"), every.alias("column"), F.col("member").alias("a"))
-    columns = cut.select("group", every.alias("row"), own.alias("column"), F.col("member").alias("b"))
+    columns = cut.select(
+        "group", every.alias("row"), own.alias("column"), F.col("member").alias("b")
+    )
     return rows.join(columns, ["group", "row", "column"]).where(can_pair).select("a", "b")

@@ -116,7 +116,7 @@ def reports(comparison: DataFrame, keys: Sequence[str], is_baseline: Column) ->
 
 
 def highlights(drift_reports: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The text of drift alerts: per drifted profile four rows, each a ``kind`` and its ``changes``."""
+    """The text of drift alerts: per drifted profile, each ``kind`` with its ``changes``."""
 
     def described(changes: str) -> Column:
         return F.transform(

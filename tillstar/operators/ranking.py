@@ -39,7 +39,9 @@ def exact_median(
     counts = rows.groupBy(group, value.alias(name)).agg(F.sum(copies).alias("copies"))
     below, size = F.col("below"), F.col("size")
     is_middle = (2 * below <= size) & (size <= 2 * (below + F.col("copies")))
-    return _standings(counts, group, name).where(is_middle).groupBy(group).agg(F.avg(name).alias(name))
+    return (
+        _standings(counts, group, name).where(is_middle).groupBy(group).agg(F.avg(name).alias(name))
+    )
 
 
 def quantile_scores(rows: DataFrame, measures: Mapping[str, Column], levels: int) -> DataFrame:

@@ -35,7 +35,9 @@ def bought_together(transactions: DataFrame) -> DataFrame:
     )
 
 
-def similar_books(transactions: DataFrame, threshold: float = 0.3, min_buyers: int = 5) -> DataFrame:
+def similar_books(
+    transactions: DataFrame, threshold: float = 0.3, min_buyers: int = 5
+) -> DataFrame:
     """All pairs of books for which at least this share of those who bought either bought both."""
     readers = transactions.select(F.col("book_id").alias("item"), F.col("user_id").alias("group"))
     pairs = similar_pairs(materialize(readers.distinct()), threshold, min_buyers)
@@ -43,9 +45,13 @@ def similar_books(transactions: DataFrame, threshold: float = 0.3, min_buyers: i
 
 
 def next_purchases(transactions: DataFrame) -> DataFrame:
-    """How often (``weight``) a user's purchase of a ``source`` book was followed by another ``target``."""
+    """How often (``weight``) a user's next book after a ``source`` was a different ``target``."""
     sequenced = with_previous(
-        transactions, ["timestamp", "transaction_id"], F.col("book_id"), "source", within=["user_id"]
+        transactions,
+        ["timestamp", "transaction_id"],
+        F.col("book_id"),
+        "source",
+        within=["user_id"],
     )
     return (
         sequenced.where(F.col("source") != F.col("book_id"))
@@ -55,6 +61,7 @@ def next_purchases(transactions: DataFrame) -> DataFrame:
 
 
 def book_rank(transactions: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """Score the books sold by how strongly readers' next purchases lead to them. Scores sum to 1."""
+    """Score the books sold by how strongly readers' next purchases lead to them, summing to 1."""
     books = transactions.select(F.col("book_id").alias("node")).distinct()
-    return page_rank(books, next_purchases(transactions), iterations, damping).toDF("book_id", "score")
+    scores = page_rank(books, next_purchases(transactions), iterations, damping)
+    return scores.withColumnRenamed("node", "book_id")

@@ -101,7 +101,9 @@ def clean_transactions(
     """
     typed = fill_timestamps(raw_transactions.withColumns(transaction_ids()), within=within)
     amount = F.col("amount")
-    sales = typed.where(is_finite(amount) & (amount > ZERO_TOLERANCE) & (F.col("book_id") != NO_BOOK))
+    sales = typed.where(
+        is_finite(amount) & (amount > ZERO_TOLERANCE) & (F.col("book_id") != NO_BOOK)
+    )
     known_users = users.select(F.col("id").alias("user_id")).distinct()
     return join_grouped(sales, known_users, "user_id", "left_semi").to(sales.schema)
 

@@ -15,7 +15,9 @@ def renumberings(requests: DataFrame, entity: str) -> DataFrame:
     """Per ``old_id``, the ``new_id`` of its latest complete request."""
     old, new = f"{entity}_id", f"new_{entity}_id"
     complete = requests.where(F.col("request_type") == "rekey").dropna(subset=[old, new])
-    return complete.groupBy(F.col(old).alias("old_id")).agg(F.max_by(new, "request_id").alias("new_id"))
+    return complete.groupBy(F.col(old).alias("old_id")).agg(
+        F.max_by(new, "request_id").alias("new_id")
+    )
 
 
 def deletions(requests: DataFrame, entity: str) -> DataFrame:
@@ -30,7 +32,11 @@ def resolve_chains(requests: DataFrame) -> DataFrame:
         def node(name: str):
             return F.struct(F.lit(entity).alias("entity"), F.col(name).alias("id"))
 
-        return renumberings(requests, entity).select(node("old_id"), node("new_id")).toDF("node", "next")
+        return (
+            renumberings(requests, entity)
+            .select(node("old_id"), node("new_id"))
+            .toDF("node", "next")
+        )
 
     return follow_chains(union_all(map(steps, ENTITIES))).select(
         "node.entity",

@@ -92,7 +92,7 @@ def late_arrivals(raw_transactions: DataFrame, grace_seconds: int = 3600) -> Dat
 def unexplained_summary_rows(
     daily_sales: DataFrame, book_sales: DataFrame, dates: DataFrame, books: DataFrame
 ) -> DataFrame:
-    """The summary rows without a row in the ``dates`` or ``books`` dimension, with their revenue."""
+    """The summary rows that the ``dates`` or ``books`` dimension lacks, with their revenue."""
     days = daily_sales.join(dates, F.col("date_key") == F.col("date_sk"), "left_anti").select(
         F.lit("olap.fact_daily_sales").alias("table_name"),
         F.col("date_key").cast("bigint").alias("key_value"),
@@ -111,7 +111,9 @@ def reconcile_daily_sales(transactions: DataFrame, books: DataFrame, fact: DataF
     ``unmatched_rows`` lack an id, a time or a member of the ``books`` dimension.
     ``superseded_rows`` were replaced by a later row with the same id, on whatever day.
     """
-    lacks_key = F.col("transaction_id").isNull() | F.col("timestamp").isNull() | F.col("book_sk").isNull()
+    lacks_key = (
+        F.col("transaction_id").isNull() | F.col("timestamp").isNull() | F.col("book_sk").isNull()
+    )
     summary = (
         transactions.join(books.select("book_id", "book_sk"), "book_id", "left")
         .groupBy(date_key(F.to_date("timestamp")).alias("date_key"))
@@ -144,7 +146,11 @@ def double_charges(transactions: DataFrame, within_seconds: int = 60) -> DataFra
     """The sales that closely follow one of the same user, book and amount, with that one's id."""
     sale = F.struct("transaction_id", "timestamp")
     sequenced = with_previous(
-        transactions, ["timestamp", "transaction_id"], sale, "previous", ["user_id", "book_id", "amount"]
+        transactions,
+        ["timestamp", "transaction_id"],
+        sale,
+        "previous",
+        ["user_id", "book_id", "amount"],
     )
     gap = epoch_micros(F.col("timestamp")) - epoch_micros(F.col("previous.timestamp"))
     return sequenced.where(gap <= within_seconds * MICROS_PER_SECOND).select(

@@ -48,7 +48,9 @@ def sales_trend(daily_sales: DataFrame, date: str, limit: int = 365) -> DataFram
     """The daily summary's latest ``limit`` sales days up to a date, newest first."""
     _check_limit(limit, MAX_TREND_DAYS)
     days = daily_sales.where(F.col("date") <= parse_date(date)).orderBy(F.desc("date")).limit(limit)
-    return days.select("date_key", "date", _as_double("revenue"), "num_transactions", "active_users")
+    return days.select(
+        "date_key", "date", _as_double("revenue"), "num_transactions", "active_users"
+    )
 
 
 def top_books(book_sales: DataFrame, catalogue: DataFrame | None, limit: int = 5) -> DataFrame:
@@ -72,7 +74,9 @@ def dashboard(sales: DataFrame, best_sellers: DataFrame) -> DataFrame:
         F.col("active_users").alias("num_users"),
     )
     books = best_sellers.withColumnRenamed("unique_buyers", "num_users")
-    return daily.unionByName(books.withColumn("section", F.lit("top_books")), allowMissingColumns=True)
+    return daily.unionByName(
+        books.withColumn("section", F.lit("top_books")), allowMissingColumns=True
+    )
 
 
 def purchases_from_star(
@@ -110,12 +114,21 @@ def recent_purchases(
     _check_limit(limit, MAX_PURCHASES)
     if user_id is not None:
         transactions = transactions.where(F.col("user_id") == user_id)
-    order = [F.desc_nulls_first("timestamp"), F.desc_nulls_last("transaction_id"), F.desc("line_no")]
+    order = [
+        F.desc_nulls_first("timestamp"),
+        F.desc_nulls_last("transaction_id"),
+        F.desc("line_no"),
+    ]
     latest = top_k_per_group(transactions, ["user_id"], order, limit)
     return _purchases(latest, time_text(F.col("timestamp")))
 
 
 def _purchases(ranked: DataFrame, time: Column) -> DataFrame:
     return ranked.select(
-        "user_id", "rank", "transaction_id", "book_id", _as_double("amount"), time.alias("timestamp")
+        "user_id",
+        "rank",
+        "transaction_id",
+        "book_id",
+        _as_double("amount"),
+        time.alias("timestamp"),
     )

@@ -12,10 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.functions.calendar import month_start
 from tillstar.operators.ordering import running_totals
 from tillstar.operators.ranking import exact_median, top_k_per_group
-from tillstar.plans.summaries import bestseller_order, sales_date, sales_totals
+from tillstar.plans.summaries import bestseller_order, sales_date, sales_month, sales_totals
 from tillstar.sources.scratch import materialize
 
 # Both sketches keep about this many values, for an error of a few parts in ten thousand.
@@ -49,7 +48,7 @@ def revenue_rollup(fact: DataFrame, dates: DataFrame, books: DataFrame) -> DataF
 
 def top_books_by_category(transactions: DataFrame, books: DataFrame, limit: int = 5) -> DataFrame:
     """Each month's best sellers of each category."""
-    monthly = transactions.groupBy(month_start("timestamp").alias("month"), "book_id").agg(*sales_totals())
+    monthly = transactions.groupBy(sales_month(), "book_id").agg(*sales_totals())
     titled = monthly.join(books.select("book_id", "category", "title"), "book_id", "left")
     return top_k_per_group(titled, ["month", "category"], bestseller_order(), limit).select(
         "month", "category", "rank", "book_id", "title", "revenue", "num_sales", "unique_buyers"
@@ -58,7 +57,7 @@ def top_books_by_category(transactions: DataFrame, books: DataFrame, limit: int
 
 def location_growth(transactions: DataFrame, users: DataFrame) -> DataFrame:
     """Monthly revenue and buyers by the buyers' location, with growth over the month before."""
-    by_user = transactions.groupBy("user_id", month_start("timestamp").alias("month")).agg(
+    by_user = transactions.groupBy("user_id", sales_month()).agg(
         F.sum("amount").alias("amount")
     )
     monthly = (
@@ -83,7 +82,8 @@ def location_growth(transactions: DataFrame, users: DataFrame) -> DataFrame:
 def price_realization(transactions: DataFrame, books: DataFrame) -> DataFrame:
     """Per category and year, how what was paid compares with positive list prices."""
     listed = books.where(F.col("base_price") > 0).select("book_id", "category", "base_price")
-    price_points = transactions.groupBy("book_id", F.year("timestamp").alias("year"), "amount").count()
+    year = F.year("timestamp").alias("year")
+    price_points = transactions.groupBy("book_id", year, "amount").count()
     sales = materialize(
         price_points.join(listed, "book_id").select(
             F.struct("category", "year").alias("group"), "amount", "base_price", "count"
@@ -120,7 +120,9 @@ def moving_averages(transactions: DataFrame, spans: Sequence[int] = (7, 28)) ->
         return _ratio(F.sum("revenue").over(recent), F.count("*").over(recent))
 
     trends = {f"average_{span}d": average(span) for span in spans}
-    trends["year_to_date"] = F.sum(F.when(is_own_year, F.col("revenue"))).over(in_time).cast("double")
+    trends["year_to_date"] = (
+        F.sum(F.when(is_own_year, F.col("revenue"))).over(in_time).cast("double")
+    )
     return (
         days.withColumn("for_year", F.explode(years))
         .withColumns(trends)
@@ -139,7 +141,11 @@ def revenue_share(transactions: DataFrame, books: DataFrame) -> DataFrame:
     ranked = running_totals(totals, order, {"rank": F.lit(1), "so_far": F.col("revenue")})
     share = _ratio(F.col("so_far"), totals.agg(F.sum("revenue")).scalar())
     return ranked.select(
-        "book_id", "rank", F.col("revenue").cast("double"), "num_sales", share.alias("cumulative_share")
+        "book_id",
+        "rank",
+        F.col("revenue").cast("double"),
+        "num_sales",
+        share.alias("cumulative_share"),
     )
 
 
@@ -165,7 +171,7 @@ def monthly_bestsellers(transactions: DataFrame, min_share: float = 0.005) -> Da
     never underestimates, so no true best seller is missed.
     """
     top = F.expr(f"approx_top_k(book_id, {math.ceil(2 / min_share)}, {SKETCH_SIZE})")
-    months = transactions.groupBy(month_start("timestamp").alias("month")).agg(
+    months = transactions.groupBy(sales_month()).agg(
         F.count("*").alias("month_sales"), top.alias("top")
     )
     return (

@@ -59,7 +59,9 @@ def dim_user(users: DataFrame) -> DataFrame:
 
 def dim_book(books: DataFrame) -> DataFrame:
     """The book dimension, with list prices in cents."""
-    dimension = _dimension(books, "book_sk", "book_id", ["title", "author", "category", "base_price"])
+    dimension = _dimension(
+        books, "book_sk", "book_id", ["title", "author", "category", "base_price"]
+    )
     return dimension.withColumn("base_price", to_cents(F.col("base_price").cast("double")))
 
 

@@ -11,12 +11,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.calendar import date_key
+from tillstar.functions.calendar import date_key, month_start
 from tillstar.functions.money import exact_sum
 from tillstar.operators.joins import union_all
 
 # The audit's column for each field of ``Processed``.
-AUDIT_COLUMNS = ("users_rows", "books_rows", "transactions_rows", "daily_summary_rows", "top_books_rows")
+AUDIT_COLUMNS = (
+    "users_rows", "books_rows", "transactions_rows", "daily_summary_rows", "top_books_rows"
+)
 
 
 class Processed(NamedTuple):
@@ -43,6 +45,11 @@ def sales_date() -> Column:
     return F.to_date("timestamp").alias("date")
 
 
+def sales_month() -> Column:
+    """The first day of a transaction's ``month``."""
+    return month_start("timestamp").alias("month")
+
+
 def sales_totals(rows: str = "num_sales", users: str = "unique_buyers") -> list[Column]:
     """Aggregates: ``revenue`` in cents, and the named counts of rows and of distinct users."""
     return [
@@ -58,8 +65,10 @@ def bestseller_order() -> list[Column]:
 
 
 def daily_sales(transactions: DataFrame) -> DataFrame:
-    """Revenue, transactions and active users by ascending date. Undated sales form the first row."""
-    totals = transactions.groupBy(sales_date()).agg(*sales_totals("num_transactions", "active_users"))
+    """Revenue, transactions and active users by ascending date. Undated sales come first."""
+    totals = transactions.groupBy(sales_date()).agg(
+        *sales_totals("num_transactions", "active_users")
+    )
     key = date_key(F.col("date")).alias("date_key")
     return totals.select(key, "revenue", "num_transactions", "active_users", "date").orderBy("date")
 

@@ -4,3 +4,28 @@ Jobs that store something work in a fresh place under the session's checkpoint f
 change ``data_dir``. Where SQL can state a result, a ``*_SQL`` constant beside the query does so in
 DuckDB's dialect, over views named like the tables; the tests hold the two against each other.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+_HELPER_MODULES = ("inputs", "sql_text")
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every ready-made query, by the name of its function."""
+    found = {}
+    for entry in pkgutil.iter_modules(__path__):
+        if entry.name in _HELPER_MODULES:
+            continue
+        module = importlib.import_module(f"{__name__}.{entry.name}")
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            is_public = function.__module__ == module.__name__ and not name.startswith("_")
+            if is_public and "data_dir" in inspect.signature(function).parameters:
+                found[name] = function
+    return found

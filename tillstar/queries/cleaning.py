@@ -29,7 +29,8 @@ def typed_transactions_sql(delivery: str) -> str:
 SELECT *, last_value(own_time IGNORE NULLS) OVER (ORDER BY line_no) AS filled_time FROM (
   SELECT *,
     regexp_replace(user_id, 'USER_', '') AS user_text,
-    CASE WHEN regexp_full_match(user_text, '[+-]?[0-9]+') THEN TRY_CAST(user_text AS BIGINT) END AS buyer,
+    CASE WHEN regexp_full_match(user_text, '[+-]?[0-9]+')
+      THEN TRY_CAST(user_text AS BIGINT) END AS buyer,
     CASE WHEN regexp_full_match(book_id, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
       THEN TRY_CAST(trunc(TRY_CAST(book_id AS DOUBLE)) AS BIGINT) END AS book,
     coalesce(user_id, '') <> '' AND buyer IS NULL AS bad_user,
@@ -59,7 +60,7 @@ WHERE isfinite(amount) AND amount > 1e-9 AND book <> 0
 
 
 def clean_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The users with a usable email, with repaired signup dates and numeric social security numbers."""
+    """The users with a usable email, with repaired dates and numeric social security numbers."""
     return full_delivery(spark, data_dir).users
 
 

@@ -43,7 +43,9 @@ transactions AS (
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nulls in required columns, among the rows that the delivery would store."""
     found = {
-        spec.name: constraints.null_values(rules.rows_to_store(rows, spec), ["line_no"], spec.required)
+        spec.name: constraints.null_values(
+            rules.rows_to_store(rows, spec), ["line_no"], spec.required
+        )
         for spec, rows in operational_sources(next_delivery(spark, data_dir)).items()
     }
     return union_labelled("table_name", found)
@@ -65,7 +67,11 @@ FROM {table} WHERE "{column}" IS NULL"""
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated or null keys as delivered, and the ISBNs that the merge would give several books."""
     delivery = next_delivery(spark, data_dir)
-    delivered = {USERS: delivery.raw_users, BOOKS: delivery.books, TRANSACTIONS: delivery.raw_transactions}
+    delivered = {
+        USERS: delivery.raw_users,
+        BOOKS: delivery.books,
+        TRANSACTIONS: delivery.raw_transactions,
+    }
     found = {
         f"{spec.name.removeprefix('oltp.')}.{spec.key}": constraints.repeated_values(
             rows, spec.key, primary_key=True
@@ -76,7 +82,9 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     catalogue = merge.upsert(stored(spark, data_dir, BOOKS), source, [BOOKS.key])
     found["books.isbn"] = constraints.repeated_values(catalogue, "isbn")
     as_text = F.col("value").cast("string")
-    return union_labelled("rule", {rule: found[rule].withColumn("value", as_text) for rule in found})
+    return union_labelled(
+        "rule", {rule: found[rule].withColumn("value", as_text) for rule in found}
+    )
 
 
 CHECK_UNIQUE_SQL = f"""
@@ -111,7 +119,9 @@ def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions that would refer to no user or no book once the delivery is merged."""
     delivered = operational_sources(next_delivery(spark, data_dir))
     source = rules.merge_source(delivered[TRANSACTIONS], TRANSACTIONS)
-    sales = materialize(merge.upsert(stored(spark, data_dir, TRANSACTIONS), source, [TRANSACTIONS.key]))
+    sales = materialize(
+        merge.upsert(stored(spark, data_dir, TRANSACTIONS), source, [TRANSACTIONS.key])
+    )
 
     def orphans(column: str) -> DataFrame:
         parent = TRANSACTIONS.parents[column]
@@ -133,7 +143,7 @@ ANTI JOIN (SELECT book_id FROM oltp_books UNION SELECT book_id FROM next_books)
 
 
 def load_preflight(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every rule of the operational tables that the delivery would break; a load stops at the first."""
+    """Every operational rule that the delivery would break; a load stops at the first table."""
     delivered = operational_sources(next_delivery(spark, data_dir))
     return rules.preflight(delivered, lambda spec: stored(spark, data_dir, spec))
 

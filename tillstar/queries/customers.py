@@ -33,8 +33,10 @@ def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each signup month, the share of its users who buy in each later month, and their revenue."""
-    return customers.cohort_retention(stored(spark, data_dir, TRANSACTIONS), stored(spark, data_dir, USERS))
+    """Per signup month, the share of its users who buy in each later month, and their revenue."""
+    return customers.cohort_retention(
+        stored(spark, data_dir, TRANSACTIONS), stored(spark, data_dir, USERS)
+    )
 
 
 COHORT_RETENTION_SQL = """
@@ -85,5 +87,5 @@ FROM numbered GROUP BY user_id, visit"""
 
 
 def duplicate_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of accounts that belong to one person, linked by email or social security number."""
+    """The accounts that belong to one person, linked by email or social security number."""
     return customers.duplicate_accounts(stored(spark, data_dir, USERS))

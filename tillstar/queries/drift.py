@@ -56,7 +56,7 @@ comparison AS (
 
 
 def profile_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each dataset's first profile as a JSON baseline, which a later offer leaves unchanged."""
+    """Keep each dataset's first profile as a JSON baseline, which no later offer changes."""
     snapshots = _snapshots(spark, data_dir)
     store = BaselineStore(spark, scratch_path(spark, "baselines"))
     store.offer(snapshots)

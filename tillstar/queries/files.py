@@ -27,7 +27,9 @@ def extract_books_csv(spark: SparkSession, data_dir: str, files: int | None = No
     csv_files.write_csv(books, folder, files or max(spark.sparkContext.defaultParallelism, 2))
     csv_files.add_header_file(books, folder)
     extracted = csv_files.read_csv(spark, folder, INPUT_TYPES["books"])
-    return write_dataset(extracted.withColumnRenamed("line_no", "row_no"), scratch_path(spark, "books"))
+    return write_dataset(
+        extracted.withColumnRenamed("line_no", "row_no"), scratch_path(spark, "books")
+    )
 
 
 EXTRACT_BOOKS_CSV_SQL = """
@@ -39,7 +41,7 @@ def _shop_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shops' differently shaped files as one ordered raw table. Malformed files are reported."""
+    """The shops' differently shaped files as one ordered raw table; malformed ones are reported."""
     parsed = materialize(_shop_files(spark, data_dir))
     report_path = scratch_path(spark, "refused-files")
     refused = write_dataset(csv_text.refused_files(parsed), report_path).count()
@@ -65,7 +67,8 @@ def resent_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RESENT_CSV_FILES_SQL = """
 SELECT file_id, shop_id, delivered_at,
-  first(file_id) OVER (PARTITION BY shop_id, content ORDER BY delivered_at, file_id) AS first_file_id
+  first(file_id) OVER (PARTITION BY shop_id, content ORDER BY delivered_at, file_id)
+    AS first_file_id
 FROM csv_files WHERE content <> '' QUALIFY file_id <> first_file_id"""
 
 
@@ -91,11 +94,12 @@ def lookup_layout(
     start: datetime.datetime = datetime.datetime(2024, 2, 26),
     end: datetime.datetime = datetime.datetime(2024, 3, 4),
 ) -> DataFrame:
-    """Store the transactions for lookups, then fetch the newest sale's user and book, and a period."""
+    """Store transactions for lookups, then fetch the newest sale's user and book, and a period."""
     sales = stored(spark, data_dir, TRANSACTIONS)
     store = LookupStore(spark, scratch_path(spark, "lookup"))
     store.write(sales, ["user_id", "book_id"], "timestamp")
-    user, book = sales.agg(*[F.max_by(key, "transaction_id") for key in ("user_id", "book_id")]).first()
+    of_newest_sale = [F.max_by(key, "transaction_id") for key in ("user_id", "book_id")]
+    user, book = sales.agg(*of_newest_sale).first()
     answers = {
         "user": store.by_key("user_id", user),
         "book": store.by_key("book_id", book),

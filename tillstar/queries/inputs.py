@@ -33,7 +33,8 @@ def next_delivery(spark: SparkSession, data_dir: str) -> Delivery:
 
 def stored(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     """The export of an operational table, such as ``oltp_users``."""
-    return read_table(spark, data_dir, spec.name.replace(".", "_"))
+    name = spec.name.replace(".", "_")
+    return tune(spark).read.schema(spec.schema).parquet(f"{data_dir}/{name}.parquet")
 
 
 def working_warehouse(

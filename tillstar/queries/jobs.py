@@ -21,6 +21,7 @@ from tillstar.queries.drift import SCHEMA_PROFILE_SQL, profile_sql
 from tillstar.queries.inputs import full_delivery, next_delivery, stored, working_warehouse
 from tillstar.queries.quality import UNREADABLE_VALUES_SQL
 from tillstar.queries.sql_text import exact_sum
+from tillstar.session import side_by_side
 from tillstar.sources.literal import literal_rows
 from tillstar.sources.scratch import materialize, scratch_path
 from tillstar.warehouse.changes import restore
@@ -60,9 +61,14 @@ def _load(warehouse: Warehouse, delivery: Delivery) -> LoadResult:
 
 
 def _daily_run(spark: SparkSession, data_dir: str) -> DailyRun:
-    warehouse = working_warehouse(spark, data_dir).create()
-    inputs, processed = _csv_inputs(spark, data_dir), scratch_path(spark, "processed")
-    return DailyRun(inputs, processed, warehouse, retry_delay_seconds=1)
+    starting_points = {
+        "input_root": lambda: _csv_inputs(spark, data_dir),
+        "warehouse": lambda: working_warehouse(spark, data_dir).create(),
+    }
+    places = side_by_side(spark, starting_points)
+    return DailyRun(
+        **places, processed_root=scratch_path(spark, "processed"), retry_delay_seconds=1
+    )
 
 
 def _finish(run: DailyRun) -> RunReport:
@@ -76,14 +82,23 @@ def _finish(run: DailyRun) -> RunReport:
 def transform_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the three raw CSV inputs into five Parquet datasets, and measure each."""
     try:
-        paths = transform.transform(spark, _csv_inputs(spark, data_dir), scratch_path(spark, "processed"))
+        paths = transform.transform(
+            spark, _csv_inputs(spark, data_dir), scratch_path(spark, "processed")
+        )
     except UnreadableDelivery as error:
         log.error("the transform wrote nothing: %s", error)
-        failed = [{"dataset": name, "status": "failed"} for name in transform.DATASET_NAMES.values()]
-        return literal_rows(spark, failed, "dataset string, status string, row_count bigint, money_total double")
+        failed = [
+            {"dataset": name, "status": "failed"} for name in transform.DATASET_NAMES.values()
+        ]
+        return literal_rows(
+            spark, failed, "dataset string, status string, row_count bigint, money_total double"
+        )
     written = dict(zip(transform.DATASET_NAMES.values(), transform.read_processed(spark, paths)))
     return control_totals(written).select(
-        F.col("table_name").alias("dataset"), F.lit("written").alias("status"), "row_count", "money_total"
+        F.col("table_name").alias("dataset"),
+        F.lit("written").alias("status"),
+        "row_count",
+        "money_total",
     )
 
 
@@ -91,7 +106,7 @@ def _control_totals_sql(tables: Mapping[str, tuple[str, str, str]]) -> str:
     return " UNION ALL ".join(
         f"""
 SELECT '{name}' AS table_name, count(*) AS row_count, min({key})::BIGINT AS min_key,
-  max({key})::BIGINT AS max_key, {exact_sum(money)} AS money_total
+  max({key})::BIGINT AS max_key, {exact_sum(money, 12)} AS money_total
 FROM ({rows})"""
         for name, (rows, key, money) in tables.items()
     )
@@ -114,7 +129,7 @@ FROM (SELECT *, {_IS_READABLE_SQL} AS readable FROM ({_PROCESSED_TOTALS_SQL}))""
 
 
 def schema_gate_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take both deliveries through one gate: the first sets the baselines, the second meets them."""
+    """Take both deliveries through one gate: the first sets the baselines for the second."""
     folder, rows = scratch_path(spark, "schema"), []
     for run, delivery in enumerate((full_delivery, next_delivery), start=1):
         gate = check_schemas(spark, delivery(spark, data_dir).cleaned(), folder)
@@ -126,12 +141,16 @@ def schema_gate_job(spark: SparkSession, data_dir: str) -> DataFrame:
                 "added_columns": report["drift"]["added_columns"],
                 "removed_columns": report["drift"]["removed_columns"],
                 "retyped_columns": [one["column"] for one in report["drift"]["type_changes"]],
-                "nullability_columns": [one["column"] for one in report["drift"]["nullability_changes"]],
+                "nullability_columns": [
+                    one["column"] for one in report["drift"]["nullability_changes"]
+                ],
                 "load_allowed": gate.load_allowed,
             }
             for dataset, report in gate.reports.items()
         ]
-    lists = (f"{kind}_columns array<string>" for kind in ("added", "removed", "retyped", "nullability"))
+    lists = (
+        f"{kind}_columns array<string>" for kind in ("added", "removed", "retyped", "nullability")
+    )
     columns = f"run int, dataset string, status string, {', '.join(lists)}, load_allowed boolean"
     return literal_rows(spark, rows, columns)
 
@@ -186,7 +205,7 @@ def warehouse_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_load_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the faulty delivery past the gate: the offending table and all after it stay unchanged."""
+    """Load the faulty delivery past the gate: the offending table and later ones stay unchanged."""
     warehouse = working_warehouse(spark, data_dir).create()
     before = _row_counts(warehouse, "rows_before")
     result = _load(warehouse, next_delivery(spark, data_dir))
@@ -195,10 +214,12 @@ def warehouse_load_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace a star built from the stored history by one built from the delivery, and measure it."""
+    """Replace a star built from the history by one built from the delivery, and measure it."""
     warehouse, delivery = working_warehouse(spark, data_dir), full_delivery(spark, data_dir)
     refresh_star(warehouse, Processed.of(*map(warehouse.read, OPERATIONAL)))
-    refresh_star(warehouse, Processed.of(delivery.users, delivery.books, materialize(delivery.transactions)))
+    refresh_star(
+        warehouse, Processed.of(delivery.users, delivery.books, materialize(delivery.transactions))
+    )
     return warehouse.measure(ANALYTIC)
 
 
@@ -219,11 +240,15 @@ def daily_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
     run = _daily_run(spark, data_dir)
     report = _finish(run)
     gate_status = F.lit(report.gate_status).cast("string")
-    return _stored_totals(run.warehouse, report.table_statuses).withColumn("gate_status", gate_status)
+    return _stored_totals(run.warehouse, report.table_statuses).withColumn(
+        "gate_status", gate_status
+    )
 
 
-def daily_batch_restart(spark: SparkSession, data_dir: str, stop_at: TableSpec = TRANSACTIONS) -> DataFrame:
-    """A recovery drill: stop the run while a table is written but unpublished, then run it again."""
+def daily_batch_restart(
+    spark: SparkSession, data_dir: str, stop_at: TableSpec = TRANSACTIONS
+) -> DataFrame:
+    """A recovery drill: stop the run while a table is written but unpublished, then restart it."""
 
     def interrupt(spec: TableSpec) -> None:
         if spec is stop_at:

@@ -8,20 +8,28 @@ from pyspark.sql import functions as F
 from tillstar.operators.ordering import number_rows
 from tillstar.plans import key_requests
 from tillstar.queries.cleaning import CLEAN_USERS_SQL
-from tillstar.queries.inputs import full_delivery, read_table, stored, working_table, working_warehouse
+from tillstar.queries.inputs import (
+    full_delivery,
+    read_table,
+    stored,
+    working_table,
+    working_warehouse,
+)
 from tillstar.warehouse import changes, referential
 from tillstar.warehouse.specs import TRANSACTIONS, USERS
 
 
 def extend_user_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give new users surrogate keys without moving existing ones, so that stored facts stay valid."""
+    """Give new users surrogate keys without moving existing ones, so stored facts stay valid."""
     user_id = F.col("id").alias("user_id")
     table = working_table(spark, "user-keys")
     known = stored(spark, data_dir, USERS).select(user_id)
     table.replace(number_rows(known, ["user_id"], "user_sk")).publish()
     keys_before = table.read().groupBy().count().scalar()
 
-    changes.extend_keys(table, full_delivery(spark, data_dir).users.select(user_id), "user_id", "user_sk")
+    changes.extend_keys(
+        table, full_delivery(spark, data_dir).users.select(user_id), "user_id", "user_sk"
+    )
     return table.read().withColumn("is_new", F.col("user_sk") > keys_before)
 
 

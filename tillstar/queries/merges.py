@@ -1,4 +1,4 @@
-"""Merging deliveries into the operational tables. Each query returns a table as stored afterwards."""
+"""Merging deliveries into the operational tables, and reading back what is stored afterwards."""
 
 from __future__ import annotations
 
@@ -49,7 +49,10 @@ FROM ({last_per_key("FROM raw_books", "book_id")})""",
 
 
 def _upserted(
-    data_dir: str, spec: TableSpec, delivered: DataFrame, update_columns: Sequence[str] | None = None
+    data_dir: str,
+    spec: TableSpec,
+    delivered: DataFrame,
+    update_columns: Sequence[str] | None = None,
 ) -> DataFrame:
     warehouse = working_warehouse(delivered.sparkSession, data_dir, [spec])
     changes.upsert(warehouse, spec, delivered, update_columns)
@@ -121,10 +124,14 @@ SELECT * FROM ({_SOURCE_SQL[TRANSACTIONS]}) ANTI JOIN oltp_transactions USING (t
 
 
 def apply_defaults(
-    spark: SparkSession, data_dir: str, load_time: datetime.datetime = datetime.datetime(2025, 10, 16)
+    spark: SparkSession,
+    data_dir: str,
+    load_time: datetime.datetime = datetime.datetime(2025, 10, 16),
 ) -> DataFrame:
-    """Append sales without their id and time, and return them with the serial ids and time they got."""
-    sales = next_delivery(spark, data_dir).transactions.select("line_no", "user_id", "book_id", "amount")
+    """Append sales without their id and time, and return them with the ids and time they got."""
+    sales = next_delivery(spark, data_dir).transactions.select(
+        "line_no", "user_id", "book_id", "amount"
+    )
     warehouse = working_warehouse(spark, data_dir, [TRANSACTIONS])
     return changes.append_with_defaults(warehouse, TRANSACTIONS, sales, load_time)
 
@@ -156,7 +163,9 @@ GROUP BY ALL"""
 def merge_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview a load: per operational table, the rows it would insert, change, repeat or leave."""
     previews = {
-        spec.name: change_summary(stored(spark, data_dir, spec), merge_source(rows, spec), [spec.key])
+        spec.name: change_summary(
+            stored(spark, data_dir, spec), merge_source(rows, spec), [spec.key]
+        )
         for spec, rows in operational_sources(full_delivery(spark, data_dir)).items()
     }
     return union_labelled("table_name", previews)

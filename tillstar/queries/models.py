@@ -1,4 +1,4 @@
-"""Models learnt from the stored history. Each is trained before a date and can be judged after it."""
+"""Models learnt from the stored history and catalogue."""
 
 from __future__ import annotations
 
@@ -24,7 +24,9 @@ CUTOFF = datetime.date(2024, 1, 1)
 FORECAST_START = datetime.date(2024, 3, 4)
 
 
-def recommend_books(spark: SparkSession, data_dir: str, cutoff: datetime.date = CUTOFF) -> DataFrame:
+def recommend_books(
+    spark: SparkSession, data_dir: str, cutoff: datetime.date = CUTOFF
+) -> DataFrame:
     """Ten suggestions for each buyer before the cutoff. How many followed one later is logged."""
     sales = stored(spark, data_dir, TRANSACTIONS)
     is_earlier = F.col("timestamp") < local_time(cutoff)
@@ -39,14 +41,20 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segment_buyers(stored(spark, data_dir, TRANSACTIONS))
 
 
-def repeat_purchase_model(spark: SparkSession, data_dir: str, cutoff: datetime.date = CUTOFF) -> DataFrame:
+def repeat_purchase_model(
+    spark: SparkSession, data_dir: str, cutoff: datetime.date = CUTOFF
+) -> DataFrame:
     """Each buyer's chance of buying again within 90 days, to find customers about to leave."""
     return repeat_purchase_chances(stored(spark, data_dir, TRANSACTIONS), cutoff)
 
 
-def revenue_forecast(spark: SparkSession, data_dir: str, start: datetime.date = FORECAST_START) -> DataFrame:
+def revenue_forecast(
+    spark: SparkSession, data_dir: str, start: datetime.date = FORECAST_START
+) -> DataFrame:
     """Each category's daily revenue forecast for four weeks, beside what it really took."""
-    return forecast_revenue(stored(spark, data_dir, TRANSACTIONS), stored(spark, data_dir, BOOKS), start)
+    return forecast_revenue(
+        stored(spark, data_dir, TRANSACTIONS), stored(spark, data_dir, BOOKS), start
+    )
 
 
 def predict_book_category(spark: SparkSession, data_dir: str) -> DataFrame:

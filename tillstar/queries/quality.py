@@ -6,7 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.operators.joins import union_labelled
 from tillstar.plans import quality, star, summaries
-from tillstar.queries.cleaning import CLEAN_TRANSACTIONS_SQL, typed_transactions_sql, typed_users_sql
+from tillstar.queries.cleaning import (
+    CLEAN_TRANSACTIONS_SQL,
+    typed_transactions_sql,
+    typed_users_sql,
+)
 from tillstar.queries.inputs import full_delivery, read_table
 from tillstar.queries.sql_text import exact_sum
 from tillstar.queries.star import (
@@ -20,7 +24,7 @@ from tillstar.sources.scratch import materialize
 
 
 def unreadable_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every value of both deliveries that would stop the transform, for the sender to fix at once."""
+    """Every value of both deliveries that would stop the transform, to be fixed all at once."""
     finders = {
         "users": quality.unreadable_user_values,
         "transactions": quality.unreadable_transaction_values,

@@ -75,9 +75,12 @@ def top_books_fallback(spark: SparkSession, data_dir: str, limit: int = 100) ->
     reachable.table(FACT_BOOK_SALES).replace(totals).publish()
     reachable.table(DIM_BOOK).replace(star.dim_book(delivery.books)).publish()
 
-    sources = (open_source(spark, warehouse, processed_root) for warehouse in (reachable, unreachable))
+    sources = (
+        open_source(spark, warehouse, processed_root) for warehouse in (reachable, unreachable)
+    )
     return union_all(
-        source.top_books(limit).select(F.lit(source.name).alias("source"), "*") for source in sources
+        source.top_books(limit).select(F.lit(source.name).alias("source"), "*")
+        for source in sources
     )
 
 
@@ -109,7 +112,9 @@ def user_purchases_star(
 ) -> DataFrame:
     """Every user's, or one user's, purchases from the star, by descending transaction id."""
     built = star.Star.of(full_delivery(spark, data_dir))
-    return requests.purchases_from_star(built.fact, built.users, built.books, built.dates, limit, user_id)
+    return requests.purchases_from_star(
+        built.fact, built.users, built.books, built.dates, limit, user_id
+    )
 
 
 USER_PURCHASES_STAR_SQL = f"""

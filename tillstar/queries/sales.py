@@ -11,7 +11,9 @@ from tillstar.warehouse.specs import BOOKS, TRANSACTIONS, USERS
 
 def top_books_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly best seller lists: the top five books of each category."""
-    return sales.top_books_by_category(stored(spark, data_dir, TRANSACTIONS), stored(spark, data_dir, BOOKS))
+    return sales.top_books_by_category(
+        stored(spark, data_dir, TRANSACTIONS), stored(spark, data_dir, BOOKS)
+    )
 
 
 TOP_BOOKS_BY_CATEGORY_SQL = """
@@ -27,7 +29,9 @@ QUALIFY rank <= 5"""
 
 def location_sales_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue and buyers by customer location, with growth over the month before."""
-    return sales.location_growth(stored(spark, data_dir, TRANSACTIONS), stored(spark, data_dir, USERS))
+    return sales.location_growth(
+        stored(spark, data_dir, TRANSACTIONS), stored(spark, data_dir, USERS)
+    )
 
 
 LOCATION_SALES_GROWTH_SQL = """
@@ -44,7 +48,9 @@ FROM monthly own LEFT JOIN monthly earlier ON own.location IS NOT DISTINCT FROM
 
 def category_price_realization(spark: SparkSession, data_dir: str) -> DataFrame:
     """What customers paid compared with list prices, per category and year."""
-    return sales.price_realization(stored(spark, data_dir, TRANSACTIONS), stored(spark, data_dir, BOOKS))
+    return sales.price_realization(
+        stored(spark, data_dir, TRANSACTIONS), stored(spark, data_dir, BOOKS)
+    )
 
 
 CATEGORY_PRICE_REALIZATION_SQL = """
@@ -77,7 +83,9 @@ FROM days"""
 
 def book_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole catalogue ranked by revenue, with cumulative shares down to the unsold books."""
-    return sales.revenue_share(stored(spark, data_dir, TRANSACTIONS), stored(spark, data_dir, BOOKS))
+    return sales.revenue_share(
+        stored(spark, data_dir, TRANSACTIONS), stored(spark, data_dir, BOOKS)
+    )
 
 
 BOOK_REVENUE_SHARE_SQL = """
@@ -90,7 +98,9 @@ WINDOW best_first AS (ORDER BY total DESC, num_sales DESC, book_id)"""
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of the purchase amounts in each category."""
-    return sales.amount_quantiles(stored(spark, data_dir, TRANSACTIONS), stored(spark, data_dir, BOOKS))
+    return sales.amount_quantiles(
+        stored(spark, data_dir, TRANSACTIONS), stored(spark, data_dir, BOOKS)
+    )
 
 
 def approx_bestsellers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,8 +14,8 @@ def as_decimal(number: str, precision: int, scale: int) -> str:
 
 
 def exact_sum(number: str, decimals: int = 6) -> str:
-    """The sum of doubles taken to six decimals, rounded once."""
-    return f"round(sum({as_decimal(number, 38, 6)}), {decimals})::DOUBLE"
+    """The sum of doubles taken to at least six decimals, rounded once."""
+    return f"round(sum({as_decimal(number, 38, max(decimals, 6))}), {decimals})::DOUBLE"
 
 
 def merged(target: str, source: str, key: str) -> str:

@@ -42,7 +42,10 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
         "spark.app.name": "tillstar",
         "spark.ui.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
+        # A run builds hundreds of plans: do not trace each column's origin, nor compile code twice.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "4000",
+        "spark.sql.codegen.useIdInClassName": "false",
     }
     return tune(SparkSession.builder.config(map={**defaults, **(settings or {})}).getOrCreate())
 

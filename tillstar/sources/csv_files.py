@@ -75,7 +75,9 @@ def read_csv(
         raise UnreadableDelivery(f"{overlong} records in {path} are longer than the header")
 
     typed = {
-        name: blank_to_null(column(name)).cast(kind) for name, kind in zip(inferred, kinds) if kind != "string"
+        name: blank_to_null(column(name)).cast(kind)
+        for name, kind in zip(inferred, kinds)
+        if kind != "string"
     }
     numbered = _with_line_numbers(landed, splits, num_splits)
     return numbered.select(LINE_NO, *[typed.get(name, column(name)).alias(name) for name in names])
@@ -117,7 +119,8 @@ def _column_type(index: int, declared: str | None) -> Column:
     bits = F.bit_and(F.col("bits")[index])
     if declared is None:
         return narrowest_type(bits)
-    return F.when(bits.bitwiseAND(TYPE_BITS[declared]) == 0, narrowest_type(bits)).otherwise(declared)
+    does_not_fit = bits.bitwiseAND(TYPE_BITS[declared]) == 0
+    return F.when(does_not_fit, narrowest_type(bits)).otherwise(declared)
 
 
 def _with_line_numbers(landed: DataFrame, splits: DataFrame, num_splits: int) -> DataFrame:

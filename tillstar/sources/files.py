@@ -5,19 +5,12 @@ from __future__ import annotations
 import json
 import uuid
 from contextlib import closing
-from typing import Any, NamedTuple
+from typing import Any
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-class FileEntry(NamedTuple):
-    """One line of a folder listing."""
-
-    name: str
-    size: int
-    modified: int
-
-
 class Folder:
     """A folder reached through Hadoop's file system API, so local, HDFS and object stores alike."""
 
@@ -40,16 +33,10 @@ class Folder:
 
     def names(self, subfolder: str = "") -> list[str]:
         """The sorted names in this folder or a subfolder, without hidden ones; none if absent."""
-        names = (status.getPath().getName() for status in self._statuses(subfolder))
+        listing = self._system.listStatus(self._resolve(subfolder)) if self.has(subfolder) else []
+        names = (status.getPath().getName() for status in listing)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def entries(self, name: str) -> list[FileEntry]:
-        """Name, size and time of a file, or of everything in a subfolder."""
-        return sorted(
-            FileEntry(status.getPath().getName(), status.getLen(), status.getModificationTime())
-            for status in self._statuses(name)
-        )
-
     def read_json(self, name: str) -> Any:
         """The document in a JSON file."""
         with closing(self._system.open(self._resolve(name))) as stream:
@@ -74,12 +61,9 @@ class Folder:
         if not self._system.rename(self._resolve(name), self._resolve(new_name)):
             raise OSError(f"cannot rename {self.path_of(name)} to {new_name}")
 
-    def _resolve(self, name: str):
+    def _resolve(self, name: str) -> JavaObject:
         return self._hadoop_path(self.path_of(name))
 
-    def _statuses(self, name: str) -> list:
-        return list(self._system.listStatus(self._resolve(name))) if self.has(name) else []
-
 
 class OwnFolder(Folder):
     """A subfolder with a fresh random name: the only kind of folder that the library removes."""

@@ -30,7 +30,9 @@ class LookupStore:
         self._spark = spark
         self._folder = Folder(spark, location)
 
-    def write(self, rows: DataFrame, keys: Sequence[str], time: str, buckets: int | None = None) -> None:
+    def write(
+        self, rows: DataFrame, keys: Sequence[str], time: str, buckets: int | None = None
+    ) -> None:
         """Fill an unused location. By default a key has one bucket per shuffle partition."""
         buckets = buckets or int(self._spark.conf.get("spark.sql.shuffle.partitions"))
         # Spark does not test zoneless times against Parquet's statistics, but it does test dates.
@@ -43,7 +45,9 @@ class LookupStore:
             writer.parquet(self._folder.path_of(f"by_{column}"))
 
         shelves = {key: _bucket(F.col(key), buckets) for key in keys} | {time: _month(F.col(time))}
-        side_by_side(self._spark, {name: partial(write_copy, name, shelves[name]) for name in shelves})
+        side_by_side(
+            self._spark, {name: partial(write_copy, name, shelves[name]) for name in shelves}
+        )
         layout = {"schema": dated.schema.jsonValue(), "time": time, "buckets": buckets}
         self._folder.create_json(_LAYOUT, layout)
 
@@ -70,7 +74,9 @@ class LookupStore:
 
     def _search(self, column: str, condition: Column) -> DataFrame:
         reader = self._spark.read.schema(self._schema.add(_SHELF, IntegerType()))
-        return reader.parquet(self._folder.path_of(f"by_{column}")).where(condition).drop(_SHELF, _DAY)
+        return (
+            reader.parquet(self._folder.path_of(f"by_{column}")).where(condition).drop(_SHELF, _DAY)
+        )
 
 
 def _bucket(key: Column, buckets: int) -> Column:

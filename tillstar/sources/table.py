@@ -11,7 +11,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -52,6 +52,18 @@ class StoredTable:
         """The rows published by now. Later changes do not reach the returned DataFrame."""
         return self._read(self._existing())
 
+    def select_statement(self) -> str:
+        """Spark SQL that gives the same rows as ``read``, without this library."""
+        version = self._existing()
+        if not version.paths:
+            nulls = (
+                f"CAST(NULL AS {one.dataType.simpleString()}) AS `{one.name}`"
+                for one in version.schema
+            )
+            return f"SELECT {', '.join(nulls)} WHERE false"
+        pattern = self.folder.path_of("{" + ",".join(version.paths) + "}")
+        return f"SELECT * FROM {self._file_format}.`{pattern}`"
+
     def properties(self) -> Mapping[str, Any]:
         """The notes that were published with the rows."""
         return self._latest().properties
@@ -70,12 +82,12 @@ class StoredTable:
     def rewrite(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> Draft:
         """Draft the table with the files that hold any of the keys passed through ``change``.
 
-        Finding the files reads the key columns only, and all other files are kept as they are,
-        so the rows written follow the size of the change and not that of the table.
+        Finding the files reads only the key columns, of the row groups in the keys' range. Other
+        files are kept, so the rows written follow the size of the change and not that of the table.
         """
         base = self._existing()
         file = F.substring_index("_metadata.file_path", "/", -2).alias("_file")
-        hits = matching(self._read(base).select(*keys.columns, file), keys)
+        hits = matching(self._read(base).select(*keys.columns, file).where(_in_range(keys)), keys)
         touched = {row[0] for row in hits.select("_file").distinct().collect()}
         changed = change(self._read(_Version(schema=base.schema, paths=sorted(touched))))
         return self._draft(base, self._without(base.paths, touched), _aligned(changed, base.schema))
@@ -123,7 +135,9 @@ class StoredTable:
 
     def _expand(self, paths: Sequence[str], subfolders: set[str]) -> list[str]:
         """The paths, with the given subfolders spelt out file by file."""
-        files = [f"{name}/{file}" for name in sorted(subfolders) for file in self.folder.names(name)]
+        files = [
+            f"{name}/{file}" for name in sorted(subfolders) for file in self.folder.names(name)
+        ]
         return [path for path in paths if path not in subfolders] + files
 
     def _without(self, paths: Sequence[str], files: set[str]) -> list[str]:
@@ -167,6 +181,16 @@ class Draft:
         self._written.remove()
 
 
+def _in_range(keys: DataFrame) -> Column:
+    """A test of the first key column that every key passes, and that a scan can skip data by."""
+    first = keys.schema[0]
+    key = F.col(first.name)
+    as_text = [extreme(key).cast("string") for extreme in (F.min, F.max)]
+    *ends, nulls = keys.agg(*as_text, F.count_if(key.isNull())).first()
+    between = key.between(*[F.lit(end).cast(first.dataType) for end in ends])
+    return between | key.isNull() if nulls else between
+
+
 def _aligned(rows: DataFrame, schema: StructType) -> DataFrame:
     """The rows in the stored column order. Files of one table must agree on their types."""
     aligned = rows.select(*schema.names)

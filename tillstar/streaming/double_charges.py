@@ -13,7 +13,9 @@ from tillstar.sources.table import Draft, StoredTable
 from tillstar.streaming.sink import Notes, into_table
 
 
-def flag_double_charges(sales: DataFrame, table: StoredTable, within_seconds: int = 60) -> DataStreamWriter:
+def flag_double_charges(
+    sales: DataFrame, table: StoredTable, within_seconds: int = 60
+) -> DataStreamWriter:
     """Append to a table the ``double_charges`` of the stream, also those that span two batches.
 
     All that is remembered between batches is the tail: the sales within reach of the latest one.

@@ -49,7 +49,11 @@ def keep_book_sales(sales: DataFrame, table: StoredTable) -> DataStreamWriter:
 
 
 def keep_category_windows(
-    sales: DataFrame, books: DataFrame, table: StoredTable, length: str = "24 hours", slide: str = "6 hours"
+    sales: DataFrame,
+    books: DataFrame,
+    table: StoredTable,
+    length: str = "24 hours",
+    slide: str = "6 hours",
 ) -> DataStreamWriter:
     """Keep revenue and sales per category over sliding windows.
 
@@ -71,7 +75,11 @@ def keep_category_windows(
 
 
 def _keep_totals(
-    sales: DataFrame, key: Column, shape: Callable[[DataFrame], DataFrame], buyers: str, table: StoredTable
+    sales: DataFrame,
+    key: Column,
+    shape: Callable[[DataFrame], DataFrame],
+    buyers: str,
+    table: StoredTable,
 ) -> DataStreamWriter:
     """Totals with exact distinct buyers, which a streaming aggregate cannot count directly.
 
@@ -83,7 +91,9 @@ def _keep_totals(
     # In a stream this is the batch's own start time, which a repeated batch keeps.
     batch_time = F.current_timestamp()
     touched = (
-        sales.select("*", F.explode(F.array("user_id", F.lit(None))).alias("buyer"), batch_time.alias("seen"))
+        sales.select(
+            "*", F.explode(F.array("user_id", F.lit(None))).alias("buyer"), batch_time.alias("seen")
+        )
         .groupBy(key.alias("key"), "buyer")
         .agg(
             F.sum("amount").alias("revenue"),
@@ -97,7 +107,10 @@ def _keep_totals(
         is_total = F.col("buyer").isNull()
         changes = shape(
             batch.groupBy("key").agg(
-                *[F.max(F.when(is_total, F.col(name))).alias(name) for name in ("revenue", "sales", "last_sale")],
+                *[
+                    F.max(F.when(is_total, F.col(name))).alias(name)
+                    for name in ("revenue", "sales", "last_sale")
+                ],
                 F.count_if(~is_total & F.col("is_new")).alias("new_buyers"),
             )
         )

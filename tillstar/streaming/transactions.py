@@ -28,7 +28,10 @@ def append_cleaned(raw: DataFrame, users: DataFrame, table: StoredTable) -> Data
 def upsert_cleaned(raw: DataFrame, users: DataFrame, table: StoredTable) -> DataStreamWriter:
     """Merge the cleaned rows into the operational table; the last version of an id wins."""
     return _cleaning_job(
-        raw, users, table, lambda rows: table.upsert(merge_source(rows, TRANSACTIONS), [TRANSACTIONS.key])
+        raw,
+        users,
+        table,
+        lambda rows: table.upsert(merge_source(rows, TRANSACTIONS), [TRANSACTIONS.key]),
     )
 
 

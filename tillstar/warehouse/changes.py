@@ -45,7 +45,8 @@ def upsert(
     update_columns: Sequence[str] | None = None,
 ) -> None:
     """Merge the last delivered version of each key; a known key changes in ``update_columns``."""
-    warehouse.table(spec).upsert(merge_source(delivered, spec), [spec.key], update_columns).publish()
+    source = merge_source(delivered, spec)
+    warehouse.table(spec).upsert(source, [spec.key], update_columns).publish()
 
 
 def insert_new(warehouse: Warehouse, spec: TableSpec, delivered: DataFrame) -> None:
@@ -109,7 +110,9 @@ def upsert_with_summary(warehouse: Warehouse, summary: StoredTable, delivered: D
     recounted = materialize(summaries.daily_book_sales(sales.drop("date")))
 
     def with_recounts(rows: DataFrame) -> DataFrame:
-        return not_matching(rows, touched).unionByName(recounted).repartitionByRange(*touched.columns)
+        return (
+            not_matching(rows, touched).unionByName(recounted).repartitionByRange(*touched.columns)
+        )
 
     summary.rewrite(touched, with_recounts).publish()
     merged.publish()

@@ -67,7 +67,7 @@ def load_warehouse(
 ) -> LoadResult:
     """Merge the three operational tables, then replace the six analytic ones.
 
-    All nine are drafted and checked side by side, then published in quick succession, parents first.
+    All nine are drafted and checked side by side, then published in turn, parents first.
     The first table that breaks a rule is rejected and keeps its rows, as do all tables after it.
     ``before_publish`` is called for each table once it is written and checked.
     """
@@ -134,7 +134,9 @@ def build_analytic(
             specs.DIM_DATE: lambda: star.dim_date(processed.transactions),
         }
     )
-    fact = star.fact_transactions(processed.transactions, tables[specs.DIM_USER], tables[specs.DIM_BOOK])
+    fact = star.fact_transactions(
+        processed.transactions, tables[specs.DIM_USER], tables[specs.DIM_BOOK]
+    )
     return tables | stored(
         {
             # Sorted by user, a purchase history needs only a page or two of each file.
@@ -154,7 +156,9 @@ def _draft_operational(warehouse: Warehouse, processed: Processed) -> dict[Table
         return _Candidate(merged, source)
 
     sources = operational_sources(processed)
-    return side_by_side(warehouse.spark, {spec: partial(draft, spec, sources[spec]) for spec in sources})
+    return side_by_side(
+        warehouse.spark, {spec: partial(draft, spec, sources[spec]) for spec in sources}
+    )
 
 
 def _draft_analytic(warehouse: Warehouse, processed: Processed) -> dict[TableSpec, _Candidate]:
@@ -162,7 +166,7 @@ def _draft_analytic(warehouse: Warehouse, processed: Processed) -> dict[TableSpe
 
     def store(spec: TableSpec, rows: DataFrame) -> DataFrame:
         draft = warehouse.table(spec).replace(conform(rows, spec.columns).drop(FITS))
-        # A required value that does not fit shows in the draft as a null, so it needs no second look.
+        # A required value that does not fit shows in the draft as a null, and needs no second look.
         optional = {name: kind for name, kind in spec.columns.items() if name not in spec.required}
         candidates[spec] = _Candidate(draft, conform(rows, optional))
         return draft.read()
@@ -178,4 +182,6 @@ def _checked(candidates: Mapping[TableSpec, _Candidate]) -> dict[TableSpec, _Che
         for spec, candidate in candidates.items()
     }
     broken = rules.broken_rules(findings)
-    return {spec: _Checked(candidate.draft, broken[spec.name]) for spec, candidate in candidates.items()}
+    return {
+        spec: _Checked(candidate.draft, broken[spec.name]) for spec, candidate in candidates.items()
+    }

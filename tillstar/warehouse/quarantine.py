@@ -47,11 +47,15 @@ def _with_reason(delivered: DataFrame, spec: TableSpec, warehouse: Warehouse) ->
     rows = conform(considered.withColumn("_as_delivered", F.struct("*")), spec.columns)
     faults: list[tuple[Column, str]] = [(~F.col(FITS), "does_not_fit")]
     faults += [(F.col(name).isNull(), "missing_value") for name in spec.required]
-    faults += [(rule.is_broken(), "negative") for rule in spec.bounds if rule.column in rows.columns]
+    faults += [
+        (rule.is_broken(), "negative") for rule in spec.bounds if rule.column in rows.columns
+    ]
 
     for name in (name for name in spec.unique if name in rows.columns):
         contested = _contested_values(considered, warehouse.read(spec), spec.key, name)
-        rows = join_grouped(rows, contested.withColumn(f"_contested_{name}", F.lit(True)), name, "left")
+        rows = join_grouped(
+            rows, contested.withColumn(f"_contested_{name}", F.lit(True)), name, "left"
+        )
         faults.append((F.col(f"_contested_{name}"), f"{name}_conflict"))
     for name, parent in spec.parents.items():
         known = warehouse.read(parent).select(F.col(parent.key).alias(f"_known_{name}"))

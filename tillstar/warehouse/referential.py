@@ -28,14 +28,20 @@ def cascade_renumberings(warehouse: Warehouse, requests: DataFrame) -> None:
 
     def applicable(entity: str) -> DataFrame:
         stored = warehouse.read(_PARENTS[entity]).select(_PARENTS[entity].key)
-        return materialize(keys.safe_renumberings(key_requests.renumberings(requests, entity), stored))
+        return materialize(
+            keys.safe_renumberings(key_requests.renumberings(requests, entity), stored)
+        )
 
-    steps = side_by_side(warehouse.spark, {entity: partial(applicable, entity) for entity in _PARENTS})
+    steps = side_by_side(
+        warehouse.spark, {entity: partial(applicable, entity) for entity in _PARENTS}
+    )
 
     def draft_parent(entity: str) -> Draft:
         spec = _PARENTS[entity]
         old_ids = steps[entity].select(F.col("old_id").alias(spec.key))
-        return warehouse.table(spec).rewrite(old_ids, lambda rows: keys.renumber(rows, spec.key, steps[entity]))
+        return warehouse.table(spec).rewrite(
+            old_ids, lambda rows: keys.renumber(rows, spec.key, steps[entity])
+        )
 
     def draft_transactions() -> Draft:
         rows = warehouse.read(TRANSACTIONS)

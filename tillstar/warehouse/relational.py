@@ -6,10 +6,9 @@ from collections.abc import Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillstar.errors import RuleViolation
-from tillstar.operators.constraints import FITS, conform
+from tillstar.operators.constraints import conform
 from tillstar.plans.summaries import Processed
 from tillstar.sources.database import Database, copy_statement, quote, quote_table
 from tillstar.sources.scratch import materialize
@@ -47,7 +46,7 @@ class _Rejected(Exception):
 def load_database(
     warehouse: DatabaseWarehouse, processed: Processed, before_publish: BeforePublish | None = None
 ) -> LoadResult:
-    """Upsert the operational tables, one transaction each, then replace the star in a single one."""
+    """Upsert the operational tables in a transaction each, then replace the whole star in one."""
     warehouse.create()
     loaded = []
     try:
@@ -58,7 +57,9 @@ def load_database(
                     before_publish(spec)
                 warehouse.database.upsert(spec.name, source, [spec.key])
             loaded.append(spec)
-        star = build_analytic(processed, lambda spec, rows: _vetted(conform(rows, spec.columns), spec))
+        star = build_analytic(
+            processed, lambda spec, rows: _vetted(conform(rows, spec.columns), spec)
+        )
         _replace_together(warehouse.database, star, before_publish)
     except _Rejected as rejection:
         return LoadResult(loaded, *rejection.args)
@@ -74,7 +75,7 @@ def _blamed_on(spec: TableSpec) -> Iterator[None]:
 
 
 def _vetted(converted: DataFrame, spec: TableSpec) -> DataFrame:
-    """The rows to send. What a row can break on its own is found here, before the database is busied."""
+    """The rows to send. What a row can break on its own is found before any is sent."""
     rows = materialize(converted)
     broken = rules.broken_rules({spec.name: rules.row_offences(rows, rows, spec)})[spec.name]
     if broken:
@@ -86,7 +87,9 @@ def _replace_together(
     database: Database, tables: Mapping[TableSpec, DataFrame], before_publish: BeforePublish | None
 ) -> None:
     with ExitStack() as stack:
-        staged = {spec: stack.enter_context(database.staged(tables[spec], spec.name)) for spec in tables}
+        staged = {
+            spec: stack.enter_context(database.staged(tables[spec], spec.name)) for spec in tables
+        }
         execute = stack.enter_context(database.transaction())
         for spec in reversed(staged):
             execute(f"DELETE FROM {quote_table(spec.name)}")
@@ -108,4 +111,5 @@ def _constraints(spec: TableSpec) -> Iterator[str]:
             if limit is not None:
                 yield f"CHECK ({quote(rule.column)} {comparison} {limit})"
     for name, parent in spec.parents.items():
-        yield f"FOREIGN KEY ({quote(name)}) REFERENCES {quote_table(parent.name)} ON DELETE RESTRICT"
+        link = f"FOREIGN KEY ({quote(name)}) REFERENCES {quote_table(parent.name)}"
+        yield f"{link} ON DELETE RESTRICT"

@@ -33,7 +33,9 @@ def merge_source(delivered: DataFrame, spec: TableSpec) -> DataFrame:
     return constraints.conform(last, spec.columns).select(*supplied)
 
 
-def offences(rows: DataFrame, converted: DataFrame, spec: TableSpec, read_parent: ReadTable) -> DataFrame:
+def offences(
+    rows: DataFrame, converted: DataFrame, spec: TableSpec, read_parent: ReadTable
+) -> DataFrame:
     """Each offence in a table's content: the ``rule`` broken, and by how many rows (``num_rows``).
 
     ``converted`` are the new rows among them, with ``fits``; one that does not fit breaks "types".
@@ -44,7 +46,11 @@ def offences(rows: DataFrame, converted: DataFrame, spec: TableSpec, read_parent
 def row_offences(rows: DataFrame, converted: DataFrame, spec: TableSpec) -> DataFrame:
     """Those ``offences`` that a row commits on its own, in the columns that it has."""
     tests = {f"not_null({name})": F.isnull(name) for name in spec.required if name in rows.columns}
-    tests |= {f"range({rule.column})": rule.is_broken() for rule in spec.bounds if rule.column in rows.columns}
+    tests |= {
+        f"range({rule.column})": rule.is_broken()
+        for rule in spec.bounds
+        if rule.column in rows.columns
+    }
     broken = F.array(*[F.when(test, rule) for rule, test in tests.items()])
     offenders = rows.where(reduce(or_, tests.values()))
     found = offenders.select(F.explode(broken).alias("rule"), F.lit(1).alias("num_rows")).dropna()
@@ -75,7 +81,9 @@ def preflight(delivered: Mapping[TableSpec, DataFrame], read_stored: ReadTable)
         return materialize(keyed.unionByName(source.where(~has_key), allowMissingColumns=True))
 
     tables = {spec: merged(spec) for spec in sources}
-    return tally({spec.name: offences(tables[spec], sources[spec], spec, tables.get) for spec in tables})
+    return tally(
+        {spec.name: offences(tables[spec], sources[spec], spec, tables.get) for spec in tables}
+    )
 
 
 def _key_offences(rows: DataFrame, spec: TableSpec, read_parent: ReadTable) -> Iterator[DataFrame]:

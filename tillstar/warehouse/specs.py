@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql.types import StructType
@@ -52,10 +53,12 @@ class TableSpec:
             "parents": {column: parent.name for column, parent in self.parents.items()},
         }
 
-    @property
+    @cached_property
     def schema(self) -> StructType:
         """The columns as a Spark schema."""
-        return StructType.fromDDL(", ".join(f"`{name}` {kind}" for name, kind in self.columns.items()))
+        return StructType.fromDDL(
+            ", ".join(f"`{name}` {kind}" for name, kind in self.columns.items())
+        )
 
 
 USERS = TableSpec(

@@ -73,10 +73,17 @@ class Warehouse:
         """The ``control_totals`` of the tables as published by now."""
         return control_totals({spec.name: self.read(spec) for spec in specs})
 
-    def register_views(self) -> None:
-        """Let this session's SQL read the tables as published by now, e.g. ``olap_dim_user``."""
+    def register_views(self, prefix: str = "") -> None:
+        """Show the tables, as published by now, in Spark's catalog, e.g. ``<prefix>olap.dim_user``.
+
+        Any application that shares the catalog can then read them with plain SQL.
+        """
         for name in self.table_names():
-            self._named(name).read().createOrReplaceTempView(name.replace(".", "_"))
+            view = prefix + name
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {view.partition('.')[0]}")
+            self.spark.sql(
+                f"CREATE OR REPLACE VIEW {view} AS {self._named(name).select_statement()}"
+            )
 
     def _named(self, name: str) -> StoredTable:
         return StoredTable(self.spark, f"{self.location}/{name.replace('.', '/')}")
@@ -93,7 +100,7 @@ def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
             F.count("*").alias("row_count"),
             F.min(key).alias("min_key"),
             F.max(key).alias("max_key"),
-            exact_sum(money).alias("money_total"),
+            exact_sum(money, decimals=12).alias("money_total"),
         )
 
     return union_all(totals(name, rows) for name, rows in tables.items())
