@@ -28,5 +28,4 @@ def test_query_matches_its_sql(spark, request, query, shop):
 
 @pytest.mark.parametrize("query", WITHOUT_SQL)
 def test_query_without_sql_copes_with_empty_tables(spark, empty_shop, query):
-    result = query(spark, empty_shop)
-    assert result.count() == (9 if "table_name" in result.columns else 0)
+    assert query(spark, empty_shop).collect() == []

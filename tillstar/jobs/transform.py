@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +9,7 @@ from tillstar.errors import UnreadableDelivery
 from tillstar.plans import quality, summaries
 from tillstar.plans.cleaning import Delivery
 from tillstar.plans.summaries import Processed
-from tillstar.session import side_by_side
+from tillstar.session import for_each
 from tillstar.sources.csv_files import read_csv, write_csv
 from tillstar.sources.files import Folder
 from tillstar.sources.parquet import read_dataset, write_dataset
@@ -97,29 +95,26 @@ def read_delivery(
     spark: SparkSession, root: str, *, line_breaks_in_values: bool = True
 ) -> Delivery:
     """Read the three inputs by their header names, keeping the order of their records."""
+    paths = find_inputs(spark, root)
 
-    def read(name: str, path: str) -> DataFrame:
-        rows = read_csv(spark, path, INPUT_TYPES[name], line_breaks_in_values=line_breaks_in_values)
+    def read(name: str) -> DataFrame:
+        types = INPUT_TYPES[name]
+        rows = read_csv(spark, paths[name], types, line_breaks_in_values=line_breaks_in_values)
         for column in ESSENTIAL_COLUMNS[name]:
-            kind = INPUT_TYPES[name][column]
-            if (column, kind) not in rows.dtypes:
-                raise UnreadableDelivery(f"{name} needs a column {column} of {kind} values")
+            if (column, types[column]) not in rows.dtypes:
+                raise UnreadableDelivery(f"{name} needs a column {column} of type {types[column]}")
         return rows
 
-    paths = find_inputs(spark, root)
-    inputs = side_by_side(spark, {name: partial(read, name, paths[name]) for name in paths})
-    return Delivery(inputs.__getitem__)
+    return Delivery(for_each(spark, paths, read).get)
 
 
 def export_delivery(delivery: Delivery, root: str, files: int | None = None) -> str:
     """Write a delivery's raw rows under an unused root, as the inputs that a run expects."""
-    raw = {
-        "users": delivery.raw_users,
-        "books": delivery.books,
-        "transactions": delivery.raw_transactions,
-    }
-    writes = {name: partial(write_csv, raw[name], f"{root}/{name}.csv", files) for name in raw}
-    side_by_side(delivery.books.sparkSession, writes)
+
+    def export(name: str) -> None:
+        write_csv(delivery.raw(name), f"{root}/{name}.csv", files)
+
+    for_each(delivery.books.sparkSession, INPUT_TYPES, export)
     return root
 
 
@@ -133,23 +128,19 @@ def write_processed(delivery: Delivery, root: str) -> Processed:
     spark, paths = delivery.books.sparkSession, processed_paths(root)
 
     def write(datasets: dict[str, DataFrame]) -> dict[str, DataFrame]:
-        writes = {name: partial(write_dataset, datasets[name], paths[name]) for name in datasets}
-        return side_by_side(spark, writes)
+        return for_each(spark, datasets, lambda name: write_dataset(datasets[name], paths[name]))
 
     cleaned = write(delivery.cleaned())
-    sales = cleaned["transactions"]
     totals = {
-        "daily_sales": summaries.daily_sales(sales),
-        "book_sales": summaries.book_sales(sales),
+        "daily_sales": summaries.daily_sales(cleaned["transactions"]),
+        "book_sales": summaries.book_sales(cleaned["transactions"]),
     }
     return Processed(**cleaned, **write(totals))
 
 
 def read_processed(spark: SparkSession, paths: dict[str, str]) -> Processed:
     """The five datasets at ``processed_paths``; a missing one raises ``FileNotFoundError``."""
-    return Processed(
-        **side_by_side(spark, {name: partial(read_dataset, spark, paths[name]) for name in paths})
-    )
+    return Processed(**for_each(spark, paths, lambda name: read_dataset(spark, paths[name])))
 
 
 def _refuse_unreadable_values(delivery: Delivery) -> None:

@@ -23,12 +23,16 @@ def forecast_revenue(
     Most categories are too small to show a weekly pattern, so all share the shop's. The level is a
     median, which a bulk order or a closed day does not move. Later sales serve only for evaluation.
     """
+    # Of sales before the pattern's weeks it only matters that there were some, so they share a day.
+    day = F.greatest(F.datediff(sales_date(), F.lit(start)), F.lit(-7 * PATTERN_WEEKS - 1))
+    by_book = (
+        transactions.where(day < days)
+        .groupBy("book_id", day.alias("day"))
+        .agg(F.sum("amount").alias("amount"))
+    )
     sold = materialize(
-        with_category(transactions, books)
-        .groupBy(
-            F.struct("category").alias("series"),
-            F.datediff(sales_date(), F.lit(start)).alias("day"),
-        )
+        with_category(by_book, books)
+        .groupBy(F.struct("category").alias("series"), "day")
         .agg(F.sum("amount").alias("revenue"))
     )
     history = sold.where(F.col("day") < 0)

@@ -7,7 +7,7 @@ repeated key is the last, and whose time a row without one borrows. Extra column
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import cached_property
+from functools import cache, cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -115,27 +115,27 @@ class Delivery:
     """
 
     def __init__(self, read: Callable[[str], DataFrame]):
-        self._read = read
+        self.raw = cache(read)
 
-    @cached_property
+    @property
     def raw_users(self) -> DataFrame:
         """The users as delivered."""
-        return self._read("users")
+        return self.raw("users")
 
-    @cached_property
+    @property
     def raw_transactions(self) -> DataFrame:
         """The transactions as delivered."""
-        return self._read("transactions")
+        return self.raw("transactions")
 
     @cached_property
     def users(self) -> DataFrame:
         """The cleaned users."""
         return clean_users(self.raw_users)
 
-    @cached_property
+    @property
     def books(self) -> DataFrame:
         """The catalogue, which needs no cleaning."""
-        return self._read("books")
+        return self.raw("books")
 
     @cached_property
     def transactions(self) -> DataFrame:

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstar.functions.money import exact_sum
 from tillstar.operators.ordering import running_totals
 from tillstar.operators.ranking import exact_median, top_k_per_group
 from tillstar.plans.summaries import bestseller_order, sales_date, sales_month, sales_totals
@@ -38,10 +39,15 @@ def revenue_rollup(fact: DataFrame, dates: DataFrame, books: DataFrame) -> DataF
         .otherwise("category")
     )
     groups = ["year", "quarter", "category"]
-    totals = (
-        described.select(*groups, "amount", F.col("user_sk").alias("user_id"))
-        .rollup(*groups)
-        .agg(level.alias("level"), *sales_totals())
+    # A rollup copies its input once per level, so it gets one row per buyer and not per sale.
+    by_buyer = described.groupBy(*groups, "user_sk").agg(
+        exact_sum(F.col("amount")).alias("amount"), F.count("*").alias("sales")
+    )
+    totals = by_buyer.rollup(*groups).agg(
+        level.alias("level"),
+        exact_sum(F.col("amount"), decimals=2).alias("revenue"),
+        F.sum("sales").alias("num_sales"),
+        F.count_distinct("user_sk").alias("unique_buyers"),
     )
     return totals.select("level", *groups, "revenue", "num_sales", "unique_buyers")
 

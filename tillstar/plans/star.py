@@ -62,7 +62,7 @@ def dim_book(books: DataFrame) -> DataFrame:
     dimension = _dimension(
         books, "book_sk", "book_id", ["title", "author", "category", "base_price"]
     )
-    return dimension.withColumn("base_price", to_cents(F.col("base_price").cast("double")))
+    return dimension.withColumn("base_price", to_cents(F.col("base_price").try_cast("double")))
 
 
 def dim_date(transactions: DataFrame) -> DataFrame:

@@ -16,11 +16,11 @@ from tillstar.jobs.daily import DailyRun, RunReport
 from tillstar.jobs.schema_gate import check_schemas
 from tillstar.plans.cleaning import Delivery
 from tillstar.plans.summaries import Processed
-from tillstar.queries import cleaning, star
+from tillstar.queries import cleaning, merges, star
 from tillstar.queries.drift import SCHEMA_PROFILE_SQL, profile_sql
 from tillstar.queries.inputs import full_delivery, next_delivery, stored, working_warehouse
 from tillstar.queries.quality import UNREADABLE_VALUES_SQL
-from tillstar.queries.sql_text import exact_sum
+from tillstar.queries.sql_text import exact_sum, last_per_key
 from tillstar.session import side_by_side
 from tillstar.sources.literal import literal_rows
 from tillstar.sources.scratch import materialize, scratch_path
@@ -198,21 +198,6 @@ FROM (VALUES
 ) AS found(table_name, primary_key, num_columns, row_count)"""
 
 
-def warehouse_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the cleaned delivery into the nine warehouse tables, and measure each."""
-    warehouse = working_warehouse(spark, data_dir)
-    return _stored_totals(warehouse, _load(warehouse, full_delivery(spark, data_dir)).statuses())
-
-
-def warehouse_load_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the faulty delivery past the gate: the offending table and later ones stay unchanged."""
-    warehouse = working_warehouse(spark, data_dir).create()
-    before = _row_counts(warehouse, "rows_before")
-    result = _load(warehouse, next_delivery(spark, data_dir))
-    counts = before.join(_row_counts(warehouse, "rows_after"), "table_name")
-    return counts.select("table_name", _status(result.statuses()), "rows_before", "rows_after")
-
-
 def star_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace a star built from the history by one built from the delivery, and measure it."""
     warehouse, delivery = working_warehouse(spark, data_dir), full_delivery(spark, data_dir)
@@ -235,6 +220,72 @@ STAR_REFRESH_JOB_SQL = _control_totals_sql(
 )
 
 
+def _operational_totals_sql(users: str, books: str, sales: str) -> str:
+    return _control_totals_sql(
+        {
+            "oltp.users": (f"FROM {users}", "id", "NULL"),
+            "oltp.books": (f"FROM {books}", "book_id", "base_price"),
+            "oltp.transactions": (f"FROM {sales}", "transaction_id", "amount"),
+        }
+    )
+
+
+def warehouse_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the cleaned delivery into the nine warehouse tables, and measure each."""
+    warehouse = working_warehouse(spark, data_dir)
+    return _stored_totals(warehouse, _load(warehouse, full_delivery(spark, data_dir)).statuses())
+
+
+_LOAD_OUTCOME_SQL = f"""
+WITH users AS ({merges.UPSERT_USERS_SQL}), books AS ({merges.UPSERT_BOOKS_SQL}),
+sales AS ({merges.UPSERT_TRANSACTIONS_SQL}), delivered AS ({cleaning.CLEAN_TRANSACTIONS_SQL}),
+verdicts(place, table_name, offends) AS (VALUES
+  (1, 'oltp.users', EXISTS (FROM ({cleaning.CLEAN_USERS_SQL}) WHERE id IS NULL)
+    OR EXISTS (FROM users WHERE name IS NULL)),
+  (2, 'oltp.books', EXISTS (FROM raw_books WHERE book_id IS NULL)
+    OR EXISTS (FROM ({last_per_key("FROM raw_books", "book_id")}) sent JOIN books USING (book_id)
+      WHERE (sent.base_price IS NULL, sent.publication_year IS NULL, sent.pages IS NULL)
+        <> (books.base_price IS NULL, books.publication_year IS NULL, books.pages IS NULL))
+    OR EXISTS (FROM books WHERE title IS NULL OR base_price < 0 OR pages < 0)
+    OR (SELECT count(isbn) > count(DISTINCT isbn) FROM books)),
+  (3, 'oltp.transactions', EXISTS (FROM delivered WHERE transaction_id IS NULL)
+    OR EXISTS (FROM sales WHERE amount IS NULL OR amount < 0 OR "timestamp" IS NULL
+      OR user_id NOT IN (SELECT id FROM users) OR book_id NOT IN (SELECT book_id FROM books))),
+  (4, 'olap.dim_user', false),
+  (5, 'olap.dim_book', false),
+  (6, 'olap.dim_date', EXISTS (FROM delivered WHERE "timestamp" IS NULL)),
+  (7, 'olap.fact_transactions', EXISTS (FROM ({star.FACT_TRANSACTIONS_SQL}) WHERE amount >= 1e10)),
+  (8, 'olap.fact_daily_sales', EXISTS (FROM ({star.DAILY_SALES_SQL}) WHERE revenue >= 1e12)),
+  (9, 'olap.fact_book_sales', EXISTS (FROM ({star.BOOK_SALES_SQL}) WHERE revenue >= 1e12))),
+old AS ({_operational_totals_sql("oltp_users", "oltp_books", "oltp_transactions")}),
+new AS ({_operational_totals_sql("users", "books", "sales")} UNION ALL {STAR_REFRESH_JOB_SQL})
+SELECT table_name,
+  CASE sign(place - min(place) FILTER (offends) OVER ())
+    WHEN 0 THEN 'rejected' WHEN 1 THEN 'skipped' ELSE 'loaded' END AS status,
+  coalesce(old.row_count, 0) AS rows_before, old.money_total AS money_before,
+  if(status = 'loaded', new.row_count, rows_before) AS rows_after,
+  if(status = 'loaded', new.money_total, money_before) AS money_after
+FROM verdicts JOIN new USING (table_name) LEFT JOIN old USING (table_name)"""
+WAREHOUSE_LOAD_JOB_SQL = f"""
+SELECT table_name, status, rows_after AS row_count, money_after AS money_total
+FROM ({_LOAD_OUTCOME_SQL})"""
+
+
+def warehouse_load_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the faulty delivery past the gate: the offending table and later ones stay unchanged."""
+    warehouse = working_warehouse(spark, data_dir).create()
+    before = _row_counts(warehouse, "rows_before")
+    result = _load(warehouse, next_delivery(spark, data_dir))
+    counts = before.join(_row_counts(warehouse, "rows_after"), "table_name")
+    return counts.select("table_name", _status(result.statuses()), "rows_before", "rows_after")
+
+
+WAREHOUSE_LOAD_ROLLBACK_SQL = f"""
+WITH raw_users AS (SELECT *, NULL::VARCHAR AS location FROM next_users),
+raw_books AS (FROM next_books), raw_transactions AS (FROM next_transactions)
+SELECT table_name, status, rows_before, rows_after FROM ({_LOAD_OUTCOME_SQL})"""
+
+
 def daily_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole daily run, from three dirty CSV inputs to nine warehouse tables."""
     run = _daily_run(spark, data_dir)
@@ -245,6 +296,15 @@ def daily_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+_DAILY_OUTCOME_SQL = f"""
+SELECT table_name, rows_before, if(readable, status, 'skipped') AS status,
+  if(readable, rows_after, rows_before) AS row_count,
+  if(readable, money_after, money_before) AS money_total,
+  if(readable, 'baseline_created', NULL) AS gate_status
+FROM (SELECT *, {_IS_READABLE_SQL} AS readable FROM ({_LOAD_OUTCOME_SQL}))"""
+DAILY_BATCH_JOB_SQL = f"SELECT * EXCLUDE (rows_before) FROM ({_DAILY_OUTCOME_SQL})"
+
+
 def daily_batch_restart(
     spark: SparkSession, data_dir: str, stop_at: TableSpec = TRANSACTIONS
 ) -> DataFrame:
@@ -260,3 +320,10 @@ def daily_batch_restart(
     at_stop = _row_counts(run.warehouse, "rows_at_stop")
     _finish(run)
     return at_stop.join(run.warehouse.measure(), "table_name").drop("min_key", "max_key")
+
+
+DAILY_BATCH_RESTART_SQL = f"""
+SELECT table_name,
+  if(table_name IN ('oltp.users', 'oltp.books'), row_count, rows_before) AS rows_at_stop,
+  row_count, money_total
+FROM ({_DAILY_OUTCOME_SQL})"""

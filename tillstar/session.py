@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -61,3 +62,10 @@ def side_by_side(
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
         running = {key: pool.submit(inherit_job_group(action)) for key, action in actions.items()}
     return {key: future.result() for key, future in running.items()}
+
+
+def for_each(
+    spark: SparkSession, keys: Iterable[Key], action: Callable[[Key], Result]
+) -> dict[Key, Result]:
+    """Run one action for every key, ``side_by_side``."""
+    return side_by_side(spark, {key: partial(action, key) for key in keys})

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime
 from collections.abc import Sequence
-from functools import cached_property, partial
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
 from tillstar.functions.calendar import local_time
-from tillstar.session import side_by_side
+from tillstar.session import for_each
 from tillstar.sources.files import Folder
 
 _LAYOUT, _SHELF, _DAY = "layout.json", "shelf", "_day"
@@ -37,17 +37,15 @@ class LookupStore:
         buckets = buckets or int(self._spark.conf.get("spark.sql.shuffle.partitions"))
         # Spark does not test zoneless times against Parquet's statistics, but it does test dates.
         dated = rows.withColumn(_DAY, F.to_date(time))
+        shelves = {key: _bucket(F.col(key), buckets) for key in keys} | {time: _month(F.col(time))}
 
-        def write_copy(column: str, shelf: Column) -> None:
+        def write_copy(column: str) -> None:
             # Rebalancing splits the folder of a hot key or month over many tasks.
-            shelved = dated.withColumn(_SHELF, shelf).hint("rebalance", _SHELF)
+            shelved = dated.withColumn(_SHELF, shelves[column]).hint("rebalance", _SHELF)
             writer = shelved.sortWithinPartitions(_SHELF, column).write.partitionBy(_SHELF)
             writer.parquet(self._folder.path_of(f"by_{column}"))
 
-        shelves = {key: _bucket(F.col(key), buckets) for key in keys} | {time: _month(F.col(time))}
-        side_by_side(
-            self._spark, {name: partial(write_copy, name, shelves[name]) for name in shelves}
-        )
+        for_each(self._spark, shelves, write_copy)
         layout = {"schema": dated.schema.jsonValue(), "time": time, "buckets": buckets}
         self._folder.create_json(_LAYOUT, layout)
 

@@ -55,19 +55,22 @@ def keep_category_windows(
     length: str = "24 hours",
     slide: str = "6 hours",
 ) -> DataStreamWriter:
-    """Keep revenue and sales per category over sliding windows.
+    """Keep revenue and sales per category over windows that are a multiple of their slide long.
 
     Both add up, so the table itself is the state: each batch's totals are added to it.
     """
 
     def apply(batch: DataFrame, _: Notes) -> tuple[Draft, Notes]:
+        by_book = batch.groupBy("book_id", F.window("timestamp", slide).alias("step")).agg(
+            F.sum("amount").alias("revenue"), F.count("*").alias("num_sales")
+        )
+        added = ["revenue", "num_sales"]
         totals = (
-            with_category(batch, books)
-            .groupBy(F.window("timestamp", length, slide), "category")
-            .agg(F.sum("amount").alias("revenue"), F.count("*").alias("num_sales"))
+            with_category(by_book, books)
+            .groupBy(F.window("step.start", length, slide), "category")
+            .agg(*[F.sum(name).alias(name) for name in added])
         )
         bounds = [F.col(f"window.{edge}").alias(f"window_{edge}") for edge in ("start", "end")]
-        added = ["revenue", "num_sales"]
         changes = totals.select(*bounds, "category", *added)
         return table.upsert(changes, ["window_start", "category"], add_columns=added), {}
 

@@ -7,7 +7,6 @@ from __future__ import annotations
 
 import datetime
 from collections.abc import Mapping, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +17,7 @@ from tillstar.operators.constraints import conform
 from tillstar.operators.joins import matching, not_matching
 from tillstar.operators.keys import next_serials
 from tillstar.plans import summaries
-from tillstar.session import side_by_side
+from tillstar.session import for_each
 from tillstar.sources.scratch import materialize
 from tillstar.sources.table import StoredTable
 from tillstar.warehouse import specs
@@ -34,7 +33,7 @@ def restore(warehouse: Warehouse, snapshots: Mapping[TableSpec, DataFrame]) -> W
         rows = snapshots[spec].to(spec.schema)
         warehouse.table(spec).replace(rows).publish(**spec.rules)
 
-    side_by_side(warehouse.spark, {spec: partial(fill, spec) for spec in snapshots})
+    for_each(warehouse.spark, snapshots, fill)
     return warehouse
 
 

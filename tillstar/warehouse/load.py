@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections import ChainMap
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -17,7 +15,7 @@ from tillstar.operators.constraints import FITS, conform
 from tillstar.plans import star
 from tillstar.plans.cleaning import Delivery
 from tillstar.plans.summaries import Processed
-from tillstar.session import side_by_side
+from tillstar.session import for_each, side_by_side
 from tillstar.sources.scratch import materialize
 from tillstar.sources.table import Draft
 from tillstar.warehouse import rules, specs
@@ -49,19 +47,13 @@ class LoadResult:
 
 
 class _Candidate(NamedTuple):
-    """A table's draft, with the converted rows that went into it."""
+    """A table's draft, the ``content`` to be checked, and the ``converted`` rows that are new."""
 
     draft: Draft
+    content: DataFrame
     converted: DataFrame
 
 
-class _Checked(NamedTuple):
-    """A table's draft, with the rules that it breaks."""
-
-    draft: Draft
-    broken_rules: list[str]
-
-
 def load_warehouse(
     warehouse: Warehouse, processed: Processed, before_publish: BeforePublish | None = None
 ) -> LoadResult:
@@ -73,20 +65,22 @@ def load_warehouse(
     """
     warehouse.create()
     drafting = {
-        "oltp": lambda: _checked(_draft_operational(warehouse, processed)),
-        "olap": lambda: _checked(_draft_analytic(warehouse, processed)),
+        "oltp": lambda: _draft_operational(warehouse, processed),
+        "olap": lambda: _draft_analytic(warehouse, processed),
     }
-    pending = ChainMap(*side_by_side(warehouse.spark, drafting).values())
+    namespaces = side_by_side(warehouse.spark, drafting)
+    candidates = namespaces["oltp"] | namespaces["olap"]
+    broken_rules = _broken_rules(candidates)
+
     for position, spec in enumerate(specs.ALL_TABLES):
-        draft, broken_rules = pending[spec]
-        if broken_rules:
-            log.error("%s is rejected: it would break %s", spec.name, ", ".join(broken_rules))
+        if broken := broken_rules[spec.name]:
+            log.error("%s is rejected: it would break %s", spec.name, ", ".join(broken))
             for unpublished in specs.ALL_TABLES[position:]:
-                pending[unpublished].draft.discard()
-            return LoadResult(specs.ALL_TABLES[:position], spec, broken_rules)
+                candidates[unpublished].draft.discard()
+            return LoadResult(specs.ALL_TABLES[:position], spec, broken)
         if before_publish:
             before_publish(spec)
-        draft.publish()
+        candidates[spec].draft.publish()
     return LoadResult(specs.ALL_TABLES)
 
 
@@ -119,46 +113,37 @@ def build_analytic(
     ``store`` writes a table's rows and returns them as written, so the fact takes its keys from
     the very dimensions that are loaded with it.
     """
-    spark = processed.users.sparkSession
-
-    def stored(builders: Mapping[TableSpec, Callable[[], DataFrame]]) -> dict[TableSpec, DataFrame]:
-        def build_and_store(spec: TableSpec) -> DataFrame:
-            return store(spec, builders[spec]())
-
-        return side_by_side(spark, {spec: partial(build_and_store, spec) for spec in builders})
-
-    tables = stored(
-        {
-            specs.DIM_USER: lambda: star.dim_user(processed.users),
-            specs.DIM_BOOK: lambda: star.dim_book(processed.books),
-            specs.DIM_DATE: lambda: star.dim_date(processed.transactions),
-        }
-    )
-    fact = star.fact_transactions(
-        processed.transactions, tables[specs.DIM_USER], tables[specs.DIM_BOOK]
-    )
-    return tables | stored(
-        {
-            # Sorted by user, a purchase history needs only a page or two of each file.
-            specs.FACT_TRANSACTIONS: lambda: fact.sortWithinPartitions("user_sk"),
-            specs.FACT_DAILY_SALES: lambda: processed.daily_sales,
-            specs.FACT_BOOK_SALES: lambda: processed.book_sales,
-        }
-    )
+    spark, sales = processed.users.sparkSession, processed.transactions
+    builders = {
+        specs.DIM_USER: lambda: star.dim_user(processed.users),
+        specs.DIM_BOOK: lambda: star.dim_book(processed.books),
+        specs.DIM_DATE: lambda: star.dim_date(sales),
+    }
+    dimensions = for_each(spark, builders, lambda spec: store(spec, builders[spec]()))
+
+    fact = star.fact_transactions(sales, dimensions[specs.DIM_USER], dimensions[specs.DIM_BOOK])
+    facts = {
+        # Sorted by user, a purchase history needs only a page or two of each file.
+        specs.FACT_TRANSACTIONS: fact.sortWithinPartitions("user_sk"),
+        specs.FACT_DAILY_SALES: processed.daily_sales,
+        specs.FACT_BOOK_SALES: processed.book_sales,
+    }
+    return dimensions | for_each(spark, facts, lambda spec: store(spec, facts[spec]))
 
 
 def _draft_operational(warehouse: Warehouse, processed: Processed) -> dict[TableSpec, _Candidate]:
-    def draft(spec: TableSpec, delivered: DataFrame) -> _Candidate:
-        source = materialize(rules.rows_to_store(delivered, spec))
-        merged = warehouse.table(spec).rewrite(
+    delivered = operational_sources(processed)
+
+    def candidate(spec: TableSpec) -> _Candidate:
+        converted = materialize(rules.rows_to_store(delivered[spec], spec))
+        source, unkeyed = rules.split_by_key(converted, spec)
+        draft = warehouse.table(spec).rewrite(
             source.select(spec.key), lambda stored: merge.upsert(stored, source, [spec.key])
         )
-        return _Candidate(merged, source)
+        content = draft.read().unionByName(unkeyed, allowMissingColumns=True)
+        return _Candidate(draft, content, converted)
 
-    sources = operational_sources(processed)
-    return side_by_side(
-        warehouse.spark, {spec: partial(draft, spec, sources[spec]) for spec in sources}
-    )
+    return for_each(warehouse.spark, delivered, candidate)
 
 
 def _draft_analytic(warehouse: Warehouse, processed: Processed) -> dict[TableSpec, _Candidate]:
@@ -168,20 +153,19 @@ def _draft_analytic(warehouse: Warehouse, processed: Processed) -> dict[TableSpe
         draft = warehouse.table(spec).replace(conform(rows, spec.columns).drop(FITS))
         # A required value that does not fit shows in the draft as a null, and needs no second look.
         optional = {name: kind for name, kind in spec.columns.items() if name not in spec.required}
-        candidates[spec] = _Candidate(draft, conform(rows, optional))
-        return draft.read()
+        candidates[spec] = _Candidate(draft, draft.read(), conform(rows, optional))
+        return candidates[spec].content
 
-    return {spec: candidates[spec] for spec in build_analytic(processed, store)}
+    build_analytic(processed, store)
+    return candidates
 
 
-def _checked(candidates: Mapping[TableSpec, _Candidate]) -> dict[TableSpec, _Checked]:
-    """Check a namespace's drafts, each against the drafts of its parents."""
-    contents = {spec: candidate.draft.read() for spec, candidate in candidates.items()}
-    findings = {
-        spec.name: rules.offences(contents[spec], candidate.converted, spec, contents.get)
-        for spec, candidate in candidates.items()
-    }
-    broken = rules.broken_rules(findings)
-    return {
-        spec: _Checked(candidate.draft, broken[spec.name]) for spec, candidate in candidates.items()
-    }
+def _broken_rules(candidates: Mapping[TableSpec, _Candidate]) -> dict[str, list[str]]:
+    """Check all drafts in one query, each against the drafts of its parents."""
+    contents = {spec: candidate.content for spec, candidate in candidates.items()}
+    return rules.broken_rules(
+        {
+            spec.name: rules.offences(candidate.content, candidate.converted, spec, contents.get)
+            for spec, candidate in candidates.items()
+        }
+    )

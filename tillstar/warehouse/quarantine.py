@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from tillstar.operators.constraints import FITS, conform
 from tillstar.operators.dedupe import keep_last_or_unkeyed
 from tillstar.operators.joins import join_grouped
-from tillstar.session import side_by_side
+from tillstar.session import for_each
 from tillstar.sources.scratch import materialize
 from tillstar.sources.table import StoredTable
 from tillstar.warehouse.specs import TableSpec
@@ -37,9 +36,8 @@ def load_with_quarantine(
         warehouse.table(spec).upsert(accepted, [spec.key]).publish()
         return refused.read()
 
-    parents = {spec: partial(load, spec) for spec in cleaned if not spec.parents}
-    children = {spec: partial(load, spec) for spec in cleaned if spec.parents}
-    return side_by_side(warehouse.spark, parents) | side_by_side(warehouse.spark, children)
+    parents = for_each(warehouse.spark, [spec for spec in cleaned if not spec.parents], load)
+    return parents | for_each(warehouse.spark, [spec for spec in cleaned if spec.parents], load)
 
 
 def _with_reason(delivered: DataFrame, spec: TableSpec, warehouse: Warehouse) -> DataFrame:

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators import keys
 from tillstar.operators.joins import not_matching, union_all
 from tillstar.plans import key_requests
-from tillstar.session import side_by_side
+from tillstar.session import for_each
 from tillstar.sources.scratch import materialize
 from tillstar.sources.table import Draft
 from tillstar.warehouse.specs import BOOKS, TRANSACTIONS, USERS
@@ -27,30 +25,23 @@ def cascade_renumberings(warehouse: Warehouse, requests: DataFrame) -> None:
     """
 
     def applicable(entity: str) -> DataFrame:
-        stored = warehouse.read(_PARENTS[entity]).select(_PARENTS[entity].key)
-        return materialize(
-            keys.safe_renumberings(key_requests.renumberings(requests, entity), stored)
-        )
+        asked, spec = key_requests.renumberings(requests, entity), _PARENTS[entity]
+        return materialize(keys.safe_renumberings(asked, warehouse.read(spec).select(spec.key)))
 
-    steps = side_by_side(
-        warehouse.spark, {entity: partial(applicable, entity) for entity in _PARENTS}
-    )
+    steps = for_each(warehouse.spark, _PARENTS, applicable)
 
     def draft_parent(entity: str) -> Draft:
         spec = _PARENTS[entity]
-        old_ids = steps[entity].select(F.col("old_id").alias(spec.key))
         return warehouse.table(spec).rewrite(
-            old_ids, lambda rows: keys.renumber(rows, spec.key, steps[entity])
+            steps[entity].select(F.col("old_id").alias(spec.key)),
+            lambda rows: keys.renumber(rows, spec.key, steps[entity]),
         )
 
-    def draft_transactions() -> Draft:
-        rows = warehouse.read(TRANSACTIONS)
-        for entity in _PARENTS:
-            rows = keys.renumber(rows, f"{entity}_id", steps[entity])
-        return warehouse.table(TRANSACTIONS).replace(rows)
-
-    drafting = {entity: partial(draft_parent, entity) for entity in _PARENTS}
-    for draft in side_by_side(warehouse.spark, drafting | {"sale": draft_transactions}).values():
+    drafts = list(for_each(warehouse.spark, _PARENTS, draft_parent).values())
+    sales = warehouse.read(TRANSACTIONS)
+    for entity in _PARENTS:
+        sales = keys.renumber(sales, f"{entity}_id", steps[entity])
+    for draft in (*drafts, warehouse.table(TRANSACTIONS).replace(sales)):
         draft.publish()
 
 
@@ -74,5 +65,4 @@ def delete_unreferenced(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
         count = F.col("num_children").alias("num_transactions")
         return outcomes.select(F.lit(entity).alias("entity"), "id", count, "outcome")
 
-    deleting = {entity: partial(delete, entity) for entity in _PARENTS}
-    return union_all(side_by_side(warehouse.spark, deleting).values())
+    return union_all(for_each(warehouse.spark, _PARENTS, delete).values())

@@ -25,6 +25,11 @@ def rows_to_store(delivered: DataFrame, spec: TableSpec) -> DataFrame:
     return constraints.conform(keep_last_or_unkeyed(delivered, spec.key, "line_no"), spec.columns)
 
 
+def split_by_key(rows: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
+    """The rows that can be merged, and those that cannot because they have no key."""
+    return rows.where(F.isnotnull(spec.key)), rows.where(F.isnull(spec.key))
+
+
 def merge_source(delivered: DataFrame, spec: TableSpec) -> DataFrame:
     """The last version of each non-null key, in the stored types; what does not fit is null."""
     require_columns(delivered, [spec.key])
@@ -76,9 +81,9 @@ def preflight(delivered: Mapping[TableSpec, DataFrame], read_stored: ReadTable)
     sources = {spec: materialize(rows_to_store(rows, spec)) for spec, rows in delivered.items()}
 
     def merged(spec: TableSpec) -> DataFrame:
-        source, has_key = sources[spec], F.col(spec.key).isNotNull()
-        keyed = upsert(read_stored(spec), source.where(has_key), [spec.key])
-        return materialize(keyed.unionByName(source.where(~has_key), allowMissingColumns=True))
+        source, unkeyed = split_by_key(sources[spec], spec)
+        keyed = upsert(read_stored(spec), source, [spec.key])
+        return materialize(keyed.unionByName(unkeyed, allowMissingColumns=True))
 
     tables = {spec: merged(spec) for spec in sources}
     return tally(
