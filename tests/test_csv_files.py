@@ -4,7 +4,6 @@ import math
 import random
 
 import pytest
-from py4j.protocol import Py4JJavaError
 
 from tests.support import assert_same_rows, frame, ordered_rows, rows_of, settings
 from tillstar.errors import UnreadableDelivery
@@ -95,9 +94,10 @@ def test_short_records_are_padded_and_overlong_ones_refused(spark, tmp_path):
         read_csv(spark, folder_of(tmp_path, b="x,y\n1,2\n1,,3\n4,5\n"))
 
 
-def test_files_that_disagree_on_the_header_are_refused(spark, tmp_path):
-    with pytest.raises(Py4JJavaError, match="header does not conform"):
-        read_csv(spark, folder_of(tmp_path, a="x,y\n1,2\n", b="y,x\n2,1\n"))
+@pytest.mark.parametrize("other", ["y,x\n2,1\n", "x\n1\n"])
+def test_files_that_disagree_on_the_header_are_refused(spark, tmp_path, other):
+    with pytest.raises(UnreadableDelivery, match="different headers"):
+        read_csv(spark, folder_of(tmp_path, a="x,y\n1,2\n", b=other))
 
 
 def test_a_missing_input_is_an_error(spark, tmp_path):

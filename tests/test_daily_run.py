@@ -211,3 +211,16 @@ def test_the_command_line_tells_bad_requests_from_missing_data(finished, command
     ]
     assert command("top-books", "--limit", "0", *places) == (cli.EXIT_BAD_REQUEST, [])
     assert command("top-books", "--processed", str(tmp_path)) == (cli.EXIT_NO_DATA, [])
+
+
+def test_the_command_line_restores_and_queries_but_never_overwrites(
+    spark, odd_shop, command, tmp_path
+):
+    restore = ("restore", "--data", odd_shop, "--warehouse", str(tmp_path / "warehouse"))
+    status, tables = command(*restore)
+    assert (status, sorted(table["row_count"] for table in tables)) == (0, [0] * 6 + [24, 27, 600])
+
+    query = ("query", "fill_timestamps", "--data", odd_shop, "--output", str(tmp_path / "times"))
+    assert command(*query) == (0, [])
+    assert spark.read.parquet(query[-1]).count() == 700
+    assert command(*restore) == command(*query) == (cli.EXIT_BAD_REQUEST, [])

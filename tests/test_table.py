@@ -40,10 +40,10 @@ def test_a_write_that_fails_halfway_changes_nothing(spark, table):
     assert rows_of(table.read()) == [(1, "a"), (2, "b")]
 
 
-def test_a_discarded_draft_leaves_no_files(spark, table):
-    before = set(Path(table.folder.path).rglob("*"))
+def test_a_discarded_draft_leaves_no_files(spark, table, tmp_path):
+    before = set(tmp_path.rglob("*"))
     table.append(frame(spark, COLUMNS, [(3, "c")])).discard()
-    assert set(Path(table.folder.path).rglob("*")) == before
+    assert set(tmp_path.rglob("*")) == before
 
 
 def test_the_second_of_two_rival_drafts_is_refused(spark, table):
@@ -61,7 +61,7 @@ def test_a_merge_rewrites_only_the_files_that_hold_its_keys(spark, table):
     (rewritten,) = before - set(table.read().inputFiles())
     assert rows_of(table.read().groupBy("name").count()) == [("new", 2), ("old", 99)]
 
-    unused = [Path(path) for path in table.unused_paths()]
+    unused = [Path(path.removeprefix("file:")) for path in table.unused_paths()]
     assert [path.name for path in unused if path.is_file()] == [Path(rewritten).name]
     assert len(unused) == 2
 

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import argparse
 import dataclasses
 import json
 import logging
 import sys
-from collections.abc import Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,12 +15,18 @@ from tillstar.errors import NoDataAvailable
 from tillstar.jobs.daily import DailyRun
 from tillstar.jobs.serving import SalesSource, open_source
 from tillstar.queries import all_queries
+from tillstar.queries.inputs import stored
 from tillstar.session import build_session
 from tillstar.sources.database import Database
+from tillstar.sources.files import exists
+from tillstar.warehouse.changes import restore
 from tillstar.warehouse.relational import DatabaseWarehouse
+from tillstar.warehouse.specs import OPERATIONAL
 from tillstar.warehouse.store import Warehouse
 
-EXIT_RUN_FAILED, EXIT_BAD_REQUEST, EXIT_NO_DATA = 1, 2, 3
+EXIT_OK, EXIT_RUN_FAILED, EXIT_BAD_REQUEST, EXIT_NO_DATA = range(4)
+
+Handler = Callable[[SparkSession, Namespace], int]
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -28,98 +34,134 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tillstar").setLevel(logging.INFO)
-    spark = spark or build_session()
-    if arguments.command == "query":
-        all_queries()[arguments.name](spark, arguments.data).write.parquet(arguments.output)
-        return 0
-
-    warehouse = _open_warehouse(spark, arguments.warehouse) if arguments.warehouse else None
-    if arguments.command == "daily":
-        return _run_daily(arguments, warehouse)
-
     try:
-        answer = _answer(arguments, open_source(spark, warehouse, arguments.processed))
+        return arguments.handler(spark or build_session(), arguments)
     except (ValueError, NoDataAvailable) as error:
         print(error, file=sys.stderr)
         return EXIT_NO_DATA if isinstance(error, NoDataAvailable) else EXIT_BAD_REQUEST
-    # Every request has a limit, so its answer is small.
-    for row in answer.collect():
-        print(json.dumps(row.asDict(), default=str))
-    return 0
-
-
-def _open_warehouse(spark: SparkSession, location: str) -> Warehouse | DatabaseWarehouse:
-    if location.startswith("jdbc:"):
-        return DatabaseWarehouse(Database(spark, location))
-    return Warehouse(spark, location)
 
 
-def _run_daily(arguments: argparse.Namespace, warehouse: Warehouse | DatabaseWarehouse) -> int:
-    report = DailyRun(
+def _daily(spark: SparkSession, arguments: Namespace) -> int:
+    run = DailyRun(
         arguments.input,
         arguments.processed,
-        warehouse,
+        _open_warehouse(spark, arguments.warehouse),
         line_breaks_in_values=not arguments.single_line_records,
         retry_delay_seconds=arguments.retry_delay,
-    ).run()
+    )
+    report = run.run()
     error = report.error and f"{type(report.error).__name__}: {report.error}"
     print(json.dumps(dataclasses.asdict(dataclasses.replace(report, error=error))))
-    return EXIT_RUN_FAILED if report.error else 0
+    return EXIT_RUN_FAILED if report.error else EXIT_OK
+
 
+def _restore(spark: SparkSession, arguments: Namespace) -> int:
+    warehouse = Warehouse(spark, arguments.warehouse)
+    if warehouse.table_names():
+        raise ValueError(f"there is a warehouse at {arguments.warehouse} already")
+    restore(warehouse, {spec: stored(spark, arguments.data, spec) for spec in OPERATIONAL})
+    return _print_rows(warehouse.create().describe())
 
-def _answer(arguments: argparse.Namespace, source: SalesSource) -> DataFrame:
-    match arguments.command:
-        case "sales":
-            return source.sales_on_date(arguments.date)
-        case "trend":
-            return source.sales_trend(arguments.date, arguments.limit)
-        case "top-books":
-            return source.top_books(arguments.limit)
-        case "purchases":
-            return source.purchases(arguments.user_id, arguments.limit).orderBy("rank")
-        case _:
-            return source.dashboard(arguments.date)
+
+def _query(spark: SparkSession, arguments: Namespace) -> int:
+    if exists(spark, arguments.output):
+        raise ValueError(f"{arguments.output} exists already")
+    all_queries()[arguments.name](spark, arguments.data).write.parquet(arguments.output)
+    return EXIT_OK
+
+
+def _request(answer: Callable[[SalesSource, Namespace], DataFrame]) -> Handler:
+    def handle(spark: SparkSession, arguments: Namespace) -> int:
+        warehouse = _open_warehouse(spark, arguments.warehouse) if arguments.warehouse else None
+        return _print_rows(answer(open_source(spark, warehouse, arguments.processed), arguments))
+
+    return handle
+
+
+def _print_rows(limited: DataFrame) -> int:
+    for row in limited.collect():
+        print(json.dumps(row.asDict(), default=str))
+    return EXIT_OK
+
+
+def _open_warehouse(spark: SparkSession, location: str) -> Warehouse | DatabaseWarehouse:
+    if location.startswith("jdbc:"):
+        return DatabaseWarehouse(Database(spark, location))
+    return Warehouse(spark, location)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tillstar", description=__doc__)
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="tillstar", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, purpose: str) -> argparse.ArgumentParser:
+    def command(name: str, purpose: str, handler: Handler) -> ArgumentParser:
         added = commands.add_parser(name, help=purpose, description=purpose)
-        added.add_argument("--processed", required=True, help="folder of the processed datasets")
-        added.add_argument("--warehouse", required=name == "daily", help="a folder, or a JDBC URL")
+        added.set_defaults(handler=handler)
         return added
 
-    daily = command(
-        "daily", "take a delivery from CSV files into the warehouse, or resume doing so"
-    )
-    daily.add_argument(
-        "--input", required=True, help="folder of users.csv, books.csv and transactions.csv"
-    )
-    daily.add_argument(
-        "--retry-delay", type=float, default=60, help="seconds before a stage is tried again"
-    )
+    _add_jobs(command)
+    _add_requests(command)
+    return parser
+
+
+def _add_jobs(command: Callable[[str, str, Handler], ArgumentParser]) -> None:
+    daily = command("daily", "take a delivery into the warehouse, or resume doing so", _daily)
+    daily.add_argument("--input", required=True, help="folder of the three CSV inputs")
+    daily.add_argument("--processed", required=True, help="folder for the processed datasets")
+    daily.add_argument("--warehouse", required=True, help="a folder, or a JDBC URL")
+    daily.add_argument("--retry-delay", type=float, default=60, help="seconds between attempts")
     daily.add_argument(
         "--single-line-records",
         action="store_true",
         help="promise that no value holds a line break, so that tasks can share one large file",
     )
 
-    command("sales", "revenue, transactions and active users on a date").add_argument("date")
-    command("dashboard", "a date's totals beside the five best sellers").add_argument("date")
-    command("top-books", "the books with the highest revenue").add_argument(
-        "--limit", type=int, default=5
-    )
-    trend = command("trend", "the totals of the latest sales days up to a date")
-    trend.add_argument("date")
-    trend.add_argument("--limit", type=int, default=365)
-    purchases = command("purchases", "a user's latest purchases")
-    purchases.add_argument("user_id", type=int)
-    purchases.add_argument("--limit", type=int, default=100)
+    move_in = command("restore", "start a warehouse from an exported operational store", _restore)
+    move_in.add_argument("--data", required=True, help="folder of the three oltp_ Parquet tables")
+    move_in.add_argument("--warehouse", required=True, help="folder for the new warehouse")
 
-    query = commands.add_parser("query", help="run a ready-made query and store its result")
-    query.add_argument("name", choices=sorted(all_queries()))
+    query = command("query", "run a ready-made query and store its result", _query)
+    query.add_argument("name", choices=sorted(all_queries()), metavar="name")
     query.add_argument("--data", required=True, help="folder of the Parquet tables")
     query.add_argument("--output", required=True, help="new folder for the result, as Parquet")
-    return parser
+
+
+def _add_requests(command: Callable[[str, str, Handler], ArgumentParser]) -> None:
+    def request(
+        name: str, purpose: str, answer: Callable[[SalesSource, Namespace], DataFrame]
+    ) -> ArgumentParser:
+        added = command(name, purpose, _request(answer))
+        added.add_argument("--warehouse", help="a folder, or a JDBC URL")
+        added.add_argument("--processed", required=True, help="folder of datasets to fall back on")
+        return added
+
+    sales = request(
+        "sales",
+        "revenue, transactions and active users on a date",
+        lambda source, given: source.sales_on_date(given.date),
+    )
+    dashboard = request(
+        "dashboard",
+        "a date's totals beside the five best sellers",
+        lambda source, given: source.dashboard(given.date),
+    )
+    trend = request(
+        "trend",
+        "the totals of the latest sales days up to a date",
+        lambda source, given: source.sales_trend(given.date, given.limit),
+    )
+    top_books = request(
+        "top-books",
+        "the books with the highest revenue",
+        lambda source, given: source.top_books(given.limit),
+    )
+    purchases = request(
+        "purchases",
+        "a user's latest purchases",
+        lambda source, given: source.purchases(given.user_id, given.limit).orderBy("rank"),
+    )
+    purchases.add_argument("user_id", type=int)
+    for dated in (sales, dashboard, trend):
+        dated.add_argument("date", help="written yyyy-mm-dd")
+    for limited, default in ((trend, 365), (top_books, 5), (purchases, 100)):
+        limited.add_argument("--limit", type=int, default=default)

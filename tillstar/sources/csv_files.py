@@ -9,6 +9,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Mapping, Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,7 +64,7 @@ def read_csv(
     The text is parsed once and kept in the checkpoint folder. If no value holds a line break, say
     so: only then can a single large file be read by many tasks.
     """
-    landed = materialize(_scan(spark, path, line_breaks_in_values))
+    landed = _land(_scan(spark, path, line_breaks_in_values), path)
     names = [name for name in landed.columns if name not in (_SPLIT, _READ_ORDER, _RAGGED)]
     types = types or {}
     inferred = [name for name in names if types.get(name) != "string"]
@@ -103,6 +104,16 @@ def _scan(spark: SparkSession, path: str, line_breaks_in_values: bool) -> DataFr
     return records.withColumns({_SPLIT: split, _READ_ORDER: F.monotonically_increasing_id()})
 
 
+def _land(records: DataFrame, path: str) -> DataFrame:
+    try:
+        return materialize(records)
+    except Py4JJavaError as error:
+        # Spark has no error class of its own for this, only the wording.
+        if "CSV header" in str(error):
+            raise UnreadableDelivery(f"the files in {path} have different headers") from error
+        raise
+
+
 def _describe_splits(landed: DataFrame, width: int, inferred: Sequence[str]) -> DataFrame:
     """Per input split: its records, and the ``type_bits`` common to each column to be typed."""
     bits = [F.bit_and(type_bits(column(name), allow_not_finite=True)) for name in inferred]

@@ -7,20 +7,23 @@ import uuid
 from contextlib import closing
 from typing import Any
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaObject, is_instance_of
 from pyspark.sql import SparkSession
 
+_KEEPS_CHECKSUM_FILES = "org.apache.hadoop.fs.ChecksumFileSystem"
+
 
 class Folder:
     """A folder reached through Hadoop's file system API, so local, HDFS and object stores alike."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path.rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._system = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
-        if self._system.getUri().getScheme() == "file":
-            # Hadoop's local checksum files would make a file unreadable once it is edited by hand.
+        location = self._hadoop_path(path)
+        self._system = location.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path = self._system.makeQualified(location).toString().rstrip("/")
+        if is_instance_of(spark.sparkContext._gateway, self._system, _KEEPS_CHECKSUM_FILES):
+            # Those would make a file unreadable once it is edited by hand.
             self._system = self._system.getRawFileSystem()
 
     def path_of(self, name: str) -> str:
@@ -80,3 +83,8 @@ class OwnFolder(Folder):
         """Create the folder, and have it removed when the application ends."""
         self._system.mkdirs(self._resolve(""))
         self._system.deleteOnExit(self._resolve(""))
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at a path."""
+    return Folder(spark, path).has("")

@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstar.sources.files import exists
+
 
 def read_dataset(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet file or folder; raises ``FileNotFoundError`` if there is none."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise FileNotFoundError(path) from error
-        raise
+    if not exists(spark, path):
+        raise FileNotFoundError(path)
+    return spark.read.parquet(path)
 
 
 def write_dataset(rows: DataFrame, path: str) -> DataFrame:

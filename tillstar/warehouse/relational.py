@@ -25,9 +25,10 @@ class DatabaseWarehouse:
         self.database = database
 
     def create(self) -> DatabaseWarehouse:
-        """Create the schemas, tables and constraints that are absent."""
+        """Create the schemas and tables that are absent, with their constraints and indexes."""
         for spec in specs.ALL_TABLES:
-            self.database.create_table(spec.name, spec.schema, list(_constraints(spec)))
+            constraints = list(_constraints(spec))
+            self.database.create_table(spec.name, spec.schema, constraints, spec.indexed)
         return self
 
     def connect(self) -> None:

@@ -22,7 +22,8 @@ REVENUE = "decimal(14,2)"
 class TableSpec:
     """A table's typed columns, of which the first is the primary key, and its other rules.
 
-    ``parents`` maps a column to the table whose primary key it refers to.
+    ``parents`` maps a column to the table whose primary key it refers to. ``indexed`` names the
+    columns that rows are looked up by, for a database to index.
     """
 
     name: str
@@ -31,6 +32,7 @@ class TableSpec:
     unique: Sequence[str] = ()
     bounds: Sequence[Bounds] = ()
     parents: Mapping[str, TableSpec] = field(default_factory=dict)
+    indexed: Sequence[str] = ()
 
     @property
     def key(self) -> str:
@@ -102,6 +104,7 @@ TRANSACTIONS = TableSpec(
     not_null=["user_id", "book_id", "amount", "timestamp"],
     bounds=[Bounds("amount", low=0)],
     parents={"user_id": USERS, "book_id": BOOKS},
+    indexed=["user_id", "book_id", "timestamp"],
 )
 
 DIM_USER = TableSpec(
@@ -160,6 +163,7 @@ FACT_TRANSACTIONS = TableSpec(
     },
     not_null=["user_sk", "book_sk", "date_sk", "amount"],
     parents={"user_sk": DIM_USER, "book_sk": DIM_BOOK, "date_sk": DIM_DATE},
+    indexed=["user_sk", "book_sk", "date_sk"],
 )
 # The summaries also count uncatalogued books, so they declare no parents.
 FACT_DAILY_SALES = TableSpec(
