@@ -6,6 +6,7 @@ import pytest
 
 from tests.support import assert_matches_sql, final_plan
 from tillstar.queries import all_queries
+from tillstar.session import for_each
 
 QUERIES = {
     query: getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None)
@@ -16,14 +17,16 @@ WITHOUT_SQL = [query for query, sql in QUERIES.items() if not sql]
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
-@pytest.mark.parametrize("shop", ["sample_shop", "odd_shop", "empty_shop"])
 @pytest.mark.parametrize("query", WITH_SQL)
-def test_query_matches_its_sql(spark, request, query, shop):
-    data_dir = request.getfixturevalue(shop)
-    result = query(spark, data_dir)
-    assert_matches_sql(result, QUERIES[query], data_dir)
-    plan = final_plan(result)
-    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+def test_query_matches_its_sql(spark, query, sample_shop, odd_shop, empty_shop):
+    def computed(data_dir):
+        result = query(spark, data_dir)
+        return result, final_plan(result)
+
+    results = for_each(spark, [sample_shop, odd_shop, empty_shop], computed)
+    for data_dir, (result, plan) in results.items():
+        assert_matches_sql(result, QUERIES[query], data_dir)
+        assert not [step for step in UNSCALABLE_STEPS if step in plan]
 
 
 @pytest.mark.parametrize("query", WITHOUT_SQL)

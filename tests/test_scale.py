@@ -80,7 +80,7 @@ def test_one_users_key_reaches_the_scan_of_the_fact(delivery):
         )
 
 
-def test_best_sellers_need_no_full_sort_and_no_titles(spark, sample_shop):
+def test_best_sellers_need_no_full_sort_no_titles_and_no_times(spark, sample_shop):
     plan = final_plan(top_books(spark, sample_shop))
     assert "TakeOrderedAndProject(limit=5" in plan
-    assert "rangepartitioning" not in plan and "title" not in plan
+    assert not [step for step in ("rangepartitioning", "title", "timestamp") if step in plan]

@@ -57,8 +57,8 @@ def parse_decimal(text: Column) -> Column:
 
 def parse_whole_part(text: Column) -> Column:
     """A decimal number such as "101.0" or "1e2", truncated toward zero to a bigint."""
-    # The cast alone would saturate 2**63 to the largest bigint.
-    return F.nullif(parse_decimal(text), F.lit(2.0**63)).try_cast("bigint")
+    # The cast turns 2**63 into the largest bigint, and only that overflows when one is added.
+    return F.try_add(parse_decimal(text).try_cast("bigint"), F.lit(1)) - 1
 
 
 def parse_date(text: Column) -> Column:

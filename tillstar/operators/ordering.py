@@ -107,11 +107,12 @@ def _scan(
     key = F.struct(*fields) if len(parts) > 1 else parts[0]
     sliced = _with_slices(rows.withColumns({_KEY: key, **values}))
 
-    places = [_SLICE, *within]
-    in_slice = Window.partitionBy(*places).orderBy(*order)
+    in_slice = Window.partitionBy(_SLICE, *within).orderBy(*order)
     carried = _carried_values(sliced, list(values), fold, within)
     carried = carried.toDF(*[_CARRIED + name for name in carried.columns])
-    same_place = [F.col(place).eqNullSafe(F.col(_CARRIED + place)) for place in places]
+    # With plain equality on the slice, Spark drops this join from plans that ignore the values.
+    same_place = [F.col(_SLICE) == F.col(_CARRIED + _SLICE)]
+    same_place += [F.col(name).eqNullSafe(F.col(_CARRIED + name)) for name in within]
     return (
         sliced.withColumns({name: fold.within_slice(F.col(name), in_slice) for name in values})
         .join(F.broadcast(carried), same_place, "left")
