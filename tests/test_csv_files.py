@@ -94,6 +94,26 @@ def test_short_records_are_padded_and_overlong_ones_refused(spark, tmp_path):
         read_csv(spark, folder_of(tmp_path, b="x,y\n1,2\n1,,3\n4,5\n"))
 
 
+def test_an_open_quote_does_not_swallow_the_rest_of_a_file(spark, tmp_path):
+    closed = folder_of(tmp_path, **{"a shop": 'x,y\n1,"two ""\nlines\n"'})
+    assert rows_of(read_csv(spark, closed)) == [(1, 1, 'two "\nlines\n')]
+    with pytest.raises(UnreadableDelivery, match="b.csv has a quote"):
+        read_csv(spark, folder_of(tmp_path, b='x,y\n1,"open\n2,lost\n3,lost\n'))
+
+
+@pytest.mark.parametrize(
+    ("text", "fault"),
+    [
+        ('x,y\n1,"open\n2,lost\n3,"quoted"\n4,kept\n', "misplaced quote"),
+        ("", "no header"),
+        ("line_no,y\n1,2\n", "reserved"),
+    ],
+)
+def test_a_file_that_cannot_be_read_whole_is_refused(spark, tmp_path, text, fault):
+    with pytest.raises(UnreadableDelivery, match=fault):
+        read_csv(spark, folder_of(tmp_path, a=text))
+
+
 @pytest.mark.parametrize("other", ["y,x\n2,1\n", "x\n1\n"])
 def test_files_that_disagree_on_the_header_are_refused(spark, tmp_path, other):
     with pytest.raises(UnreadableDelivery, match="different headers"):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.graph import follow_chains
@@ -29,7 +29,7 @@ def resolve_chains(requests: DataFrame) -> DataFrame:
     """Follow each renumbered id to its ``final_id``, unless its chain is ``circular``."""
 
     def steps(entity: str) -> DataFrame:
-        def node(name: str):
+        def node(name: str) -> Column:
             return F.struct(F.lit(entity).alias("entity"), F.col(name).alias("id"))
 
         return (

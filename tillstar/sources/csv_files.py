@@ -8,10 +8,11 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -25,10 +26,17 @@ from tillstar.sources.scratch import materialize
 LINE_NO = "line_no"
 
 # Up to this many input splits, their offsets are broadcast; beyond it they join by a shuffle.
-MAX_BROADCAST_SPLITS = 1_000_000
+MAX_BROADCAST_SPLITS = 2_000_000
 
 _DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
-_SPLIT, _READ_ORDER, _RAGGED = "_split", "_read_order", "_ragged_record"
+_SPLIT, _SPLIT_ID, _READ_ORDER = "_split", "_split_id", "_read_order"
+_RAGGED, _SPANS_LINES = "_ragged_record", "_spans_lines"
+_HELPERS = (_SPLIT, _SPLIT_ID, _READ_ORDER, _RAGGED, _SPANS_LINES)
+# Spark has no error classes for these faults of the data, only the wording of its messages.
+_FAULTS_BY_WORDING = {
+    "CSV header": "files with different headers, or a blank or repeated column name",
+    "Unescaped quote character": "a misplaced quote",
+}
 
 
 def write_csv(rows: DataFrame, path: str, files: int | None = None) -> None:
@@ -42,7 +50,7 @@ def add_header_file(rows: DataFrame, path: str) -> None:
     _writer(rows.limit(0)).mode("append").csv(path)
 
 
-def _writer(rows: DataFrame):
+def _writer(rows: DataFrame) -> DataFrameWriter:
     untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
     return rows.drop(LINE_NO).write.options(**_DIALECT, **untrimmed)
 
@@ -59,21 +67,24 @@ def read_csv(
     ``line_no`` counts the records from 1, through the files in the order of their names; numbers in
     names compare by value. A column has the type named in ``types`` if all its values fit, and else
     the narrowest of bigint, double, boolean and string that holds them. A short record is filled
-    with nulls, and one longer than the header is an error.
+    with nulls. One longer than the header, or a quote left open, raises ``UnreadableDelivery``.
 
     The text is parsed once and kept in the checkpoint folder. If no value holds a line break, say
     so: only then can a single large file be read by many tasks.
     """
-    landed = _land(_scan(spark, path, line_breaks_in_values), path)
-    names = [name for name in landed.columns if name not in (_SPLIT, _READ_ORDER, _RAGGED)]
+    landed = _land(spark, path, line_breaks_in_values)
+    names = [name for name in landed.columns if name not in _HELPERS]
     types = types or {}
     inferred = [name for name in names if types.get(name) != "string"]
     splits = materialize(_describe_splits(landed, len(names), inferred))
 
     chosen = [_column_type(index, types.get(name)) for index, name in enumerate(inferred)]
-    num_splits, overlong, *kinds = splits.agg(F.count("*"), F.sum("overlong"), *chosen).first()
+    counts = [F.count("*"), F.sum("overlong"), F.count_if("may_be_open")]
+    num_splits, overlong, may_be_open, *kinds = splits.agg(*counts, *chosen).first()
     if overlong:
         raise UnreadableDelivery(f"{overlong} records in {path} are longer than the header")
+    if may_be_open:
+        _refuse_open_quotes(splits.where("may_be_open"))
 
     typed = {
         name: blank_to_null(column(name)).cast(kind)
@@ -86,45 +97,70 @@ def read_csv(
 
 def _scan(spark: SparkSession, path: str, line_breaks_in_values: bool) -> DataFrame:
     """All fields as text, with the input split of each record and its place in that split."""
-    # Spark reads "" as null as long as its null marker is the empty text, so give it an unused one.
-    options = {**_DIALECT, "nullValue": uuid.uuid4().hex, "multiLine": line_breaks_in_values}
+    options = _DIALECT | {
+        "multiLine": line_breaks_in_values,
+        "unescapedQuoteHandling": "RAISE_ERROR",
+        # Spark reads "" as null while its null marker is the empty text, so give it an unused one.
+        "nullValue": uuid.uuid4().hex,
+    }
     try:
         header = spark.read.options(**options).csv(path).schema
     except AnalysisException as error:
         if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise FileNotFoundError(path) from error
         raise
-    if LINE_NO in header.names:
-        raise UnreadableDelivery(f"{path} uses the reserved column name {LINE_NO}")
+    if not header:
+        raise UnreadableDelivery(f"{path} has no header")
+    if reserved := {LINE_NO, *_HELPERS}.intersection(header.names):
+        raise UnreadableDelivery(f"{path} uses the reserved column names {sorted(reserved)}")
 
     schema = StructType([*header, StructField(_RAGGED, StringType())])
     reader = spark.read.options(**options, enforceSchema=False, columnNameOfCorruptRecord=_RAGGED)
     split = F.struct("_metadata.file_path", "_metadata.file_block_start")
-    records = reader.schema(schema).csv(path)
-    return records.withColumns({_SPLIT: split, _READ_ORDER: F.monotonically_increasing_id()})
+    helpers = {
+        _SPLIT: split,
+        # Every later pass joins on the split, and a number is much cheaper for that than a path.
+        _SPLIT_ID: F.xxhash64(split),
+        _READ_ORDER: F.monotonically_increasing_id(),
+        _SPANS_LINES: F.concat_ws("", *map(column, header.names)).contains("\n"),
+    }
+    return reader.schema(schema).csv(path).withColumns(helpers)
 
 
-def _land(records: DataFrame, path: str) -> DataFrame:
+def _land(spark: SparkSession, path: str, line_breaks_in_values: bool) -> DataFrame:
     try:
-        return materialize(records)
+        return materialize(_scan(spark, path, line_breaks_in_values))
     except Py4JJavaError as error:
-        # Spark has no error class of its own for this, only the wording.
-        if "CSV header" in str(error):
-            raise UnreadableDelivery(f"the files in {path} have different headers") from error
+        for wording, fault in _FAULTS_BY_WORDING.items():
+            if wording in str(error):
+                raise UnreadableDelivery(f"{path} has {fault}") from error
         raise
 
 
 def _describe_splits(landed: DataFrame, width: int, inferred: Sequence[str]) -> DataFrame:
     """Per input split: its records, and the ``type_bits`` common to each column to be typed."""
     bits = [F.bit_and(type_bits(column(name), allow_not_finite=True)) for name in inferred]
-    return landed.groupBy(_SPLIT).agg(
+    return landed.groupBy(_SPLIT_ID, _SPLIT).agg(
         F.count("*").alias("records"),
         F.max(_READ_ORDER).alias("last"),
         F.count_if(F.array_size(split_fields(F.col(_RAGGED))) > width).alias("overlong"),
+        F.max_by(_SPANS_LINES, _READ_ORDER).alias("may_be_open"),
         F.array(*bits).cast("array<int>").alias("bits"),
     )
 
 
+def _refuse_open_quotes(suspects: DataFrame) -> None:
+    """Count the quotes of the files whose last record spans lines.
+
+    After a quote that is never closed, Spark silently takes the rest of the file for one value.
+    """
+    paths = [unquote(path) for (path,) in suspects.select(f"{_SPLIT}.file_path").collect()]
+    quotes = F.sum(F.regexp_count("value", F.lit('"'))).alias("quotes")
+    counted = suspects.sparkSession.read.text(paths).groupBy("_metadata.file_name").agg(quotes)
+    if unbalanced := counted.where(F.col("quotes") % 2 == 1).first():
+        raise UnreadableDelivery(f"{unbalanced.file_name} has a quote that is never closed")
+
+
 def _column_type(index: int, declared: str | None) -> Column:
     """Aggregate over the splits: the name of the type that a column gets."""
     bits = F.bit_and(F.col("bits")[index])
@@ -139,10 +175,11 @@ def _with_line_numbers(landed: DataFrame, splits: DataFrame, num_splits: int) ->
     order = [_numbers_by_value(F.col(_SPLIT)["file_path"]), _SPLIT]
     counted = running_totals(splits, order, {"records_so_far": F.col("records")})
     offset = (F.col("records_so_far") - F.col("last")).alias("_offset")
-    offsets = materialize(counted.select(_SPLIT, offset))
+    offsets = materialize(counted.select(_SPLIT_ID, offset))
     if num_splits <= MAX_BROADCAST_SPLITS:
         offsets = F.broadcast(offsets)
-    return landed.join(offsets, _SPLIT).withColumn(LINE_NO, F.col(_READ_ORDER) + F.col("_offset"))
+    line_no = F.col(_READ_ORDER) + F.col("_offset")
+    return landed.join(offsets, _SPLIT_ID).withColumn(LINE_NO, line_no)
 
 
 def _numbers_by_value(name: Column) -> Column:
