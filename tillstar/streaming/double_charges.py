@@ -21,19 +21,22 @@ def flag_double_charges(
     All that is remembered between batches is the tail: the sales within reach of the latest one.
     """
     tails = Folder(table.spark, table.folder.path_of("_tails"))
+    micros = epoch_micros(F.col("timestamp"))
 
     def apply(batch: DataFrame, notes: Notes) -> tuple[Draft, Notes]:
+        first, last = batch.agg(F.min(micros), F.max(micros)).first()
         recent = batch.withColumn("is_new", F.lit(True))
         if "tail" in notes:
+            if first is not None and first < notes["last_micros"]:
+                raise ValueError("a batch starts before the end of the one before it")
             earlier = table.spark.read.schema(batch.schema).parquet(tails.path_of(notes["tail"]))
             recent = recent.unionByName(earlier.withColumn("is_new", F.lit(False)))
 
-        micros = epoch_micros(F.col("timestamp"))
-        reach = recent.agg(F.max(micros)).scalar() - within_seconds * MICROS_PER_SECOND
-        tail = OwnFolder(tails, "tail")
+        draft = table.append(double_charges(recent, within_seconds).where("is_new").drop("is_new"))
+        if last is None:
+            return draft, {}
+        tail, reach = OwnFolder(tails, "tail"), last - within_seconds * MICROS_PER_SECOND
         recent.where(micros >= reach).drop("is_new").write.parquet(tail.path)
-
-        flagged = double_charges(recent, within_seconds).where("is_new").drop("is_new")
-        return table.append(flagged), {"tail": tail.name}
+        return draft, {"tail": tail.name, "last_micros": last}
 
     return into_table(sales, table, apply)

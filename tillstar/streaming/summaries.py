@@ -86,37 +86,29 @@ def _keep_totals(
 ) -> DataStreamWriter:
     """Totals with exact distinct buyers, which a streaming aggregate cannot count directly.
 
-    One aggregate keeps a state row per key and buyer, and one more per key, with a null buyer, for
-    its totals. A batch emits the state rows that it touched. A buyer is new to a key if this batch
-    was the first to touch their row, and the new buyers are added to the stored count. ``shape``
-    names the table's columns, the first of which is its key.
+    One aggregate keeps a state row per key and buyer, and one more per key for its totals. A batch
+    emits the state rows that it touched. A buyer is new to a key if this batch was the first to
+    touch their row, and the new buyers are added to the stored count. ``shape`` names the table's
+    columns, the first of which is its key.
     """
-    # In a stream this is the batch's own start time, which a repeated batch keeps.
-    batch_time = F.current_timestamp()
+    is_total = F.col("is_total")
     touched = (
-        sales.select(
-            "*", F.explode(F.array("user_id", F.lit(None))).alias("buyer"), batch_time.alias("seen")
-        )
-        .groupBy(key.alias("key"), "buyer")
+        sales.withColumn("is_total", F.explode(F.lit([True, False])))
+        # In a stream this is the batch's own start time, which a repeated batch keeps.
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy(key.alias("key"), is_total, F.when(~is_total, F.col("user_id")).alias("buyer"))
         .agg(
             F.sum("amount").alias("revenue"),
             F.count("*").alias("sales"),
             F.max("timestamp").alias("last_sale"),
-            (F.min("seen") == F.max("seen")).alias("is_new"),
+            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
         )
     )
+    totals = [F.max_by(name, is_total).alias(name) for name in ("revenue", "sales", "last_sale")]
+    new_buyers = F.count_if(F.col("buyer").isNotNull() & F.col("is_new")).alias("new_buyers")
 
     def apply(batch: DataFrame, _: Notes) -> tuple[Draft, Notes]:
-        is_total = F.col("buyer").isNull()
-        changes = shape(
-            batch.groupBy("key").agg(
-                *[
-                    F.max(F.when(is_total, F.col(name))).alias(name)
-                    for name in ("revenue", "sales", "last_sale")
-                ],
-                F.count_if(~is_total & F.col("is_new")).alias("new_buyers"),
-            )
-        )
+        changes = shape(batch.groupBy("key").agg(*totals, new_buyers))
         return table.upsert(changes, changes.columns[:1], add_columns=[buyers]), {}
 
     return into_table(touched, table, apply).outputMode("update")

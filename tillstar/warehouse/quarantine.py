@@ -24,8 +24,8 @@ def load_with_quarantine(
 
     The last version of each key is judged, and every row without a key. A refused row leaves the
     stored row with its key as it is. It is kept as delivered, with its ``reason``, in a table under
-    ``quarantine``. The reasons, in order: "does_not_fit", "missing_value", "negative",
-    "<column>_conflict" and "no_parent".
+    ``quarantine``, which holds one delivery. The reasons, in order: "does_not_fit",
+    "missing_value", "negative", "<column>_conflict" and "no_parent".
     """
 
     def load(spec: TableSpec) -> DataFrame:
