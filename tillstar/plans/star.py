@@ -18,7 +18,7 @@ from tillstar.operators.dedupe import keep_last
 from tillstar.operators.ordering import number_rows
 from tillstar.plans.cleaning import Delivery
 from tillstar.plans.summaries import sales_date
-from tillstar.session import side_by_side
+from tillstar.session import for_each, side_by_side
 from tillstar.sources.scratch import materialize
 
 
@@ -31,15 +31,21 @@ class Star:
     books: DataFrame
 
     @classmethod
-    def of(cls, delivery: Delivery) -> Star:
-        """Compute the cleaned transactions and the two keyed dimensions, once and side by side."""
+    def planned(cls, delivery: Delivery) -> Star:
+        """The cleaned transactions and two keyed dimensions, for a plan that reads each once."""
         parts = {
-            "transactions": lambda: materialize(delivery.transactions),
-            "users": lambda: materialize(dim_user(delivery.users)),
-            "books": lambda: materialize(dim_book(delivery.books)),
+            "transactions": lambda: delivery.transactions,
+            "users": lambda: dim_user(delivery.users),
+            "books": lambda: dim_book(delivery.books),
         }
         return cls(**side_by_side(delivery.users.sparkSession, parts))
 
+    @classmethod
+    def of(cls, delivery: Delivery) -> Star:
+        """The same, computed now, for plans that read them several times."""
+        parts, spark = vars(cls.planned(delivery)), delivery.users.sparkSession
+        return cls(**for_each(spark, parts, lambda name: materialize(parts[name])))
+
     @property
     def dates(self) -> DataFrame:
         """The date dimension."""

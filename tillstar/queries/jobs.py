@@ -5,15 +5,16 @@ from __future__ import annotations
 import contextlib
 import dataclasses
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.errors import DeliveryRefused, UnreadableDelivery
+from tillstar.errors import DeliveryRefused, SchemaDrift, UnreadableDelivery
 from tillstar.jobs import transform
 from tillstar.jobs.daily import DailyRun, RunReport
-from tillstar.jobs.schema_gate import check_schemas
+from tillstar.jobs.schema_gate import GateResult, check_schemas
 from tillstar.plans.cleaning import Delivery
 from tillstar.plans.summaries import Processed
 from tillstar.queries import cleaning, merges, star
@@ -128,31 +129,39 @@ SELECT table_name AS dataset, if(readable, 'written', 'failed') AS status,
 FROM (SELECT *, {_IS_READABLE_SQL} AS readable FROM ({_PROCESSED_TOTALS_SQL}))"""
 
 
+_GATE_COLUMNS = (
+    "run int, dataset string, status string, added_columns array<string>,"
+    " removed_columns array<string>, retyped_columns array<string>,"
+    " nullability_columns array<string>, load_allowed boolean"
+)
+
+
+def _gate_rows(run: int, gate: GateResult) -> Iterator[dict[str, Any]]:
+    for dataset, report in gate.reports.items():
+        drift = report["drift"]
+        yield {
+            "run": run,
+            "dataset": dataset,
+            "status": report["status"],
+            "added_columns": drift["added_columns"],
+            "removed_columns": drift["removed_columns"],
+            "retyped_columns": [change["column"] for change in drift["type_changes"]],
+            "nullability_columns": [change["column"] for change in drift["nullability_changes"]],
+            "load_allowed": gate.load_allowed,
+        }
+
+
 def schema_gate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take both deliveries through one gate: the first sets the baselines for the second."""
     folder, rows = scratch_path(spark, "schema"), []
     for run, delivery in enumerate((full_delivery, next_delivery), start=1):
         gate = check_schemas(spark, delivery(spark, data_dir).cleaned(), folder)
-        rows += [
-            {
-                "run": run,
-                "dataset": dataset,
-                "status": report["status"],
-                "added_columns": report["drift"]["added_columns"],
-                "removed_columns": report["drift"]["removed_columns"],
-                "retyped_columns": [one["column"] for one in report["drift"]["type_changes"]],
-                "nullability_columns": [
-                    one["column"] for one in report["drift"]["nullability_changes"]
-                ],
-                "load_allowed": gate.load_allowed,
-            }
-            for dataset, report in gate.reports.items()
-        ]
-    lists = (
-        f"{kind}_columns array<string>" for kind in ("added", "removed", "retyped", "nullability")
-    )
-    columns = f"run int, dataset string, status string, {', '.join(lists)}, load_allowed boolean"
-    return literal_rows(spark, rows, columns)
+        rows += _gate_rows(run, gate)
+        try:
+            gate.raise_on_drift()
+        except SchemaDrift as drift:
+            log.error("the load of delivery %d is refused: %s", run, drift)
+    return literal_rows(spark, rows, _GATE_COLUMNS)
 
 
 _NEXT_PROFILE_SQL = profile_sql(

@@ -71,7 +71,7 @@ FROM (SELECT DISTINCT "timestamp"::DATE AS date FROM ({CLEAN_TRANSACTIONS_SQL}))
 
 def fact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transaction fact as it is loaded: one row per id, with surrogate keys."""
-    return star.Star.of(full_delivery(spark, data_dir)).fact
+    return star.Star.planned(full_delivery(spark, data_dir)).fact
 
 
 _MATCHED_SALES_SQL = f"""
