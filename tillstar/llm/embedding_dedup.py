@@ -22,8 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.llm.batches import as_matrix, matrix_rows, offsets_of, per_tile
+from tillstar.llm.components import components, lowest_reachable, with_component_ids
 from tillstar.llm.frames import stage
-from tillstar.llm.linking import with_component_ids
 from tillstar.operators.joins import join_grouped
 
 _PIVOTS_PER_ROOT = 8
@@ -80,7 +80,8 @@ def near_duplicate_vectors(
     neighbours = found.groupBy("node").agg(F.sum("links").alias("links"))
     n_links = (F.col("copies") - 1 + F.zeroifnull("links")).alias("n_links")
     nodes = distinct.join(neighbours, "node", "left").select("node", "digest", "vec_id", n_links)
-    nodes = with_component_ids(nodes, found.select("node", "label").toDF("a", "b"), "vec_id")
+    connected = components(found.select("node", "label").toDF("a", "b"))
+    nodes = with_component_ids(nodes, connected, "vec_id")
 
     linked = join_grouped(rows.where(_can_link()), nodes.drop("node", "vec_id"), "digest")
     alone = rows.where(~_can_link()).withColumns(
@@ -212,14 +213,5 @@ def _link_tile(
     ends, others = np.append(left[a], right[b]), np.append(right[b], left[a])
 
     links = np.bincount(ends, copies[others], len(nodes)).astype(np.int64)
-    labels = nodes[_lowest_reachable(len(nodes), ends, others)]
+    labels = nodes[lowest_reachable(len(nodes), ends, others)]
     return [values[links > 0] for values in (nodes, links, labels)]
-
-
-def _lowest_reachable(count: int, ends: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """Per row of a tile, the lowest row that its edges, given in both directions, lead to."""
-    labels = np.arange(count)
-    while (labels[ends] != labels[others]).any():
-        np.minimum.at(labels, ends, labels[others])
-        labels = labels[labels]
-    return labels

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.llm.batches import per_tile
+from tillstar.llm.components import components
 from tillstar.llm.frames import stage
-from tillstar.operators.graph import connected_components
 from tillstar.operators.joins import join_grouped
 
 # Given the payloads of a tile, a function from one row's number to the mask of rows that match it.
@@ -23,10 +23,22 @@ _LABELLED = "group long, blocks int, hub long, node long, label long"
 
 
 class Linked(NamedTuple):
-    """Edges (``a``, ``b``) that span the matches, and the members of any groups left unfinished."""
+    """Each node's label within its block, any edges across blocks, and any unfinished members."""
 
-    edges: DataFrame
-    unfinished: DataFrame | None
+    labelled: DataFrame
+    across: DataFrame | None = None
+    unfinished: DataFrame | None = None
+
+    def edges(self) -> DataFrame:
+        """Edges (``a``, ``b``) that span all matches found."""
+        within = _edges(self.labelled)
+        return within if self.across is None else within.union(self.across)
+
+    def components(self) -> DataFrame:
+        """Each ``node``'s ``component``, provided that no node was in two groups."""
+        if self.across is None:
+            return self.labelled.select("node", F.col("label").alias("component")).distinct()
+        return components(self.edges())
 
 
 def link_groups(
@@ -51,7 +63,7 @@ def link_groups(
     large = labelled.where(F.col("blocks") > 1)
     is_stray = F.col("label") != F.col("hub")
     if large.where(is_stray).isEmpty():
-        return Linked(_edges(labelled), None)
+        return Linked(labelled)
 
     stray_blocks = F.ceil(F.count_if(is_stray) * F.max("blocks") / F.count("*")).cast("int")
     needs = large.groupBy("group").agg(stray_blocks.alias("stray_blocks"))
@@ -70,15 +82,7 @@ def link_groups(
     )
     across = stage(_edges(_merge_tiles(tiles, ["group", "row", "block"], matcher)))
     left = large.where(~is_due).select("group", "node")
-    return Linked(_edges(labelled).union(across), None if left.isEmpty() else left)
-
-
-def with_component_ids(nodes: DataFrame, edges: DataFrame, id_column: str) -> DataFrame:
-    """Add to each ``node`` the smallest id among those that it can reach, as ``component_id``."""
-    rooted = nodes.join(connected_components(edges), "node", "left")
-    rooted = stage(rooted.withColumn("component", F.coalesce("component", "node")))
-    smallest = rooted.groupBy("component").agg(F.min(id_column).alias("component_id"))
-    return join_grouped(rooted, smallest, "component").drop("component")
+    return Linked(labelled, across, None if left.isEmpty() else left)
 
 
 def _own_of(count: str) -> Column:

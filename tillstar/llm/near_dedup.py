@@ -25,11 +25,11 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.llm.batches import as_lists, as_matrix, matrix_rows, offsets_of, per_text
+from tillstar.llm.batches import as_lists, matrix_rows, offsets_of, per_text
+from tillstar.llm.components import components, with_component_ids
 from tillstar.llm.frames import broadcast_if_small, stage
-from tillstar.llm.linking import link_groups, with_component_ids
+from tillstar.llm.linking import link_groups
 from tillstar.llm.text import cut_bytes, raw_bytes, split_words
-from tillstar.operators.graph import connected_components
 from tillstar.operators.joins import join_grouped, union_all
 
 MINHASHES = 128
@@ -61,7 +61,7 @@ def near_duplicates(
     A text without words, or null, links with nothing. Nor does a row without an id, which has a
     null component and is kept. Rows that share an id are each judged by their own text.
     """
-    found = _components(docs, threshold, shingle_words, recall, leaf_size, seed)
+    found = _judged_rows(docs, threshold, shingle_words, recall, leaf_size, seed)
     return found.drop("version")
 
 
@@ -74,7 +74,7 @@ def drop_near_duplicates(
     seed: int = 0,
 ) -> DataFrame:
     """The rows that ``near_duplicates`` keeps, unchanged."""
-    found = _components(docs, threshold, shingle_words, recall, leaf_size, seed)
+    found = _judged_rows(docs, threshold, shingle_words, recall, leaf_size, seed)
     gone = broadcast_if_small(stage(found.where(~F.col("kept")).select("doc_id", "version")))
     same_row = [docs["doc_id"] == gone["doc_id"], F.xxhash64(docs["text"]) == gone["version"]]
     return docs.join(gone, same_row, "left_anti")
@@ -106,7 +106,7 @@ def plan_search(threshold: float, recall: float) -> tuple[int, int]:
     raise ValueError(f"a recall of {recall} needs more than {MAX_TREES} trees")
 
 
-def _components(
+def _judged_rows(
     docs: DataFrame, threshold: float, width: int, recall: float, leaf_size: int, seed: int
 ) -> DataFrame:
     trees, least_equal = plan_search(threshold, recall)
@@ -122,11 +122,11 @@ def _components(
     sets = stage(distinct.select(F.monotonically_increasing_id().alias("node"), "digest", "first.*"))
 
     families = _families(sets, threshold, trees, least_equal, leaf_size, seed)
-    links = _confirmed_links(texts, sets, families, threshold, width)
-    components = with_component_ids(sets.select("node", "digest", "doc_id"), links, "doc_id")
+    confirmed = _confirmed_components(texts, sets, families, threshold, width)
+    named = with_component_ids(sets.select("node", "digest", "doc_id"), confirmed, "doc_id")
 
     rows = rows.select("doc_id", "version", "n_shingles", "digest")
-    linked = join_grouped(rows.where(can_link), components.drop("node", "doc_id"), "digest")
+    linked = join_grouped(rows.where(can_link), named.drop("node", "doc_id"), "digest")
     alone = rows.where(~can_link).withColumn("component_id", F.col("doc_id"))
     kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
     return alone.unionByName(linked).drop("digest").withColumn("kept", kept)
@@ -148,11 +148,11 @@ def _families(
         passes.append(stage(_shared_tree_nodes(_descend(paths, threshold), leaf_size)))
         matcher = partial(_sketch_matcher, least_equal)
         linked = link_groups(passes[-1], sketches, matcher, finish_all=len(passes) == PASSES)
-        edges.append(linked.edges)
+        edges.append(linked.edges())
         paths = linked.unfinished and linked.unfinished.join(minhashes, "node")
 
     centrality = passes[0].groupBy("node").agg(F.sum("size").alias("centrality"))
-    return connected_components(union_all(edges)).toDF("node", "group").join(centrality, "node")
+    return components(union_all(edges)).toDF("node", "group").join(centrality, "node")
 
 
 def _descend(paths: DataFrame, threshold: float) -> DataFrame:
@@ -186,10 +186,10 @@ def _shared_tree_nodes(paths: DataFrame, leaf_size: int) -> DataFrame:
     return paths.join(broadcast_if_small(stage(distinct)), "group")
 
 
-def _confirmed_links(
+def _confirmed_components(
     texts: DataFrame, sets: DataFrame, families: DataFrame, threshold: float, width: int
 ) -> DataFrame:
-    """Edges that span the true links of every family, found on the full sets."""
+    """The components into which the families fall when links are decided on the full sets."""
     members = stage(families.join(sets.select("node", "doc_id", "version", "n_shingles"), "node"))
     wanted = broadcast_if_small(members.select("doc_id", "version", "node"))
     own_texts = texts.join(wanted, ["doc_id", "version"]).dropDuplicates(["node"])
@@ -203,7 +203,7 @@ def _confirmed_links(
     )
     matcher = partial(_set_matcher, Fraction(threshold).limit_denominator(10_000))
     members = join_grouped(members.select("group", "node"), groups, "group")
-    return link_groups(members, payloads, matcher, finish_all=True).edges
+    return link_groups(members, payloads, matcher, finish_all=True).components()
 
 
 def _scrambled(values: np.ndarray) -> np.ndarray:
