@@ -35,10 +35,8 @@ def variations():
     """Lines of all lengths from a small vocabulary, each in versions on both sides of the limit."""
     rng = random.Random(1)
     originals = [corpus.prose(rng, size, 400) for size in [*range(1, 30), 60, 150, 400] * 2]
-    lines = [
-        rng.choice([" ", "  ", "\t"]).join(corpus.edited(rng, words, rng.randint(0, len(words) // 4)))
-        for words in originals * 14
-    ]
+    versions = [corpus.edited(rng, own, rng.randint(0, len(own) // 4)) for own in originals * 14]
+    lines = [rng.choice([" ", "  ", "\t"]).join(words) for words in versions]
     lines += ["", " \r"] * 20
     rng.shuffle(lines)
     return [(doc_id, "\n".join(lines[doc_id::150])) for doc_id in range(150)]
@@ -47,7 +45,7 @@ def variations():
 @pytest.mark.parametrize(("threshold", "run_words"), [(0.8, 2), (0.5, 1), (0.85, 4)])
 def test_exactly_the_later_matches_are_removed(spark, variations, threshold, run_words):
     docs = corpus.documents(spark, variations)
-    result = remove_repeated_lines(docs, threshold, run_words, count_cells=4096)
+    result = remove_repeated_lines(docs, threshold, run_words, count_bits=12)
     assert rows_of(result) == by_brute_force(variations, threshold)
 
 
@@ -77,7 +75,7 @@ def test_a_large_group_of_near_copies_is_not_paired_up(spark):
 
 
 def test_no_documents_give_no_rows(spark):
-    assert remove_repeated_lines(corpus.documents(spark, []), count_cells=16).collect() == []
+    assert remove_repeated_lines(corpus.documents(spark, [])).collect() == []
 
 
 @pytest.mark.parametrize(("threshold", "run_words"), [(0, 1), (1.1, 1), (0.5, 2), (0.8, 5)])

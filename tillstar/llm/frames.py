@@ -13,18 +13,25 @@ from tillstar.sources.scratch import materialize
 
 MAX_BROADCAST_ROWS = 1_000_000
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STAGE_SETTINGS = {
+    # Once the rows are stored, nothing needs the shuffle files that made them.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Join by hashing instead of sorting where every partition of one side proves to be small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Write rows to the shared checkpoint folder, and free the shuffle files that made them."""
+    """Compute rows into the shared checkpoint folder, and read them back from there."""
     settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+    before = {name: settings.get(name) for name in _STAGE_SETTINGS}
     try:
+        for name, value in _STAGE_SETTINGS.items():
+            settings.set(name, value)
         return materialize(rows)
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            settings.set(name, value)
 
 
 def broadcast_if_small(staged: DataFrame) -> DataFrame:

@@ -19,18 +19,21 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.llm.frames import cell_array, cell_of, let, stage, whole_text, with_table
+from tillstar.llm.frames import cell_array, let, stage, whole_text, with_table
 from tillstar.operators.joins import join_grouped
 
 _BLANKS = " \t\r"
+_DOCUMENT = ["has_id", "id", "version"]
+_PLACE = [*_DOCUMENT, "number"]
+_BITMAPS = [f"bitmap{part}" for part in range(4)]
 
-# Words and runs are bigints: a byte for how common they are, above 56 bits of hash.
+# A word is ordered as a bigint: one byte for how common it is, above 56 bits of its hash.
 _HASH_BITS = 56
 _LEVELS_PER_DOUBLING = 2
 
 
 def remove_repeated_lines(
-    docs: DataFrame, threshold: float = 0.8, run_words: int = 2, count_cells: int = 1 << 18
+    docs: DataFrame, threshold: float = 0.8, run_words: int = 2, count_bits: int = 16
 ) -> DataFrame:
     """Remove every line whose set of words is at least ``threshold`` similar to an earlier line's.
 
@@ -42,203 +45,217 @@ def remove_repeated_lines(
     ``n_removed`` of those. A null text stays null. Rows with the same id and text are one document
     and come back alike; different texts under one id are ordered by a hash.
 
-    ``run_words`` and ``count_cells`` (the size of the table of word counts that every task holds)
-    change only the cost. Longer runs mean more rows to shuffle, and far fewer chance candidates.
+    The other settings change only the cost. Longer runs mean more rows to shuffle, and far fewer
+    chance candidates. Words are counted in ``2 ** count_bits`` hash cells, which every task holds.
     """
     bounds = _Bounds(threshold, run_words)
-    lines = stage(_first_of_each_set(docs, bounds, count_cells))
-    kept = lines.select("place").join(_later_matches(docs, lines, bounds), "place", "left_anti")
-    return _rebuild(docs, kept)
+    texts = docs.select(*_document(), "text")
+    lines = stage(_first_of_each_set(texts, bounds, count_bits))
+    suspects = stage(_with_words(texts, stage(_suspects(lines, bounds))))
+    return _rebuild(docs, lines, _later_matches(suspects, bounds))
 
 
 class _Bounds:
-    """What the threshold implies for two lines ``a`` and ``b``, in exact integer arithmetic."""
+    """What the threshold implies for the sizes and prefixes of similar lines."""
 
     def __init__(self, threshold: float, run_words: int):
         if not 0 < threshold <= 1 or run_words < 1:
             raise ValueError("threshold must be in (0, 1] and run_words at least 1")
         self.run_words = run_words
-        self.least = least = Fraction(threshold).limit_denominator(10_000)
-        self.spoiled_share = (1 - least) * max(run_words, (run_words - 1) / least)
-        if self.spoiled_share >= 1:
+        self._least = least = Fraction(threshold).limit_denominator(10_000)
+        self._spoiled = (1 - least) * max(run_words, (run_words - 1) / least)
+        if self._spoiled >= 1:
             raise ValueError(f"runs of {run_words} words would miss matches at {threshold}")
 
-    def last_prefix_position(self, size: Column) -> Column:
-        """The most runs of a line that any similar line can lack."""
-        share = self.spoiled_share
-        return F.floor(size.cast("bigint") * share.numerator / share.denominator).cast("int")
-
     def overlap_needed(self, size_a: Column, size_b: Column) -> Column:
         """The fewest shared words with which two lines reach the threshold."""
-        share = self.least / (1 + self.least)
-        return F.ceil((size_a.cast("bigint") + size_b) * share.numerator / share.denominator)
+        return F.ceil(_times(size_a + size_b, self._least / (1 + self._least)))
 
-    def _spare_words(self) -> tuple[Column, Column]:
-        needed = self.overlap_needed(F.col("a.size"), F.col("b.size"))
-        return F.col("a.size") - needed, F.col("b.size") - needed
+    def prefix_runs(self, size: Column) -> Column:
+        """The most runs that a similar line can lack, and as many more as it must then share."""
+        return F.least(size, F.floor(_times(size, self._spoiled)) + _margin(size)).cast("int")
+
+    def runs_needed(self, size: Column) -> Column:
+        """The fewest runs of a line's prefix that are in the prefix of any similar line."""
+        unspoiled = size - F.floor(_times(size, self._spoiled))
+        return F.least(unspoiled, _margin(F.ceil(_times(size, self._least))))
 
     def lengths_and_positions_fit(self) -> Column:
-        """Whether a shared run, where it stands in each line, can be a match's first shared run."""
+        """Whether a run, where it stands in lines ``a`` and ``b``, can be one of those needed."""
         spare_a, spare_b = self._spare_words()
         at_a, at_b, run = F.col("a.position"), F.col("b.position"), self.run_words
         return (
             (F.least(spare_a, spare_b) >= 0)
             & (at_a - at_b).between(-spare_b, spare_a)
-            & (at_a <= run * spare_a + (run - 1) * spare_b)
-            & (at_b <= run * spare_b + (run - 1) * spare_a)
+            & (at_a < run * spare_a + (run - 1) * spare_b + _margin(F.col("a.size")))
+            & (at_b < run * spare_b + (run - 1) * spare_a + _margin(F.col("b.size")))
         )
 
-    def all_filters_pass(self) -> Column:
-        """Also the bitmap filter (Sandes, Teodoro and Melo, 2020): a word flips at most one bit."""
-        spare_a, spare_b = self._spare_words()
-        differing = F.bit_count(F.col("a.bitmap").bitwiseXOR(F.col("b.bitmap")))
-        return (differing <= spare_a + spare_b) & self.lengths_and_positions_fit()
+    def bitmaps_fit(self) -> Column:
+        """The bitmap filter (Sandes, Teodoro and Melo, 2020): each word flips just one bit."""
+        differing = (F.col(f"a.{part}").bitwiseXOR(F.col(f"b.{part}")) for part in _BITMAPS)
+        return sum(map(F.bit_count, differing)) <= sum(self._spare_words())
+
+    def _spare_words(self) -> tuple[Column, Column]:
+        needed = self.overlap_needed(F.col("a.size"), F.col("b.size"))
+        return F.col("a.size") - needed, F.col("b.size") - needed
+
 
+def _times(count: Column, share: Fraction) -> Column:
+    return count.cast("bigint") * share.numerator / share.denominator
 
-def _document() -> Column:
-    return F.struct("doc_id", F.xxhash64("text").alias("version"))
+
+def _margin(size: Column) -> Column:
+    """More shared runs than a line of this size is likely to have by chance."""
+    return 2 + F.shiftright(size, 5)
+
+
+def _document() -> list[Column]:
+    has_id, known_id = F.isnotnull("doc_id").alias("has_id"), F.zeroifnull("doc_id").alias("id")
+    return [has_id, known_id, F.xxhash64("text").alias("version")]
 
 
 def _split_lines() -> Column:
     return F.split(whole_text(), "\n")
 
 
-def _has_words(line: Column) -> Column:
-    return F.ltrim(line, F.lit(_BLANKS)) != ""
+def _split_at(text: Column, blanks: str) -> Column:
+    spaced = reduce(lambda so_far, b: F.replace(so_far, F.lit(b), F.lit(" ")), blanks[1:], text)
+    return F.split(spaced, " ")
+
+
+def _words() -> Column:
+    return F.array_remove(_split_at(F.col("line"), _BLANKS), "")
 
 
-def _words(line: Column) -> Column:
-    spaced = reduce(lambda text, blank: F.replace(text, F.lit(blank), F.lit(" ")), _BLANKS[1:], line)
-    return F.array_remove(F.split(spaced, " "), "")
+def _first_of_each_set(texts: DataFrame, bounds: _Bounds, count_bits: int) -> DataFrame:
+    """The earliest line of each distinct word set, with its ``size`` and its ``prefix``."""
 
+    def cell(word: Column | str) -> Column:
+        return F.hash(word).bitwiseAND((1 << count_bits) - 1)
 
-def _lines(docs: DataFrame) -> DataFrame:
-    texts = docs.select(_document().alias("document"), "text")
-    lines = texts.select("document", F.posexplode(_split_lines()).alias("number", "line"))
-    place = F.struct("document", "number").alias("place")
-    return lines.where(_has_words(F.col("line"))).select(place, "line")
+    def ranked(levels: Column) -> Column:
+        def rank(word: Column) -> Column:
+            hashed = F.shiftrightunsigned(F.xxhash64(word), 64 - _HASH_BITS)
+            return F.coalesce(F.get(levels, cell(word)), F.lit(0)).bitwiseOR(hashed)
 
+        return F.transform(_words(), rank)
 
-def _commonness(lines: DataFrame, cells: int) -> DataFrame:
-    """The logarithm of how often the words of each hash cell occur in the whole corpus."""
-    words = lines.select(F.explode(_words(F.col("line"))).alias("word"))
-    counts = words.groupBy(F.pmod(F.xxhash64("word"), F.lit(cells)).alias("cell")).count()
-    level = F.ceil(F.log2("count") * _LEVELS_PER_DOUBLING).cast("tinyint")
-    return cell_array(counts.select("cell", level.alias("value")), cells)
+    words = texts.select(F.explode(_split_at(F.col("text"), _BLANKS + "\n")).alias("word"))
+    level = F.shiftleft(F.ceil(F.log2(F.count("*")) * _LEVELS_PER_DOUBLING), _HASH_BITS)
+    levels = words.groupBy(cell("word").alias("cell")).agg(level.alias("value"))
+
+    numbered = F.transform(_split_lines(), lambda line, number: F.struct(number, line))
+    lines = texts.select(*_DOCUMENT, F.inline(numbered).alias("number", "line"))
+    lines = with_table(lines, "words", stage(cell_array(levels, 1 << count_bits)), ranked)
+    size = F.size("words")
+    prefix = F.slice("words", 1, bounds.prefix_runs(size) + bounds.run_words - 1)
+    described = lines.withColumn("words", F.sort_array(F.array_distinct("words"))).select(
+        *_PLACE,
+        size.alias("size"),
+        F.transform(prefix, lambda word: F.shiftright(word, 32).cast("int")).alias("prefix"),
+        F.xxhash64("words").alias("digest"),
+        F.hash("words").alias("second_digest"),
+    )
+    # Spark keeps only the first copy in each task before it shuffles, so a hot line stays small.
+    copy = F.row_number().over(Window.partitionBy("digest", "second_digest").orderBy(*_PLACE))
+    firsts = described.withColumn("copy", copy).where((F.col("copy") == 1) & (F.col("size") > 0))
+    return firsts.select(F.monotonically_increasing_id().alias("line"), *_PLACE, "size", "prefix")
 
 
-def _ranked(level: Column, hashed: Column) -> Column:
-    high = F.shiftleft(level.cast("bigint"), _HASH_BITS)
-    return high.bitwiseOR(F.shiftrightunsigned(hashed, 64 - _HASH_BITS))
+def _suspects(lines: DataFrame, bounds: _Bounds) -> DataFrame:
+    """The lines that share enough runs with others, with those ``hits`` and a ``rank`` in order.
 
+    A run is no more frequent than its first word. Where that still allows more rows than a task's
+    fair share, the run counts as shared without the semi join, which could not split it.
+    """
+    runs, at = bounds.prefix_runs(F.col("size")), F.col("position")
+    partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fair_share = (lines.agg(F.sum(runs)).first()[0] or 1) / partitions
+    level = F.shiftright(F.get("prefix", at), _HASH_BITS - 32)
+    may_be_hot = level > math.log2(fair_share) * _LEVELS_PER_DOUBLING
+
+    run = F.xxhash64(*[F.get("prefix", at + step) for step in range(bounds.run_words)]).alias("run")
+    positions = lines.withColumn("position", F.explode(F.sequence(F.lit(0), runs - 1)))
+    hot, tame = (
+        positions.where(test).select(run, "line", "size", at) for test in (may_be_hot, ~may_be_hot)
+    )
+    partner = (F.col("a.run") == F.col("b.run")) & (F.col("a.line") != F.col("b.line"))
+    shared = tame.alias("a").join(
+        tame.alias("b"), partner & bounds.lengths_and_positions_fit(), "left_semi"
+    )
+    return (
+        shared.union(hot)
+        .groupBy("line", "size")
+        .agg(F.collect_list(F.struct("run", "position")).alias("hits"))
+        .where(F.size("hits") >= bounds.runs_needed(F.col("size")))
+        .join(lines.select("line", *_PLACE), "line")
+        .orderBy(*_PLACE)
+        .select(*_PLACE, F.monotonically_increasing_id().alias("rank"), "hits")
+    )
 
-def _first_of_each_set(docs: DataFrame, bounds: _Bounds, count_cells: int) -> DataFrame:
-    """The earliest line of each distinct word set, with its size, bitmap and prefix runs."""
 
-    def summary(levels: Column) -> Column:
-        hashes = F.array_distinct(F.transform(_words(F.col("line")), lambda w: F.xxhash64(w)))
-        ranked = F.transform(hashes, lambda hashed: _ranked(cell_of(levels, hashed), hashed))
-        return let(F.sort_array(ranked), describe)
+def _with_words(texts: DataFrame, suspects: DataFrame) -> DataFrame:
+    """Fetch the suspects' distinct ``words`` from their documents, and make their bitmaps."""
 
-    def describe(ordered: Column) -> Column:
-        def run(first: Column, position: Column) -> Column:
-            rest = [F.get(ordered, position + step) for step in range(1, bounds.run_words)]
-            return _ranked(F.shiftright(first, _HASH_BITS), F.xxhash64(first, *rest))
+    def fetched(lines: Column) -> Column:
+        return F.transform("wanted", lambda one: one.withField("line", lines[one["number"]]))
 
-        def flip(bits: Column, word: Column) -> Column:
-            bit = word.bitwiseAND(63).cast("int")
-            return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit))
+    def bitmap(part: int) -> Column:
+        def flip(bits: Column, bit: Column) -> Column:
+            flipped = bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit))
+            return F.when(F.shiftrightunsigned(bit, 30) == part, flipped).otherwise(bits)
 
-        prefix = F.slice(ordered, 1, bounds.last_prefix_position(F.size(ordered)) + 1)
-        return F.struct(
-            F.xxhash64(ordered).alias("digest"),
-            F.size(ordered).alias("size"),
-            F.aggregate(ordered, F.lit(0).cast("bigint"), flip).alias("bitmap"),
-            F.transform(prefix, run).alias("runs"),
-        )
+        return F.aggregate("hashes", F.lit(0).cast("bigint"), flip).alias(_BITMAPS[part])
 
-    lines = _lines(docs)
-    lines = with_table(lines, "summary", stage(_commonness(lines, count_cells)), summary)
-    # Spark keeps only the first copy in each task before it shuffles, so a hot line stays small.
-    copies = Window.partitionBy("digest", "bitmap").orderBy("place")
+    wanted = F.collect_list(F.struct("number", "rank", "hits")).alias("wanted")
     return (
-        lines.select("place", "summary.*")
-        .withColumn("copy", F.row_number().over(copies))
-        .where(F.col("copy") == 1)
-        .select(F.monotonically_increasing_id().alias("line"), "place", "size", "bitmap", "runs")
+        join_grouped(texts, suspects.groupBy(*_DOCUMENT).agg(wanted), _DOCUMENT)
+        .select(*_DOCUMENT, F.inline(let(_split_lines(), fetched)))
+        .dropDuplicates(["rank"])
+        .withColumn("words", F.array_distinct(_words()))
+        .withColumn("hashes", F.transform("words", lambda word: F.hash(word)))
+        .withColumn("size", F.size("words"))
+        .select(*_PLACE, "rank", "hits", "words", "size", *map(bitmap, range(len(_BITMAPS))))
     )
 
 
-def _later_matches(docs: DataFrame, lines: DataFrame, bounds: _Bounds) -> DataFrame:
+def _later_matches(suspects: DataFrame, bounds: _Bounds) -> DataFrame:
     """The places of the lines that are similar to an earlier one.
 
-    One match is enough to remove a line. Each is first tried against the earliest line of each of
-    its runs, which settles a large group of near copies without forming its pairs. Only the lines
-    still standing are then tried against every earlier line with which they share a run.
+    One match is enough to remove a line. Each is first tried against the earliest line of its size
+    in each of its runs, which settles a large group of near copies without forming its pairs. Only
+    the lines still standing are then tried against every earlier line with which they share a run.
     """
-    postings = _postings_with_a_partner(lines, bounds)
-    words = stage(_words_at(docs, postings.select("place")))
+    postings = suspects.select("rank", "size", *_BITMAPS, F.inline("hits"))
+    words = suspects.select("rank", "words")
+    may_match = (F.col("b.rank") < F.col("a.rank")) & bounds.bitmaps_fit()
 
-    def verified(later: DataFrame, earlier: DataFrame) -> DataFrame:
+    def verified(later: DataFrame, earlier: DataFrame, keys: list[str]) -> DataFrame:
         pairs = (
             later.alias("a")
-            .join(earlier.alias("b"), "run")
-            .where(bounds.all_filters_pass() & (F.col("b.place") < F.col("a.place")))
-            .select("a.place", F.col("b.place").alias("other"))
+            .join(earlier.alias("b"), keys)
+            .where(may_match & bounds.lengths_and_positions_fit())
+            .select("a.rank", F.col("b.rank").alias("other"))
             .distinct()
         )
-        both = pairs.join(words.toDF("other", "other_words"), "other").join(words, "place")
+        both = pairs.join(words.toDF("other", "other_words"), "other").join(words, "rank")
         shared = F.size(F.array_intersect("words", "other_words"))
         needed = bounds.overlap_needed(F.size("words"), F.size("other_words"))
-        return stage(both.where(shared >= needed).select("place"))
-
-    first = F.min(F.struct("place", "size", "bitmap", "position")).alias("first")
-    earliest = postings.groupBy("run").agg(first).select("run", "first.*")
-    settled = verified(postings, earliest.hint("rebalance"))
-    return settled.union(verified(postings.join(settled, "place", "left_anti"), postings))
-
-
-def _postings_with_a_partner(lines: DataFrame, bounds: _Bounds) -> DataFrame:
-    """One row per run in a prefix, without those that no other line could match on.
-
-    A run is no more frequent than its first word. Where that still allows more rows than a task's
-    fair share, the run skips this test, whose semi join could not be split.
-    """
-    partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    total = lines.agg(F.sum(bounds.last_prefix_position(F.col("size")) + 1)).first()[0] or 1
-    fair_level = math.log2(total / partitions) * _LEVELS_PER_DOUBLING
-    may_be_hot = F.shiftright("run", _HASH_BITS) > fair_level
-
-    def with_a_partner(postings: DataFrame, filters: Column) -> DataFrame:
-        partner = (F.col("a.run") == F.col("b.run")) & (F.col("a.line") != F.col("b.line"))
-        return postings.alias("a").join(postings.alias("b"), partner & filters, "left_semi")
-
-    postings = lines.select("line", "size", F.posexplode("runs").alias("position", "run"))
-    details = lines.select("line", "place", "bitmap")
-    shared = with_a_partner(postings.where(~may_be_hot), bounds.lengths_and_positions_fit())
-    shared = with_a_partner(stage(shared).join(details, "line"), bounds.all_filters_pass())
-    return stage(shared.unionByName(postings.where(may_be_hot).join(details, "line")))
-
-
-def _numbers_by_document(places: DataFrame) -> DataFrame:
-    numbers = F.collect_set("number").alias("numbers")
-    return places.select("place.*").groupBy("document").agg(numbers)
-
-
-def _words_at(docs: DataFrame, places: DataFrame) -> DataFrame:
-    """The distinct words of the lines at the given places."""
-    texts = docs.select(_document().alias("document"), "text")
-    wanted = join_grouped(texts, _numbers_by_document(places), "document")
-
-    def pick(lines: Column) -> Column:
-        return F.transform("numbers", lambda n: F.struct(n.alias("number"), lines[n].alias("line")))
+        return stage(both.where(shared >= needed).select("rank"))
 
-    picked = wanted.select("document", F.inline(let(_split_lines(), pick))).distinct()
-    words = F.array_distinct(_words(F.col("line")))
-    return picked.select(F.struct("document", "number").alias("place"), words.alias("words"))
+    of_first = [F.min_by(name, "rank").alias(name) for name in ("rank", "position", *_BITMAPS)]
+    earliest = postings.groupBy("run", "size").agg(*of_first).hint("rebalance")
+    settled = verified(postings, earliest, ["run", "size"])
+    others = verified(postings.join(settled, "rank", "left_anti"), postings, ["run"])
+    return suspects.join(settled.union(others), "rank", "left_semi").select(*_PLACE)
 
 
-def _rebuild(docs: DataFrame, kept: DataFrame) -> DataFrame:
+def _rebuild(docs: DataFrame, firsts: DataFrame, matches: DataFrame) -> DataFrame:
+    """Keep the blank lines, and those that are the first of their set and match no earlier one."""
+    marked = firsts.select(*_DOCUMENT, F.col("number").alias("first"))
+    numbers = F.array_except(F.collect_list("first"), F.collect_list("number")).alias("numbers")
+    kept = marked.unionByName(matches, allowMissingColumns=True).groupBy(*_DOCUMENT).agg(numbers)
     numbers = F.coalesce("numbers", F.array().cast("array<int>"))
 
     def shortened(lines: Column) -> Column:
@@ -246,18 +263,17 @@ def _rebuild(docs: DataFrame, kept: DataFrame) -> DataFrame:
             staying = F.transform(F.sort_array(F.concat(numbers, blank)), lambda n: lines[n])
             n_lines = F.size(lines) - F.size(blank)
             return F.struct(
-                F.when(F.isnotnull("text"), F.array_join(staying, "\n")).alias("text"),
+                F.when(F.isnotnull("text"), F.concat_ws("\n", staying)).alias("text"),
                 n_lines.alias("n_lines"),
                 (n_lines - F.size(numbers)).alias("n_removed"),
             )
 
         every = F.sequence(F.lit(0), F.size(lines) - 1)
-        return let(F.filter(every, lambda n: ~_has_words(lines[n])), join_up)
+        return let(F.filter(every, lambda n: F.ltrim(lines[n], F.lit(_BLANKS)) == ""), join_up)
 
     results = ("text", "n_lines", "n_removed")
     others = F.struct("*").dropFields(*results).alias("others")
-    rows = docs.select(_document().alias("document"), "text", others)
-    rows = rows.join(stage(_numbers_by_document(kept)), "document", "left")
+    rows = docs.select(*_document(), "text", others).join(stage(kept), _DOCUMENT, "left")
     columns = {name.lower(): F.col("others")[name].alias(name) for name in docs.columns}
     columns |= {name: F.col("result")[name].alias(name) for name in results}
     return rows.withColumn("result", let(_split_lines(), shortened)).select(*columns.values())
