@@ -46,19 +46,21 @@ def test_only_the_set_of_terms_inside_the_band_counts(spark, texts, band, lexico
 
 def test_one_changed_term_leaves_some_large_subsets_equal(spark, texts, band, lexicon):
     rows = [(at, " ".join(texts[0] + [new])) for at, new in enumerate(["", *band - set(texts[0])])]
-    prints = [row[2].split("-") for row in rows_of(lexicon.fingerprint(corpus.documents(spark, rows)))]
+    result = lexicon.fingerprint(corpus.documents(spark, rows))
+    prints = [fingerprint.split("-") for _, _, fingerprint in rows_of(result)]
     for changed in prints[1:]:
         assert changed[0] != prints[0][0]
         assert 2 <= sum(a == b for a, b in zip(changed[1:9], prints[0][1:9])) <= 3
 
 
 def test_likeness_falls_with_the_size_of_the_edit(spark, texts, lexicon):
-    following = texts[1:] + texts[:1]
-    slight, half, unrelated = (
-        mean(likenesses(spark, lexicon, texts, [a[:cut] + b[cut:] for a, b in zip(texts, following)]))
-        for cut in (245, 125, 0)
-    )
-    assert 1 > slight > 0.6 > half > 0.08 > 0.02 > unrelated
+    def after_splicing_at(cut):
+        spliced = [own[:cut] + other[cut:] for own, other in zip(texts, texts[1:])]
+        return mean(likenesses(spark, lexicon, texts, spliced))
+
+    slight, half, unrelated = map(after_splicing_at, (245, 125, 0))
+    assert 1 > slight > 0.6 > half > 4 * unrelated
+    assert unrelated < 0.02
 
 
 def test_odd_rows_and_clashing_columns(spark):

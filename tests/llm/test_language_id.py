@@ -43,7 +43,8 @@ def bits_by_hand(training, text, order):
         return escaped / (256 - len(excluded))
 
     data = text.encode()
-    return -sum(math.log2(probability(data[max(at - order, 0) : at], b)) for at, b in enumerate(data))
+    histories = (data[max(at - order, 0) : at] for at in range(len(data)))
+    return -sum(map(math.log2, map(probability, histories, data)))
 
 
 @pytest.mark.parametrize("order", [0, 3, 6])
@@ -92,5 +93,6 @@ def test_a_tie_goes_to_the_first_name_and_broken_bytes_are_read(spark):
 
 def test_nothing_learned_names_no_language(spark):
     models = fit_languages(frame(spark, LABELLED, []))
-    assert rows_of(models.predict(corpus.documents(spark, [(1, "a")]))) == [(1, "a", "und", 0, None)]
+    predicted = models.predict(corpus.documents(spark, [(1, "a")]))
+    assert rows_of(predicted) == [(1, "a", "und", 0, None)]
     assert models.predict(corpus.documents(spark, [])).collect() == []

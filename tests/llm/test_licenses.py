@@ -47,7 +47,8 @@ def model(spark):
 
 
 def scanned(spark, model, texts):
-    return {row.text: row for row in model.scan(corpus.documents(spark, enumerate(texts))).collect()}
+    docs = corpus.documents(spark, enumerate(texts))
+    return {row.text: row for row in model.scan(docs).collect()}
 
 
 def test_families_are_named_and_confirmed_in_unseen_wording(spark, model):

@@ -69,10 +69,8 @@ def test_the_sample_corpus_needs_hardly_more_sequences_than_its_tokens_fill(
 
 def test_islands_beat_best_fit_decreasing_under_any_partitioning(spark):
     evolution = Evolution(shard_size=len(HARD_SIZES), children=150)
-    first, second = (
-        pack_pieces(frame(spark, "length long", [(n,) for n in HARD_SIZES * 3], parts), 100, evolution)
-        for parts in (1, 5)
-    )
+    tables = (frame(spark, "length long", zip(HARD_SIZES * 3), parts) for parts in (1, 5))
+    first, second = (pack_pieces(pieces, 100, evolution) for pieces in tables)
     assert count_valid_sequences(first.collect(), 100) <= 3 * 10
     assert rows_of(first) == rows_of(second)
 

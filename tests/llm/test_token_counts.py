@@ -45,7 +45,7 @@ def test_pretokens_encode_to_the_ids_of_the_whole_text(whole_and_in_parts, texts
 
 
 @pytest.mark.parametrize("max_common", [0, 500])
-def test_odd_rows_keep_their_own_counts_however_the_join_is_split(spark, tokenizer_path, max_common):
+def test_odd_rows_keep_their_counts_however_the_join_is_split(spark, tokenizer_path, max_common):
     rows, path = corpus.odd_rows(), tokenizer_path(queries.COUNTING_TOKENIZER)
     docs = corpus.with_clashing_columns(corpus.documents(spark, rows))
     counted = ordered_rows(count_tokens(docs, path, max_common))

@@ -37,7 +37,7 @@ def components(edges: DataFrame) -> DataFrame:
 
 
 def with_component_ids(nodes: DataFrame, known: DataFrame, id_column: str) -> DataFrame:
-    """Add as ``component_id`` the smallest id in each ``node``'s ``known`` component, or its own."""
+    """Add ``component_id``: the least id in a ``node``'s ``known`` component, or else its own."""
     rooted = nodes.join(known, "node", "left")
     rooted = stage(rooted.withColumn("component", F.coalesce("component", "node")))
     smallest = rooted.groupBy("component").agg(F.min(id_column).alias("component_id"))

@@ -54,7 +54,7 @@ class PivotIndex:
 def near_duplicate_vectors(
     vectors: DataFrame, threshold: float = 0.95, index: PivotIndex = PivotIndex()
 ) -> DataFrame:
-    """One row per row of ``vec_id`` and ``embedding``, with ``n_links``, ``component_id``, ``kept``.
+    """For each row of ``vec_id`` and ``embedding``: ``n_links``, ``component_id`` and ``kept``.
 
     Vectors found to have a cosine of at least ``threshold`` are linked; equal ones always are.
     ``n_links`` counts the other rows linked directly, repeated ones included. ``component_id`` is
@@ -133,7 +133,7 @@ def _lists(splits: int) -> Column:
     def of_pivot(pivot: Column) -> Column:
         higher = F.filter("pivots", lambda other: other > pivot)
         shares = F.array_distinct(F.transform(higher, lambda other: other % splits))
-        return F.transform(shares, lambda share: F.struct(pivot.alias("pivot"), share.alias("split")))
+        return F.transform(shares, lambda own: F.struct(pivot.alias("pivot"), own.alias("split")))
 
     return F.flatten(F.transform("pivots", of_pivot))
 

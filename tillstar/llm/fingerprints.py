@@ -54,7 +54,7 @@ class Lexicon:
             return let(in_band, lambda t: F.when(F.size(t) >= least_terms, t).otherwise(terms))
 
         def hashes(terms: Column) -> Column:
-            subsets = [_subset_hashes(terms, share, f"{seed} {n}") for n, share in enumerate(shares)]
+            subsets = [_subset_hashes(terms, part, f"{seed} {n}") for n, part in enumerate(shares)]
             return F.concat_ws(_SEPARATOR, _hash(terms), *subsets)
 
         def compute(table: Column) -> Column:

@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 
 class Family(NamedTuple):
-    """The ``titles`` by which a notice names a licence, and ``passages`` that stand on their own."""
+    """The ``titles`` by which a notice names a licence, and ``passages`` that stand alone."""
 
     titles: tuple[str, ...]
     passages: tuple[str, ...] = ()
@@ -144,12 +144,9 @@ FRAMES = (
 )
 
 # Made-up titles, which teach what a notice of an unlisted licence looks like.
-UNLISTED_TITLES = (
-    "Example License",
-    "Example License, Version 2.0",
-    "Example Public License, version 3",
-    "Example Software License 1.0",
-    "Example General License 4.0",
-    "Example Community License Agreement",
-    "Example End User License Agreement",
+MADE_UP_NAME = "Example"
+UNLISTED_TITLES = tuple(
+    f"{MADE_UP_NAME} {kind}License{version}"
+    for kind in ("", "Public ", "Public ", "Software ", "General ", "Community ", "End User ")
+    for version in ("", "", " Agreement", " 1.0", " 2.0", " 4.0", ", Version 2.0", ", version 3")
 )

@@ -27,7 +27,7 @@ from tillstar.llm.frames import (
     whole_text,
     with_table,
 )
-from tillstar.llm.license_texts import FAMILIES, FRAMES, UNLISTED_TITLES, Family
+from tillstar.llm.license_texts import FAMILIES, FRAMES, MADE_UP_NAME, UNLISTED_TITLES, Family
 from tillstar.sources.literal import literal_rows
 
 NO_NOTICE, UNKNOWN = "none", "unknown"
@@ -121,16 +121,19 @@ def fit_licenses(
     """
     spark, classes = docs.sparkSession, [NO_NOTICE, UNKNOWN, *families]
     ngrams = F.array_distinct(_ngrams(F.col("text"))).alias("ngrams")
-    written = literal_rows(spark, _examples(families, seed), "name string, text string")
+    numbered = ({**example, "lot": lot} for lot, example in enumerate(_examples(families, seed)))
+    written = literal_rows(spark, numbered, "name string, text string, lot bigint")
     ordinary = _background(docs, paragraph_break, background_paragraphs, seed)
-    held_out = (F.pmod(F.xxhash64("text"), F.lit(_HELD_OUT_ONE_IN)) == 0).alias("held_out")
+    held_out = (F.col("lot") % _HELD_OUT_ONE_IN == 0).alias("held_out")
     label = (F.array_position(F.lit(classes), F.col("name")) - 1).cast("double").alias("label")
     examples = stage(written.unionByName(ordinary).select(label, held_out, ngrams))
 
     in_notices = examples.where(F.col("label") > 0).select(F.explode("ngrams").alias("ngram"))
-    vocabulary = sorted(in_notices.agg(F.collect_set("ngram")).first()[0])
-    vectorizer = CountVectorizerModel.from_vocabulary(list(map(str, vocabulary)), "terms", "features")
-    examples = vectorizer.transform(examples.withColumn("terms", F.col("ngrams").cast("array<string>")))
+    recurring = in_notices.groupBy("ngram").count().where(F.col("count") > 1)
+    vocabulary = sorted(ngram for ngram, _ in recurring.collect())
+    vectorizer = CountVectorizerModel.from_vocabulary([*map(str, vocabulary)], "terms", "features")
+    terms = F.col("ngrams").cast("array<string>")
+    examples = vectorizer.transform(examples.withColumn("terms", terms))
     regression = LogisticRegression(
         family="multinomial", regParam=1e-4, standardization=False, maxIter=60
     ).fit(examples.where(~F.col("held_out")))
@@ -165,7 +168,7 @@ def _ngrams(paragraph: Column) -> Column:
 
 
 def _examples(families: Mapping[str, Family], seed: int) -> Iterator[dict[str, str]]:
-    """Notices with some words left out, and as many bags of their words that are no notice."""
+    """Notices with some words left out, and bags of their words that are no notice."""
     chance = random.Random(seed)
 
     def thinned(text: str) -> str:
@@ -179,9 +182,10 @@ def _examples(families: Mapping[str, Family], seed: int) -> Iterator[dict[str, s
     words = set()
     for name, family in {**families, UNKNOWN: Family(UNLISTED_TITLES)}.items():
         for number in range(_EXAMPLES_PER_CLASS):
-            text = notice(family)
+            # Each made-up name is used once, so that it is as unfamiliar as a real one would be.
+            text = notice(family).replace(MADE_UP_NAME, f"{MADE_UP_NAME}{number}")
             words.update(text.split())
-            yield {"name": name, "text": text + " " * number}
+            yield {"name": name, "text": text}
     loose = sorted(word for word in words if word.isalpha())
     for _ in range(5 * _EXAMPLES_PER_CLASS):
         yield {"name": NO_NOTICE, "text": " etc ".join(chance.sample(loose, chance.randint(1, 16)))}
@@ -194,7 +198,7 @@ def _background(docs: DataFrame, paragraph_break: str, limit: int, seed: int) ->
     paragraphs = drawn.select(F.explode(F.split("text", paragraph_break)).alias("text"))
     is_legal = F.col("text").rlike(r"(?i)licen[cs]|right|permi[st]|domain|prohibit|gpl|\bcc0?\b")
     ordinary = paragraphs.where(~is_legal).orderBy(lot).limit(limit)
-    return ordinary.select(F.lit(NO_NOTICE).alias("name"), "text")
+    return ordinary.select(F.lit(NO_NOTICE).alias("name"), "text", lot.alias("lot"))
 
 
 def _calibrate(logits: np.ndarray, truths: np.ndarray, precision: float) -> tuple[float, float]:

@@ -1,4 +1,4 @@
-"""Connecting the matching members of groups, however large a group is, without listing its pairs."""
+"""Connecting the matching members of groups of any size, without listing their pairs."""
 
 from __future__ import annotations
 
@@ -102,7 +102,7 @@ def _merge_tiles(rows: DataFrame, keys: list[str], matcher: Matcher) -> DataFram
 
 
 def _merge_tile(matcher: Matcher, tile: pa.RecordBatch) -> list[np.ndarray]:
-    """Give all that a probing row matches one label: the hub if it is among them, else the least."""
+    """Give all that a probing row matches one label: the hub's if possible, else the least."""
     group, blocks, hubs, nodes = (tile[c].to_numpy() for c in ("group", "blocks", "hub", "node"))
     labels, hub = tile["label"].to_numpy().copy(), hubs[0]
     matches = matcher(tile["payload"])

@@ -119,7 +119,8 @@ def _judged_rows(
     can_link = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
     first = F.min(F.struct("doc_id", "version", "n_shingles", "minhashes", "payload"))
     distinct = rows.where(can_link).groupBy("digest").agg(first.alias("first"))
-    sets = stage(distinct.select(F.monotonically_increasing_id().alias("node"), "digest", "first.*"))
+    node = F.monotonically_increasing_id().alias("node")
+    sets = stage(distinct.select(node, "digest", "first.*"))
 
     families = _families(sets, threshold, trees, least_equal, leaf_size, seed)
     confirmed = _confirmed_components(texts, sets, families, threshold, width)
@@ -181,7 +182,8 @@ def _shared_tree_nodes(paths: DataFrame, leaf_size: int) -> DataFrame:
         nodes.where(F.col("size") > 1)
         .groupBy(roster.alias("roster"), "size", "hub")
         .agg(F.min("group").alias("group"))
-        .select("group", "size", "hub", F.ceil(F.col("size") / leaf_size).cast("int").alias("blocks"))
+        .withColumn("blocks", F.ceil(F.col("size") / leaf_size).cast("int"))
+        .drop("roster")
     )
     return paths.join(broadcast_if_small(stage(distinct)), "group")
 
@@ -196,9 +198,10 @@ def _confirmed_components(
     shingles = per_text(lambda chunk: as_lists(*_shingle_sets(width, chunk)), "array<bigint>")
     payloads = stage(own_texts.select("node", shingles.alias("payload")))
 
-    load = F.greatest(F.sum("n_shingles") / _SHINGLES_PER_BLOCK, F.count("*") / _DOCUMENTS_PER_BLOCK)
+    size = F.count("*")
+    load = F.greatest(F.sum("n_shingles") / _SHINGLES_PER_BLOCK, size / _DOCUMENTS_PER_BLOCK)
     groups = members.groupBy("group").agg(
-        F.least(F.ceil(load), F.count("*")).cast("int").alias("blocks"),
+        F.least(F.ceil(load), size).cast("int").alias("blocks"),
         F.max_by("node", "centrality").alias("hub"),
     )
     matcher = partial(_set_matcher, Fraction(threshold).limit_denominator(10_000))
@@ -246,7 +249,8 @@ def _sketches(width: int, seed: int, texts: pa.Array) -> pa.Array:
     for function, factor in enumerate(factors):
         minhashes[present, function] = np.minimum.reduceat(short * factor, starts)
 
-    low_bytes = cut_bytes(minhashes.astype(np.uint8), np.arange(len(offsets)) * MINHASHES, pa.binary())
+    sketch_offsets = np.arange(len(texts) + 1) * MINHASHES
+    low_bytes = cut_bytes(minhashes.astype(np.uint8), sketch_offsets, pa.binary())
     columns = [pa.array(sizes), pa.array(digests), matrix_rows(minhashes.view(np.int32)), low_bytes]
     return pa.StructArray.from_arrays(columns, ["n_shingles", "digest", "minhashes", "payload"])
 

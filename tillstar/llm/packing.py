@@ -95,7 +95,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, evolution: Evolution = Evoluti
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Join packed pieces into one row per ``sequence_id``, with ``token_ids`` and their ``spans``."""
+    """Join packed pieces into one row per ``sequence_id``, with ``token_ids`` and ``spans``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "token_ids")))
     ids = F.aggregate("parts.token_ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
     spans = F.transform("parts", lambda part: part.dropFields("token_ids"))
@@ -104,7 +104,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 
 def _evolve_shards(short: DataFrame, capacity: int, evolution: Evolution) -> DataFrame:
-    """The ``sequence_id`` of each ``rank``. Both count from 0, and there are never more sequences."""
+    """The ``sequence_id`` of each ``rank``. No id is higher than the highest rank."""
     shards = max(-(-short.count() // evolution.shard_size), 1)
     sizes = F.sort_array(F.collect_list(F.col("length").cast("int"))).alias("sizes")
     every_island = F.explode(F.sequence(F.lit(0), F.lit(evolution.islands - 1)))

@@ -37,12 +37,13 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, max_common: int = 1 << 19
     ``MAX_COMMON_BYTES`` are sent to every task, which takes the hot keys and most rows out of the
     shuffle. All others are joined in the ordinary way, so the limit never changes a count.
     """
-    texts = docs.select("doc_id", F.xxhash64("text").alias("version"), readable_text().alias("text"))
+    version = F.xxhash64("text").alias("version")
+    texts = docs.select(F.col("doc_id").cast("bigint"), version, readable_text().alias("text"))
     pieces = stage(pretoken_pieces(docs, tokenizer_path))
     short = pieces.where(F.octet_length("pretoken") <= MAX_COMMON_BYTES)
     common = most_frequent(short, max_common).select("pretoken", "pieces").toArrow()
     shipped = docs.sparkSession.sparkContext.broadcast(common.combine_chunks())
-    uses = texts.mapInArrow(partial(_pretoken_uses, shipped), _USES)
+    uses = texts.mapInArrow(partial(_count_uses, shipped), _USES)
 
     # A document's subtotal has no pre-token. Any other key spreads those rows, and adds nothing.
     key = F.coalesce("pretoken", F.concat_ws(" ", "doc_id", "version"))
@@ -89,7 +90,7 @@ def _count_pretokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield pa.record_batch({"pretoken": vocabulary, "count": np.bincount(codes)})
 
 
-def _pretoken_uses(common: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_uses(common: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per document, the subtotal of its common pre-tokens and the frequency of each other one."""
     for chunk in _chunks(batches):
         vocabulary, codes, rows = split_pretokens(chunk["text"])
