@@ -14,7 +14,7 @@ from tests.support import frame, rows_of, sql_rows
 from tillstar.functions.calendar import local_time
 from tillstar.models.categories import predict_categories
 from tillstar.models.forecast import forecast_revenue
-from tillstar.models.recommender import learn_links, measure_hits, recommend
+from tillstar.models.recommender import cluster_books, measure_hits, recommend
 from tillstar.models.repeat_purchase import repeat_purchase_chances
 from tillstar.models.segments import segment_buyers
 from tillstar.queries import models
@@ -66,23 +66,34 @@ def test_suggestions_equal_scoring_every_unowned_book(spark, request, shop):
     data_dir = request.getfixturevalue(shop)
     sales, owned = stored(spark, data_dir, TRANSACTIONS), libraries(data_dir, "true")
     readers = Counter(book for books in owned.values() for book in books)
-    links = defaultdict(dict)
-    for source, target, confidence in learn_links(sales).collect():
-        links[source][target] = confidence
+    cluster_of = {book: book for book in readers} | dict(cluster_books(sales).collect())
+    cluster_readers = Counter(cluster_of[book] for book in readers.elements())
+    purchases = readers.total()
 
     result = defaultdict(list)
     for user, rank, book, score in rows_of(recommend(sales)):
         assert rank == len(result[user]) + 1 and book not in owned[user]
         result[user].append(score)
     for user, books in owned.items():
-        scores = Counter({book: count / readers.total() for book, count in readers.items()})
-        for book in books:
-            scores.update(links[book])
+        affinity = Counter(cluster_of[book] for book in books)
+        scores = {
+            book: readers[book] * (affinity[own] / cluster_readers[own] + 1 / purchases)
+            for book, own in cluster_of.items()
+        }
         assert result[user] == pytest.approx(
             sorted((scores[b] for b in scores.keys() - books), reverse=True)[:10]
         )
 
 
+def test_even_the_weakest_link_of_a_bestseller_is_learnt(spark):
+    """Five hundred readers each buy the bestseller and then one book that nobody else buys."""
+    two_books = "posexplode(array(0, id)) AS (at, book_id)"
+    sales = spark.range(1, 501).selectExpr("id AS user_id", two_books)
+    sales = sales.withColumns({"timestamp": F.col("at"), "transaction_id": F.col("at")})
+    clusters = cluster_books(sales).where("book_id > 0")
+    assert [count for _, count in clusters.groupBy("cluster").count().collect()] == [500]
+
+
 def test_hits_count_users_and_not_purchases(spark):
     suggestions = frame(
         spark, "user_id int, rank int, book_id int", [(1, 1, 7), (1, 2, 8), (2, 1, 7), (3, 1, 7)]
@@ -131,6 +142,12 @@ def test_later_sales_change_the_outcomes_but_no_probability(spark, odd_shop):
     assert [(user, count, again) for user, count, _, again in full] == sql_rows(odd_shop, outcomes)
 
 
+def test_the_training_periods_say_how_far_back_examples_come_from(one_sale):
+    old = one_sale.withColumn("timestamp", local_time(dt.date(2023, 3, 1)))
+    chances = [repeat_purchase_chances(old, models.CUTOFF, training_periods=n) for n in (1, 3)]
+    assert [rows.first().probability for rows in chances] == [1 / 3, 1 / 5]
+
+
 def test_a_history_too_short_to_learn_from_gives_even_odds(one_sale):
     assert rows_of(repeat_purchase_chances(one_sale, models.CUTOFF)) == [(1, 1, 0.5, False)]
 
@@ -153,6 +170,18 @@ def test_the_forecast_beats_repeating_the_last_week(spark, large_shop):
     assert error < 0.9 * naive_error
 
 
+def test_a_busy_season_a_year_ago_raises_the_forecast(spark, odd_shop):
+    def forecast(busy_amount):
+        start = dt.datetime.combine(models.FORECAST_START, dt.time())
+        amounts = {age: busy_amount if 330 < age < 372 else 100 for age in range(1, 500)}
+        rows = [(n, 1, 1, Decimal(paid), start - dt.timedelta(n)) for n, paid in amounts.items()]
+        sales, books = frame(spark, STORED_TRANSACTIONS, rows), stored(spark, odd_shop, BOOKS)
+        daily = forecast_revenue(sales, books, start.date())
+        return daily.agg(F.avg("forecast_revenue")).first()[0]
+
+    assert forecast(100) == pytest.approx(100) and forecast(300) > 200
+
+
 def test_later_sales_change_no_forecast(spark, odd_shop):
     sales, books = stored(spark, odd_shop, TRANSACTIONS), stored(spark, odd_shop, BOOKS)
     start = models.FORECAST_START

@@ -1,30 +1,41 @@
-"""Daily revenue forecasts per category: a recent level, times a weekday factor."""
+"""Daily revenue forecasts per category: the whole shop's pattern, times the category's level."""
 
 from __future__ import annotations
 
 import datetime
+import math
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.plans.sales import with_category
 from tillstar.plans.summaries import sales_date
 from tillstar.sources.scratch import materialize
 
-LEVEL_WEEKS = 6
-PATTERN_WEEKS = 26
+YEARLY_HARMONICS = 6
+
+_YEAR = 365.25
+# As many days' worth of evidence that a term has no effect, which steadies a short history.
+_RIDGE_DAYS = 5
 
 
 def forecast_revenue(
-    transactions: DataFrame, books: DataFrame, start: datetime.date, days: int = 28
+    transactions: DataFrame,
+    books: DataFrame,
+    start: datetime.date,
+    days: int = 28,
+    level_half_life: float = 90,
+    pattern_half_life: float = 730,
 ) -> DataFrame:
     """Per category sold before ``start`` and day from it: the forecast, beside the actual revenue.
 
-    Most categories are too small to show a weekly pattern, so all share the shop's. The level is a
-    median, which a bulk order or a closed day does not move. Later sales serve only for evaluation.
+    Most categories are too small to show a pattern, so all share the shop's: a trend, weekdays and
+    the seasons of the year. A category's level is its revenue over what that pattern gives for the
+    days since its first sale. Every earlier day counts in both, with a weight that halves each
+    half-life, in days. Later sales serve only for evaluation.
     """
-    # Of sales before the pattern's weeks it only matters that there were some, so they share a day.
-    day = F.greatest(F.datediff(sales_date(), F.lit(start)), F.lit(-7 * PATTERN_WEEKS - 1))
+    day = F.datediff(sales_date(), F.lit(start))
     by_book = (
         transactions.where(day < days)
         .groupBy("book_id", day.alias("day"))
@@ -36,38 +47,45 @@ def forecast_revenue(
         .agg(F.sum("amount").alias("revenue"))
     )
     history = sold.where(F.col("day") < 0)
-    every_day = F.explode(
-        F.sequence(F.greatest("first_day", F.lit(-7 * LEVEL_WEEKS)), F.lit(days - 1))
-    )
     calendar = (
         history.groupBy("series")
         .agg(F.min("day").alias("first_day"))
-        .select("series", every_day.alias("day"))
+        .select("series", F.explode(F.sequence("first_day", F.lit(days - 1))).alias("day"))
         .join(sold, ["series", "day"], "left")
-        .withColumns(
-            {"weekday": F.pmod("day", F.lit(7)), "revenue": F.col("revenue").cast("double")}
-        )
-        .join(F.broadcast(_weekday_factors(history)), "weekday", "left")
-        .fillna(0)
+        .withColumn("revenue", F.zeroifnull("revenue").cast("double"))
+        .withColumn("pattern", _shop_pattern(history, pattern_half_life))
     )
-    adjusted = F.when(F.col("day") < 0, F.try_divide("revenue", "factor"))
-    levels = calendar.groupBy("series").agg(F.median(adjusted).alias("level"))
+    weight = F.when(F.col("day") < 0, F.pow(2.0, F.col("day") / level_half_life))
+    level = F.try_divide(F.sum(weight * F.col("revenue")), F.sum(weight * F.col("pattern")))
+    forecast = F.round(F.greatest(F.col("level") * F.col("pattern"), F.lit(0.0)), 2)
     return (
         calendar.where(F.col("day") >= 0)
-        .join(levels, "series")
+        .join(calendar.groupBy("series").agg(level.alias("level")), "series")
         .select(
             "series.category",
             F.date_add(F.lit(start), F.col("day")).alias("date"),
-            F.greatest(F.col("level") * F.col("factor"), F.lit(0.0)).alias("forecast_revenue"),
+            forecast.alias("forecast_revenue"),
             F.col("revenue").alias("actual_revenue"),
         )
     )
 
 
-def _weekday_factors(history: DataFrame) -> DataFrame:
-    """At most seven rows: each weekday's typical revenue. Only their proportions matter."""
-    recent = history.where(F.col("day") >= -7 * PATTERN_WEEKS)
-    totals = recent.groupBy("day").agg(F.sum("revenue").alias("revenue"))
-    return totals.groupBy(F.pmod("day", F.lit(7)).alias("weekday")).agg(
-        F.median("revenue").alias("factor")
-    )
+def _shop_pattern(history: DataFrame, half_life: float) -> Column:
+    """A function of ``day``, from a weighted ridge regression on the log of the shop's takings.
+
+    It is fitted on one row per calendar day with takings. Only its proportions matter.
+    """
+    years = F.col("day") / _YEAR
+    terms = [years, *[(F.pmod("day", F.lit(7)) == weekday).cast("double") for weekday in range(7)]]
+    for harmonic in range(1, YEARLY_HARMONICS + 1):
+        terms += [wave(2 * math.pi * harmonic * years) for wave in (F.sin, F.cos)]
+
+    totals = history.groupBy("day").agg(F.sum("revenue").alias("revenue")).where("revenue > 0")
+    observed = np.array(sorted(totals.select("day", F.log("revenue"), F.lit(1), *terms).collect()))
+    if not len(observed):
+        return F.lit(1.0)
+    ages, takings, features = observed[-1, 0] - observed[:, 0], observed[:, 1], observed[:, 2:]
+    weighted = features.T * 0.5 ** (ages / half_life)
+    penalty = np.diag([0, *[_RIDGE_DAYS] * len(terms)])
+    _, *effects = np.linalg.solve(weighted @ features + penalty, weighted @ takings).tolist()
+    return F.exp(sum(effect * term for effect, term in zip(effects, terms)))

@@ -1,9 +1,9 @@
-"""Book suggestions from what readers bought just before or after each book.
+"""Book suggestions from clusters of books that readers buy one after the other.
 
-A book's score for a user is the sum of the links to it from the books that the user owns, plus its
-share of all readers. The model grows only linearly with the purchases, since it is learnt from
-neighbouring ones. The top list is exact under that score, yet no user is paired with the whole
-catalogue: a book without a link can only get in as one of the user's most popular unowned books.
+Every link between neighbouring purchases takes part in the clustering, and the model then has a
+fixed width: one cluster per book. A book's score for a user is the number of the user's books in
+its cluster, times its share of that cluster's readers, plus its share of all readers. The top list
+is exact under that score, yet its candidates number only a constant times the purchases.
 """
 
 from __future__ import annotations
@@ -15,17 +15,15 @@ from tillstar.operators.joins import join_grouped
 from tillstar.operators.ordering import number_rows
 from tillstar.operators.ranking import top_k_per_group
 from tillstar.plans.affinity import next_purchases
-from tillstar.session import side_by_side
 from tillstar.sources.scratch import materialize
 
-# Added to a book's number of neighbours, so that a book bought once or twice has only weak links.
-SHRINKAGE = 10
-# A link with less confidence than this is taken for chance, and is not part of the model.
-MIN_CONFIDENCE = 0.01
 
+def cluster_books(transactions: DataFrame, passes: int = 3) -> DataFrame:
+    """The ``cluster`` of each ``book_id`` that was ever bought just before or after another.
 
-def learn_links(transactions: DataFrame) -> DataFrame:
-    """The ``confidence`` that a ``target`` book is bought just before or after a ``source``."""
+    Each book starts alone, and in every pass joins the cluster to which it has the most links above
+    chance. That keeps a bestseller, which is linked to everything, from absorbing the rest.
+    """
     backwards = F.struct(F.col("target").alias("source"), F.col("source").alias("target"))
     both_ways = F.array(F.struct("source", "target"), backwards)
     neighbours = materialize(
@@ -34,33 +32,43 @@ def learn_links(transactions: DataFrame) -> DataFrame:
         .groupBy("source", "target")
         .agg(F.sum("weight").alias("weight"))
     )
-    totals = neighbours.groupBy("source").agg(F.sum("weight").alias("total"))
-    confidence = (F.col("weight") / (F.col("total") + SHRINKAGE)).alias("confidence")
-    links = join_grouped(neighbours, totals, "source").select("source", "target", confidence)
-    return links.where(F.col("confidence") >= MIN_CONFIDENCE)
+    degrees = materialize(neighbours.groupBy("source").agg(F.sum("weight").alias("degree")))
+    by_chance = F.col("degree") / degrees.agg(F.sum("degree")).scalar() * F.col("other_degree")
+    # As decimals the sums below are exact, so partitioning cannot tip a close vote.
+    excess = (F.col("weight") - by_chance).cast("decimal(24,9)").alias("excess")
+    links = materialize(
+        neighbours.join(degrees, "source")
+        .join(degrees.toDF("target", "other_degree"), "target")
+        .select(F.col("source").alias("book_id"), "target", excess)
+    )
+    clusters = degrees.select("source", "source").toDF("book_id", "cluster")
+    for _ in range(passes):
+        votes = join_grouped(links, clusters.toDF("target", "cluster"), "target")
+        totals = votes.groupBy("book_id", "cluster").agg(F.sum("excess").alias("excess"))
+        winner = F.max(F.struct("excess", "cluster"))["cluster"].alias("cluster")
+        clusters = totals.groupBy("book_id").agg(winner)
+    return materialize(clusters)
 
 
 def recommend(transactions: DataFrame, count: int = 10) -> DataFrame:
     """Per buyer, the best ``count`` books that they do not own, with ``rank`` and ``score``."""
     owned = materialize(transactions.select("user_id", "book_id").distinct())
-    learnt = side_by_side(
-        transactions.sparkSession,
-        {"links": lambda: learn_links(transactions), "popularity": lambda: _popularity(owned)},
-    )
-    linked = owned.withColumnRenamed("book_id", "source").join(learnt["links"], "source")
+    books = _standings(owned, cluster_books(transactions))
+    shelves = materialize(owned.join(books.drop("share", "overall_share"), "book_id"))
+
+    in_cluster = _first_unowned(shelves, ["user_id", "cluster"], "place", count)
+    overall = _first_unowned(shelves, ["user_id"], "overall_place", count)
     candidates = (
-        linked.select("user_id", F.col("target").alias("book_id"), "confidence")
-        .unionByName(
-            _popular_candidates(owned, learnt["popularity"], count), allowMissingColumns=True
-        )
-        .groupBy("user_id", "book_id")
-        .agg(F.sum("confidence").alias("confidence"))
+        in_cluster.join(books, ["cluster", "place"])
+        .unionByName(overall.join(books, "overall_place"))
+        .distinct()
         .join(owned, ["user_id", "book_id"], "left_anti")
     )
-    scored = candidates.join(learnt["popularity"], "book_id").withColumn(
-        "score", F.round(F.zeroifnull("confidence") + F.col("share"), 12)
-    )
-    best = top_k_per_group(scored, ["user_id"], [F.desc("score"), "place"], count)
+    affinities = shelves.groupBy("user_id", "cluster").agg(F.count("*").alias("affinity"))
+    score = F.round(F.zeroifnull("affinity") * F.col("share") + F.col("overall_share"), 12)
+    scored = join_grouped(candidates, affinities, ["user_id", "cluster"], "left")
+    order = [F.desc("score"), "overall_place"]
+    best = top_k_per_group(scored.withColumn("score", score), ["user_id"], order, count)
     return best.select("user_id", "rank", "book_id", "score")
 
 
@@ -78,26 +86,31 @@ def measure_hits(suggestions: DataFrame, later_transactions: DataFrame) -> DataF
     )
 
 
-def _popularity(owned: DataFrame) -> DataFrame:
-    """Each book's ``place`` by number of readers, and its ``share`` of all of them."""
-    readers = materialize(owned.groupBy("book_id").agg(F.count("*").alias("readers")))
-    placed = number_rows(readers, [-F.col("readers"), "book_id"], "place")
-    share = F.col("readers") / readers.agg(F.sum("readers")).scalar()
-    return materialize(placed.select("book_id", "place", share.alias("share")))
-
-
-def _popular_candidates(owned: DataFrame, popularity: DataFrame, count: int) -> DataFrame:
-    """Pairs of user and book that include each user's ``count`` most popular unowned books.
-
-    Those lie within ``count`` places after the top, or after a book that the user owns, and never
-    further down than the user's number of books plus ``count``.
+def _standings(owned: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Each book's ``place`` by readers and its ``share`` of them, in its cluster and overall."""
+    readers = owned.groupBy("book_id").agg(F.count("*").alias("readers"))
+    readers = readers.join(clusters, "book_id", "left")
+    readers = materialize(readers.withColumn("cluster", F.coalesce("cluster", "book_id")))
+    by_readers = [-F.col("readers"), "book_id"]
+    placed = materialize(number_rows(readers, by_readers, "overall_place"))
+    placed = number_rows(placed, by_readers, "place", within=["cluster"])
+    totals = readers.groupBy("cluster").agg(F.sum("readers").alias("total"))
+    shares = {
+        "share": F.col("readers") / F.col("total"),
+        "overall_share": F.col("readers") / readers.agg(F.sum("readers")).scalar(),
+    }
+    books = join_grouped(placed, totals, "cluster").withColumns(shares)
+    return materialize(books.drop("readers", "total"))
+
+
+def _first_unowned(shelves: DataFrame, keys: list[str], place: str, count: int) -> DataFrame:
+    """Per value of the keys, places that include the ``count`` best ones that are not owned.
+
+    Those lie within ``count`` places after the top, or after a book that is owned, and never
+    further down than the number of books owned plus ``count``.
     """
-    libraries = owned.groupBy("user_id").agg((F.count("*") + count).alias("lowest_place"))
-    blockers = join_grouped(owned.join(popularity, "book_id"), libraries, "user_id").where(
-        F.col("place") < F.col("lowest_place")
-    )
-    starts = blockers.select("user_id", "place").union(libraries.select("user_id", F.lit(0)))
-    following = F.explode(F.sequence(F.col("place") + 1, F.col("place") + count)).alias("place")
-    return (
-        starts.select("user_id", following).join(popularity, "place").select("user_id", "book_id")
-    )
+    libraries = shelves.groupBy(*keys).agg((F.count("*") + count).alias("lowest_place"))
+    blockers = join_grouped(shelves, libraries, keys).where(F.col(place) < F.col("lowest_place"))
+    starts = blockers.select(*keys, place).union(libraries.select(*keys, F.lit(0)))
+    following = F.explode(F.sequence(F.col(place) + 1, F.col(place) + count))
+    return starts.select(*keys, following.alias(place))

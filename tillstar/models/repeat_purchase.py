@@ -13,21 +13,24 @@ from pyspark.sql import functions as F
 from tillstar.plans.summaries import sales_date
 from tillstar.sources.scratch import materialize
 
-# Training looks back this many horizons, so that no single season sets the level.
-TRAINING_PERIODS = 4
-
 
 def repeat_purchase_chances(
-    transactions: DataFrame, cutoff: datetime.date, horizon_days: int = 90
+    transactions: DataFrame,
+    cutoff: datetime.date,
+    horizon_days: int = 90,
+    training_periods: int = 4,
 ) -> DataFrame:
     """Per buyer before the cutoff, the ``probability`` of a purchase within the horizon after it.
 
     The model learns from earlier dates whose horizon had passed by the cutoff. ``bought_again``
     tells what really happened; it serves for evaluation and has no effect on the model.
+
+    ``training_periods`` bounds the labelled examples: one per buyer at each of that many dates, a
+    horizon apart. Each describes the buyer's whole history. Four of 90 days cover every season.
     """
     days = materialize(transactions.groupBy("user_id", sales_date()).count())
     horizon = datetime.timedelta(days=horizon_days)
-    earlier = [cutoff - horizon * periods for periods in range(1, TRAINING_PERIODS + 1)]
+    earlier = [cutoff - horizon * periods for periods in range(1, training_periods + 1)]
     probability = _fit(materialize(_histories(days, earlier, horizon_days)))
     return _histories(days, [cutoff], horizon_days).select(
         "user_id", "past_purchases", probability.alias("probability"), "bought_again"

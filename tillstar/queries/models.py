@@ -42,10 +42,14 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeat_purchase_model(
-    spark: SparkSession, data_dir: str, cutoff: datetime.date = CUTOFF
+    spark: SparkSession, data_dir: str, cutoff: datetime.date = CUTOFF, training_periods: int = 4
 ) -> DataFrame:
-    """Each buyer's chance of buying again within 90 days, to find customers about to leave."""
-    return repeat_purchase_chances(stored(spark, data_dir, TRANSACTIONS), cutoff)
+    """Each buyer's chance of buying again within 90 days, to find customers about to leave.
+
+    The model is fitted on at most ``training_periods`` labelled examples per buyer.
+    """
+    sales = stored(spark, data_dir, TRANSACTIONS)
+    return repeat_purchase_chances(sales, cutoff, training_periods=training_periods)
 
 
 def revenue_forecast(
