@@ -103,6 +103,7 @@ def ranks_by_hand(nodes, weights, iterations):
 def groups_by_item(monkeypatch):
     """Families of near copies of all sizes, and two groups that hold most items."""
     monkeypatch.setattr(overlap, "TILE_SIDE", 4)
+    monkeypatch.setattr(overlap, "CROWDED_GROUP", 15)
     rng = random.Random(8)
     families = [rng.sample(range(150), size) for size in (1, 2, 3, 4, 5, 6, 8, 13, 30, 60)]
     return {
@@ -137,3 +138,20 @@ def test_a_group_that_holds_every_item_is_never_paired_up(spark):
     items = spark.range(100_000).selectExpr("id AS item", "explode(array(-1, id div 2)) AS group")
     assert rows_of(overlap.frequent_pairs(items).groupBy("shared").count()) == [(2, 50_000)]
     assert overlap.similar_pairs(items, 0.6, 2).count() == 50_000
+
+
+def test_three_groups_that_hold_every_item_propose_only_the_planted_pairs(spark, monkeypatch):
+    """Each item also has five groups of its own; the first thousand share one of them in twos."""
+    meetings, proposed = overlap._meetings, []
+
+    def counted(prefixes, can_pair):
+        proposed.append(meetings(prefixes, can_pair))
+        return proposed[0]
+
+    monkeypatch.setattr(overlap, "_meetings", counted)
+    own = "if(id < 1000, id div 2 * 10, id * 5), id * 5 + 1, id * 5 + 2, id * 5 + 3, id * 5 + 4"
+    groups = f"explode(array(-1, -2, -3, {own})) AS group"
+    items = spark.range(100_000).selectExpr("id AS item", groups)
+    found = rows_of(overlap.similar_pairs(items, 0.3, 5))
+    assert found == [(item, item + 1, 8, 8, 1 / 3) for item in range(0, 1000, 2)]
+    assert proposed[0].count() == 500

@@ -18,6 +18,8 @@ from tillstar.sources.scratch import materialize
 
 # What is left of a group after filtering meets itself in tiles of about this many items a side.
 TILE_SIDE = 512
+# A group with more items than this proposes a similar pair only if no smaller group need do so.
+CROWDED_GROUP = 64
 
 
 def frequent_pairs(memberships: DataFrame) -> DataFrame:
@@ -26,7 +28,9 @@ def frequent_pairs(memberships: DataFrame) -> DataFrame:
     largest = ranked.groupBy("item").agg(F.max("rank").alias("largest"))
     prefixes = join_grouped(ranked, largest, "item").where(F.col("rank") < F.col("largest"))
     proposed = _meetings(
-        prefixes.select("group", F.struct("largest", "item").alias("member")),
+        prefixes.select(
+            "group", F.struct("largest", "item").alias("member"), F.lit(True).alias("leads")
+        ),
         F.col("a") < F.col("b"),
     )
     counted = proposed.groupBy("a", F.col("b.item").alias("item")).agg(F.count("*").alias("met"))
@@ -80,29 +84,39 @@ def _similar_candidates(ranked: DataFrame, threshold: float, min_groups: int) ->
     A similar pair has ``needed`` groups in common. At the first of them both items have at least
     that many groups left, at the second one fewer, and so on. Asking a pair to meet at the first
     quarter of them keeps popular items that share a few groups by chance from being verified.
+
+    Those further meetings are not looked for in crowded groups, and are waived as far as they could
+    lie there. So a few groups that hold most items pair up only those that they alone make similar.
     """
 
     def needed(size_a: Column, size_b: Column) -> Column:
         return F.ceil((size_a + size_b) * (threshold / (1 + threshold)) - 1e-6)
 
-    def must_be_left(need: Column) -> Column:
-        return need - F.floor(need / 4)
+    def must_be_left(need: Column, in_crowd: Column) -> Column:
+        return need - F.when(in_crowd, 0).otherwise(F.floor(need / 4))
 
-    size = F.col("size")
+    size, in_crowd = F.col("size"), F.col("rank.size") > CROWDED_GROUP
+    crowds = ranked.groupBy("item").agg(F.count_if(in_crowd).alias("crowds"))
     numbered = number_rows(ranked, ["rank"], "position", within=["item"])
-    smallest_partner = F.greatest(size * threshold, F.lit(min_groups))
+    least_need = needed(size, F.greatest(size * threshold, F.lit(min_groups)))
     prefixes = numbered.withColumn("left", size - F.col("position") + 1).where(
-        (F.col("rank.size") > 1) & (F.col("left") >= must_be_left(needed(size, smallest_partner)))
+        (F.col("rank.size") > 1) & (F.col("left") >= must_be_left(least_need, in_crowd))
     )
+    member = F.struct("size", "item", "left", "crowds", in_crowd.alias("in_crowd")).alias("member")
     need = needed(F.col("a.size"), F.col("b.size"))
+    as_smaller = must_be_left(needed(size, size), in_crowd)
     met = _meetings(
-        prefixes.select("group", F.struct("size", "item", "left").alias("member")),
+        join_grouped(prefixes, crowds, "item").select(
+            "group", member, (F.col("left") >= as_smaller).alias("leads")
+        ),
         (F.col("a") < F.col("b"))
         & (F.col("a.size") >= need)
-        & (F.least("a.left", "b.left") >= must_be_left(need)),
+        & (F.least("a.left", "b.left") >= must_be_left(need, F.col("a.in_crowd"))),
     )
     sides = [F.struct(f"{side}.item", f"{side}.size").alias(side) for side in "ab"]
-    return met.groupBy(*sides).count().where(F.col("count") > F.floor(need / 4)).drop("count")
+    counted = met.groupBy(*sides, F.least("a.crowds", "b.crowds").alias("crowds")).count()
+    expected = F.least(1 + F.floor(need / 4), need - F.col("crowds"))
+    return counted.where(F.col("count") >= expected).select("a", "b")
 
 
 def _with_group_rank(memberships: DataFrame) -> DataFrame:
@@ -112,14 +126,23 @@ def _with_group_rank(memberships: DataFrame) -> DataFrame:
 
 
 def _meetings(prefixes: DataFrame, can_pair: Column) -> DataFrame:
-    """Each two values of ``member``, as ``a`` and ``b``, that are in one ``group`` and can pair."""
+    """Each ``member`` that ``leads``, as ``a``, with each ``b`` of its ``group`` that can pair."""
     prefixes = materialize(prefixes)
-    strips = F.ceil(F.count("*") / TILE_SIDE).alias("strips")
-    cut = join_grouped(prefixes, prefixes.groupBy("group").agg(strips), "group")
-    own = F.pmod(F.xxhash64("member"), F.col("strips"))
-    every = F.explode(F.sequence(F.lit(0), F.col("strips") - 1))
-    rows = cut.select("group", own.alias("row"), every.alias("column"), F.col("member").alias("a"))
-    columns = cut.select(
-        "group", every.alias("row"), own.alias("column"), F.col("member").alias("b")
+    grids = prefixes.groupBy("group").agg(
+        F.ceil(F.count_if("leads") / TILE_SIDE).alias("rows"),
+        F.ceil(F.count("*") / TILE_SIDE).alias("columns"),
     )
-    return rows.join(columns, ["group", "row", "column"]).where(can_pair).select("a", "b")
+    cut = join_grouped(prefixes, grids.where(F.col("rows") > 0), "group")
+
+    def own(side: str) -> Column:
+        return F.pmod(F.xxhash64("member"), F.col(f"{side}s")).alias(side)
+
+    def every(side: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(f"{side}s") - 1)).alias(side)
+
+    leaders = cut.where("leads")
+    rows = leaders.select("group", own("row"), every("column"), F.col("member").alias("a"))
+    columns = cut.select("group", every("row"), own("column"), F.col("member").alias("b"))
+    # Spark does not know how much the tiles multiply the rows, and could choose to broadcast them.
+    tiles = rows.join(columns.hint("merge"), ["group", "row", "column"])
+    return tiles.where(can_pair).select("a", "b")
