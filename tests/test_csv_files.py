@@ -19,8 +19,8 @@ def folder_of(path, **files):
     return str(path)
 
 
-@pytest.mark.parametrize("files", [1, 12])
-def test_values_and_order_survive_a_round_trip(spark, tmp_path, files):
+@pytest.mark.parametrize(("files", "split"), [(1, "128m"), (12, "128m"), (2, "2000")])
+def test_values_and_order_survive_a_round_trip(spark, tmp_path, files, split):
     rng = random.Random(files)
 
     def text():
@@ -38,7 +38,8 @@ def test_values_and_order_survive_a_round_trip(spark, tmp_path, files):
     path = str(tmp_path / "out")
     write_csv(rows, path, files)
     add_header_file(rows, path)
-    read = read_csv(spark, path, {"first": "string", "last": "string"})
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split}):
+        read = read_csv(spark, path, {"first": "string", "last": "string"})
     assert_same_rows(
         ordered_rows(read), [(line, *record) for line, record in enumerate(records, 1)]
     )
@@ -78,11 +79,33 @@ def test_one_file_read_by_many_tasks_keeps_its_order(spark, tmp_path, monkeypatc
     monkeypatch.setattr(csv_files, "MAX_BROADCAST_SPLITS", broadcast_up_to)
     path = folder_of(tmp_path, large="n\n" + "".join(f"{n}\n" for n in range(1, 20_001)))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "9000"}):
-        read = read_csv(spark, f"{path}/large.csv", line_breaks_in_values=False)
+        read = read_csv(spark, f"{path}/large.csv")
     assert len(read.inputFiles()) > 10
     assert rows_of(read) == [(n, n) for n in range(1, 20_001)]
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_one_file_is_shared_although_its_values_span_splits(spark, tmp_path, line_end):
+    notes = ['5" wide', "two\nlines", "\n", '"\n"\n', "1,looks like\n" * 60, "a\n\n \nb", "x"] * 3
+    fields = [n if "\n" not in n else '"' + n.replace('"', '""') + '"' for n in notes]
+    lines = ['\ufeffn,"a ""note""",again', *(f"{n},{f},{f}" for n, f in enumerate(fields, 1))]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "150"}):
+        read = read_csv(spark, folder_of(tmp_path, large=line_end.join(lines)))
+    assert len(read.inputFiles()) > 3 and read.columns[2] == 'a "note"'
+    assert rows_of(read) == [(n, n, note, note) for n, note in enumerate(notes, 1)]
+
+
+@pytest.mark.parametrize(
+    ("record", "fault"),
+    [('1,"open', "left open"), ('1,"closed"too soon', "misplaced quote"), ('1,"a\nb",3', "longer")],
+)
+def test_a_shared_file_is_refused_for_the_same_faults(spark, tmp_path, record, fault):
+    path = folder_of(tmp_path, large="x,y\n" + "1,2\n" * 100 + record + "\n1,2" * 100)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "150"}):
+        with pytest.raises(UnreadableDelivery, match=fault):
+            read_csv(spark, path)
+
+
 def test_a_header_alone_gives_no_rows(spark, tmp_path):
     read = read_csv(spark, folder_of(tmp_path, idle="id,name\n"), {"id": "bigint"})
     assert (read.count(), read.dtypes[1:]) == (0, [("id", "bigint"), ("name", "string")])

@@ -2,7 +2,6 @@
 
 import dataclasses
 import json
-import logging
 
 import pytest
 
@@ -10,8 +9,10 @@ from tests.support import rows_of
 from tillstar import cli
 from tillstar.errors import NoDataAvailable, RuleViolation, SchemaDrift, UnreadableDelivery
 from tillstar.jobs import transform
+from tillstar.jobs.alerts import Alert
 from tillstar.jobs.daily import DailyRun
 from tillstar.jobs.serving import open_source
+from tillstar.queries.jobs import daily_run_alerts
 from tillstar.sources.database import embedded_database
 from tillstar.warehouse import specs
 from tillstar.warehouse.store import Warehouse
@@ -71,11 +72,49 @@ def finished(spark, tmp_path_factory):
 
 def test_a_second_run_changes_nothing_and_reports_its_audit(finished):
     before, alerts = contents(finished.warehouse), []
-    report = dataclasses.replace(finished, alert=lambda *alert: alerts.append(alert)).run()
+    report = dataclasses.replace(finished, alert=alerts.append).run()
     assert (report.gate_status, report.resumed_stages, report.error) == ("no_drift", [], None)
     assert contents(finished.warehouse) == before
     assert list(report.audit.values()) == [1, 1, 2, 2, 1, 7, False]
-    assert alerts == [(logging.INFO, "Daily run finished", report.audit)]
+    counts = dict(zip(report.audit, [["1"], ["1"], ["2"], ["2"], ["1"], ["7"]]))
+    assert alerts == [Alert("Data Load Complete", counts)]
+
+
+def test_a_receiver_that_is_down_fails_no_run(finished):
+    def unreachable(alert):
+        raise ConnectionError(alert.title)
+
+    assert dataclasses.replace(finished, alert=unreachable).run().error is None
+
+
+def alerts_by_run(spark, shop):
+    found = {1: {}, 2: {}, 3: {}}
+    for run, title, level, field, entries in daily_run_alerts(spark, shop).collect():
+        found[run].setdefault((title, level), {})[field] = entries
+    return found.values()
+
+
+def test_a_loaded_a_failed_and_a_drifted_run_send_their_own_alerts(spark, sample_shop):
+    loaded, failed, drifted = alerts_by_run(spark, sample_shop)
+    assert list(loaded) == [("Data Load Complete", "info")]
+    assert failed == {("Task Failure", "info"): {"task_id": ["transform_data"]}}
+
+    changes = drifted.pop(("Schema Drift Detected", "warn"))
+    assert len(changes) == 3 * 4
+    assert (changes["users_added"], changes["users_removed"]) == ([], ["location"])
+    assert changes["books_type_changes"] == ["pages: bigint -> double"]
+    assert changes["transactions_added"] == ["channel"]
+    assert "title: false -> true" in changes["books_nullability_changes"]
+    assert drifted == {
+        ("Schema Drift Detected - Blocking Load", "error"): {"stage": ["validate_schema"]},
+        ("Task Failure", "info"): {"task_id": ["validate_schema"]},
+    }
+
+
+def test_a_run_without_rows_says_so(spark, empty_shop):
+    loaded, *_ = alerts_by_run(spark, empty_shop)
+    assert loaded.pop(("Zero Data Loaded", "info")) == {"total_rows": ["0"]}
+    assert [list(fields.values()) for fields in loaded.values()] == [[["0"]] * 6]
 
 
 def test_drift_replaces_the_datasets_but_not_the_warehouse(spark, run, tmp_path):
@@ -140,7 +179,7 @@ def test_a_killed_run_resumes_at_its_load(run, finished, stop_at):
 
 @pytest.mark.parametrize(("failures", "failed_stage"), [(2, None), (3, "load")])
 def test_a_failing_stage_is_tried_three_times_in_all(run, failures, failed_stage):
-    attempts = []
+    attempts, alerts = [], []
 
     def flaky(spec):
         if spec is specs.BOOKS:
@@ -148,8 +187,9 @@ def test_a_failing_stage_is_tried_three_times_in_all(run, failures, failed_stage
             if len(attempts) <= failures:
                 raise OSError("storage hiccup")
 
-    assert dataclasses.replace(run, before_publish=flaky).run().failed_stage == failed_stage
-    assert len(attempts) == 3
+    report = dataclasses.replace(run, before_publish=flaky, alert=alerts.append).run()
+    assert (report.failed_stage, len(attempts)) == (failed_stage, 3)
+    assert [alert.fields.get("task_id") for alert in alerts] == [failed_stage and ["load_data"]]
 
 
 def test_a_rejected_load_is_not_tried_again(run, tmp_path):

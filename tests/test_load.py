@@ -1,5 +1,6 @@
 """Loading both kinds of warehouse. The faulty records are made up for the tests."""
 
+import contextlib
 import datetime as dt
 from decimal import Decimal
 
@@ -10,12 +11,13 @@ from tests.made_up_shop import KEY_REQUESTS
 from tests.small_delivery import BOOKS, SALES, USERS, delivery, processed
 from tests.support import assert_same_rows, frame, ordered_rows, rows_of, sql_rows
 from tillstar.errors import RuleViolation
+from tillstar.jobs.serving import WarehouseSource
 from tillstar.plans.summaries import daily_book_sales
 from tillstar.queries import jobs, merges
 from tillstar.sources.database import embedded_database
-from tillstar.sources.table import StoredTable
-from tillstar.warehouse import changes, referential, specs
-from tillstar.warehouse.load import load_warehouse, operational_sources
+from tillstar.sources.table import Draft, StoredTable
+from tillstar.warehouse import changes, referential, rules, specs
+from tillstar.warehouse.load import load_warehouse, operational_sources, refresh_star
 from tillstar.warehouse.quarantine import load_with_quarantine
 from tillstar.warehouse.relational import DatabaseWarehouse, load_database
 from tillstar.warehouse.store import Warehouse
@@ -171,8 +173,9 @@ def test_a_correction_moves_a_sale_out_of_its_summary_row(spark, warehouse, tmp_
     correction = delivery(spark, sales=[moved_sale]).transactions
     for _ in range(2):
         changes.upsert_with_summary(warehouse, summary, correction)
-        assert rows_of(summary.read()) == [(dt.date(2024, 12, 30), 101, 15, 2, 2)]
-    assert rows_of(summary.read()) == rows_of(daily_book_sales(warehouse.read(specs.TRANSACTIONS)))
+        assert rows_of(changes.read_summary(summary)) == [(dt.date(2024, 12, 30), 101, 15, 2, 2)]
+    recomputed = daily_book_sales(warehouse.read(specs.TRANSACTIONS))
+    assert rows_of(changes.read_summary(summary)) == rows_of(recomputed)
 
 
 def test_renumbering_and_deleting_change_the_parents_too(spark, warehouse):
@@ -190,6 +193,115 @@ def test_renumbering_and_deleting_change_the_parents_too(spark, warehouse):
     assert [row[:3] for row in sales] == [(1, 20, 101), (2, 20, 5)]
 
 
+class Killed(BaseException):
+    pass
+
+
+@pytest.mark.parametrize("publishes_done", range(1, 5))
+def test_a_stopped_renumbering_is_finished_and_not_judged_again(
+    spark, warehouse, monkeypatch, publishes_done
+):
+    chain = [(1, "rekey", 2, 20, 102, 5), (2, "rekey", 20, 30, 101, 102)]
+    requests, publish, done = frame(spark, KEY_REQUESTS, chain), Draft.publish, []
+
+    def publish_or_die(draft, **notes):
+        if len(done) == publishes_done:
+            raise Killed
+        done.append(publish(draft, **notes))
+
+    with monkeypatch.context() as patched, pytest.raises(Killed):
+        patched.setattr(Draft, "publish", publish_or_die)
+        referential.cascade_renumberings(warehouse, requests)
+    referential.cascade_renumberings(warehouse, requests)
+    users, books, sales = contents(warehouse, specs.OPERATIONAL).values()
+    assert ([row[0] for row in users], [row[0] for row in books]) == ([1, 20], [5, 101])
+    assert [row[:3] for row in sales] == [(1, 20, 101), (2, 20, 5)]
+
+
+def test_a_load_that_ends_before_the_fact_shows_nobody_another_users_sales(spark, warehouse):
+    def kill(spec):
+        if spec is specs.FACT_TRANSACTIONS:
+            raise Killed
+
+    load_warehouse(warehouse, processed(spark)).raise_if_rejected()
+    before = rows_of(WarehouseSource(warehouse).purchases())
+    assert [row[0] for row in before] == [2, 2]
+    shifted = {"users": [*USERS, NEWCOMER], "books": [*BOOKS, (7, "T", *[None] * 7)]}
+    for sales, stop in ((FAULTS["superseded undated sale"][2]["sales"], None), (SALES, kill)):
+        with contextlib.suppress(Killed):
+            load_warehouse(warehouse, processed(spark, **shifted, sales=sales), stop)
+        assert warehouse.read(specs.DIM_USER).count() == 3
+        assert rows_of(WarehouseSource(warehouse).purchases()) == before
+        assert WarehouseSource(warehouse).purchases(user_id=1).isEmpty()
+
+    warehouse.register_views("stopped_")
+    buyers = "SELECT user_id FROM {0}.fact_transactions JOIN {0}.dim_user USING (user_sk)"
+    assert rows_of(spark.sql(buyers.format("stopped_olap"))) == [(2,), (2,)]
+    _, users = warehouse.read_together(specs.FACT_TRANSACTIONS, specs.DIM_USER)
+    assert users.inputFiles()[0].split("/")[-2] not in "".join(warehouse.unused_paths())
+
+
+def test_a_refreshed_star_keeps_money_exact(spark, warehouse):
+    refresh_star(warehouse, processed(spark, sales=[(1, "1", "101", 3e12 + 0.25, TIME)]))
+    assert warehouse.read(specs.FACT_TRANSACTIONS).first().amount == Decimal("3000000000000.25")
+    assert "double" not in {t for spec in specs.ANALYTIC for _, t in warehouse.read(spec).dtypes}
+
+
+@pytest.fixture
+def old_files(spark, warehouse):
+    """Gives the warehouse ten files of old sales to user 1, ten days apart, and names them."""
+    history = spark.range(1000, 2000, 1, 10).selectExpr(
+        "id AS transaction_id",
+        "1L AS user_id",
+        "101L AS book_id",
+        "CAST(1 AS decimal(12,2)) AS amount",
+        "timestampadd(DAY, id div 10, timestamp_ntz'2020-01-01') AS timestamp",
+    )
+    draft = warehouse.table(specs.TRANSACTIONS).append(history)
+    draft.publish()
+    return set(draft.read_written().inputFiles())
+
+
+def test_only_the_first_load_and_one_after_an_unchecked_change_check_the_history(
+    spark, warehouse, old_files, monkeypatch
+):
+    broken_rules, history_read = rules.broken_rules, []
+
+    def note_files(offences):
+        history_read.append(len(old_files & set(offences[specs.TRANSACTIONS.name].inputFiles())))
+        return broken_rules(offences)
+
+    monkeypatch.setattr(rules, "broken_rules", note_files)
+    assert load_warehouse(warehouse, processed(spark)).rejected is None
+    faulty = FAULTS["stored isbn"][2]
+    assert load_warehouse(warehouse, processed(spark, **faulty)).rejected is specs.BOOKS
+
+    orphan = delivery(spark, sales=[(5000, "1", "999", 1.0, TIME)]).transactions
+    changes.insert_new(warehouse, specs.TRANSACTIONS, orphan)
+    assert load_warehouse(warehouse, processed(spark)).rejected is specs.TRANSACTIONS
+    assert history_read == [10, 0, 10]
+
+
+def test_small_changes_leave_the_history_alone(spark, warehouse, old_files, tmp_path, monkeypatch):
+    summary, matching, compared = StoredTable(spark, str(tmp_path / "sum")), changes.matching, []
+    changes.start_summary(warehouse, summary)
+
+    def note_rows(rows, keys):
+        compared.append(rows.count())
+        return matching(rows, keys)
+
+    monkeypatch.setattr(changes, "matching", note_rows)
+    late_sale = delivery(spark, sales=[(9000, "2", "101", 5.0, "2020-04-10 10:00:00")]).transactions
+    changes.upsert_with_summary(warehouse, summary, late_sale)
+    assert compared == [1, 11]
+    assert (dt.date(2020, 4, 10), 101, 15, 11, 2) in rows_of(changes.read_summary(summary))
+
+    requests = frame(spark, KEY_REQUESTS, [(1, "rekey", 2, 3, 8, 9)])
+    referential.cascade_renumberings(warehouse, requests)
+    sales = warehouse.read(specs.TRANSACTIONS)
+    assert old_files < set(sales.inputFiles()) and sales.where("user_id = 3").count() == 3
+
+
 @pytest.fixture(scope="module")
 def sample_totals(sample_shop):
     """Name, row count and money total of the nine tables after loading the sample delivery."""

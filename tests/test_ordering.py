@@ -80,7 +80,8 @@ def test_numbers_and_previous_values_restart_per_group(spark):
 
 def test_slices_stay_small_when_keys_are_spread_unevenly(spark):
     uneven = F.when(F.col("id") < 3, F.col("id") * 2**61).otherwise(F.col("id"))
-    sliced = ordering._with_slices(spark.range(60_000).select(uneven.alias(ordering._KEY)))
+    keys = spark.range(60_000).select(uneven.alias(ordering._KEY))
+    sliced = ordering._with_slices(keys, ordering._draw_cuts(keys))
     assert max(count for _, count in sliced.groupBy(ordering._SLICE).count().collect()) < 60_000 / 8
 
 

@@ -3,9 +3,10 @@
 import inspect
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support import assert_matches_sql, final_plan
-from tillstar.queries import all_queries
+from tillstar.queries import all_queries, jobs, requests
 from tillstar.session import for_each
 
 QUERIES = {
@@ -13,10 +14,25 @@ QUERIES = {
     for name, query in all_queries().items()
 }
 WITH_SQL = [query for query, sql in QUERIES.items() if sql]
-WITHOUT_SQL = [query for query, sql in QUERIES.items() if not sql]
+# The alerts of an empty run have a test of their own.
+WITHOUT_SQL = [q for q, sql in QUERIES.items() if not sql and q is not jobs.daily_run_alerts]
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
+@pytest.fixture(autouse=True)
+def only_scalable_plans_are_written(monkeypatch):
+    """Jobs, merges and streams do their real work in the plans that they store."""
+    plans, start_writing = [], DataFrameWriter.__init__
+
+    def note_plan(writer, rows):
+        plans.append(rows._jdf.queryExecution().sparkPlan().toString())
+        start_writing(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", note_plan)
+    yield
+    assert not [step for step in UNSCALABLE_STEPS for plan in plans if step in plan]
+
+
 @pytest.mark.parametrize("query", WITH_SQL)
 def test_query_matches_its_sql(spark, query, sample_shop, odd_shop, empty_shop):
     def computed(data_dir):
@@ -32,3 +48,13 @@ def test_query_matches_its_sql(spark, query, sample_shop, odd_shop, empty_shop):
 @pytest.mark.parametrize("query", WITHOUT_SQL)
 def test_query_without_sql_copes_with_empty_tables(spark, empty_shop, query):
     assert query(spark, empty_shop).collect() == []
+
+
+@pytest.mark.parametrize("query", [q for q in QUERIES if inspect.getmodule(q) is requests])
+def test_a_bad_request_is_refused_without_touching_spark(query):
+    bad_values = {"limit": 0, "date": "2023-02-29"}
+    names = bad_values.keys() & inspect.signature(query).parameters.keys()
+    assert names
+    for name in names:
+        with pytest.raises(ValueError, match=name):
+            query(None, None, **{name: bad_values[name]})

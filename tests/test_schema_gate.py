@@ -44,7 +44,7 @@ def test_every_kind_of_change_is_reported_and_blocks_the_load(spark, people, tmp
         },
     }
     assert (tmp_path / "baselines/people.schema.json").read_bytes() == baseline
-    with pytest.raises(SchemaDrift, match="people added_columns"):
+    with pytest.raises(SchemaDrift, match="people_added"):
         result.raise_on_drift()
 
 

@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import frame, rows_of
+from tillstar.operators.pruning import near_keys
 from tillstar.sources.lookup import LookupStore
 from tillstar.sources.scratch import CHECKPOINT_SETTING, materialize, materialized, scratch_path
 from tillstar.sources.table import StoredTable
@@ -66,6 +67,29 @@ def test_a_merge_rewrites_only_the_files_that_hold_its_keys(spark, table):
     assert len(unused) == 2
 
 
+@pytest.mark.parametrize("is_new", [True, False])
+def test_a_repeated_key_is_reduced_by_its_order_or_refused(spark, table, tmp_path, is_new):
+    target = StoredTable(spark, str(tmp_path / "new")) if is_new else table
+    source = frame(spark, f"{COLUMNS}, line int", [(1, "x", 1), (1, None, 9), (2, "y", 3)], 2)
+    with pytest.raises(ValueError, match="'id': 1.* is repeated"):
+        target.upsert(source, ["id"])
+    target.upsert(source, ["id"], order="line").publish()
+    assert rows_of(target.read().select("id", "name")) == [(1, None), (2, "y")]
+
+
+def test_the_latest_version_is_found_at_every_count(table):
+    for version in range(2, 10):
+        table.append(table.read().limit(0)).publish()
+        assert table.version() == version
+
+
+def test_keys_far_apart_do_not_bring_in_the_rows_between(spark):
+    keys = frame(spark, "id bigint", [(-5,), (9000,), (9002,), (None,)])
+    rows = spark.range(-100, 10_000).union(keys.where("id IS NULL"))
+    assert rows_of(rows.where(near_keys(keys))) == [(None,), (-5,), (9000,), (9001,), (9002,)]
+    assert rows.where(near_keys(keys.limit(0))).isEmpty()
+
+
 def test_rows_of_another_type_are_refused(spark, table):
     with pytest.raises(ValueError, match="expected"):
         table.append(frame(spark, "id int, name string", [(3, "c")]))

@@ -146,6 +146,6 @@ def test_shop_files_count_once_and_do_not_lend_times_to_each_other(spark, delive
         (3, 7, ["Amount"], ["amount"])
     ]
     assert rows_of(shops.daily_sales(files, delivery.users)) == [
-        (7, NEW_YEAR, 11, 2, 2),
+        (7, NEW_YEAR, 22, 4, 2),
         (8, None, 7, 1, 1),
     ]

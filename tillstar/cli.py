@@ -46,7 +46,6 @@ def _daily(spark: SparkSession, arguments: Namespace) -> int:
         arguments.input,
         arguments.processed,
         _open_warehouse(spark, arguments.warehouse),
-        line_breaks_in_values=not arguments.single_line_records,
         retry_delay_seconds=arguments.retry_delay,
     )
     report = run.run()
@@ -110,11 +109,6 @@ def _add_jobs(command: Callable[[str, str, Handler], ArgumentParser]) -> None:
     daily.add_argument("--processed", required=True, help="folder for the processed datasets")
     daily.add_argument("--warehouse", required=True, help="a folder, or a JDBC URL")
     daily.add_argument("--retry-delay", type=float, default=60, help="seconds between attempts")
-    daily.add_argument(
-        "--single-line-records",
-        action="store_true",
-        help="promise that no value holds a line break, so that tasks can share one large file",
-    )
 
     move_in = command("restore", "start a warehouse from an exported operational store", _restore)
     move_in.add_argument("--data", required=True, help="folder of the three oltp_ Parquet tables")

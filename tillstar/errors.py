@@ -1,5 +1,7 @@
 """Errors that callers are expected to tell apart."""
 
+from collections.abc import Mapping, Sequence
+
 
 class DeliveryRefused(Exception):
     """The delivered data is at fault, so trying again cannot help."""
@@ -10,7 +12,14 @@ class UnreadableDelivery(DeliveryRefused):
 
 
 class SchemaDrift(DeliveryRefused):
-    """A cleaned dataset no longer matches its baseline."""
+    """A cleaned dataset no longer matches its baseline.
+
+    ``changes`` has four lists per drifted dataset, under names such as "users_added".
+    """
+
+    def __init__(self, changes: Mapping[str, Sequence[str]]):
+        super().__init__("; ".join(f"{name}: {own}" for name, own in changes.items() if own))
+        self.changes = changes
 
 
 class RuleViolation(DeliveryRefused):

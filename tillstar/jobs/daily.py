@@ -8,8 +8,8 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from typing import Any
 
-from tillstar.errors import DeliveryRefused
-from tillstar.jobs import transform
+from tillstar.errors import DeliveryRefused, SchemaDrift
+from tillstar.jobs import alerts, transform
 from tillstar.jobs.journal import Journal
 from tillstar.jobs.schema_gate import check_schemas
 from tillstar.plans.summaries import Processed, load_audit
@@ -21,13 +21,6 @@ log = logging.getLogger(__name__)
 
 MAX_RETRIES = 2
 
-Alert = Callable[[int, str, Mapping[str, Any]], None]
-
-
-def log_alert(level: int, title: str, details: Mapping[str, Any]) -> None:
-    """The default alert channel. Pass a function like this one to reach a chat or a pager."""
-    log.log(level, "%s: %s", title, details)
-
 
 @dataclass
 class RunReport:
@@ -49,14 +42,16 @@ class DailyRun:
     records under ``runs``. A stage that fails for any reason but the data is tried twice more.
     Running again over the same inputs resumes an unfinished run at the stage that failed. Loading
     is idempotent, so it does not matter where in the load the run stopped.
+
+    ``alert`` receives the row counts of a finished run, or the stage at which one stopped, and with
+    drift the changes. Each alert is sent once, however often a stage was tried.
     """
 
     input_root: str
     processed_root: str
     warehouse: Warehouse | DatabaseWarehouse
-    line_breaks_in_values: bool = True
     retry_delay_seconds: float = 60
-    alert: Alert = log_alert
+    alert: alerts.Receiver = alerts.log_alert
     before_publish: BeforePublish | None = None
 
     def run(self) -> RunReport:
@@ -83,17 +78,14 @@ class DailyRun:
             report.failed_stage = None
         except Exception as error:
             report.error = error
-            details = {"run": journal.run, "stage": report.failed_stage, "error": repr(error)}
-            self.alert(logging.ERROR, "Daily run failed", details)
+            log.error("run %d stopped at its %s: %r", journal.run, report.failed_stage, error)
+            if isinstance(error, SchemaDrift):
+                alerts.send(self.alert, alerts.of_drift(error.changes))
+            alerts.send(self.alert, alerts.of_failure(report.failed_stage))
         return report
 
     def _transform(self) -> dict[str, str]:
-        return transform.transform(
-            self.warehouse.spark,
-            self.input_root,
-            self.processed_root,
-            line_breaks_in_values=self.line_breaks_in_values,
-        )
+        return transform.transform(self.warehouse.spark, self.input_root, self.processed_root)
 
     def _gate(self, processed: Processed, report: RunReport) -> str:
         gate = check_schemas(
@@ -112,10 +104,7 @@ class DailyRun:
 
     def _audit(self, processed: Processed) -> dict[str, Any]:
         audit = load_audit(processed).first().asDict()
-        if audit["zero_rows"]:
-            self.alert(logging.WARNING, "Daily run loaded no rows", audit)
-        else:
-            self.alert(logging.INFO, "Daily run finished", audit)
+        alerts.send(self.alert, alerts.of_load(audit))
         return audit
 
     def _with_retries(self, stage: str, work: Callable[[], Any]) -> Any:

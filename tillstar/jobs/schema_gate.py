@@ -7,7 +7,7 @@ change, edit the baseline or take it away.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -25,9 +25,10 @@ _BASELINE_COLUMNS = "name string, type string, nullable boolean"
 
 @dataclass(frozen=True)
 class GateResult:
-    """Each dataset's report, as it is written to JSON."""
+    """Each dataset's report as it is written to JSON, and any ``changes`` in words."""
 
     reports: Mapping[str, Mapping[str, Any]]
+    changes: Mapping[str, Sequence[str]]
 
     @property
     def status(self) -> str:
@@ -44,14 +45,7 @@ class GateResult:
     def raise_on_drift(self) -> None:
         """Raise ``SchemaDrift``, listing the changes, unless the load is allowed."""
         if not self.load_allowed:
-            raise SchemaDrift(
-                "; ".join(
-                    f"{dataset} {changes}: {report['drift'][changes]}"
-                    for dataset, report in self.reports.items()
-                    for changes in profiles.CHANGE_LISTS
-                    if report["drift"][changes]
-                )
-            )
+            raise SchemaDrift(self.changes)
 
 
 def check_schemas(
@@ -71,15 +65,17 @@ def check_schemas(
     baselines = union_all(_read_baseline(folder, name) for name in datasets)
     current = literal_rows(spark, columns, f"dataset string, {_BASELINE_COLUMNS}")
     comparison = profiles.compare(profiles.in_spark_terms(baselines), current, ["dataset"])
-    found = profiles.reports(comparison, ["dataset"], F.col("dataset").isin(new)).collect()
+    found = profiles.reports(comparison, ["dataset"], F.col("dataset").isin(new))
 
     reports = {
         row.dataset: {"status": row.status, "drift": row.drift.asDict(True)}
-        for row in sorted(found)
+        for row in sorted(found.collect())
     }
     for name, report in reports.items():
         folder.write_json(f"reports/{name}.report.json", report)
-    return GateResult(reports)
+    has_drift = any(report["drift"]["drift_detected"] for report in reports.values())
+    listed = sorted(profiles.highlights(found, ["dataset"]).collect()) if has_drift else []
+    return GateResult(reports, {f"{dataset}_{kind}": own for dataset, kind, own in listed})
 
 
 def _baseline_file(dataset: str) -> str:

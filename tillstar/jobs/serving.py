@@ -16,29 +16,46 @@ from tillstar.warehouse.store import Warehouse
 
 
 class SalesSource(ABC):
-    """Something that answers requests. ``name`` tells which kind it is."""
+    """Something that answers requests, and refuses bad ones before it reads anything."""
 
     name: str
 
     def sales_on_date(self, date: str) -> DataFrame:
         """Revenue, transactions and active users on one date; no row if nothing was sold."""
+        requests.parse_date(date)
         return requests.sales_on_date(self._daily_sales(), date)
 
+    def sales_by_date(self) -> DataFrame:
+        """The same for every date with sales."""
+        return requests.sales_by_date(self._daily_sales())
+
     def sales_trend(self, date: str, limit: int = 365) -> DataFrame:
         """The same for the latest sales days up to a date."""
+        requests.parse_date(date)
+        requests.check_limit(limit, requests.MAX_TREND_DAYS)
         return requests.sales_trend(self._daily_sales(), date, limit)
 
     def dashboard(self, date: str) -> DataFrame:
         """One date's totals beside the five best sellers of all time."""
         return requests.dashboard(self.sales_on_date(date), self.top_books())
 
-    @abstractmethod
     def top_books(self, limit: int = 5) -> DataFrame:
         """The books with the highest revenue."""
+        requests.check_limit(limit, requests.MAX_TOP_BOOKS)
+        return self._top_books(limit)
 
-    @abstractmethod
     def purchases(self, user_id: int | None = None, limit: int = 100) -> DataFrame:
         """The latest purchases of one user, or of each."""
+        requests.check_limit(limit, requests.MAX_PURCHASES)
+        return self._purchases(user_id, limit)
+
+    @abstractmethod
+    def _top_books(self, limit: int) -> DataFrame:
+        """``top_books`` for a limit that is known to be good."""
+
+    @abstractmethod
+    def _purchases(self, user_id: int | None, limit: int) -> DataFrame:
+        """``purchases`` for a limit that is known to be good."""
 
     @abstractmethod
     def _daily_sales(self) -> DataFrame:
@@ -51,19 +68,25 @@ class WarehouseSource(SalesSource):
     name = "warehouse"
 
     def __init__(self, warehouse: Warehouse | DatabaseWarehouse):
-        self._read = warehouse.read
+        self._warehouse = warehouse
 
-    def top_books(self, limit: int = 5) -> DataFrame:
-        return requests.top_books(
-            self._read(specs.FACT_BOOK_SALES), self._read(specs.DIM_BOOK), limit
-        )
+    def purchase_totals(self) -> DataFrame:
+        """Each buyer's number of purchases, their value, and the last one."""
+        return requests.purchase_totals(*self._star())
 
-    def purchases(self, user_id: int | None = None, limit: int = 100) -> DataFrame:
-        star = (specs.FACT_TRANSACTIONS, specs.DIM_USER, specs.DIM_BOOK, specs.DIM_DATE)
-        return requests.purchases_from_star(*map(self._read, star), limit, user_id)
+    def _top_books(self, limit: int) -> DataFrame:
+        tables = self._warehouse.read_together(specs.FACT_BOOK_SALES, specs.DIM_BOOK)
+        return requests.top_books(*tables, limit)
+
+    def _purchases(self, user_id: int | None, limit: int) -> DataFrame:
+        return requests.purchases_from_star(*self._star(), limit, user_id)
 
     def _daily_sales(self) -> DataFrame:
-        return self._read(specs.FACT_DAILY_SALES)
+        return self._warehouse.read(specs.FACT_DAILY_SALES)
+
+    def _star(self) -> list[DataFrame]:
+        dimensions = (specs.DIM_USER, specs.DIM_BOOK, specs.DIM_DATE)
+        return self._warehouse.read_together(specs.FACT_TRANSACTIONS, *dimensions)
 
 
 class FileSource(SalesSource):
@@ -75,10 +98,10 @@ class FileSource(SalesSource):
         self._spark = spark
         self._paths = processed_paths(processed_root)
 
-    def top_books(self, limit: int = 5) -> DataFrame:
+    def _top_books(self, limit: int) -> DataFrame:
         return requests.top_books(self._read("book_sales"), None, limit)
 
-    def purchases(self, user_id: int | None = None, limit: int = 100) -> DataFrame:
+    def _purchases(self, user_id: int | None, limit: int) -> DataFrame:
         return requests.recent_purchases(self._read("transactions"), limit, user_id)
 
     def _daily_sales(self) -> DataFrame:

@@ -59,14 +59,12 @@ DATASET_NAMES = {
 }
 
 
-def transform(
-    spark: SparkSession, input_root: str, processed_root: str, *, line_breaks_in_values: bool = True
-) -> dict[str, str]:
+def transform(spark: SparkSession, input_root: str, processed_root: str) -> dict[str, str]:
     """Clean and summarise the delivery under ``input_root``, and return each dataset's path.
 
     An unreadable date, number or id raises ``UnreadableDelivery`` before anything is written.
     """
-    delivery = read_delivery(spark, input_root, line_breaks_in_values=line_breaks_in_values)
+    delivery = read_delivery(spark, input_root)
     _refuse_unreadable_values(delivery)
     write_processed(delivery, processed_root)
     return processed_paths(processed_root)
@@ -91,15 +89,13 @@ def fingerprint(spark: SparkSession, root: str) -> str:
     return str(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
 
 
-def read_delivery(
-    spark: SparkSession, root: str, *, line_breaks_in_values: bool = True
-) -> Delivery:
+def read_delivery(spark: SparkSession, root: str) -> Delivery:
     """Read the three inputs by their header names, keeping the order of their records."""
     paths = find_inputs(spark, root)
 
     def read(name: str) -> DataFrame:
         types = INPUT_TYPES[name]
-        rows = read_csv(spark, paths[name], types, line_breaks_in_values=line_breaks_in_values)
+        rows = read_csv(spark, paths[name], types)
         for column in ESSENTIAL_COLUMNS[name]:
             if (column, types[column]) not in rows.dtypes:
                 raise UnreadableDelivery(f"{name} needs a column {column} of type {types[column]}")

@@ -27,3 +27,10 @@ def keep_last_or_unkeyed(rows: DataFrame, key: str, order: str) -> DataFrame:
     """Like ``keep_last``, but every row with a null key stays. ``order`` must be unique."""
     own_key = rows.withColumn("_unkeyed", F.when(F.col(key).isNull(), F.col(order)))
     return keep_last(own_key, [key, "_unkeyed"], order).drop("_unkeyed")
+
+
+def require_unique(rows: DataFrame, keys: Sequence[str]) -> None:
+    """Raise ``ValueError``, naming one such key, if any key has several rows."""
+    counted = rows.groupBy(F.struct(*keys).alias("key")).count()
+    if repeated := counted.where(F.col("count") > 1).first():
+        raise ValueError(f"the key {repeated.key.asDict()} is repeated; name a column to order by")

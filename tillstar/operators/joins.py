@@ -38,7 +38,7 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def union_labelled(label: str, parts: Mapping[str, DataFrame]) -> DataFrame:
+def union_labelled(label: str, parts: Mapping[str | int, DataFrame]) -> DataFrame:
     """The same, with a first column of the given name that holds each part's key."""
     return union_all(rows.select(F.lit(key).alias(label), "*") for key, rows in parts.items())
 

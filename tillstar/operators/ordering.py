@@ -105,17 +105,22 @@ def _scan(
     parts = [F.col(part) if isinstance(part, str) else part for part in (*within, *order)]
     fields = [part.alias(f"part{index}") for index, part in enumerate(parts)]
     key = F.struct(*fields) if len(parts) > 1 else parts[0]
-    sliced = _with_slices(rows.withColumns({_KEY: key, **values}))
+    keyed = rows.withColumns({_KEY: key, **values})
+    cuts = _draw_cuts(keyed.select(_KEY))
+    sliced = _with_slices(keyed, cuts)
 
     in_slice = Window.partitionBy(_SLICE, *within).orderBy(*order)
+    local = sliced.withColumns({name: fold.within_slice(F.col(name), in_slice) for name in values})
+    if not cuts:
+        return local.drop(_KEY, _SLICE)
+
     carried = _carried_values(sliced, list(values), fold, within)
     carried = carried.toDF(*[_CARRIED + name for name in carried.columns])
     # With plain equality on the slice, Spark drops this join from plans that ignore the values.
     same_place = [F.col(_SLICE) == F.col(_CARRIED + _SLICE)]
     same_place += [F.col(name).eqNullSafe(F.col(_CARRIED + name)) for name in within]
     return (
-        sliced.withColumns({name: fold.within_slice(F.col(name), in_slice) for name in values})
-        .join(F.broadcast(carried), same_place, "left")
+        local.join(F.broadcast(carried), same_place, "left")
         .withColumns({name: fold.combine(F.col(name), F.col(_CARRIED + name)) for name in values})
         .drop(_KEY, _SLICE, *carried.columns)
     )
@@ -136,10 +141,9 @@ def _carried_values(
     )
 
 
-def _with_slices(keyed: DataFrame) -> DataFrame:
+def _with_slices(keyed: DataFrame, cuts: Sequence[str]) -> DataFrame:
     """Add the number of cuts below each key, by a binary search that stays in generated code."""
     keys = keyed.select(_KEY)
-    cuts = _draw_cuts(keys)
     sliced = keyed.withColumn(_SLICE, F.lit(0))
     for level in reversed(range(len(cuts).bit_length())):
         stride = 2**level

@@ -99,11 +99,21 @@ def clean_transactions(
     Times are filled first, so a row that is then dropped still lends its time. Refunds are dropped
     and not netted, books are not looked up, and repeated transaction ids stay.
     """
-    typed = fill_timestamps(raw_transactions.withColumns(transaction_ids()), within=within)
+    return _of_known_users(paid_sales(raw_transactions, within), users)
+
+
+def paid_sales(raw_transactions: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """The same for all users, for plans that join them anyway."""
+    typed = raw_transactions.withColumns(transaction_ids())
+    return fill_timestamps(typed, within=within).where(_is_paid_sale())
+
+
+def _is_paid_sale() -> Column:
     amount = F.col("amount")
-    sales = typed.where(
-        is_finite(amount) & (amount > ZERO_TOLERANCE) & (F.col("book_id") != NO_BOOK)
-    )
+    return is_finite(amount) & (amount > ZERO_TOLERANCE) & (F.col("book_id") != NO_BOOK)
+
+
+def _of_known_users(sales: DataFrame, users: DataFrame) -> DataFrame:
     known_users = users.select(F.col("id").alias("user_id")).distinct()
     return join_grouped(sales, known_users, "user_id", "left_semi").to(sales.schema)
 
@@ -142,6 +152,12 @@ class Delivery:
         """The cleaned transactions."""
         return clean_transactions(self.raw_transactions, self.users)
 
+    @property
+    def untimed_sales(self) -> DataFrame:
+        """The same rows without their times, which are most of the cost of cleaning."""
+        typed = self.raw_transactions.drop("timestamp").withColumns(transaction_ids())
+        return _of_known_users(typed.where(_is_paid_sale()), self.users)
+
     def cleaned(self) -> dict[str, DataFrame]:
         """The three cleaned datasets by name."""
         return {"users": self.users, "books": self.books, "transactions": self.transactions}

@@ -30,6 +30,17 @@ def unreadable_transaction_values(raw_transactions: DataFrame) -> DataFrame:
     return offending_cells(raw_transactions, ["line_no"], tests, "string")
 
 
+def without_unreadable_rows(delivery: cleaning.Delivery) -> cleaning.Delivery:
+    """The delivery as its sender would resend it after taking out every row with such a value."""
+    finders = {"users": unreadable_user_values, "transactions": unreadable_transaction_values}
+
+    def read(name: str) -> DataFrame:
+        rows = delivery.raw(name)
+        return rows.join(finders[name](rows), "line_no", "left_anti") if name in finders else rows
+
+    return cleaning.Delivery(read)
+
+
 def rejected_users(raw_users: DataFrame) -> DataFrame:
     """Every user row that cleaning drops, with the first ``reason`` that applies."""
     unreadable = cleaning.unreadable(cleaning.user_values())

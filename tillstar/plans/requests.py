@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.calendar import midnight_text, time_text
+from tillstar.functions.money import exact_sum
 from tillstar.operators.ranking import top_k, top_k_per_group
 from tillstar.plans.summaries import bestseller_order
 
@@ -24,7 +25,8 @@ def parse_date(text: str) -> datetime.date:
         raise ValueError(f"{text!r} is not a real date written yyyy-mm-dd") from error
 
 
-def _check_limit(limit: int, maximum: int) -> None:
+def check_limit(limit: int, maximum: int) -> None:
+    """Refuse a request's limit unless it is a whole number from 1 to the maximum."""
     if isinstance(limit, bool) or not isinstance(limit, int) or not 1 <= limit <= maximum:
         raise ValueError(f"the limit must be a whole number from 1 to {maximum}, not {limit!r}")
 
@@ -35,7 +37,12 @@ def _as_double(name: str) -> Column:
 
 def sales_on_date(daily_sales: DataFrame, date: str) -> DataFrame:
     """The daily summary's row for one date, or no row if nothing was sold on it."""
-    return daily_sales.where(F.col("date") == parse_date(date)).select(
+    return sales_by_date(daily_sales.where(F.col("date") == parse_date(date)))
+
+
+def sales_by_date(daily_sales: DataFrame) -> DataFrame:
+    """The answer of ``sales_on_date`` for every date with sales."""
+    return daily_sales.where(F.col("date").isNotNull()).select(
         "date_key",
         F.col("date").cast("string"),
         _as_double("revenue"),
@@ -46,7 +53,7 @@ def sales_on_date(daily_sales: DataFrame, date: str) -> DataFrame:
 
 def sales_trend(daily_sales: DataFrame, date: str, limit: int = 365) -> DataFrame:
     """The daily summary's latest ``limit`` sales days up to a date, newest first."""
-    _check_limit(limit, MAX_TREND_DAYS)
+    check_limit(limit, MAX_TREND_DAYS)
     days = daily_sales.where(F.col("date") <= parse_date(date)).orderBy(F.desc("date")).limit(limit)
     return days.select(
         "date_key", "date", _as_double("revenue"), "num_transactions", "active_users"
@@ -55,7 +62,7 @@ def sales_trend(daily_sales: DataFrame, date: str, limit: int = 365) -> DataFram
 
 def top_books(book_sales: DataFrame, catalogue: DataFrame | None, limit: int = 5) -> DataFrame:
     """The book summary's best sellers by ``rank``; given a catalogue, only the books in it."""
-    _check_limit(limit, MAX_TOP_BOOKS)
+    check_limit(limit, MAX_TOP_BOOKS)
     if catalogue is not None:
         book_sales = book_sales.join(catalogue.select("book_id").distinct(), "book_id", "left_semi")
     ranked = top_k(book_sales, bestseller_order(), limit)
@@ -92,7 +99,7 @@ def purchases_from_star(
     The star knows only the day, so every time is midnight. The limit applies before the joins,
     which the walk-in counter therefore enters with no more rows than anyone else.
     """
-    _check_limit(limit, MAX_PURCHASES)
+    check_limit(limit, MAX_PURCHASES)
     users = users.select("user_sk", "user_id")
     if user_id is not None:
         users = users.where(F.col("user_id") == user_id)
@@ -107,11 +114,31 @@ def purchases_from_star(
     return _purchases(decoded, midnight_text(F.col("date")))
 
 
+def purchase_totals(
+    fact: DataFrame, users: DataFrame, books: DataFrame, dates: DataFrame
+) -> DataFrame:
+    """Per buyer in the star: how much they bought, and the purchase with the highest id."""
+    totals = fact.groupBy("user_sk").agg(
+        F.count("*").alias("num_purchases"),
+        exact_sum(F.col("amount")).alias("revenue"),
+        F.max("transaction_id").alias("last_transaction_id"),
+        *[F.max_by(key, "transaction_id").alias(key) for key in ("book_sk", "date_sk")],
+    )
+    decoded = (
+        totals.join(users.select("user_sk", "user_id"), "user_sk")
+        .join(books.select("book_sk", F.col("book_id").alias("last_book_id")), "book_sk")
+        .join(dates.select("date_sk", F.col("date").alias("last_date")), "date_sk")
+    )
+    return decoded.select(
+        "user_id", "num_purchases", "revenue", "last_transaction_id", "last_book_id", "last_date"
+    )
+
+
 def recent_purchases(
     transactions: DataFrame, limit: int = 100, user_id: int | None = None
 ) -> DataFrame:
     """Each user's, or one user's, newest cleaned transactions; undated ones come first."""
-    _check_limit(limit, MAX_PURCHASES)
+    check_limit(limit, MAX_PURCHASES)
     if user_id is not None:
         transactions = transactions.where(F.col("user_id") == user_id)
     order = [

@@ -16,9 +16,9 @@ from tillstar.functions.calendar import calendar_parts, date_key
 from tillstar.functions.money import to_cents
 from tillstar.operators.dedupe import keep_last
 from tillstar.operators.ordering import number_rows
-from tillstar.plans.cleaning import Delivery
+from tillstar.plans.cleaning import Delivery, paid_sales
 from tillstar.plans.summaries import sales_date
-from tillstar.session import for_each, side_by_side
+from tillstar.session import side_by_side
 from tillstar.sources.scratch import materialize
 
 
@@ -31,21 +31,15 @@ class Star:
     books: DataFrame
 
     @classmethod
-    def planned(cls, delivery: Delivery) -> Star:
-        """The cleaned transactions and two keyed dimensions, for a plan that reads each once."""
+    def of(cls, delivery: Delivery) -> Star:
+        """The cleaned transactions and two keyed dimensions, computed once for repeated reads."""
         parts = {
-            "transactions": lambda: delivery.transactions,
-            "users": lambda: dim_user(delivery.users),
-            "books": lambda: dim_book(delivery.books),
+            "transactions": lambda: materialize(delivery.transactions),
+            "users": lambda: materialize(dim_user(delivery.users)),
+            "books": lambda: materialize(dim_book(delivery.books)),
         }
         return cls(**side_by_side(delivery.users.sparkSession, parts))
 
-    @classmethod
-    def of(cls, delivery: Delivery) -> Star:
-        """The same, computed now, for plans that read them several times."""
-        parts, spark = vars(cls.planned(delivery)), delivery.users.sparkSession
-        return cls(**for_each(spark, parts, lambda name: materialize(parts[name])))
-
     @property
     def dates(self) -> DataFrame:
         """The date dimension."""
@@ -95,6 +89,20 @@ def fact_transactions(transactions: DataFrame, users: DataFrame, books: DataFram
     return fact.withColumn("amount", to_cents(F.col("amount").cast("double")))
 
 
+def fact_of(delivery: Delivery) -> DataFrame:
+    """A delivery's fact alone, from only the dimensions' keys. Those also drop unknown users."""
+
+    def keys(ids: DataFrame, natural: str, surrogate: str) -> DataFrame:
+        return number_rows(materialize(ids.toDF(natural).dropna().distinct()), [natural], surrogate)
+
+    parts = {
+        "transactions": lambda: paid_sales(delivery.raw_transactions),
+        "users": lambda: keys(delivery.users.select("id"), "user_id", "user_sk"),
+        "books": lambda: keys(delivery.books.select("book_id"), "book_id", "book_sk"),
+    }
+    return fact_transactions(**side_by_side(delivery.books.sparkSession, parts))
+
+
 def _dimension(rows: DataFrame, surrogate: str, natural: str, attributes: list[str]) -> DataFrame:
     absent = {name: F.lit(None).cast("string") for name in attributes if name not in rows.columns}
     members = _last_versions(rows.withColumns(absent), natural, attributes)

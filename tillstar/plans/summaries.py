@@ -78,10 +78,10 @@ def book_sales(transactions: DataFrame) -> DataFrame:
     return transactions.groupBy("book_id").agg(*sales_totals()).orderBy(*bestseller_order())
 
 
-def daily_book_sales(transactions: DataFrame) -> DataFrame:
-    """Revenue, sales and buyers per date and book, of the sales that have a time and an amount."""
+def daily_book_sales(transactions: DataFrame, *more: Column) -> DataFrame:
+    """Revenue, sales, buyers and ``more`` per date and book, of timed sales with an amount."""
     complete = transactions.dropna(subset=["timestamp", "amount"])
-    return complete.groupBy(sales_date(), "book_id").agg(*sales_totals())
+    return complete.groupBy(sales_date(), "book_id").agg(*sales_totals(), *more)
 
 
 def load_audit(processed: Processed) -> DataFrame:

@@ -118,16 +118,14 @@ FROM next_transactions WHERE amount < 0"""
 def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions that would refer to no user or no book once the delivery is merged."""
     delivered = operational_sources(next_delivery(spark, data_dir))
-    source = rules.merge_source(delivered[TRANSACTIONS], TRANSACTIONS)
-    sales = materialize(
-        merge.upsert(stored(spark, data_dir, TRANSACTIONS), source, [TRANSACTIONS.key])
-    )
+    source = materialize(rules.merge_source(delivered[TRANSACTIONS], TRANSACTIONS))
+    history = stored(spark, data_dir, TRANSACTIONS)
 
     def orphans(column: str) -> DataFrame:
         parent = TRANSACTIONS.parents[column]
         keys = stored(spark, data_dir, parent).select(parent.key)
         keys = keys.union(delivered[parent].select(parent.key).distinct())
-        return constraints.orphans(sales, column, keys).select(
+        return rules.orphans_after_merge(history, source, TRANSACTIONS.key, column, keys).select(
             "transaction_id", F.lit(column).alias("column_name"), F.col(column).alias("missing_id")
         )
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import dataclasses
+import datetime
 import logging
 from collections.abc import Iterator, Mapping
 from typing import Any
@@ -12,10 +13,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.errors import DeliveryRefused, SchemaDrift, UnreadableDelivery
+from tillstar.functions.calendar import local_time
 from tillstar.jobs import transform
 from tillstar.jobs.daily import DailyRun, RunReport
 from tillstar.jobs.schema_gate import GateResult, check_schemas
-from tillstar.plans.cleaning import Delivery
+from tillstar.jobs.serving import WarehouseSource
+from tillstar.operators.joins import union_labelled
+from tillstar.plans.cleaning import Delivery, own_time
+from tillstar.plans.quality import without_unreadable_rows
 from tillstar.plans.summaries import Processed
 from tillstar.queries import cleaning, merges, star
 from tillstar.queries.drift import SCHEMA_PROFILE_SQL, profile_sql
@@ -26,8 +31,14 @@ from tillstar.session import side_by_side
 from tillstar.sources.literal import literal_rows
 from tillstar.sources.scratch import materialize, scratch_path
 from tillstar.warehouse.changes import restore
-from tillstar.warehouse.load import LoadResult, load_warehouse, refresh_star
-from tillstar.warehouse.specs import ANALYTIC, OPERATIONAL, TRANSACTIONS, TableSpec
+from tillstar.warehouse.load import BeforePublish, LoadResult, load_warehouse, refresh_star
+from tillstar.warehouse.specs import (
+    ANALYTIC,
+    FACT_TRANSACTIONS,
+    OPERATIONAL,
+    TRANSACTIONS,
+    TableSpec,
+)
 from tillstar.warehouse.store import Warehouse, control_totals
 
 log = logging.getLogger(__name__)
@@ -37,8 +48,16 @@ class _Interruption(BaseException):
     """Ends a run as a kill would: it passes every retry and handler, and nothing is tidied up."""
 
 
-def _csv_inputs(spark: SparkSession, data_dir: str) -> str:
-    return transform.export_delivery(full_delivery(spark, data_dir), scratch_path(spark, "input"))
+def _interrupt_before(stop_at: TableSpec) -> BeforePublish:
+    def interrupt(spec: TableSpec) -> None:
+        if spec is stop_at:
+            raise _Interruption
+
+    return interrupt
+
+
+def _csv_inputs(delivery: Delivery) -> str:
+    return transform.export_delivery(delivery, scratch_path(delivery.books.sparkSession, "input"))
 
 
 def _status(statuses: Mapping[str, str]) -> Column:
@@ -61,9 +80,9 @@ def _load(warehouse: Warehouse, delivery: Delivery) -> LoadResult:
     return load_warehouse(warehouse, processed)
 
 
-def _daily_run(spark: SparkSession, data_dir: str) -> DailyRun:
+def _daily_run(spark: SparkSession, data_dir: str, delivery: Delivery | None = None) -> DailyRun:
     starting_points = {
-        "input_root": lambda: _csv_inputs(spark, data_dir),
+        "input_root": lambda: _csv_inputs(delivery or full_delivery(spark, data_dir)),
         "warehouse": lambda: working_warehouse(spark, data_dir).create(),
     }
     places = side_by_side(spark, starting_points)
@@ -80,11 +99,17 @@ def _finish(run: DailyRun) -> RunReport:
     return report
 
 
+def _outcome(run: DailyRun) -> DataFrame:
+    report = _finish(run)
+    totals = _stored_totals(run.warehouse, report.table_statuses)
+    return totals.withColumn("gate_status", F.lit(report.gate_status).cast("string"))
+
+
 def transform_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the three raw CSV inputs into five Parquet datasets, and measure each."""
     try:
         paths = transform.transform(
-            spark, _csv_inputs(spark, data_dir), scratch_path(spark, "processed")
+            spark, _csv_inputs(full_delivery(spark, data_dir)), scratch_path(spark, "processed")
         )
     except UnreadableDelivery as error:
         log.error("the transform wrote nothing: %s", error)
@@ -229,6 +254,39 @@ STAR_REFRESH_JOB_SQL = _control_totals_sql(
 )
 
 
+def purchases_during_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A drill: what each user has bought while a refresh of the star is stopped, and after it.
+
+    It stops with the new dimensions published and the old fact still in place.
+    """
+    warehouse, delivery = working_warehouse(spark, data_dir, ()), full_delivery(spark, data_dir)
+    refresh_star(warehouse, Processed.of(*(stored(spark, data_dir, spec) for spec in OPERATIONAL)))
+    newer = Processed.of(delivery.users, delivery.books, materialize(delivery.transactions))
+
+    def ask() -> DataFrame:
+        return WarehouseSource(Warehouse(spark, warehouse.location)).purchase_totals()
+
+    with contextlib.suppress(_Interruption):
+        refresh_star(warehouse, newer, _interrupt_before(FACT_TRANSACTIONS))
+    while_stopped = ask()
+    refresh_star(warehouse, newer)
+    return union_labelled("moment", {"stopped": while_stopped, "finished": ask()})
+
+
+PURCHASES_DURING_REFRESH_SQL = f"""
+SELECT moment, user_id, count(*) AS num_purchases, {exact_sum("amount")} AS revenue,
+  max(transaction_id) AS last_transaction_id, arg_max(book_id, transaction_id) AS last_book_id,
+  arg_max(date, transaction_id) AS last_date
+FROM (
+  SELECT 'stopped' AS moment, user_id, transaction_id, book_id, amount::DOUBLE AS amount,
+    "timestamp"::DATE AS date
+  FROM oltp_transactions SEMI JOIN oltp_users ON user_id = id SEMI JOIN oltp_books USING (book_id)
+  UNION ALL SELECT 'finished', user_id, transaction_id, book_id, amount, date
+  FROM ({star.FACT_TRANSACTIONS_SQL}) JOIN ({star.DIM_USER_SQL}) USING (user_sk)
+  JOIN ({star.DIM_BOOK_SQL}) USING (book_sk) JOIN ({star.DIM_DATE_SQL}) USING (date_sk))
+GROUP BY moment, user_id"""
+
+
 def _operational_totals_sql(users: str, books: str, sales: str) -> str:
     return _control_totals_sql(
         {
@@ -297,12 +355,7 @@ SELECT table_name, status, rows_before, rows_after FROM ({_LOAD_OUTCOME_SQL})"""
 
 def daily_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole daily run, from three dirty CSV inputs to nine warehouse tables."""
-    run = _daily_run(spark, data_dir)
-    report = _finish(run)
-    gate_status = F.lit(report.gate_status).cast("string")
-    return _stored_totals(run.warehouse, report.table_statuses).withColumn(
-        "gate_status", gate_status
-    )
+    return _outcome(_daily_run(spark, data_dir))
 
 
 _DAILY_OUTCOME_SQL = f"""
@@ -318,14 +371,9 @@ def daily_batch_restart(
     spark: SparkSession, data_dir: str, stop_at: TableSpec = TRANSACTIONS
 ) -> DataFrame:
     """A recovery drill: stop the run while a table is written but unpublished, then restart it."""
-
-    def interrupt(spec: TableSpec) -> None:
-        if spec is stop_at:
-            raise _Interruption
-
     run = _daily_run(spark, data_dir)
     with contextlib.suppress(_Interruption):
-        _finish(dataclasses.replace(run, before_publish=interrupt))
+        _finish(dataclasses.replace(run, before_publish=_interrupt_before(stop_at)))
     at_stop = _row_counts(run.warehouse, "rows_at_stop")
     _finish(run)
     return at_stop.join(run.warehouse.measure(), "table_name").drop("min_key", "max_key")
@@ -336,3 +384,75 @@ SELECT table_name,
   if(table_name IN ('oltp.users', 'oltp.books'), row_count, rows_before) AS rows_at_stop,
   row_count, money_total
 FROM ({_DAILY_OUTCOME_SQL})"""
+
+
+def daily_batch_second_day(
+    spark: SparkSession, data_dir: str, second_from: datetime.date = datetime.date(2025, 8, 1)
+) -> DataFrame:
+    """Two daily runs over the same places: the second passes the gate and changes a full warehouse.
+
+    Both deliver all users and books. The transactions are split at the first one from the date on.
+    """
+    full = full_delivery(spark, data_dir)
+    sales = full.raw_transactions
+    cut = sales.where(own_time() >= local_time(second_from)).agg(F.min("line_no")).first()[0]
+    is_later = F.lit(False) if cut is None else F.col("line_no") >= cut
+    first, second = (
+        Delivery({"users": full.raw_users, "books": full.books, "transactions": part}.get)
+        for part in (sales.where(~is_later), sales.where(is_later))
+    )
+    run = _daily_run(spark, data_dir, first)
+    next_run = dataclasses.replace(run, input_root=_csv_inputs(second))
+    return union_labelled("run", {1: _outcome(run), 2: _outcome(next_run)})
+
+
+def _after_first_day_sql(table: str, upserted: str) -> str:
+    is_loaded = f"(SELECT status = 'loaded' FROM first_day WHERE table_name = 'oltp.{table}')"
+    return f"""WITH raw_transactions AS (FROM earlier)
+FROM ({upserted}) WHERE {is_loaded} UNION ALL BY NAME FROM oltp_{table} WHERE NOT {is_loaded}"""
+
+
+_DAY_PROFILE_SQL = "(WITH raw_transactions AS (FROM {}) SELECT dataset, name, nullable FROM ({}))"
+DAILY_BATCH_SECOND_DAY_SQL = f"""
+WITH later AS (FROM raw_transactions WHERE line_no >= (
+  SELECT min(line_no) FROM ({cleaning.FILL_TIMESTAMPS_SQL}) WHERE "timestamp" >= '2025-08-01')),
+earlier AS (FROM raw_transactions ANTI JOIN later USING (line_no)),
+first_day AS MATERIALIZED (WITH raw_transactions AS (FROM earlier) FROM ({DAILY_BATCH_JOB_SQL})),
+kept_users AS MATERIALIZED ({_after_first_day_sql("users", merges.UPSERT_USERS_SQL)}),
+kept_books AS MATERIALIZED ({_after_first_day_sql("books", merges.UPSERT_BOOKS_SQL)}),
+kept_sales AS MATERIALIZED ({_after_first_day_sql("transactions", merges.UPSERT_TRANSACTIONS_SQL)}),
+ungated AS MATERIALIZED (
+  WITH raw_transactions AS (FROM later), oltp_users AS (FROM kept_users),
+    oltp_books AS (FROM kept_books), oltp_transactions AS (FROM kept_sales)
+  FROM ({DAILY_BATCH_JOB_SQL})),
+drift AS ({_DAY_PROFILE_SQL.format("earlier", SCHEMA_PROFILE_SQL)}
+  EXCEPT {_DAY_PROFILE_SQL.format("later", SCHEMA_PROFILE_SQL)})
+SELECT 1 AS run, * FROM first_day
+UNION ALL
+SELECT 2, table_name, if(gate <> 'drift_detected', tried.status, 'skipped') AS outcome,
+  if(outcome = 'loaded', tried.row_count, was.row_count),
+  if(outcome = 'loaded', tried.money_total, was.money_total), gate
+FROM (
+  SELECT table_name, tried, was,
+    CASE WHEN tried.gate_status IS NULL OR was.gate_status IS NULL THEN tried.gate_status
+      WHEN EXISTS (FROM drift) THEN 'drift_detected' ELSE 'no_drift' END AS gate
+  FROM ungated tried JOIN first_day was USING (table_name))"""
+
+
+def daily_run_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts received from three daily runs, one row per field.
+
+    They take the full delivery, the faulty one, and that again without its unreadable rows.
+    """
+    faulty, run, rows = next_delivery(spark, data_dir), _daily_run(spark, data_dir), []
+    inputs = [run.input_root, *map(_csv_inputs, (faulty, without_unreadable_rows(faulty)))]
+    for number, input_root in enumerate(inputs, start=1):
+        received = []
+        _finish(dataclasses.replace(run, input_root=input_root, alert=received.append))
+        rows += [
+            {"run": number, "title": one.title, "level": one.level, "field": name, "entries": texts}
+            for one in received
+            for name, texts in one.fields.items()
+        ]
+    columns = "run int, title string, level string, field string, entries array<string>"
+    return literal_rows(spark, rows, columns)

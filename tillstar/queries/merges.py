@@ -6,6 +6,7 @@ import datetime
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstar.operators.joins import union_labelled
 from tillstar.operators.merge import change_summary
@@ -18,6 +19,7 @@ from tillstar.queries.cleaning import (
 from tillstar.queries.inputs import (
     full_delivery,
     next_delivery,
+    read_table,
     stored,
     working_table,
     working_warehouse,
@@ -111,6 +113,61 @@ FROM oltp_books kept LEFT JOIN source ON kept.book_id = source.book_id
 UNION ALL BY NAME SELECT * FROM source ANTI JOIN oltp_books USING (book_id)"""
 
 
+def upsert_repeated_keys(
+    spark: SparkSession, data_dir: str, second_from: datetime.date = datetime.date(2025, 9, 24)
+) -> DataFrame:
+    """Keep each shop's latest view of every column, upserting the snapshots in two deliveries.
+
+    Both are handed over with all their repeats. Returns the table as it is after each upsert.
+    """
+    snapshots = read_table(spark, data_dir, "schema_snapshots")
+    keys, is_later = ["shop_id", "dataset", "name"], F.col("run_date") >= second_from
+    table, contents = working_table(spark, "latest-columns"), {}
+    for number, part in enumerate((~is_later, is_later), start=1):
+        table.upsert(snapshots.where(part), keys, order="run_date").publish()
+        contents[number] = table.read().select(*keys, "run_date", "type", "nullable")
+    return union_labelled("upsert_no", contents)
+
+
+UPSERT_REPEATED_KEYS_SQL = """
+SELECT upsert_no, shop_id, dataset, name, run_date, type, nullable
+FROM (SELECT *, unnest([1, 2]) AS upsert_no FROM schema_snapshots)
+WHERE upsert_no = 2 OR run_date < DATE '2025-09-24'
+QUALIFY row_number() OVER (
+  PARTITION BY upsert_no, shop_id, dataset, name ORDER BY run_date DESC) = 1"""
+
+
+def dim_book_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each book over three loads, so that earlier prices and categories stay."""
+    loads = {
+        "2024-04-01": stored(spark, data_dir, BOOKS),
+        "2025-09-01": merge_source(full_delivery(spark, data_dir).books, BOOKS),
+        "2025-10-16": merge_source(next_delivery(spark, data_dir).books, BOOKS),
+    }
+    tracked = ["title", "author", "category", "base_price"]
+    history = working_table(spark, "book-history")
+    for date, books in loads.items():
+        members = books.select(BOOKS.key, *tracked)
+        changes.record_versions(history, members, BOOKS.key, datetime.date.fromisoformat(date))
+    return history.read().select(BOOKS.key, "version", *tracked, "valid_from", "valid_to")
+
+
+_TRACKED_SQL = f"book_id, title, author, category, {as_decimal('base_price', 12, 2)} AS base_price"
+DIM_BOOK_HISTORY_SQL = f"""
+WITH loads AS (
+  SELECT {_TRACKED_SQL}, DATE '2024-04-01' AS valid_from FROM oltp_books
+  UNION ALL
+  SELECT {_TRACKED_SQL}, DATE '2025-09-01' FROM ({last_per_key("FROM raw_books", "book_id")})
+  UNION ALL
+  SELECT {_TRACKED_SQL}, DATE '2025-10-16' FROM ({last_per_key("FROM next_books", "book_id")})),
+opened AS (
+  FROM loads QUALIFY (title, author, category, base_price) IS DISTINCT FROM
+    lag((title, author, category, base_price)) OVER (PARTITION BY book_id ORDER BY valid_from))
+SELECT book_id, (row_number() OVER in_turn)::INT AS version, * EXCLUDE (book_id),
+  lead(valid_from) OVER in_turn AS valid_to
+FROM opened WINDOW in_turn AS (PARTITION BY book_id ORDER BY valid_from)"""
+
+
 def insert_new_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the transactions whose id is not stored yet, leaving booked ones as they are."""
     warehouse = working_warehouse(spark, data_dir, [TRANSACTIONS])
@@ -150,7 +207,7 @@ def incremental_daily_book_sales(spark: SparkSession, data_dir: str) -> DataFram
     summary = working_table(spark, "daily-book-sales")
     changes.start_summary(warehouse, summary)
     changes.upsert_with_summary(warehouse, summary, next_delivery(spark, data_dir).transactions)
-    return summary.read()
+    return changes.read_summary(summary)
 
 
 INCREMENTAL_DAILY_BOOK_SALES_SQL = f"""

@@ -1,16 +1,18 @@
-"""The dashboard's requests, answered from the full delivery."""
+"""The dashboard's requests, answered from the full delivery. Bad parameters are refused first."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillstar.jobs.serving import open_source
-from tillstar.jobs.transform import processed_paths
-from tillstar.operators.joins import union_all
+from tillstar.jobs.serving import SalesSource, open_source
+from tillstar.jobs.transform import processed_paths, write_processed
+from tillstar.operators.joins import union_labelled
 from tillstar.plans import requests, star, summaries
-from tillstar.queries.cleaning import CLEAN_TRANSACTIONS_SQL
-from tillstar.queries.inputs import full_delivery
+from tillstar.plans.requests import MAX_PURCHASES, MAX_TOP_BOOKS, MAX_TREND_DAYS, check_limit
+from tillstar.queries.cleaning import CLEAN_NEXT_TRANSACTIONS_SQL, CLEAN_TRANSACTIONS_SQL
+from tillstar.queries.inputs import full_delivery, next_delivery
 from tillstar.queries.star import (
     BOOK_SALES_SQL,
     DAILY_SALES_SQL,
@@ -19,15 +21,41 @@ from tillstar.queries.star import (
     DIM_USER_SQL,
     FACT_TRANSACTIONS_SQL,
     daily_sales,
+    daily_sales_sql,
 )
 from tillstar.sources.parquet import write_dataset
 from tillstar.sources.scratch import materialize, scratch_path
-from tillstar.warehouse.specs import DIM_BOOK, FACT_BOOK_SALES
+from tillstar.warehouse.load import refresh_star
+from tillstar.warehouse.specs import (
+    DIM_BOOK,
+    DIM_DATE,
+    FACT_BOOK_SALES,
+    FACT_DAILY_SALES,
+    TableSpec,
+)
 from tillstar.warehouse.store import Warehouse
 
 
+def _warehouse_of(spark: SparkSession, tables: Mapping[TableSpec, DataFrame]) -> Warehouse:
+    warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
+    for spec, rows in tables.items():
+        warehouse.table(spec).replace(rows).publish()
+    return warehouse
+
+
+def _asked_twice(
+    warehouse: Warehouse, processed_root: str, ask: Callable[[SalesSource], DataFrame]
+) -> DataFrame:
+    """A request's answers with the warehouse reachable and unreachable, by their ``source``."""
+    spark = warehouse.spark
+    places = (warehouse, _warehouse_of(spark, {}))
+    sources = [open_source(spark, place, processed_root) for place in places]
+    return union_labelled("source", {source.name: ask(source) for source in sources})
+
+
 def sales_on_date(spark: SparkSession, data_dir: str, date: str = "2024-11-29") -> DataFrame:
     """Revenue, transactions and active users on one date; no row if nothing was sold on it."""
+    requests.parse_date(date)
     return requests.sales_on_date(daily_sales(spark, data_dir), date)
 
 
@@ -36,10 +64,40 @@ SELECT date_key, date::VARCHAR AS date, revenue, num_transactions, active_users
 FROM ({DAILY_SALES_SQL}) WHERE date_key = 20241129"""
 
 
+def sales_on_date_fallback(
+    spark: SparkSession, data_dir: str, date: str | None = None
+) -> DataFrame:
+    """Every date's, or one date's, totals from the warehouse, and then with it unreachable.
+
+    The processed files hold the later delivery, as they do after a load that was blocked.
+    """
+    if date is not None:
+        requests.parse_date(date)
+    sales = materialize(full_delivery(spark, data_dir).transactions)
+    tables = {DIM_DATE: star.dim_date(sales), FACT_DAILY_SALES: summaries.daily_sales(sales)}
+    processed_root = scratch_path(spark, "processed")
+    newer = summaries.daily_sales(next_delivery(spark, data_dir).transactions)
+    write_dataset(newer, processed_paths(processed_root)["daily_sales"])
+    return _asked_twice(
+        _warehouse_of(spark, tables),
+        processed_root,
+        lambda source: source.sales_by_date() if date is None else source.sales_on_date(date),
+    )
+
+
+SALES_ON_DATE_FALLBACK_SQL = f"""
+SELECT source, date_key, date::VARCHAR AS date, revenue, num_transactions, active_users FROM (
+  SELECT 'warehouse' AS source, * FROM ({DAILY_SALES_SQL})
+  UNION ALL SELECT 'files', * FROM ({daily_sales_sql(CLEAN_NEXT_TRANSACTIONS_SQL)}))
+WHERE date_key IS NOT NULL"""
+
+
 def sales_trend(
     spark: SparkSession, data_dir: str, date: str = "2025-06-30", limit: int = 365
 ) -> DataFrame:
     """The series behind the trend charts: the totals of the latest sales days up to a date."""
+    requests.parse_date(date)
+    check_limit(limit, MAX_TREND_DAYS)
     return requests.sales_trend(daily_sales(spark, data_dir), date, limit)
 
 
@@ -56,8 +114,9 @@ FROM ({BOOK_SALES_SQL}) WHERE {condition} QUALIFY rank <= {limit}"""
 
 def top_books(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
     """The catalogued books with the highest revenue of all time."""
+    check_limit(limit, MAX_TOP_BOOKS)
     delivery = full_delivery(spark, data_dir)
-    return requests.top_books(summaries.book_sales(delivery.transactions), delivery.books, limit)
+    return requests.top_books(summaries.book_sales(delivery.untimed_sales), delivery.books, limit)
 
 
 _IS_CATALOGUED = "book_id IN (SELECT book_id FROM raw_books)"
@@ -66,21 +125,14 @@ TOP_BOOKS_SQL = _top_books_sql(_IS_CATALOGUED, 5)
 
 def top_books_fallback(spark: SparkSession, data_dir: str, limit: int = 100) -> DataFrame:
     """The best sellers as answered with the warehouse reachable, and then with it unreachable."""
+    check_limit(limit, MAX_TOP_BOOKS)
     delivery = full_delivery(spark, data_dir)
     processed_root = scratch_path(spark, "processed")
-    totals = summaries.book_sales(delivery.transactions)
+    totals = summaries.book_sales(delivery.untimed_sales)
     totals = write_dataset(totals, processed_paths(processed_root)["book_sales"])
-
-    reachable, unreachable = (Warehouse(spark, scratch_path(spark, "warehouse")) for _ in range(2))
-    reachable.table(FACT_BOOK_SALES).replace(totals).publish()
-    reachable.table(DIM_BOOK).replace(star.dim_book(delivery.books)).publish()
-
-    sources = (
-        open_source(spark, warehouse, processed_root) for warehouse in (reachable, unreachable)
-    )
-    return union_all(
-        source.top_books(limit).select(F.lit(source.name).alias("source"), "*")
-        for source in sources
+    tables = {DIM_BOOK: star.dim_book(delivery.books), FACT_BOOK_SALES: totals}
+    return _asked_twice(
+        _warehouse_of(spark, tables), processed_root, lambda source: source.top_books(limit)
     )
 
 
@@ -91,6 +143,7 @@ UNION ALL SELECT 'files', * FROM ({_top_books_sql("true", 100)})"""
 
 def dashboard_snapshot(spark: SparkSession, data_dir: str, date: str = "2024-11-29") -> DataFrame:
     """One date's totals beside the five best sellers of all time."""
+    requests.parse_date(date)
     delivery = full_delivery(spark, data_dir)
     transactions = materialize(delivery.transactions)
     return requests.dashboard(
@@ -111,6 +164,7 @@ def user_purchases_star(
     spark: SparkSession, data_dir: str, limit: int = 100, user_id: int | None = None
 ) -> DataFrame:
     """Every user's, or one user's, purchases from the star, by descending transaction id."""
+    check_limit(limit, MAX_PURCHASES)
     built = star.Star.of(full_delivery(spark, data_dir))
     return requests.purchases_from_star(
         built.fact, built.users, built.books, built.dates, limit, user_id
@@ -130,6 +184,7 @@ def user_purchases_recent(
     spark: SparkSession, data_dir: str, limit: int = 100, user_id: int | None = None
 ) -> DataFrame:
     """Every user's, or one user's, purchases from the cleaned transactions, newest first."""
+    check_limit(limit, MAX_PURCHASES)
     return requests.recent_purchases(full_delivery(spark, data_dir).transactions, limit, user_id)
 
 
@@ -140,3 +195,18 @@ FROM ({CLEAN_TRANSACTIONS_SQL}) sale
 WINDOW newest_first AS (PARTITION BY user_id
   ORDER BY sale."timestamp" DESC NULLS FIRST, transaction_id DESC NULLS LAST, line_no DESC)
 QUALIFY rank <= 100"""
+
+
+def user_purchases_fallback(
+    spark: SparkSession, data_dir: str, limit: int = 100, user_id: int | None = None
+) -> DataFrame:
+    """Purchase histories from the stored star, and then from the files with it unreachable."""
+    check_limit(limit, MAX_PURCHASES)
+    warehouse, processed_root = _warehouse_of(spark, {}), scratch_path(spark, "processed")
+    refresh_star(warehouse, write_processed(full_delivery(spark, data_dir), processed_root))
+    return _asked_twice(warehouse, processed_root, lambda source: source.purchases(user_id, limit))
+
+
+USER_PURCHASES_FALLBACK_SQL = f"""
+SELECT 'warehouse' AS source, * FROM ({USER_PURCHASES_STAR_SQL})
+UNION ALL SELECT 'files', * FROM ({USER_PURCHASES_RECENT_SQL})"""

@@ -17,16 +17,21 @@ def daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.daily_sales(full_delivery(spark, data_dir).transactions)
 
 
-DAILY_SALES_SQL = f"""
+def daily_sales_sql(cleaned: str) -> str:
+    """The daily summary of a query's cleaned transactions."""
+    return f"""
 SELECT strftime(date, '%Y%m%d')::INT AS date_key, {exact_sum("amount", 2)} AS revenue,
   count(*) AS num_transactions, count(DISTINCT user_id) AS active_users, date
-FROM (SELECT *, "timestamp"::DATE AS date FROM ({CLEAN_TRANSACTIONS_SQL}))
+FROM (SELECT *, "timestamp"::DATE AS date FROM ({cleaned}))
 GROUP BY date ORDER BY date NULLS FIRST"""
 
 
+DAILY_SALES_SQL = daily_sales_sql(CLEAN_TRANSACTIONS_SQL)
+
+
 def book_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, sales and distinct buyers of every book sold, best sellers first."""
-    return summaries.book_sales(full_delivery(spark, data_dir).transactions)
+    return summaries.book_sales(full_delivery(spark, data_dir).untimed_sales)
 
 
 BOOK_SALES_SQL = f"""
@@ -71,7 +76,7 @@ FROM (SELECT DISTINCT "timestamp"::DATE AS date FROM ({CLEAN_TRANSACTIONS_SQL}))
 
 def fact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transaction fact as it is loaded: one row per id, with surrogate keys."""
-    return star.Star.planned(full_delivery(spark, data_dir)).fact
+    return star.fact_of(full_delivery(spark, data_dir))
 
 
 _MATCHED_SALES_SQL = f"""

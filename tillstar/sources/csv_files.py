@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping, Sequence
-from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
@@ -20,18 +19,16 @@ from tillstar.errors import UnreadableDelivery
 from tillstar.functions.names import column
 from tillstar.functions.parsing import TYPE_BITS, blank_to_null, narrowest_type, type_bits
 from tillstar.operators.ordering import running_totals
+from tillstar.sources.csv_splits import MAX_BROADCAST_SPLITS, make_shareable, numbers_by_value
 from tillstar.sources.csv_text import split_fields
 from tillstar.sources.scratch import materialize
 
 LINE_NO = "line_no"
 
-# Up to this many input splits, their offsets are broadcast; beyond it they join by a shuffle.
-MAX_BROADCAST_SPLITS = 2_000_000
-
 _DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 _SPLIT, _SPLIT_ID, _READ_ORDER = "_split", "_split_id", "_read_order"
-_RAGGED, _SPANS_LINES = "_ragged_record", "_spans_lines"
-_HELPERS = (_SPLIT, _SPLIT_ID, _READ_ORDER, _RAGGED, _SPANS_LINES)
+_RAGGED = "_ragged_record"
+_HELPERS = (_SPLIT, _SPLIT_ID, _READ_ORDER, _RAGGED)
 # Spark has no error classes for these faults of the data, only the wording of its messages.
 _FAULTS_BY_WORDING = {
     "CSV header": "files with different headers, or a blank or repeated column name",
@@ -55,13 +52,7 @@ def _writer(rows: DataFrame) -> DataFrameWriter:
     return rows.drop(LINE_NO).write.options(**_DIALECT, **untrimmed)
 
 
-def read_csv(
-    spark: SparkSession,
-    path: str,
-    types: Mapping[str, str] | None = None,
-    *,
-    line_breaks_in_values: bool = True,
-) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = None) -> DataFrame:
     """Read a file or a folder of files with one header, adding ``line_no``.
 
     ``line_no`` counts the records from 1, through the files in the order of their names; numbers in
@@ -69,22 +60,18 @@ def read_csv(
     the narrowest of bigint, double, boolean and string that holds them. A short record is filled
     with nulls. One longer than the header, or a quote left open, raises ``UnreadableDelivery``.
 
-    The text is parsed once and kept in the checkpoint folder. If no value holds a line break, say
-    so: only then can a single large file be read by many tasks.
+    The text is parsed once and kept in the checkpoint folder. A large file is read by many tasks.
     """
-    landed = _land(spark, path, line_breaks_in_values)
+    landed = _land(spark, path)
     names = [name for name in landed.columns if name not in _HELPERS]
     types = types or {}
     inferred = [name for name in names if types.get(name) != "string"]
     splits = materialize(_describe_splits(landed, len(names), inferred))
 
     chosen = [_column_type(index, types.get(name)) for index, name in enumerate(inferred)]
-    counts = [F.count("*"), F.sum("overlong"), F.count_if("may_be_open")]
-    num_splits, overlong, may_be_open, *kinds = splits.agg(*counts, *chosen).first()
+    num_splits, overlong, *kinds = splits.agg(F.count("*"), F.sum("overlong"), *chosen).first()
     if overlong:
         raise UnreadableDelivery(f"{overlong} records in {path} are longer than the header")
-    if may_be_open:
-        _refuse_open_quotes(splits.where("may_be_open"))
 
     typed = {
         name: blank_to_null(column(name)).cast(kind)
@@ -95,10 +82,10 @@ def read_csv(
     return numbered.select(LINE_NO, *[typed.get(name, column(name)).alias(name) for name in names])
 
 
-def _scan(spark: SparkSession, path: str, line_breaks_in_values: bool) -> DataFrame:
+def _scan(spark: SparkSession, path: str) -> DataFrame:
     """All fields as text, with the input split of each record and its place in that split."""
     options = _DIALECT | {
-        "multiLine": line_breaks_in_values,
+        "multiLine": True,
         "unescapedQuoteHandling": "RAISE_ERROR",
         # Spark reads "" as null while its null marker is the empty text, so give it an unused one.
         "nullValue": uuid.uuid4().hex,
@@ -114,6 +101,8 @@ def _scan(spark: SparkSession, path: str, line_breaks_in_values: bool) -> DataFr
     if reserved := {LINE_NO, *_HELPERS}.intersection(header.names):
         raise UnreadableDelivery(f"{path} uses the reserved column names {sorted(reserved)}")
 
+    shareable = make_shareable(spark, path, header.names)
+    options["multiLine"] = shareable.whole_files
     schema = StructType([*header, StructField(_RAGGED, StringType())])
     reader = spark.read.options(**options, enforceSchema=False, columnNameOfCorruptRecord=_RAGGED)
     split = F.struct("_metadata.file_path", "_metadata.file_block_start")
@@ -122,14 +111,13 @@ def _scan(spark: SparkSession, path: str, line_breaks_in_values: bool) -> DataFr
         # Every later pass joins on the split, and a number is much cheaper for that than a path.
         _SPLIT_ID: F.xxhash64(split),
         _READ_ORDER: F.monotonically_increasing_id(),
-        _SPANS_LINES: F.concat_ws("", *map(column, header.names)).contains("\n"),
     }
-    return reader.schema(schema).csv(path).withColumns(helpers)
+    return reader.schema(schema).csv(shareable.path).withColumns(helpers)
 
 
-def _land(spark: SparkSession, path: str, line_breaks_in_values: bool) -> DataFrame:
+def _land(spark: SparkSession, path: str) -> DataFrame:
     try:
-        return materialize(_scan(spark, path, line_breaks_in_values))
+        return materialize(_scan(spark, path))
     except Py4JJavaError as error:
         for wording, fault in _FAULTS_BY_WORDING.items():
             if wording in str(error):
@@ -144,23 +132,10 @@ def _describe_splits(landed: DataFrame, width: int, inferred: Sequence[str]) ->
         F.count("*").alias("records"),
         F.max(_READ_ORDER).alias("last"),
         F.count_if(F.array_size(split_fields(F.col(_RAGGED))) > width).alias("overlong"),
-        F.max_by(_SPANS_LINES, _READ_ORDER).alias("may_be_open"),
         F.array(*bits).cast("array<int>").alias("bits"),
     )
 
 
-def _refuse_open_quotes(suspects: DataFrame) -> None:
-    """Count the quotes of the files whose last record spans lines.
-
-    After a quote that is never closed, Spark silently takes the rest of the file for one value.
-    """
-    paths = [unquote(path) for (path,) in suspects.select(f"{_SPLIT}.file_path").collect()]
-    quotes = F.sum(F.regexp_count("value", F.lit('"'))).alias("quotes")
-    counted = suspects.sparkSession.read.text(paths).groupBy("_metadata.file_name").agg(quotes)
-    if unbalanced := counted.where(F.col("quotes") % 2 == 1).first():
-        raise UnreadableDelivery(f"{unbalanced.file_name} has a quote that is never closed")
-
-
 def _column_type(index: int, declared: str | None) -> Column:
     """Aggregate over the splits: the name of the type that a column gets."""
     bits = F.bit_and(F.col("bits")[index])
@@ -172,7 +147,7 @@ def _column_type(index: int, declared: str | None) -> Column:
 
 def _with_line_numbers(landed: DataFrame, splits: DataFrame, num_splits: int) -> DataFrame:
     """Number the records without moving them: each split only needs to know where it starts."""
-    order = [_numbers_by_value(F.col(_SPLIT)["file_path"]), _SPLIT]
+    order = [numbers_by_value(F.col(_SPLIT)["file_path"]), _SPLIT]
     counted = running_totals(splits, order, {"records_so_far": F.col("records")})
     offset = (F.col("records_so_far") - F.col("last")).alias("_offset")
     offsets = materialize(counted.select(_SPLIT_ID, offset))
@@ -180,9 +155,3 @@ def _with_line_numbers(landed: DataFrame, splits: DataFrame, num_splits: int) ->
         offsets = F.broadcast(offsets)
     line_no = F.col(_READ_ORDER) + F.col("_offset")
     return landed.join(offsets, _SPLIT_ID).withColumn(LINE_NO, line_no)
-
-
-def _numbers_by_value(name: Column) -> Column:
-    """Pad the numbers in a name to one width, so that "part-9" sorts before "part-10"."""
-    padded = F.regexp_replace(name, r"[0-9]+", "0" * 20 + "$0")
-    return F.regexp_replace(padded, r"0*([0-9]{20,})", "$1")

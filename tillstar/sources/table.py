@@ -7,16 +7,19 @@ now make up the table. Readers follow the latest such file. A table has one writ
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstar.operators import merge
-from tillstar.operators.joins import matching
+from tillstar.operators.dedupe import keep_last, require_unique
+from tillstar.operators.joins import matching, union_all
+from tillstar.operators.pruning import near_keys
 from tillstar.sources.files import Folder, OwnFolder
 from tillstar.sources.scratch import materialized
 
@@ -41,20 +44,31 @@ class StoredTable:
 
     def exists(self) -> bool:
         """Whether anything was ever published here."""
-        return bool(self.folder.names(_VERSIONS))
+        return self.folder.has(_version_file(1))
 
     def create(self, schema: StructType, **properties: Any) -> None:
         """Publish an empty table, unless the table exists."""
         if not self.exists():
             self._publish(_Version(1, schema), properties)
 
-    def read(self) -> DataFrame:
-        """The rows published by now. Later changes do not reach the returned DataFrame."""
-        return self._read(self._existing())
+    def version(self) -> int:
+        """How often the table has been published. Found by doubling and halving, not by listing."""
+
+        def is_absent(number: int) -> bool:
+            return not self.folder.has(_version_file(number))
+
+        beyond = 1
+        while not is_absent(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2 + 1, key=is_absent) - 1
+
+    def read(self, number: int | None = None) -> DataFrame:
+        """The rows published by now, or as the given version. Later changes do not reach them."""
+        return self._read(self._existing(number))
 
-    def select_statement(self) -> str:
+    def select_statement(self, number: int | None = None) -> str:
         """Spark SQL that gives the same rows as ``read``, without this library."""
-        version = self._existing()
+        version = self._existing(number)
         if not version.paths:
             nulls = (
                 f"CAST(NULL AS {one.dataType.simpleString()}) AS `{one.name}`"
@@ -79,16 +93,24 @@ class StoredTable:
             return self.replace(rows)
         return self._draft(base, base.paths, _aligned(rows, base.schema))
 
-    def rewrite(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> Draft:
+    def rewrite(
+        self, keys: DataFrame | Sequence[DataFrame], change: Callable[[DataFrame], DataFrame]
+    ) -> Draft:
         """Draft the table with the files that hold any of the keys passed through ``change``.
 
-        Finding the files reads only the key columns, of the row groups in the keys' range. Other
-        files are kept, so the rows written follow the size of the change and not that of the table.
+        Several sets of keys may name different columns. Finding the files reads only those columns,
+        of the row groups near the keys. Other files are kept, so the rows written follow the size
+        of the change and not that of the table.
         """
         base = self._existing()
         file = F.substring_index("_metadata.file_path", "/", -2).alias("_file")
-        hits = matching(self._read(base).select(*keys.columns, file).where(_in_range(keys)), keys)
-        touched = {row[0] for row in hits.select("_file").distinct().collect()}
+
+        def files_with(wanted: DataFrame) -> DataFrame:
+            stored = self._read(base).select(*wanted.columns, file).where(near_keys(wanted))
+            return matching(stored, wanted).select("_file")
+
+        hits = union_all(map(files_with, [keys] if isinstance(keys, DataFrame) else keys))
+        touched = {row[0] for row in hits.distinct().collect()}
         changed = change(self._read(_Version(schema=base.schema, paths=sorted(touched))))
         return self._draft(base, self._without(base.paths, touched), _aligned(changed, base.schema))
 
@@ -98,10 +120,17 @@ class StoredTable:
         keys: Sequence[str],
         update_columns: Sequence[str] | None = None,
         add_columns: Sequence[str] = (),
+        order: str | None = None,
     ) -> Draft:
-        """Draft the table, new if absent, with a source merged in as by ``merge.upsert``."""
-        merge.require_columns(source, keys)
-        with materialized(source) as rows:
+        """Draft the table, new if absent, with a source merged in as by ``merge.upsert``.
+
+        Of a repeated key, the row with the highest value in the column ``order`` counts. Without
+        such a column a repeated key raises ``ValueError``, so no key is ever stored twice.
+        """
+        merge.require_columns(source, [*keys, *([order] if order else [])])
+        with materialized(keep_last(source, keys, order) if order else source) as rows:
+            if not order:
+                require_unique(rows, keys)
             if not self.exists():
                 return self.replace(rows.repartitionByRange(*keys))
             return self.rewrite(
@@ -109,25 +138,22 @@ class StoredTable:
                 lambda stored: merge.upsert(stored, rows, keys, update_columns, add_columns),
             )
 
-    def unused_paths(self) -> list[str]:
-        """Files and folders that the table no longer needs, for a retention job to remove."""
-        used = set(self._existing().paths)
-        partly_used = {path.partition("/")[0] for path in used if "/" in path}
+    def unused_paths(self, also_keep: Iterable[int] = ()) -> list[str]:
+        """What neither the latest version nor those given need, for a retention job to remove."""
+        used = {path for number in (None, *also_keep) for path in self._existing(number).paths}
+        partly_used = {path.partition("/")[0] for path in used if "/" in path} - used
         present = self._expand(self.folder.names(), partly_used)
         return [self.folder.path_of(path) for path in present if path not in used]
 
     def _latest(self) -> _Version:
-        published = self.folder.names(_VERSIONS)
-        if not published:
-            return _Version()
-        document = self.folder.read_json(f"{_VERSIONS}/{published[-1]}")
-        return _Version(**{**document, "schema": StructType.fromJson(document["schema"])})
+        return self._existing() if self.exists() else _Version()
 
-    def _existing(self) -> _Version:
-        latest = self._latest()
-        if not latest.number:
+    def _existing(self, number: int | None = None) -> _Version:
+        number = number or self.version()
+        if not number:
             raise FileNotFoundError(self.folder.path)
-        return latest
+        document = self.folder.read_json(_version_file(number))
+        return _Version(**{**document, "schema": StructType.fromJson(document["schema"])})
 
     def _read(self, version: _Version) -> DataFrame:
         reader = self.spark.read.format(self._file_format).schema(version.schema)
@@ -157,7 +183,7 @@ class StoredTable:
             "paths": list(version.paths),
             "properties": {**version.properties, **properties},
         }
-        self.folder.create_json(f"{_VERSIONS}/{version.number:012d}.json", document)
+        self.folder.create_json(_version_file(version.number), document)
 
 
 @dataclass(frozen=True)
@@ -168,10 +194,19 @@ class Draft:
     _version: _Version
     _written: OwnFolder
 
+    @property
+    def version(self) -> int:
+        """The version that the table would have."""
+        return self._version.number
+
     def read(self) -> DataFrame:
         """The rows that the table would have."""
         return self._table._read(self._version)
 
+    def read_written(self) -> DataFrame:
+        """Those of them that were written for this draft, without the files that it only keeps."""
+        return self._table._read(_Version(schema=self._version.schema, paths=[self._written.name]))
+
     def publish(self, **properties: Any) -> None:
         """Make this the table's content. Fails if the table has changed since it was drafted."""
         self._table._publish(self._version, properties)
@@ -181,14 +216,8 @@ class Draft:
         self._written.remove()
 
 
-def _in_range(keys: DataFrame) -> Column:
-    """A test of the first key column that every key passes, and that a scan can skip data by."""
-    first = keys.schema[0]
-    key = F.col(first.name)
-    as_text = [extreme(key).cast("string") for extreme in (F.min, F.max)]
-    *ends, nulls = keys.agg(*as_text, F.count_if(key.isNull())).first()
-    between = key.between(*[F.lit(end).cast(first.dataType) for end in ends])
-    return between | key.isNull() if nulls else between
+def _version_file(number: int) -> str:
+    return f"{_VERSIONS}/{number:012d}.json"
 
 
 def _aligned(rows: DataFrame, schema: StructType) -> DataFrame:

@@ -19,24 +19,30 @@ def flag_double_charges(
     """Append to a table the ``double_charges`` of the stream, also those that span two batches.
 
     All that is remembered between batches is the tail: the sales within reach of the latest one.
+    A batch may start at the very time at which the one before ended. A new sale can then come
+    before one already judged, so the sales of that moment are judged again and merged by their id.
     """
     tails = Folder(table.spark, table.folder.path_of("_tails"))
     micros = epoch_micros(F.col("timestamp"))
 
     def apply(batch: DataFrame, notes: Notes) -> tuple[Draft, Notes]:
         first, last = batch.agg(F.min(micros), F.max(micros)).first()
-        recent = batch.withColumn("is_new", F.lit(True))
+        recent = batch
         if "tail" in notes:
             if first is not None and first < notes["last_micros"]:
                 raise ValueError("a batch starts before the end of the one before it")
             earlier = table.spark.read.schema(batch.schema).parquet(tails.path_of(notes["tail"]))
-            recent = recent.unionByName(earlier.withColumn("is_new", F.lit(False)))
+            recent = recent.unionByName(earlier)
 
-        draft = table.append(double_charges(recent, within_seconds).where("is_new").drop("is_new"))
+        flagged = double_charges(recent, within_seconds).where(micros >= F.lit(first))
+        if "tail" in notes and first == notes["last_micros"]:
+            draft = table.upsert(flagged, ["transaction_id"])
+        else:
+            draft = table.append(flagged)
         if last is None:
             return draft, {}
         tail, reach = OwnFolder(tails, "tail"), last - within_seconds * MICROS_PER_SECOND
-        recent.where(micros >= reach).drop("is_new").write.parquet(tail.path)
+        recent.where(micros >= reach).write.parquet(tail.path)
         return draft, {"tail": tail.name, "last_micros": last}
 
     return into_table(sales, table, apply)

@@ -16,6 +16,7 @@ from tillstar.operators import merge
 from tillstar.operators.constraints import conform
 from tillstar.operators.joins import matching, not_matching
 from tillstar.operators.keys import next_serials
+from tillstar.operators.pruning import near_keys, near_spans
 from tillstar.plans import summaries
 from tillstar.session import for_each
 from tillstar.sources.scratch import materialize
@@ -50,8 +51,9 @@ def upsert(
 
 def insert_new(warehouse: Warehouse, spec: TableSpec, delivered: DataFrame) -> None:
     """Append the last delivered version of each new key, leaving stored rows as they are."""
-    table = warehouse.table(spec)
-    table.append(merge.new_rows(table.read(), merge_source(delivered, spec), [spec.key])).publish()
+    table, source = warehouse.table(spec), materialize(merge_source(delivered, spec))
+    nearby = table.read().where(near_keys(source.select(spec.key)))
+    table.append(merge.new_rows(nearby, source, [spec.key])).publish()
 
 
 def append_with_defaults(
@@ -83,30 +85,64 @@ def extend_keys(key_table: StoredTable, members: DataFrame, natural: str, surrog
     key_table.append(next_serials(materialize(newcomers), [natural], stored, surrogate)).publish()
 
 
+def record_versions(
+    history: StoredTable, members: DataFrame, key: str, date: datetime.date
+) -> None:
+    """Open a version, valid from the date, for each member that is new or has changed.
+
+    ``members`` has one row per ``key``, and all its other columns are tracked; null equals only
+    null. The history, new if absent, adds ``version`` from 1, ``valid_from``, and an exclusive
+    ``valid_to`` that is null while the version is current. A member left out keeps its version, and
+    repeating the latest load changes nothing.
+    """
+    members = materialize(members)
+    opening = {"version": F.lit(1), "valid_from": F.lit(date), "valid_to": F.lit(None).cast("date")}
+    history.create(members.withColumns(opening).schema)
+
+    current = history.read().where(near_keys(members.select(key)) & F.isnull("valid_to"))
+    was = F.struct(*[F.col("was")[name].alias(name) for name in members.columns])
+    changed = members.join(current.select(key, F.struct("*").alias("was")), key, "left").where(
+        F.isnull("was") | (F.struct(*members.columns) != was)
+    )
+    opening["version"] = F.zeroifnull("was.version") + 1
+    opened = F.struct(*members.columns, *[value.alias(name) for name, value in opening.items()])
+    closed = F.col("was").withField("valid_to", F.lit(date))
+    versions = changed.select(F.inline(F.array_compact(F.array(closed, opened))))
+    history.upsert(versions, [key, "version"]).publish()
+
+
 def start_summary(warehouse: Warehouse, summary: StoredTable) -> None:
     """Store the ``daily_book_sales`` of all transactions, for ``upsert_with_summary`` to keep."""
-    totals = summaries.daily_book_sales(warehouse.read(specs.TRANSACTIONS))
+    totals = _summarised(warehouse.read(specs.TRANSACTIONS))
     summary.replace(totals.repartitionByRange("date", "book_id")).publish()
 
 
+def read_summary(summary: StoredTable) -> DataFrame:
+    """The stored ``daily_book_sales``."""
+    return summary.read().drop("low", "high")
+
+
 def upsert_with_summary(warehouse: Warehouse, summary: StoredTable, delivered: DataFrame) -> None:
     """Merge transactions, and bring their stored ``daily_book_sales`` up to date.
 
     Distinct buyers cannot be adjusted, so each (date, book) that gains or loses a sale is counted
-    afresh, and no other. The summary is published first: should the run stop in between, the old
-    transactions still tell a second run which pairs lost a sale.
+    afresh, and no other. A summary row knows the lowest and highest id of its sales, so only those
+    stretches of the history are read. The summary is published first: should the run stop in
+    between, the old transactions still tell a second run which pairs lost a sale.
     """
-    key = [specs.TRANSACTIONS.key]
-    transactions = warehouse.table(specs.TRANSACTIONS)
+    key, transactions = specs.TRANSACTIONS.key, warehouse.table(specs.TRANSACTIONS)
     source = materialize(merge_source(delivered, specs.TRANSACTIONS))
-    replaced = transactions.read().join(source, key, "left_semi")
+    near_source = near_keys(source.select(key))
+    replaced = transactions.read().where(near_source).join(source, key, "left_semi")
     touched = materialize(
         source.unionByName(replaced).select(summaries.sales_date(), "book_id").distinct()
     )
+    spans = materialize(matching(summary.read().where(near_keys(touched)), touched))
 
-    merged = transactions.rewrite(source.select(key), lambda rows: merge.upsert(rows, source, key))
-    sales = matching(merged.read().select("*", summaries.sales_date()), touched)
-    recounted = materialize(summaries.daily_book_sales(sales.drop("date")))
+    merged = transactions.rewrite(source.select(key), lambda old: merge.upsert(old, source, [key]))
+    nearby = merged.read().where(near_source | near_spans(spans.select("low", "high"), key))
+    sales = matching(nearby.select("*", summaries.sales_date()), touched)
+    recounted = materialize(_summarised(sales.drop("date")))
 
     def with_recounts(rows: DataFrame) -> DataFrame:
         return (
@@ -115,3 +151,8 @@ def upsert_with_summary(warehouse: Warehouse, summary: StoredTable, delivered: D
 
     summary.rewrite(touched, with_recounts).publish()
     merged.publish()
+
+
+def _summarised(transactions: DataFrame) -> DataFrame:
+    span = F.min("transaction_id").alias("low"), F.max("transaction_id").alias("high")
+    return summaries.daily_book_sales(transactions, *span)

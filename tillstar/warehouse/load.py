@@ -20,7 +20,7 @@ from tillstar.sources.scratch import materialize
 from tillstar.sources.table import Draft
 from tillstar.warehouse import rules, specs
 from tillstar.warehouse.specs import TableSpec
-from tillstar.warehouse.store import Warehouse
+from tillstar.warehouse.store import BUILT_WITH, CHECKED_WITH, MONEY_COLUMNS, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -47,10 +47,11 @@ class LoadResult:
 
 
 class _Candidate(NamedTuple):
-    """A table's draft, the ``content`` to be checked, and the ``converted`` rows that are new."""
+    """A table's draft, its whole ``content``, the part ``in_doubt``, and the new rows."""
 
     draft: Draft
     content: DataFrame
+    in_doubt: DataFrame
     converted: DataFrame
 
 
@@ -62,6 +63,9 @@ def load_warehouse(
     All nine are drafted and checked side by side, then published in turn, parents first.
     The first table that breaks a rule is rejected and keeps its rows, as do all tables after it.
     ``before_publish`` is called for each table once it is written and checked.
+
+    An operational table is checked whole only the first time, and again after a change that did not
+    check it. Otherwise the check covers what the delivery wrote, and not the history.
     """
     warehouse.create()
     drafting = {
@@ -71,33 +75,50 @@ def load_warehouse(
     namespaces = side_by_side(warehouse.spark, drafting)
     candidates = namespaces["oltp"] | namespaces["olap"]
     broken_rules = _broken_rules(candidates)
+    drafts = {spec: candidate.draft for spec, candidate in candidates.items()}
 
     for position, spec in enumerate(specs.ALL_TABLES):
         if broken := broken_rules[spec.name]:
             log.error("%s is rejected: it would break %s", spec.name, ", ".join(broken))
             for unpublished in specs.ALL_TABLES[position:]:
-                candidates[unpublished].draft.discard()
+                drafts[unpublished].discard()
             return LoadResult(specs.ALL_TABLES[:position], spec, broken)
-        if before_publish:
-            before_publish(spec)
-        candidates[spec].draft.publish()
+        _publish(spec, drafts, before_publish)
     return LoadResult(specs.ALL_TABLES)
 
 
-def refresh_star(warehouse: Warehouse, processed: Processed) -> None:
-    """Replace the six analytic tables as built, without their rules or money widths.
+def refresh_star(
+    warehouse: Warehouse, processed: Processed, before_publish: BeforePublish | None = None
+) -> None:
+    """Replace the six analytic tables as built, without their rules and with the widest decimals.
 
-    Nothing is published until all six are written, so a failure leaves the earlier star whole.
+    Nothing is published until all six are written. Wherever it stops, ``Warehouse.read_together``
+    gives either the earlier star or the new one.
     """
     drafts = {}
 
     def store(spec: TableSpec, rows: DataFrame) -> DataFrame:
-        drafts[spec] = warehouse.table(spec).replace(rows)
+        exact = conform(rows, dict.fromkeys(MONEY_COLUMNS, specs.WIDEST_MONEY)).drop(FITS)
+        drafts[spec] = warehouse.table(spec).replace(exact)
         return drafts[spec].read()
 
     warehouse.create()
     for spec in build_analytic(processed, store):
-        drafts[spec].publish()
+        _publish(spec, drafts, before_publish)
+
+
+def _publish(
+    spec: TableSpec, drafts: Mapping[TableSpec, Draft], before_publish: BeforePublish | None
+) -> None:
+    if before_publish:
+        before_publish(spec)
+    if spec in specs.ANALYTIC:
+        note, tables = BUILT_WITH, (spec, *specs.FACT_TRANSACTIONS.parents.values())
+    else:
+        note, tables = CHECKED_WITH, (spec, *spec.parents.values())
+    published_by_now = specs.ALL_TABLES[: specs.ALL_TABLES.index(spec) + 1]
+    versions = {one.name: drafts[one].version for one in tables if one in published_by_now}
+    drafts[spec].publish(**{note: versions})
 
 
 def operational_sources(cleaned: Delivery | Processed) -> dict[TableSpec, DataFrame]:
@@ -140,8 +161,12 @@ def _draft_operational(warehouse: Warehouse, processed: Processed) -> dict[Table
         draft = warehouse.table(spec).rewrite(
             source.select(spec.key), lambda stored: merge.upsert(stored, source, [spec.key])
         )
-        content = draft.read().unionByName(unkeyed, allowMissingColumns=True)
-        return _Candidate(draft, content, converted)
+        content, written = (
+            rows.unionByName(unkeyed, allowMissingColumns=True)
+            for rows in (draft.read(), draft.read_written())
+        )
+        in_doubt = written if warehouse.is_checked(spec) else content
+        return _Candidate(draft, content, in_doubt, converted)
 
     return for_each(warehouse.spark, delivered, candidate)
 
@@ -153,8 +178,9 @@ def _draft_analytic(warehouse: Warehouse, processed: Processed) -> dict[TableSpe
         draft = warehouse.table(spec).replace(conform(rows, spec.columns).drop(FITS))
         # A required value that does not fit shows in the draft as a null, and needs no second look.
         optional = {name: kind for name, kind in spec.columns.items() if name not in spec.required}
-        candidates[spec] = _Candidate(draft, draft.read(), conform(rows, optional))
-        return candidates[spec].content
+        content = draft.read()
+        candidates[spec] = _Candidate(draft, content, content, conform(rows, optional))
+        return content
 
     build_analytic(processed, store)
     return candidates
@@ -165,7 +191,7 @@ def _broken_rules(candidates: Mapping[TableSpec, _Candidate]) -> dict[str, list[
     contents = {spec: candidate.content for spec, candidate in candidates.items()}
     return rules.broken_rules(
         {
-            spec.name: rules.offences(candidate.content, candidate.converted, spec, contents.get)
+            spec.name: rules.offences(candidate.in_doubt, candidate.converted, spec, contents.get)
             for spec, candidate in candidates.items()
         }
     )

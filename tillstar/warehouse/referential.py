@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators import keys
-from tillstar.operators.joins import not_matching, union_all
+from tillstar.operators.joins import not_matching, union_all, union_labelled
 from tillstar.plans import key_requests
 from tillstar.session import for_each
 from tillstar.sources.scratch import materialize
-from tillstar.sources.table import Draft
-from tillstar.warehouse.specs import BOOKS, TRANSACTIONS, USERS
+from tillstar.sources.table import Draft, StoredTable
+from tillstar.warehouse.specs import BOOKS, TRANSACTIONS, USERS, TableSpec
 from tillstar.warehouse.store import Warehouse
 
 _PARENTS = {"user": USERS, "book": BOOKS}
@@ -21,28 +21,45 @@ def cascade_renumberings(warehouse: Warehouse, requests: DataFrame) -> None:
     """Renumber users and books, and carry the new ids into their transactions.
 
     All requests are judged against the tables as they stand and applied at once; chains are not
-    followed. Nothing is published until all three tables are written.
+    followed. The accepted steps are stored before any table changes. If a run stops part of the way
+    through, the next one first finishes those steps, and does not judge the same requests again.
     """
+    record = StoredTable(warehouse.spark, f"{warehouse.location}/_renumberings")
+    digests = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(20)")
+    identity = str(requests.agg(F.sum(digests)).first()[0])
+    if unfinished := record.properties().get("unfinished"):
+        _apply_recorded(warehouse, record)
+    if unfinished == identity:
+        return
 
     def applicable(entity: str) -> DataFrame:
         asked, spec = key_requests.renumberings(requests, entity), _PARENTS[entity]
-        return materialize(keys.safe_renumberings(asked, warehouse.read(spec).select(spec.key)))
+        return keys.safe_renumberings(asked, warehouse.read(spec).select(spec.key))
 
-    steps = for_each(warehouse.spark, _PARENTS, applicable)
+    steps = union_labelled("entity", {entity: applicable(entity) for entity in _PARENTS})
+    record.replace(steps).publish(unfinished=identity)
+    _apply_recorded(warehouse, record)
 
-    def draft_parent(entity: str) -> Draft:
-        spec = _PARENTS[entity]
-        return warehouse.table(spec).rewrite(
-            steps[entity].select(F.col("old_id").alias(spec.key)),
-            lambda rows: keys.renumber(rows, spec.key, steps[entity]),
-        )
 
-    drafts = list(for_each(warehouse.spark, _PARENTS, draft_parent).values())
-    sales = warehouse.read(TRANSACTIONS)
-    for entity in _PARENTS:
-        sales = keys.renumber(sales, f"{entity}_id", steps[entity])
-    for draft in (*drafts, warehouse.table(TRANSACTIONS).replace(sales)):
-        draft.publish()
+def _apply_recorded(warehouse: Warehouse, record: StoredTable) -> None:
+    """Rewrite the files that hold an old id. No new id is also an old one, so repeating is safe."""
+    recorded = record.read()
+    steps = {name: recorded.where(F.col("entity") == name).drop("entity") for name in _PARENTS}
+    columns = {spec: {spec.key: steps[entity]} for entity, spec in _PARENTS.items()}
+    columns[TRANSACTIONS] = {f"{entity}_id": steps[entity] for entity in _PARENTS}
+
+    def draft(spec: TableSpec) -> Draft:
+        def renumbered(rows: DataFrame) -> DataFrame:
+            for column, own in columns[spec].items():
+                rows = keys.renumber(rows, column, own)
+            return rows.repartitionByRange(spec.key)
+
+        old_ids = [own.select(F.col("old_id").alias(name)) for name, own in columns[spec].items()]
+        return warehouse.table(spec).rewrite(old_ids, renumbered)
+
+    for drafted in for_each(warehouse.spark, columns, draft).values():
+        drafted.publish()
+    record.replace(recorded.limit(0)).publish(unfinished=None)
 
 
 def delete_unreferenced(warehouse: Warehouse, requests: DataFrame) -> DataFrame:

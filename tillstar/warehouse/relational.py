@@ -36,8 +36,12 @@ class DatabaseWarehouse:
         self.database.connect()
 
     def read(self, spec: TableSpec) -> DataFrame:
-        """One table. Filters on it run in the database."""
-        return self.database.read(spec.name)
+        """One table, over several connections. Filters on it run in the database."""
+        return self.database.read(spec.name, split_by=spec.key)
+
+    def read_together(self, fact: TableSpec, *dimensions: TableSpec) -> list[DataFrame]:
+        """A fact table and its dimensions, which a load replaces in one transaction."""
+        return [self.read(spec) for spec in (fact, *dimensions)]
 
 
 class _Rejected(Exception):

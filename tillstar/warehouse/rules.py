@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from functools import reduce
 from operator import or_
 
@@ -13,6 +13,8 @@ from tillstar.operators import constraints
 from tillstar.operators.dedupe import keep_last, keep_last_or_unkeyed
 from tillstar.operators.joins import union_all, union_labelled
 from tillstar.operators.merge import require_columns, upsert
+from tillstar.operators.pruning import near_keys
+from tillstar.session import for_each
 from tillstar.sources.scratch import materialize
 from tillstar.warehouse.specs import TableSpec
 
@@ -38,14 +40,22 @@ def merge_source(delivered: DataFrame, spec: TableSpec) -> DataFrame:
     return constraints.conform(last, spec.columns).select(*supplied)
 
 
-def offences(
-    rows: DataFrame, converted: DataFrame, spec: TableSpec, read_parent: ReadTable
-) -> DataFrame:
-    """Each offence in a table's content: the ``rule`` broken, and by how many rows (``num_rows``).
+def offences(rows: DataFrame, converted: DataFrame, spec: TableSpec, read: ReadTable) -> DataFrame:
+    """Each offence of some rows of a table: the ``rule`` broken, and by how many (``num_rows``).
 
     ``converted`` are the new rows among them, with ``fits``; one that does not fit breaks "types".
+    ``read`` gives the table's whole content and that of its parents. No key of the rows may occur
+    in the rest of the table, which a merge makes sure of.
     """
-    return union_all([row_offences(rows, converted, spec), *_key_offences(rows, spec, read_parent)])
+    found = [row_offences(rows, converted, spec), _repeats(rows, spec.key)]
+    for name in spec.unique:
+        whole = read(spec)
+        rivals = whole if rows is whole else whole.join(rows.select(name), name, "left_semi")
+        found.append(_repeats(rivals, name))
+    for name, parent in spec.parents.items():
+        missing = _missing_parents(rows, name, read(parent).select(parent.key))
+        found.append(missing.select(F.lit(f"parent({name})").alias("rule"), "num_rows"))
+    return union_all(found)
 
 
 def row_offences(rows: DataFrame, converted: DataFrame, spec: TableSpec) -> DataFrame:
@@ -77,25 +87,53 @@ def broken_rules(offences_by_table: Mapping[str, DataFrame]) -> dict[str, list[s
 
 
 def preflight(delivered: Mapping[TableSpec, DataFrame], read_stored: ReadTable) -> DataFrame:
-    """The ``tally`` of the tables as they would be with the delivered rows merged in."""
-    sources = {spec: materialize(rows_to_store(rows, spec)) for spec, rows in delivered.items()}
+    """The ``tally`` of the tables as they would be with the delivered rows merged in.
 
-    def merged(spec: TableSpec) -> DataFrame:
+    The merge is not carried out: only the stored rows that the delivery replaces are looked up.
+    """
+    spark = next(iter(delivered.values())).sparkSession
+    sources = for_each(spark, delivered, lambda s: materialize(rows_to_store(delivered[s], s)))
+
+    def offences_after_merge(spec: TableSpec) -> DataFrame:
         source, unkeyed = split_by_key(sources[spec], spec)
-        keyed = upsert(read_stored(spec), source, [spec.key])
-        return materialize(keyed.unionByName(unkeyed, allowMissingColumns=True))
+        stored, keys = read_stored(spec), source.select(spec.key)
+        replaced = stored.where(near_keys(keys)).join(keys, spec.key, "left_semi")
+        merged = upsert(replaced, source, [spec.key]).unionByName(unkeyed, allowMissingColumns=True)
+        merged = materialize(merged.select(*spec.columns))
+
+        # Spark tests the stored rows first, so only offenders reach this join.
+        content = stored.join(keys, spec.key, "left_anti").unionByName(merged)
+        found = [row_offences(content, sources[spec], spec)]
+        found += [_repeats(content, name) for name in spec.unique]
+        for name, parent in spec.parents.items():
+            known = union_all(p.select(parent.key) for p in (read_stored(parent), sources[parent]))
+            orphans = orphans_after_merge(stored, merged, spec.key, name, known)
+            rule = F.lit(f"parent({name})").alias("rule")
+            found.append(orphans.select(rule, F.lit(1).alias("num_rows")))
+        return union_all(found)
+
+    found = for_each(spark, sources, offences_after_merge)
+    return tally({spec.name: rows for spec, rows in found.items()})
+
+
+def orphans_after_merge(
+    stored: DataFrame, source: DataFrame, key: str, column: str, parent_keys: DataFrame
+) -> DataFrame:
+    """The ``key`` and ``column`` of the rows that would have no parent once the source is merged.
 
-    tables = {spec: merged(spec) for spec in sources}
-    return tally(
-        {spec.name: offences(tables[spec], sources[spec], spec, tables.get) for spec in tables}
-    )
+    The history is only counted by parent, and then searched for the few parents that are missing.
+    """
+    missing = materialize(_missing_parents(stored, column, parent_keys).select(column))
+    old = stored.join(missing, column, "left_semi").join(source, key, "left_anti")
+    new = constraints.orphans(source, column, parent_keys)
+    return old.select(key, column).union(new.select(key, column))
 
 
-def _key_offences(rows: DataFrame, spec: TableSpec, read_parent: ReadTable) -> Iterator[DataFrame]:
-    for name in (spec.key, *spec.unique):
-        repeats = constraints.repeated_values(rows, name)
-        yield repeats.select(F.lit(f"unique({name})").alias("rule"), "num_rows")
-    for name, parent in spec.parents.items():
-        referred = rows.groupBy(name).agg(F.count("*").alias("num_rows"))
-        missing = constraints.orphans(referred, name, read_parent(parent).select(parent.key))
-        yield missing.select(F.lit(f"parent({name})").alias("rule"), "num_rows")
+def _repeats(rows: DataFrame, column: str) -> DataFrame:
+    repeats = constraints.repeated_values(rows, column)
+    return repeats.select(F.lit(f"unique({column})").alias("rule"), "num_rows")
+
+
+def _missing_parents(rows: DataFrame, column: str, parent_keys: DataFrame) -> DataFrame:
+    referred = rows.groupBy(column).agg(F.count("*").alias("num_rows"))
+    return constraints.orphans(referred, column, parent_keys)

@@ -16,6 +16,7 @@ from tillstar.operators.constraints import Bounds
 
 PRICE = "decimal(12,2)"
 REVENUE = "decimal(14,2)"
+WIDEST_MONEY = "decimal(38,2)"
 
 
 @dataclass(frozen=True, eq=False)

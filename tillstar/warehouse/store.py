@@ -13,10 +13,15 @@ from tillstar.functions.money import exact_sum
 from tillstar.operators.joins import union_all
 from tillstar.sources.files import Folder
 from tillstar.sources.table import StoredTable
-from tillstar.warehouse.specs import ALL_TABLES, TableSpec
+from tillstar.warehouse.specs import ALL_TABLES, ANALYTIC, FACT_TRANSACTIONS, TableSpec
 
 MONEY_COLUMNS = ("base_price", "amount", "revenue")
 
+# Notes published with a table. Each gives versions by table name, the table's own among them, and
+# so lapses as soon as the table is changed by anything that does not renew it.
+BUILT_WITH = "built_with"
+CHECKED_WITH = "checked_with"
+
 
 class Warehouse:
     """The nine tables under one location."""
@@ -33,6 +38,29 @@ class Warehouse:
         """One table's published rows."""
         return self.table(spec).read()
 
+    def read_together(self, fact: TableSpec, *dimensions: TableSpec) -> list[DataFrame]:
+        """A fact table, and the dimensions as they were when it was built.
+
+        Surrogate keys shift from load to load, and dimensions are published before their fact. If
+        a load stops in between, the latest dimensions would decode the old fact wrongly.
+        """
+        versions = self._noted_versions(fact, BUILT_WITH)
+        return [self.table(spec).read(versions.get(spec.name)) for spec in (fact, *dimensions)]
+
+    def is_checked(self, spec: TableSpec) -> bool:
+        """Whether a load found that the table keeps its rules, and nothing has changed it since."""
+        current = {one.name: self.table(one).version() for one in (spec, *spec.parents.values())}
+        return self._noted_versions(spec, CHECKED_WITH) == current
+
+    def unused_paths(self) -> list[str]:
+        """What no table needs any more, not even to decode an older fact; for a retention job."""
+        needed = [self._noted_versions(spec, BUILT_WITH) for spec in ANALYTIC]
+        return [
+            path
+            for name in self.table_names()
+            for path in self._named(name).unused_paths({v[name] for v in needed if name in v})
+        ]
+
     def create(self) -> Warehouse:
         """Create the namespaces and tables that are absent. Existing tables keep their rows."""
         for spec in ALL_TABLES:
@@ -76,14 +104,22 @@ class Warehouse:
     def register_views(self, prefix: str = "") -> None:
         """Show the tables, as published by now, in Spark's catalog, e.g. ``<prefix>olap.dim_user``.
 
-        Any application that shares the catalog can then read them with plain SQL.
+        Any application that shares the catalog can then read them with plain SQL. The dimensions
+        are those that belong to the transaction fact.
         """
+        versions = self._noted_versions(FACT_TRANSACTIONS, BUILT_WITH)
+        star = {spec.name for spec in (FACT_TRANSACTIONS, *FACT_TRANSACTIONS.parents.values())}
         for name in self.table_names():
             view = prefix + name
+            rows = self._named(name).select_statement(versions.get(name) if name in star else None)
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {view.partition('.')[0]}")
-            self.spark.sql(
-                f"CREATE OR REPLACE VIEW {view} AS {self._named(name).select_statement()}"
-            )
+            self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {rows}")
+
+    def _noted_versions(self, spec: TableSpec, note: str) -> Mapping[str, int]:
+        table = self.table(spec)
+        # The version is read first, so that a publish in between can only make the note newer.
+        current, versions = table.version(), table.properties().get(note, {})
+        return versions if versions.get(spec.name, -1) >= current else {}
 
     def _named(self, name: str) -> StoredTable:
         return StoredTable(self.spark, f"{self.location}/{name.replace('.', '/')}")
