@@ -25,7 +25,8 @@ def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove lines that repeat earlier ones, and the documents that this leaves without any."""
     is_emptied = (F.col("n_removed") > 0) & (F.col("n_removed") == F.col("n_lines"))
-    shortened = queries.without_repeated_lines(docs.select("doc_id", "text", F.struct("*").alias("row")))
+    texts = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    shortened = queries.without_repeated_lines(texts)
     row = F.col("row").withField("text", F.col("text")).withField("n_chars", F.col("n_chars"))
     return shortened.where(~is_emptied).select(row.alias("row")).select("row.*")
 
