@@ -10,7 +10,7 @@ import pytest
 
 from tests.llm import corpus
 from tests.support import ordered_rows, rows_of
-from tillstar.llm import near_dedup, queries
+from tillstar.llm import frames, near_dedup, queries
 from tillstar.llm.near_dedup import drop_near_duplicates, near_duplicates, plan_search
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -42,6 +42,7 @@ def test_the_sample_corpus(spark, sample_corpus):
 def test_groups_of_every_shape_are_exact_when_they_span_many_blocks(spark, monkeypatch):
     """A clique, a star without its centre, a chain, and documents that only share a passage."""
     monkeypatch.setattr(near_dedup, "_DOCUMENTS_PER_BLOCK", 8)
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 0)
     rng = random.Random(3)
     clique, star, chain, passage = (corpus.prose(rng, 200) for _ in range(4))
     texts = [corpus.edited(rng, clique, 1) for _ in range(60)]

@@ -2,46 +2,52 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import batched
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.llm.frames import stage
+from tillstar.llm.frames import broadcast_if_small, stage
 from tillstar.operators.graph import connected_components
-from tillstar.operators.joins import join_grouped
+
+# The most edges that a task holds at once, at 16 bytes each.
+EDGES_AT_ONCE = 1_000_000
 
 _CONTRACTIONS = 3
-_BATCHES_AT_ONCE = 100
 
 
 def components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` of the undirected edges (``a``, ``b``) the smallest node it can reach.
 
-    Every task replaces a bounded share of the edges by stars around their smallest nodes, which
-    keeps who can reach whom. A few shuffles of that settle shallow graphs. If any node is left
-    with two centres, the general algorithm finishes the much smaller graph.
+    Every task replaces its share of the edges by stars around their smallest nodes, which keeps who
+    can reach whom (local contraction; Łącki, Mirrokni and Włodarczyk, 2018). Once the count of what
+    is left is within ``EDGES_AT_ONCE``, one more such step finishes it. A graph that stays larger
+    goes to the general algorithm, which needs more passes and has no limit.
     """
     both_ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    stars = partial(_stars, EDGES_AT_ONCE)
     for _ in range(_CONTRACTIONS):
-        ends = edges.where(F.col("a") != F.col("b")).select(F.inline(both_ways))
-        edges = ends.hint("rebalance", "a").mapInArrow(_stars, "a long, b long")
-    centres = stage(edges.groupBy("a").agg(F.collect_set("b").alias("centres")))
-    stars = centres.select("a", F.explode("centres").alias("b"))
-    if centres.where(F.size("centres") > 1).isEmpty():
-        return stars.toDF("node", "component")
-    return connected_components(stars)
+        edges = stage(edges.mapInArrow(stars, "a long, b long"))
+        if edges.count() <= EDGES_AT_ONCE:
+            return edges.coalesce(1).mapInArrow(stars, edges.schema).toDF("node", "component")
+        edges = edges.where("a != b").select(F.inline(both_ways)).hint("rebalance", "a")
+    return connected_components(edges)
 
 
 def with_component_ids(nodes: DataFrame, known: DataFrame, id_column: str) -> DataFrame:
     """Add ``component_id``: the least id in a ``node``'s ``known`` component, or else its own."""
-    rooted = nodes.join(known, "node", "left")
-    rooted = stage(rooted.withColumn("component", F.coalesce("component", "node")))
-    smallest = rooted.groupBy("component").agg(F.min(id_column).alias("component_id"))
-    return join_grouped(rooted, smallest, "component").drop("component")
+    rooted = nodes.join(broadcast_if_small(stage(known)), "node", "left")
+    linked = rooted.where(F.isnotnull("component"))
+    smallest = stage(linked.groupBy("component").agg(F.min(id_column).alias("component_id")))
+    return (
+        rooted.withColumn("component", F.coalesce("component", "node"))
+        .join(broadcast_if_small(smallest), "component", "left")
+        .withColumn("component_id", F.coalesce("component_id", id_column))
+        .drop("component")
+    )
 
 
 def lowest_reachable(count: int, ends: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -55,9 +61,20 @@ def lowest_reachable(count: int, ends: np.ndarray, others: np.ndarray) -> np.nda
     return labels
 
 
-def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for share in batched(batches, _BATCHES_AT_ONCE):
-        ends = np.concatenate([batch[end].to_numpy() for end in "ab" for batch in share])
-        nodes, places = np.unique(ends, return_inverse=True)
-        centres = nodes[lowest_reachable(len(nodes), *places.reshape(2, -1))]
-        yield pa.record_batch({"a": nodes, "b": centres})
+def _stars(limit: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held, count = [], 0
+    for batch in batches:
+        if held and count + len(batch) > limit:
+            yield _contracted(held)
+            held, count = [], 0
+        held.append(batch)
+        count += len(batch)
+    if held:
+        yield _contracted(held)
+
+
+def _contracted(batches: Sequence[pa.RecordBatch]) -> pa.RecordBatch:
+    ends = np.concatenate([batch[end].to_numpy() for end in "ab" for batch in batches])
+    nodes, places = np.unique(ends, return_inverse=True)
+    centres = nodes[lowest_reachable(len(nodes), *places.reshape(2, -1))]
+    return pa.record_batch({"a": nodes, "b": centres})

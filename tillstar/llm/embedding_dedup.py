@@ -79,11 +79,10 @@ def near_duplicate_vectors(
     found = stage(_search(distinct, threshold, index))
     neighbours = found.groupBy("node").agg(F.sum("links").alias("links"))
     n_links = (F.col("copies") - 1 + F.zeroifnull("links")).alias("n_links")
-    nodes = distinct.join(neighbours, "node", "left").select("node", "digest", "vec_id", n_links)
     connected = components(found.select("node", "label").toDF("a", "b"))
-    nodes = with_component_ids(nodes, connected, "vec_id")
+    nodes = with_component_ids(distinct, connected, "vec_id").join(neighbours, "node", "left")
 
-    linked = join_grouped(rows.where(_can_link()), nodes.drop("node", "vec_id"), "digest")
+    linked = rows.where(_can_link()).join(nodes.select("digest", n_links, "component_id"), "digest")
     alone = rows.where(~_can_link()).withColumns(
         {"n_links": F.lit(0).cast("bigint"), "component_id": F.col("vec_id")}
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillstar.sources.scratch import materialize
 
-MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_ROWS = 500_000
 
 _STAGE_SETTINGS = {
     # Once the rows are stored, nothing needs the shuffle files that made them.
@@ -35,7 +35,10 @@ def stage(rows: DataFrame) -> DataFrame:
 
 
 def broadcast_if_small(staged: DataFrame) -> DataFrame:
-    """Count a staged table of fixed-width rows, and broadcast it if it is within the bound."""
+    """Count staged rows of a few numbers each, and broadcast them if they are within the bound.
+
+    Beyond it they join by a shuffle, in which adaptive execution splits any hot key.
+    """
     return F.broadcast(staged) if staged.count() <= MAX_BROADCAST_ROWS else staged
 
 

@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from tillstar.llm.batches import per_tile
 from tillstar.llm.components import components
-from tillstar.llm.frames import stage
-from tillstar.operators.joins import join_grouped
+from tillstar.llm.frames import broadcast_if_small, stage
 
 # Given the payloads of a tile, a function from one row's number to the mask of rows that match it.
 Matcher = Callable[[pa.Array], Callable[[int], np.ndarray]]
@@ -47,7 +46,8 @@ def link_groups(
     """Connect every two nodes of a group that are joined by a chain of matches inside it.
 
     ``members`` has ``group``, ``node``, the number of ``blocks`` that the group needs to fit into
-    tasks, and one member as its ``hub``. ``payloads`` has each ``node``'s ``payload``.
+    tasks, and one member as its ``hub``. ``payloads`` has each ``node``'s ``payload``. Both are
+    read several times, and should be staged.
 
     Each block is compared within itself and with the hub. Near copies all reach the hub that way,
     and need no further look at each other. A member that does not is a stray, and is compared with
@@ -55,7 +55,7 @@ def link_groups(
     """
     is_hub = F.col("node") == F.col("hub")
     blocks = F.when(is_hub, _all_of("blocks")).otherwise(F.array(_own_of("blocks")))
-    placed = members.join(payloads, "node").withColumns(
+    placed = payloads.join(broadcast_if_small(members), "node").withColumns(
         {"block": F.explode(blocks), "label": F.col("node"), "probes": F.lit(True)}
     )
     labelled = stage(_merge_tiles(placed, ["group", "block"], matcher))
@@ -67,10 +67,12 @@ def link_groups(
 
     stray_blocks = F.ceil(F.count_if(is_stray) * F.max("blocks") / F.count("*")).cast("int")
     needs = large.groupBy("group").agg(stray_blocks.alias("stray_blocks"))
-    large = stage(join_grouped(large, needs.where("stray_blocks > 0"), "group").distinct())
+    needs = stage(needs.where("stray_blocks > 0"))
+    large = large.join(broadcast_if_small(needs), "group")
     is_due = (F.col("stray_blocks") == 1) | F.lit(finish_all)
 
-    due = large.where(is_due).join(payloads, "node")
+    # The hub has met every member already, and has a row from each block.
+    due = payloads.join(broadcast_if_small(large.where(is_due & ~is_hub)), "node")
     strays = due.where(is_stray).withColumns(
         {"row": _own_of("stray_blocks"), "block": F.explode(_all_of("blocks"))}
     )
@@ -81,8 +83,9 @@ def link_groups(
         everyone.withColumn("probes", F.lit(False))
     )
     across = stage(_edges(_merge_tiles(tiles, ["group", "row", "block"], matcher)))
-    left = large.where(~is_due).select("group", "node")
-    return Linked(labelled, across, None if left.isEmpty() else left)
+    if finish_all or needs.where(~is_due).isEmpty():
+        return Linked(labelled, across)
+    return Linked(labelled, across, large.where(~is_due).select("group", "node").distinct())
 
 
 def _own_of(count: str) -> Column:

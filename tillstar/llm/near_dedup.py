@@ -30,7 +30,7 @@ from tillstar.llm.components import components, with_component_ids
 from tillstar.llm.frames import broadcast_if_small, stage
 from tillstar.llm.linking import link_groups
 from tillstar.llm.text import cut_bytes, raw_bytes, split_words
-from tillstar.operators.joins import join_grouped, union_all
+from tillstar.operators.joins import union_all
 
 MINHASHES = 128
 LEVELS_PER_PASS = 4
@@ -127,7 +127,7 @@ def _judged_rows(
     named = with_component_ids(sets.select("node", "digest", "doc_id"), confirmed, "doc_id")
 
     rows = rows.select("doc_id", "version", "n_shingles", "digest")
-    linked = join_grouped(rows.where(can_link), named.drop("node", "doc_id"), "digest")
+    linked = rows.where(can_link).join(named.drop("node", "doc_id"), "digest")
     alone = rows.where(~can_link).withColumn("component_id", F.col("doc_id"))
     kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
     return alone.unionByName(linked).drop("digest").withColumn("kept", kept)
@@ -153,7 +153,7 @@ def _families(
         paths = linked.unfinished and linked.unfinished.join(minhashes, "node")
 
     centrality = passes[0].groupBy("node").agg(F.sum("size").alias("centrality"))
-    return components(union_all(edges)).toDF("node", "group").join(centrality, "node")
+    return stage(components(union_all(edges))).toDF("node", "group").join(centrality, "node")
 
 
 def _descend(paths: DataFrame, threshold: float) -> DataFrame:
@@ -205,7 +205,7 @@ def _confirmed_components(
         F.max_by("node", "centrality").alias("hub"),
     )
     matcher = partial(_set_matcher, Fraction(threshold).limit_denominator(10_000))
-    members = join_grouped(members.select("group", "node"), groups, "group")
+    members = members.select("group", "node").join(broadcast_if_small(stage(groups)), "group")
     return link_groups(members, payloads, matcher, finish_all=True).components()
 
 
