@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 from tests.support import frame, rows_of
 from tillstar.operators.pruning import near_keys
 from tillstar.sources.lookup import LookupStore
-from tillstar.sources.scratch import CHECKPOINT_SETTING, materialize, materialized, scratch_path
+from tillstar.sources.scratch import (
+    CHECKPOINT_SETTING,
+    keeping_only_the_last,
+    materialize,
+    materialized,
+    scratch_path,
+)
 from tillstar.sources.table import StoredTable
 
 COLUMNS = "id bigint, name string"
@@ -111,6 +117,16 @@ def test_working_data_lies_in_the_sessions_checkpoint_folder(spark):
     assert not path.parent.exists()
 
 
+def test_work_in_steps_leaves_only_its_result_and_what_was_there_before(spark):
+    steps = [materialize(spark.range(3))]
+    with keeping_only_the_last():
+        with keeping_only_the_last():
+            steps += [materialize(steps[0]), materialize(steps[0])]
+        steps.append(materialize(steps[-1]))
+    files = [Path(step.inputFiles()[0].removeprefix("file://")) for step in steps]
+    assert [file.exists() for file in files] == [True, False, False, True]
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):

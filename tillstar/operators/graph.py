@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.joins import join_grouped
-from tillstar.sources.scratch import materialize
+from tillstar.sources.scratch import keeping_only_the_last, materialize
 
 _PASSES_BY_ID = 2
 _JUMPS_PER_PASS = 3
 _ITERATIONS_PER_PLAN = 5
 
 
+@keeping_only_the_last()
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` of the undirected edges (``a``, ``b``) the smallest node it can reach.
 
@@ -36,7 +37,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         roots = _moved(merges.pop(), "into", roots)
     roots = materialize(roots)
     smallest = roots.groupBy("into").agg(F.min("node").alias("component"))
-    return join_grouped(roots, smallest, "into").select("node", "component")
+    return materialize(join_grouped(roots, smallest, "into").select("node", "component"))
 
 
 def _simple(edges: DataFrame) -> DataFrame:
@@ -64,6 +65,7 @@ def _moved(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("_moved", column)).select(*rows.columns)
 
 
+@keeping_only_the_last()
 def follow_chains(steps: DataFrame) -> DataFrame:
     """Walk from every ``node``, which has one ``next``, until a node has no step.
 
@@ -94,6 +96,7 @@ def follow_chains(steps: DataFrame) -> DataFrame:
     )
 
 
+@keeping_only_the_last()
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Each ``node``'s ``score`` over weighted edges (``source``, ``target``, ``weight``).
 
@@ -120,7 +123,8 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
             scores = materialize(scores)
 
     common = scores.where(F.col("node").isNull()).select("score").scalar()
-    return nodes.join(scores, "node", "left").withColumn("score", F.zeroifnull("score") + common)
+    scored = nodes.join(scores, "node", "left")
+    return materialize(scored.withColumn("score", F.zeroifnull("score") + common))
 
 
 def _flows(nodes: DataFrame, edges: DataFrame, size: int) -> DataFrame:

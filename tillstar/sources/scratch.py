@@ -6,6 +6,7 @@ import tempfile
 import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _roots: dict[tuple[str, str], OwnFolder] = {}
 _roots_lock = threading.Lock()
+_steps: ContextVar[list[OwnFolder]] = ContextVar("steps")
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -49,7 +51,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage like ``checkpoint``, and leaves later plans with column pruning and a
     true size to choose join strategies by.
     """
-    return _written(rows, scratch_path(rows.sparkSession, "rows"))
+    folder = _own_folder(rows.sparkSession, "rows")
+    _steps.get([]).append(folder)
+    return _written(rows, folder.path)
+
+
+@contextmanager
+def keeping_only_the_last() -> Iterator[None]:
+    """For work in several steps: of what this thread materializes in it, only the last remains."""
+    steps = []
+    outer = _steps.set(steps)
+    try:
+        yield
+    finally:
+        _steps.reset(outer)
+        _steps.get([]).extend(steps[-1:])
+        for folder in steps[:-1]:
+            folder.remove()
 
 
 @contextmanager
