@@ -66,9 +66,9 @@ def link_groups(
         return Linked(labelled)
 
     stray_blocks = F.ceil(F.count_if(is_stray) * F.max("blocks") / F.count("*")).cast("int")
-    needs = large.groupBy("group").agg(stray_blocks.alias("stray_blocks"))
+    needs = large.groupBy("group", "hub").agg(stray_blocks.alias("stray_blocks"))
     needs = stage(needs.where("stray_blocks > 0"))
-    large = large.join(broadcast_if_small(needs), "group")
+    large = stage(large.join(broadcast_if_small(needs), ["group", "hub"]))
     is_due = (F.col("stray_blocks") == 1) | F.lit(finish_all)
 
     # The hub has met every member already, and has a row from each block.
@@ -85,7 +85,9 @@ def link_groups(
     across = stage(_edges(_merge_tiles(tiles, ["group", "row", "block"], matcher)))
     if finish_all or needs.where(~is_due).isEmpty():
         return Linked(labelled, across)
-    return Linked(labelled, across, large.where(~is_due).select("group", "node").distinct())
+    hubs = needs.where(~is_due).select("group", "hub")
+    others = large.where(~is_due & ~is_hub).select("group", "node")
+    return Linked(labelled, across, others.union(hubs))
 
 
 def _own_of(count: str) -> Column:

@@ -145,12 +145,14 @@ def _families(
     minhashes, sketches = sets.select("node", "minhashes"), sets.select("node", "payload")
     paths = minhashes.withColumn("group", F.explode(roots))
     passes, edges = [], []
-    while paths is not None:
+    matcher = partial(_sketch_matcher, least_equal)
+    while True:
         passes.append(stage(_shared_tree_nodes(_descend(paths, threshold), leaf_size)))
-        matcher = partial(_sketch_matcher, least_equal)
         linked = link_groups(passes[-1], sketches, matcher, finish_all=len(passes) == PASSES)
         edges.append(linked.edges())
-        paths = linked.unfinished and linked.unfinished.join(minhashes, "node")
+        if linked.unfinished is None:
+            break
+        paths = stage(minhashes.join(broadcast_if_small(linked.unfinished), "node"))
 
     centrality = passes[0].groupBy("node").agg(F.sum("size").alias("centrality"))
     return stage(components(union_all(edges))).toDF("node", "group").join(centrality, "node")
