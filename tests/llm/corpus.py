@@ -16,7 +16,7 @@ ODD_TEXTS = [
     "12 34 !!",
     "It's 'tis they'LL, don't. a.b,c!?  x \n\n y\t\tz  ",
     "Żółw 🐢🐢 ΣΑΣ. İstanbul é. 日本語の文。  x  y\u0085 z\x1c w\x00 \U00031350. �",
-    "a<|endoftext|>b  <|endoftext|> <|startoftext|>. <|ENDOFTEXT|> <|pre-token end|> <|pre-token",
+    "a<|endoftext|>b  <|endoftext|> <|startoftext|>. <|ENDOFTEXT|> J\u030cA İi ǅa ßẞ ªº",
 ]
 
 # Names of the operators' working columns, which a caller's table may have too.

@@ -17,6 +17,7 @@ from tillstar.llm.token_counts import count_tokens
 from tillstar.llm.tokenizing import PretokenEncoder
 
 FRAGMENTS = [*"aZé.,!?' \t\n\r1-<|>  \u0085\x1ćΣ日🐢", "'s", "'ll", "<|endoftext|>"]
+FRAGMENTS += [" a", " Ñ", "İ", "ß", "ǅ", "ª"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2), max_size=14).map("".join)
 
 
@@ -30,7 +31,7 @@ def counts_by_hand(rows, path):
 @pytest.fixture(scope="module", params=[queries.COUNTING_TOKENIZER, queries.PACKING_TOKENIZER])
 def whole_and_in_parts(request, tokenizer_path):
     tokenizer = Tokenizer.from_file(tokenizer_path(request.param))
-    return tokenizer, PretokenEncoder(tokenizer.to_str())
+    return tokenizer, PretokenEncoder(tokenizer.to_str(), memory_bytes=4000)
 
 
 @settings(max_examples=500, deadline=None, derandomize=True, database=None)
@@ -38,7 +39,7 @@ def whole_and_in_parts(request, tokenizer_path):
 def test_pretokens_encode_to_the_ids_of_the_whole_text(whole_and_in_parts, texts):
     tokenizer, encoder = whole_and_in_parts
     vocabulary, codes, rows = split_pretokens(pa.array(["skipped", *texts])[1:])
-    encoded = encoder.encode(vocabulary.to_pylist())
+    encoded = encoder.encode_or_recall(vocabulary)
     for row, text in enumerate(texts):
         ids = np.frombuffer(b"".join(encoded.take(codes[rows == row]).to_pylist()), "<u4")
         assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,13 +15,12 @@ from tillstar.llm.batches import chunk_bounds, matrix_rows, offsets_of, readable
 from tillstar.llm.frames import stage
 from tillstar.llm.island import Island
 from tillstar.llm.text import cut_bytes, raw_bytes, split_pretokens
-from tillstar.llm.tokenizing import ID_TYPE, PretokenEncoder, ship_tokenizer
+from tillstar.llm.tokenizing import ID_TYPE, PretokenEncoder, ship_encoder
 from tillstar.operators.ordering import number_rows
 
 _PIECES = "doc_id long, piece int, start long, length long, token_ids binary"
 _PACKINGS = "shard long, island int, sizes array<int>, bins array<int>, used int, evenness double"
-_CHUNK_BYTES = 2 << 20
-_REMEMBERED_PRETOKENS = 600_000
+_CHUNK_BYTES = 3 << 20
 
 
 @dataclass(frozen=True)
@@ -52,11 +50,12 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int)
 
     Gives ``doc_id``, the ``piece`` from 0, its ``start`` and ``length`` in the document's ids, and
     its ``token_ids`` as little-endian unsigned 32-bit integers. A null or empty text is the end id
-    alone. Every row gives its own pieces, also if its id is null or repeated.
+    alone. Every row gives its own pieces, also if its id is null or repeated. Other columns are
+    ignored, and an empty table gives no pieces.
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
-    cut = partial(_cut_pieces, ship_tokenizer(docs.sparkSession, tokenizer_path), capacity, end_id)
+    cut = partial(_cut_pieces, ship_encoder(docs.sparkSession, tokenizer_path), capacity, end_id)
     texts = docs.select(F.col("doc_id").cast("bigint"), readable_text().alias("text"))
     return texts.mapInArrow(cut, _PIECES)
 
@@ -128,7 +127,7 @@ def _evolve_shards(short: DataFrame, capacity: int, evolution: Evolution) -> Dat
     )
 
 
-def _epoch(capacity: int, evolution: Evolution, epoch: int):
+def _epoch(capacity: int, evolution: Evolution, epoch: int) -> Callable[[pa.Table], pa.Table]:
     """The task that evolves one island, and addresses copies of its elites to the next."""
 
     def evolve(rows: pa.Table) -> pa.Table:
@@ -156,12 +155,14 @@ def _epoch(capacity: int, evolution: Evolution, epoch: int):
 
 
 def _cut_pieces(
-    definition: Broadcast, capacity: int, end_id: int, batches: Iterator[pa.RecordBatch]
+    encoder: Callable[[], PretokenEncoder],
+    capacity: int,
+    end_id: int,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    encoder, remembered = PretokenEncoder(definition.value), {}
     for batch in batches:
         for first, last in chunk_bounds(batch["text"], _CHUNK_BYTES):
-            ids, offsets = _encode(encoder, remembered, batch["text"][first:last])
+            ids, offsets = _encode(encoder(), batch["text"][first:last])
             ids, lengths = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
 
             piece_counts = -(-lengths // capacity)
@@ -179,18 +180,10 @@ def _cut_pieces(
             )
 
 
-def _encode(
-    encoder: PretokenEncoder, remembered: dict[str, bytes], texts: pa.Array
-) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of the texts end to end, and each text's offset. Only new pre-tokens are encoded."""
-    if len(remembered) > _REMEMBERED_PRETOKENS:
-        remembered.clear()
+def _encode(encoder: PretokenEncoder, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of the texts end to end, and each text's offset."""
     vocabulary, codes, rows = split_pretokens(texts)
-    pretokens = vocabulary.to_numpy(zero_copy_only=False).tolist()
-    new = [pretoken for pretoken in pretokens if pretoken not in remembered]
-    remembered.update(zip(new, encoder.encode(new).to_numpy(zero_copy_only=False)))
-
-    encoded = pa.array([remembered[pretoken] for pretoken in pretokens], pa.large_binary())
+    encoded = encoder.encode_or_recall(vocabulary).cast(pa.large_binary())
     data, offsets = raw_bytes(encoded.take(codes))
     first_pretokens = np.searchsorted(rows, np.arange(len(texts) + 1))
     return data.view(ID_TYPE), offsets[first_pretokens] // ID_TYPE.itemsize

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tillstar.llm.batches import chunk_bounds, readable_text
 from tillstar.llm.frames import most_frequent, stage
 from tillstar.llm.text import frequencies, split_pretokens
-from tillstar.llm.tokenizing import ID_TYPE, PretokenEncoder, ship_tokenizer
+from tillstar.llm.tokenizing import ID_TYPE, ship_encoder
 
 MAX_COMMON_BYTES = 48
 
@@ -31,7 +31,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, max_common: int = 1 << 19
     """One row per input row: ``doc_id``, and the ``n_bytes`` and ``n_tokens`` of its whole text.
 
     The counts are the tokenizer's own, without added tokens; a special string in a text is one
-    token. A null text has 0 of both. Null and repeated ids keep their own counts.
+    token. A null text has 0 of both. Null and repeated ids keep their own counts. Other columns are
+    ignored, and an empty table gives no rows.
 
     The join is split by frequency. Up to ``max_common`` frequent pre-tokens of at most
     ``MAX_COMMON_BYTES`` are sent to every task, which takes the hot keys and most rows out of the
@@ -64,14 +65,12 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, max_common: int = 1 << 19
 
 def pretoken_pieces(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Each distinct ``pretoken`` of the corpus, with its ``count`` and its number of ``pieces``."""
-    definition = ship_tokenizer(docs.sparkSession, tokenizer_path)
+    encoder = ship_encoder(docs.sparkSession, tokenizer_path)
 
     @F.arrow_udf("int")
-    def count_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = PretokenEncoder(definition.value)
-        for pretokens in batches:
-            sizes = pc.binary_length(encoder.encode(pretokens.to_pylist()))
-            yield pa.array(sizes.to_numpy() // ID_TYPE.itemsize)
+    def count_pieces(pretokens: pa.Array) -> pa.Array:
+        sizes = pc.binary_length(encoder().encode(pretokens))
+        return pa.array(sizes.to_numpy() // ID_TYPE.itemsize)
 
     texts = docs.select(readable_text().alias("text"))
     seen = texts.mapInArrow(_count_pretokens, "pretoken string, count long")

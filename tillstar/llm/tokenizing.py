@@ -2,28 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import batched, chain
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
-from tokenizers import AddedToken, Tokenizer
+from tokenizers import Tokenizer
 
 from tillstar.llm.text import cut_bytes
 
 ID_TYPE = np.dtype("<u4")
 
-# No pre-token can hold this, because ``split_pretokens`` would cut it before the space.
-_SEPARATOR = "<|pre-token end|>"
-_PRETOKENS_PER_CALL = 256
-
-
-def ship_tokenizer(spark: SparkSession, path: str) -> Broadcast:
-    """Send a tokenizer's JSON file, of a few megabytes, from this machine to the executors."""
-    return spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
+# Unicode normalisation never joins one of these letters to another.
+_LATIN_LETTERS = [letter for letter in map(chr, range(0x250)) if letter.isalpha()]
 
 
 class PretokenEncoder:
@@ -32,21 +25,75 @@ class PretokenEncoder:
     The tokenizer must cut wherever ``split_pretokens`` does, and add no space before a text.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, memory_bytes: int = 48 << 20):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._tokenizer.add_special_tokens([AddedToken(_SEPARATOR, normalized=False)])
-        self._separator_id = self._tokenizer.token_to_id(_SEPARATOR)
-
-    def encode(self, pretokens: Sequence[str]) -> pa.Array:
-        """The ids of each pre-token, as a binary of ``ID_TYPE`` values."""
-        calls = map(self._encode_together, batched(pretokens, _PRETOKENS_PER_CALL))
-        ids = np.fromiter(chain.from_iterable(calls), ID_TYPE)
-        is_end = ids == self._separator_id
-        ends = np.flatnonzero(is_end) - np.arange(len(pretokens))
-        return cut_bytes(ids[~is_end], np.append(0, ends) * ID_TYPE.itemsize, pa.binary())
-
-    def _encode_together(self, pretokens: Sequence[str]) -> list[int]:
-        joined = _SEPARATOR.join([*pretokens, ""])
-        return self._tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids
+        self._spellings = self._learn_spellings()
+        self._memory_bytes = memory_bytes
+        self._memory = pa.schema({"pretoken": pa.string(), "ids": pa.binary()}).empty_table()
+
+    def encode(self, pretokens: pa.Array) -> pa.Array:
+        """The ids of each pre-token, as a binary of ``ID_TYPE`` values.
+
+        A space and Latin letters are one word to the tokenizer. Such a word is respelt as the
+        tokenizer would and goes straight to its model, which takes a third of the time.
+        """
+        spellings, merge = self._spellings, self._tokenizer.model.tokenize
+        letters = "".join(map(chr, spellings)).replace(" ", "")
+        is_word = pc.match_substring_regex(pretokens, f"^ [{letters}]+$" if letters else "^$")
+        ids, ends = [], [0]
+        for pretoken, direct in zip(pretokens.to_numpy(False), is_word.to_numpy(False).tolist()):
+            if direct:
+                ids += [token.id for token in merge(pretoken.translate(spellings))]
+            else:
+                ids += self._tokenizer.encode(pretoken, add_special_tokens=False).ids
+            ends.append(len(ids))
+        return cut_bytes(np.array(ids, ID_TYPE), np.array(ends) * ID_TYPE.itemsize, pa.binary())
+
+    def encode_or_recall(self, distinct: pa.Array) -> pa.Array:
+        """The same, encoding only those not remembered. A full memory forgets its newer half."""
+        places = pc.index_in(self._memory["pretoken"], distinct)
+        known = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(distinct)), known)
+        learnt = {"pretoken": distinct.take(new), "ids": self.encode(distinct.take(new))}
+        recalled = self._memory["ids"].filter(places.is_valid())
+
+        self._memory = pa.concat_tables([self._memory, pa.table(learnt)])
+        if self._memory.nbytes > self._memory_bytes:
+            self._memory = self._memory.slice(0, len(self._memory) // 2)
+        ids = pa.concat_arrays([*recalled.chunks, learnt["ids"]])
+        return ids.take(np.argsort(np.concatenate([known, new])))
+
+    def _learn_spellings(self) -> dict[int, str]:
+        """What the tokenizer makes of a word's space and of each letter, before it merges them."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+
+        def words(text: str) -> list[str]:
+            normal = text if normalizer is None else normalizer.normalize_str(text)
+            return [word for word, _ in splitter.pre_tokenize_str(normal)]
+
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        if any(token.content.strip().isalpha() for token in added):
+            return {}
+        (stem,) = words(" a")
+        spelt = {ord(letter): words(" a" + letter) for letter in _LATIN_LETTERS}
+        letters = {code: own[0].removeprefix(stem) for code, own in spelt.items() if len(own) == 1}
+        return {ord(" "): stem.removesuffix(letters[ord("a")]), **letters}
+
+
+def ship_encoder(spark: SparkSession, path: str) -> Callable[[], PretokenEncoder]:
+    """Broadcast a tokenizer's JSON file of a few megabytes. Tasks call the result for its encoder.
+
+    A Python worker holds a broadcast value from task to task of a job. The encoder is kept in that
+    value, so it is built once per worker, and what it remembers lasts as long as the job.
+    """
+    shipped = spark.sparkContext.broadcast({"definition": Path(path).read_text(encoding="utf-8")})
+
+    def encoder() -> PretokenEncoder:
+        held = shipped.value
+        if "encoder" not in held:
+            held["encoder"] = PretokenEncoder(held["definition"])
+        return held["encoder"]
+
+    return encoder
