@@ -10,10 +10,11 @@ from itertools import accumulate
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests import support
-from tests.support import frame, rows_of
+from tests.support import final_plan, frame, rows_of
 from tillstar.operators import ordering, ranking
 
 BIGINTS = st.integers(-(2**63), 2**63 - 1)
@@ -78,10 +79,19 @@ def test_numbers_and_previous_values_restart_per_group(spark):
     assert rows_of(result.select("id", "number", "previous")) == sorted(expected)
 
 
+@pytest.mark.parametrize(("gap", "scans"), [(30, 1), (20_000, 2)])
+def test_a_fill_reads_its_rows_once_unless_a_long_gap_must_be_split(spark, gap, scans):
+    known = F.when((F.col("id") % 9 != 8) & ~F.col("id").between(1000, 1000 + gap), F.col("id"))
+    filled = ordering.forward_fill(spark.range(60_000), ["id"], known, "filled")
+    assert final_plan(filled).count("Range (") == scans
+    in_one_task = F.last(known, ignorenulls=True).over(Window.orderBy("id"))
+    assert rows_of(filled) == rows_of(spark.range(60_000).withColumn("filled", in_one_task))
+
+
 def test_slices_stay_small_when_keys_are_spread_unevenly(spark):
     uneven = F.when(F.col("id") < 3, F.col("id") * 2**61).otherwise(F.col("id"))
     keys = spark.range(60_000).select(uneven.alias(ordering._KEY))
-    sliced = ordering._with_slices(keys, ordering._draw_cuts(keys))
+    sliced = ordering._with_slices(keys, list(ordering._draw_cuts(keys, F.lit(True))))
     assert max(count for _, count in sliced.groupBy(ordering._SLICE).count().collect()) < 60_000 / 8
 
 

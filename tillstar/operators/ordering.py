@@ -7,11 +7,15 @@ hot groups do not unbalance the slices, and they have no effect on the result.
 
 An order is a list of columns or expressions, ascending with nulls first, that is unique per row.
 Drawing the cuts reads the order columns once, when the operator is called.
+
+A fill needs nothing carried into a slice that starts with a value. So it cuts only at such rows,
+and reads its input just once more, unless a long run of nulls would make one slice too large.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -35,6 +39,7 @@ class _Fold(NamedTuple):
     slice_summary: Callable[[Column, Column], Column]
     across_slices: Callable[[Column], Column]
     combine: Callable[[Column, Column], Column]
+    starts_afresh: Callable[[Column], Column] = lambda _: F.lit(False)
 
 
 def _last(value: Column) -> Column:
@@ -57,7 +62,7 @@ def _plus(own: Column, carried: Column) -> Column:
 
 _TOTAL = _Fold(_so_far(F.sum), lambda value, _: F.sum(value), F.sum, _plus)
 _MAXIMUM = _Fold(_so_far(F.max), lambda value, _: F.max(value), F.max, F.greatest)
-_LAST_KNOWN = _Fold(_so_far(_last), _last_by, _last, F.coalesce)
+_LAST_KNOWN = _Fold(_so_far(_last), _last_by, _last, F.coalesce, F.isnotnull)
 _PREVIOUS = _Fold(lambda value, window: F.lag(value).over(window), _last_by, _last, F.coalesce)
 
 
@@ -106,12 +111,14 @@ def _scan(
     fields = [part.alias(f"part{index}") for index, part in enumerate(parts)]
     key = F.struct(*fields) if len(parts) > 1 else parts[0]
     keyed = rows.withColumns({_KEY: key, **values})
-    cuts = _draw_cuts(keyed.select(_KEY))
-    sliced = _with_slices(keyed, cuts)
+    cuts = _draw_cuts(keyed, F.least(F.lit(True), *[fold.starts_afresh(F.col(n)) for n in values]))
+    stale_runs = (len(list(run)) for is_fresh, run in groupby(cuts.values()) if not is_fresh)
+    needs_carry = max(stale_runs, default=0) >= SLICES_PER_PARTITION
+    sliced = _with_slices(keyed, [cut for cut, is_fresh in cuts.items() if is_fresh or needs_carry])
 
     in_slice = Window.partitionBy(_SLICE, *within).orderBy(*order)
     local = sliced.withColumns({name: fold.within_slice(F.col(name), in_slice) for name in values})
-    if not cuts:
+    if not needs_carry:
         return local.drop(_KEY, _SLICE)
 
     carried = _carried_values(sliced, list(values), fold, within)
@@ -142,23 +149,25 @@ def _carried_values(
 
 
 def _with_slices(keyed: DataFrame, cuts: Sequence[str]) -> DataFrame:
-    """Add the number of cuts below each key, by a binary search that stays in generated code."""
+    """Add the number of cuts up to each key, by a binary search that stays in generated code."""
     keys = keyed.select(_KEY)
     sliced = keyed.withColumn(_SLICE, F.lit(0))
     for level in reversed(range(len(cuts).bit_length())):
         stride = 2**level
         text = "[" + ",".join(cuts[stride - 1 :: 2 * stride]) + "]"
         cut = F.get(F.from_json(F.lit(text), ArrayType(keys.schema))[_KEY], F.col(_SLICE))
-        above = F.when(F.col(_KEY) > cut, 1).otherwise(0)
+        above = F.when(F.col(_KEY) >= cut, 1).otherwise(0)
         sliced = sliced.withColumn(_SLICE, F.col(_SLICE) * 2 + above)
     return sliced
 
 
-def _draw_cuts(keys: DataFrame) -> list[str]:
-    """Fewer than ``MAX_SLICES`` keys, drawn evenly by their hashes, in order and as JSON texts."""
-    partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _draw_cuts(keyed: DataFrame, is_fresh: Column) -> dict[str, bool]:
+    """Fewer than ``MAX_SLICES`` keys, drawn by hash and in order: as JSON, and whether fresh."""
+    partitions = int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     wanted = min(partitions * SLICES_PER_PARTITION, MAX_SLICES) - 1
     lot = F.xxhash64(_KEY)
-    drawn = keys.groupBy(F.pmod(lot, F.lit(wanted))).agg(F.min_by(_KEY, lot).alias(_KEY))
+    drawn = keyed.groupBy(F.pmod(lot, F.lit(wanted))).agg(
+        F.min_by(_KEY, lot).alias(_KEY), F.min_by(is_fresh, lot).alias("is_fresh")
+    )
     text = F.to_json(F.struct(_KEY), {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
-    return [row[0] for row in drawn.orderBy(_KEY).select(text).limit(wanted).collect()]
+    return dict(drawn.orderBy(_KEY).select(text, "is_fresh").limit(wanted).collect())
