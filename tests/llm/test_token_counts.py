@@ -45,6 +45,15 @@ def test_pretokens_encode_to_the_ids_of_the_whole_text(whole_and_in_parts, texts
         assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_no_character_makes_a_cut_after_it_wrong(whole_and_in_parts):
+    tokenizer, encoder = whole_and_in_parts
+    characters = map(chr, [*range(0x3400), *range(0xA000, 0xAC00), *range(0xF900, 0x10000)])
+    text = "".join(f" a{one}.{one}  b" for one in characters)
+    vocabulary, codes, _ = split_pretokens(pa.array([text]))
+    ids = np.frombuffer(b"".join(encoder.encode(vocabulary).take(codes).to_pylist()), "<u4")
+    assert np.array_equal(ids, tokenizer.encode(text, add_special_tokens=False).ids)
+
+
 @pytest.mark.parametrize("max_common", [0, 500])
 def test_odd_rows_keep_their_counts_however_the_join_is_split(spark, tokenizer_path, max_common):
     rows, path = corpus.odd_rows(), tokenizer_path(queries.COUNTING_TOKENIZER)

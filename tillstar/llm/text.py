@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import unicodedata
 from typing import NamedTuple
 
 import numpy as np
@@ -14,7 +15,8 @@ KINDS = LETTER, CAPITAL, DIGIT, STOP, SYMBOL, SPACE, NEWLINE, RARE_SPACE = range
 
 
 def _kind(character: str) -> int:
-    if character.isalpha():
+    # A few letters, such as "İ", end in a mark once normalised; tokenizers join that to a stop.
+    if (character + unicodedata.normalize("NFKC", character).lower()).isalpha():
         return CAPITAL if character.isupper() else LETTER
     if character == "\n":
         return NEWLINE
