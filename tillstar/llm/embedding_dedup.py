@@ -25,6 +25,7 @@ from tillstar.llm.batches import as_matrix, matrix_rows, offsets_of, per_tile
 from tillstar.llm.components import components, lowest_reachable, with_component_ids
 from tillstar.llm.frames import stage
 from tillstar.operators.joins import join_grouped
+from tillstar.sources.scratch import keeping_only_the_last
 
 _PIVOTS_PER_ROOT = 8
 _MAX_PIVOT_COSINE = 0.9
@@ -51,6 +52,7 @@ class PivotIndex:
             raise ValueError("need 2 <= least_shared <= nearest <= min(max_pivots, 100)")
 
 
+@keeping_only_the_last()
 def near_duplicate_vectors(
     vectors: DataFrame, threshold: float = 0.95, index: PivotIndex = PivotIndex()
 ) -> DataFrame:
@@ -62,7 +64,8 @@ def near_duplicate_vectors(
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing,
     and vectors of different lengths never link. A row without an id links with nothing, has a null
-    component and is kept. Rows that share an id are each judged by their own vector.
+    component and is kept. Rows that share an id are each judged by their own vector. Other columns
+    are ignored, and an empty table gives no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be in (0, 1]")
@@ -87,7 +90,7 @@ def near_duplicate_vectors(
         {"n_links": F.lit(0).cast("bigint"), "component_id": F.col("vec_id")}
     )
     kept = F.col("vec_id").eqNullSafe(F.col("component_id")).alias("kept")
-    return linked.unionByName(alone).select("vec_id", "n_links", "component_id", kept)
+    return stage(linked.unionByName(alone).select("vec_id", "n_links", "component_id", kept))
 
 
 def _can_link() -> Column:

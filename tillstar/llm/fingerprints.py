@@ -46,7 +46,8 @@ class Lexicon:
         The first covers the whole lexicon. Then come ``SUBSETS_PER_SHARE`` for each of ``shares``,
         blank where the subset holds none of the text's terms. Equal texts get equal fingerprints,
         and a null text gets that of the empty one. A text with fewer than ``least_terms`` in the
-        lexicon uses all its terms instead, so that unrelated short texts do not look alike.
+        lexicon uses all its terms instead, so that unrelated short texts do not look alike. Columns
+        with other names pass through, and an empty table gives no rows.
         """
 
         def chosen_terms(table: Column, terms: Column) -> Column:

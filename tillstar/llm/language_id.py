@@ -46,7 +46,8 @@ class LanguageModels:
 
         Only ``text`` is read, and every row is judged alone. Of equally good languages the first
         by name wins. A text that is null or has no letter, or any text if nothing was learned, is
-        ``und`` with a score of 0 and null bits.
+        ``und`` with a score of 0 and null bits. Columns with other names pass through, and an empty
+        table gives no rows.
         """
         trees, order = docs.sparkSession.sparkContext.broadcast(dict(self.trees)), self.order
         returns = ", ".join(f"{name} {kind}" for name, kind in _PREDICTION.items())

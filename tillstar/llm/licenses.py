@@ -58,7 +58,8 @@ class LicenseModel:
         A notice has its ``paragraph`` from 0, ``family``, ``probability``, ``template_overlap`` and
         whether that reaches ``least_overlap``, which makes it ``confirmed``. ``licenses`` are the
         confirmed families, sorted. Both are empty for a null or empty text. A paragraph gets one
-        verdict, so one that is evenly split between two families is ``unknown``.
+        verdict, so one that is evenly split between two families is ``unknown``. Repeated rows are
+        judged alike, columns with other names pass through, and an empty table gives no rows.
         """
 
         def notices(weights: Column) -> Column:

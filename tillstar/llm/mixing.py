@@ -80,7 +80,8 @@ class Mix:
     def with_copies(self, docs: DataFrame) -> DataFrame:
         """Each row once per ``budget``, with its ``source_size``, ``target`` and ``copies``.
 
-        Rows of a source that has no target are left out.
+        Rows of a source that has no target are left out, and one without any words gives no
+        copies. Columns with other names pass through, and an empty table gives no rows.
         """
         rows = docs.select(_key(), self._lot.alias("lot"), F.struct("*").alias("row"))
         copies = F.col("epochs") + (F.col("lot") < F.col("threshold")).cast("int")

@@ -31,6 +31,7 @@ from tillstar.llm.frames import broadcast_if_small, stage
 from tillstar.llm.linking import link_groups
 from tillstar.llm.text import cut_bytes, raw_bytes, split_words
 from tillstar.operators.joins import union_all
+from tillstar.sources.scratch import keeping_only_the_last
 
 MINHASHES = 128
 LEVELS_PER_PASS = 4
@@ -59,7 +60,8 @@ def near_duplicates(
     and ``kept`` says that it is the row's own.
 
     A text without words, or null, links with nothing. Nor does a row without an id, which has a
-    null component and is kept. Rows that share an id are each judged by their own text.
+    null component and is kept. Rows that share an id are each judged by their own text. Other
+    columns are ignored, and an empty table gives no rows.
     """
     found = _judged_rows(docs, threshold, shingle_words, recall, leaf_size, seed)
     return found.drop("version")
@@ -75,7 +77,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows that ``near_duplicates`` keeps, unchanged."""
     found = _judged_rows(docs, threshold, shingle_words, recall, leaf_size, seed)
-    gone = broadcast_if_small(stage(found.where(~F.col("kept")).select("doc_id", "version")))
+    gone = broadcast_if_small(found.where(~F.col("kept")).select("doc_id", "version"))
     same_row = [docs["doc_id"] == gone["doc_id"], F.xxhash64(docs["text"]) == gone["version"]]
     return docs.join(gone, same_row, "left_anti")
 
@@ -106,6 +108,7 @@ def plan_search(threshold: float, recall: float) -> tuple[int, int]:
     raise ValueError(f"a recall of {recall} needs more than {MAX_TREES} trees")
 
 
+@keeping_only_the_last()
 def _judged_rows(
     docs: DataFrame, threshold: float, width: int, recall: float, leaf_size: int, seed: int
 ) -> DataFrame:
@@ -130,7 +133,7 @@ def _judged_rows(
     linked = rows.where(can_link).join(named.drop("node", "doc_id"), "digest")
     alone = rows.where(~can_link).withColumn("component_id", F.col("doc_id"))
     kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
-    return alone.unionByName(linked).drop("digest").withColumn("kept", kept)
+    return stage(alone.unionByName(linked).drop("digest").withColumn("kept", kept))
 
 
 def _families(

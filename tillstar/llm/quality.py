@@ -70,7 +70,11 @@ class QualityModel:
     good: _Gaussian
 
     def score(self, docs: DataFrame, name: str = "score") -> DataFrame:
-        """Add the probability that each ``text`` is good. One without words, or null, scores 0."""
+        """Add the probability that each ``text`` is good.
+
+        One without words, or null, scores 0. Each row is judged alone on its whole text, so repeats
+        tie. Columns with other names pass through, and an empty table gives no rows.
+        """
         junk, good = self.junk, self.good
 
         def probabilities(texts: pa.Array) -> pa.Array:
