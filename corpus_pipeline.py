@@ -3,6 +3,9 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the Parquet tables.
 All but the last return the columns of ``docs``. Every result is written to the shared checkpoint
 folder before the next stage reads it, so a lost executor never repeats an earlier stage.
+
+Every stage reads whole texts of any length, gives no rows for no rows, and is not disturbed by
+further columns, whatever their names.
 """
 
 from __future__ import annotations
@@ -17,13 +20,19 @@ from tillstar.queries.inputs import read_table
 
 
 def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that the quality classifier, trained on ``labels``, accepts."""
+    """Keep the documents that the quality classifier, trained on ``labels``, accepts.
+
+    A text that is null or has no words goes. Repeated rows are judged alike.
+    """
     model = queries.quality_model(docs, read_table(spark, sf_dir, "labels"))
     return model.keep_good(docs, queries.LEAST_QUALITY)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that repeat earlier ones, and the documents that this leaves without any."""
+    """Remove lines that repeat earlier ones, and the documents that this leaves without any.
+
+    ``n_chars`` is brought up to date. A null or blank text stays, and so do repeats of a row.
+    """
     is_emptied = (F.col("n_removed") > 0) & (F.col("n_removed") == F.col("n_lines"))
     texts = docs.select("doc_id", "text", F.struct("*").alias("row"))
     shortened = queries.without_repeated_lines(texts)
@@ -32,17 +41,26 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose five-word shingles are 80% alike."""
+    """Keep the first document of each group whose five-word shingles are 80% alike.
+
+    Rows without words or without an id always stay, and repeats of a row stay or go together.
+    """
     return drop_near_duplicates(docs, threshold=0.8)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat whole documents until each source has its share of the words."""
+    """Leave out or repeat whole documents until each source has its share of the words.
+
+    Null is a source of its own. Rows of a source that share an id are taken equally often.
+    """
     return queries.weighted_mix(queries.document_sizes(docs)).take(docs, queries.MIX_BUDGET)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document, and of each repeat, its place in a sequence."""
+    """Give every piece of every document, and of each repeat, its place in a sequence.
+
+    A null or empty text is one piece that holds only the end-of-document token.
+    """
     return queries.sequence_layout(docs)
 
 
