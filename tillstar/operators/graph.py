@@ -112,7 +112,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
         null_node = F.lit(None).cast(nodes.schema["node"].dataType).alias("node")
         return nodes.sparkSession.range(0, 1, 1, 1).select(null_node, F.lit(score).alias("score"))
 
-    scores, jump = common_part(1 / size), common_part((1 - damping) / size)
+    scores, jump = materialize(common_part(1 / size)), common_part((1 - damping) / size)
     from_source = F.col("source").eqNullSafe(F.col("node"))
     passed_on = (damping * F.col("score") * F.col("share")).alias("score")
     for iteration in range(1, iterations + 1):
