@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm import corpus
-from tests.support import rows_of
+from tests.support import final_plan, rows_of, settings
+from tillstar.llm import frames, line_dedup
 from tillstar.llm.line_dedup import remove_repeated_lines
 
 
@@ -74,6 +75,20 @@ def test_a_large_group_of_near_copies_is_not_paired_up(spark):
     assert rows_of(remove_repeated_lines(docs).where("n_removed = 0").select("doc_id")) == [(0,)]
 
 
+def test_no_step_runs_python_and_the_self_join_shuffles_once(spark, monkeypatch):
+    plans = []
+
+    def note_plan(rows):
+        plans.append(final_plan(rows))
+        return frames.stage(rows)
+
+    monkeypatch.setattr(line_dedup, "stage", note_plan)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        note_plan(remove_repeated_lines(corpus.documents(spark, [(1, "a b\nb a")]), count_bits=4))
+    assert not [plan for plan in plans if "Python" in plan or "InArrow" in plan]
+    assert "LeftSemi" in plans[1] and "ReusedExchange" in plans[1]
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeated_lines(corpus.documents(spark, [])).collect() == []
 

@@ -8,27 +8,31 @@ Even a rare word is in thousands of lines of a large corpus. The prefixes are th
 short runs of neighbouring words in that order. A word that only this line has spoils at most
 ``run_words`` of its runs, and one that only the other line has spoils one fewer. A prefix longer
 than the number of runs that can be spoiled so loses no match.
+
+Texts are tokenised once, and the filters work on 32-bit hashes of the words. A collision cannot
+remove a line, since the words themselves are verified. It can hide a match only if it occurs within
+the pair and the pair is right at the threshold.
 """
 
 from __future__ import annotations
 
 import math
 from fractions import Fraction
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.llm.frames import cell_array, let, stage, whole_text, with_table
+from tillstar.llm.frames import constant, let, stage, whole_text
 from tillstar.operators.joins import join_grouped
+from tillstar.sources.scratch import keeping_only_the_last
 
 _BLANKS = " \t\r"
 _DOCUMENT = ["has_id", "id", "version"]
 _PLACE = [*_DOCUMENT, "number"]
 _BITMAPS = [f"bitmap{part}" for part in range(4)]
 
-# A word is ordered as a bigint: one byte for how common it is, above 56 bits of its hash.
-_HASH_BITS = 56
+# A word is ordered as an integer: one byte for how common it is, above 24 bits of its hash.
+_HASH_BITS = 24
 _LEVELS_PER_DOUBLING = 2
 
 
@@ -43,16 +47,20 @@ def remove_repeated_lines(
 
     Returns every row with its shortened ``text``, the ``n_lines`` with words that it had, and the
     ``n_removed`` of those. A null text stays null. Rows with the same id and text are one document
-    and come back alike; different texts under one id are ordered by a hash.
+    and come back alike; different texts under one id are ordered by a hash. Other columns pass
+    through, and an empty table gives no rows.
 
     The other settings change only the cost. Longer runs mean more rows to shuffle, and far fewer
     chance candidates. Words are counted in ``2 ** count_bits`` hash cells, which every task holds.
     """
     bounds = _Bounds(threshold, run_words)
     texts = docs.select(*_document(), "text")
-    lines = stage(_first_of_each_set(texts, bounds, count_bits))
-    suspects = stage(_with_words(texts, stage(_suspects(lines, bounds))))
-    return _rebuild(docs, lines, _later_matches(suspects, bounds))
+    with keeping_only_the_last():
+        lines = stage(_distinct_lines(texts))
+        suspects = stage(_suspects(lines, bounds, count_bits))
+        matches = _later_matches(suspects, stage(_fetch_lines(texts, suspects)), bounds)
+        kept = stage(_kept_numbers(lines, matches))
+    return _rebuild(docs, kept)
 
 
 class _Bounds:
@@ -63,8 +71,8 @@ class _Bounds:
             raise ValueError("threshold must be in (0, 1] and run_words at least 1")
         self.run_words = run_words
         self._least = least = Fraction(threshold).limit_denominator(10_000)
-        self._spoiled = (1 - least) * max(run_words, (run_words - 1) / least)
-        if self._spoiled >= 1:
+        self.prefix_share = (1 - least) * max(run_words, (run_words - 1) / least)
+        if self.prefix_share >= 1:
             raise ValueError(f"runs of {run_words} words would miss matches at {threshold}")
 
     def overlap_needed(self, size_a: Column, size_b: Column) -> Column:
@@ -73,32 +81,50 @@ class _Bounds:
 
     def prefix_runs(self, size: Column) -> Column:
         """The most runs that a similar line can lack, and as many more as it must then share."""
-        return F.least(size, F.floor(_times(size, self._spoiled)) + _margin(size)).cast("int")
+        return F.least(size, F.floor(_times(size, self.prefix_share)) + _margin(size)).cast("int")
 
     def runs_needed(self, size: Column) -> Column:
         """The fewest runs of a line's prefix that are in the prefix of any similar line."""
-        unspoiled = size - F.floor(_times(size, self._spoiled))
+        unspoiled = size - F.floor(_times(size, self.prefix_share))
         return F.least(unspoiled, _margin(F.ceil(_times(size, self._least))))
 
-    def lengths_and_positions_fit(self) -> Column:
-        """Whether a run, where it stands in lines ``a`` and ``b``, can be one of those needed."""
-        spare_a, spare_b = self._spare_words()
-        at_a, at_b, run = F.col("a.position"), F.col("b.position"), self.run_words
+    def lengths_and_positions_fit(self, a: Column, b: Column) -> Column:
+        """Whether a run, given its ``spot`` in each of two lines, can be one of those needed."""
+        spare_a, spare_b = self._spare_words(a, b)
+        at_a, at_b, run = _position(a), _position(b), self.run_words
         return (
             (F.least(spare_a, spare_b) >= 0)
             & (at_a - at_b).between(-spare_b, spare_a)
-            & (at_a < run * spare_a + (run - 1) * spare_b + _margin(F.col("a.size")))
-            & (at_b < run * spare_b + (run - 1) * spare_a + _margin(F.col("b.size")))
+            & (at_a < run * spare_a + (run - 1) * spare_b + _margin(_size(a)))
+            & (at_b < run * spare_b + (run - 1) * spare_a + _margin(_size(b)))
         )
 
     def bitmaps_fit(self) -> Column:
-        """The bitmap filter (Sandes, Teodoro and Melo, 2020): each word flips just one bit."""
+        """The bitmap filter (Sandes, Teodoro and Melo, 2020) on rows ``a`` and ``b``."""
         differing = (F.col(f"a.{part}").bitwiseXOR(F.col(f"b.{part}")) for part in _BITMAPS)
-        return sum(map(F.bit_count, differing)) <= sum(self._spare_words())
+        allowed = sum(self._spare_words(F.col("a.spot"), F.col("b.spot")))
+        return sum(map(F.bit_count, differing)) <= allowed
+
+    def _spare_words(self, a: Column, b: Column) -> tuple[Column, Column]:
+        needed = self.overlap_needed(_size(a), _size(b))
+        return _size(a) - needed, _size(b) - needed
+
+
+def _spot(size: Column, position: Column, may_be_hot: Column) -> Column:
+    """Three facts about a run of a line in one bigint, to keep the largest shuffle narrow."""
+    return F.shiftleft(size.cast("bigint"), 32) + position * 2 + may_be_hot.cast("int")
+
+
+def _size(spot: Column) -> Column:
+    return F.shiftright(spot, 32)
 
-    def _spare_words(self) -> tuple[Column, Column]:
-        needed = self.overlap_needed(F.col("a.size"), F.col("b.size"))
-        return F.col("a.size") - needed, F.col("b.size") - needed
+
+def _position(spot: Column) -> Column:
+    return F.shiftright(spot.bitwiseAND(0xFFFFFFFF), 1)
+
+
+def _may_be_hot(spot: Column) -> Column:
+    return spot.bitwiseAND(1) == 1
 
 
 def _times(count: Column, share: Fraction) -> Column:
@@ -119,161 +145,205 @@ def _split_lines() -> Column:
     return F.split(whole_text(), "\n")
 
 
-def _split_at(text: Column, blanks: str) -> Column:
-    spaced = reduce(lambda so_far, b: F.replace(so_far, F.lit(b), F.lit(" ")), blanks[1:], text)
-    return F.split(spaced, " ")
+def _split_words(line: str) -> Column:
+    """A line's words, with an empty one wherever blanks follow each other or stand at an end."""
+    text = F.col(line)
+    has_other_blanks = text.contains("\t") | text.contains("\r")
+    return F.split(F.when(has_other_blanks, F.translate(text, "\t\r", "  ")).otherwise(text), " ")
 
 
-def _words() -> Column:
-    return F.array_remove(_split_at(F.col("line"), _BLANKS), "")
+def _distinct_lines(texts: DataFrame) -> DataFrame:
+    """The earliest place of each distinct line, with the hashes of its ``words``."""
+    numbered = F.transform(_split_lines(), lambda line, number: F.struct(number, line))
+    hashes = F.array_distinct(F.transform(_split_words("line"), lambda word: F.hash(word)))
+    lines = texts.select(*_DOCUMENT, F.inline(numbered).alias("number", "line")).select(
+        *_PLACE, F.xxhash64("line").alias("digest"), hashes.alias("words")
+    )
+    # Spark keeps only the first copy in each task before it shuffles, so a hot line stays small.
+    copy = F.row_number().over(Window.partitionBy("digest", F.hash("words")).orderBy(*_PLACE))
+    words = F.array_remove("words", F.hash(F.lit(""))).alias("words")
+    firsts = lines.withColumn("copy", copy).where(F.col("copy") == 1)
+    return firsts.select(F.monotonically_increasing_id().alias("line"), *_PLACE, words)
 
 
-def _first_of_each_set(texts: DataFrame, bounds: _Bounds, count_bits: int) -> DataFrame:
-    """The earliest line of each distinct word set, with its ``size`` and its ``prefix``."""
+def _prefix_runs(lines: DataFrame, bounds: _Bounds, count_bits: int) -> DataFrame:
+    """Each ``run`` in the prefix of each ``line``, with its ``spot`` there.
 
-    def cell(word: Column | str) -> Column:
-        return F.hash(word).bitwiseAND((1 << count_bits) - 1)
+    A run is in no more lines than its first word. It may be hot if that still allows more than a
+    task's fair share of all the rows.
+    """
 
-    def ranked(levels: Column) -> Column:
-        def rank(word: Column) -> Column:
-            hashed = F.shiftrightunsigned(F.xxhash64(word), 64 - _HASH_BITS)
-            return F.coalesce(F.get(levels, cell(word)), F.lit(0)).bitwiseOR(hashed)
+    def cell(word: Column) -> Column:
+        return word.bitwiseAND((1 << count_bits) - 1)
 
-        return F.transform(_words(), rank)
+    words = lines.select(F.explode("words").alias("word"))
+    counts = dict(words.groupBy(cell(F.col("word"))).count().collect())
+    hot_level = _level(1 + sum(counts.values()) * bounds.prefix_share / _partitions(lines))
+    levels = constant([_level(counts.get(at, 1)) for at in range(1 << count_bits)], "array<int>")
 
-    words = texts.select(F.explode(_split_at(F.col("text"), _BLANKS + "\n")).alias("word"))
-    level = F.shiftleft(F.ceil(F.log2(F.count("*")) * _LEVELS_PER_DOUBLING), _HASH_BITS)
-    levels = words.groupBy(cell("word").alias("cell")).agg(level.alias("value"))
+    def rank(word: Column) -> Column:
+        level = F.shiftleft(F.get(levels, cell(word)), _HASH_BITS)
+        # Spark sorts an array several times faster if it knows that there is no null in it.
+        return F.coalesce(level.bitwiseOR(F.shiftrightunsigned(word, 32 - _HASH_BITS)), F.lit(0))
 
-    numbered = F.transform(_split_lines(), lambda line, number: F.struct(number, line))
-    lines = texts.select(*_DOCUMENT, F.inline(numbered).alias("number", "line"))
-    lines = with_table(lines, "words", stage(cell_array(levels, 1 << count_bits)), ranked)
-    size = F.size("words")
-    prefix = F.slice("words", 1, bounds.prefix_runs(size) + bounds.run_words - 1)
-    described = lines.withColumn("words", F.sort_array(F.array_distinct("words"))).select(
-        *_PLACE,
-        size.alias("size"),
-        F.transform(prefix, lambda word: F.shiftright(word, 32).cast("int")).alias("prefix"),
-        F.xxhash64("words").alias("digest"),
-        F.hash("words").alias("second_digest"),
+    size, at = F.size("words"), F.col("position")
+    run = F.xxhash64(*[F.get("words", at + step) for step in range(bounds.run_words)])
+    spot = _spot(size, at, F.shiftright(F.get("words", at), _HASH_BITS) >= hot_level)
+    return (
+        lines.where(size > 0)
+        .withColumn("words", F.sort_array(F.transform("words", rank)))
+        .withColumn("position", F.explode(F.sequence(F.lit(0), bounds.prefix_runs(size) - 1)))
+        .select(run.alias("run"), "line", spot.alias("spot"))
     )
-    # Spark keeps only the first copy in each task before it shuffles, so a hot line stays small.
-    copy = F.row_number().over(Window.partitionBy("digest", "second_digest").orderBy(*_PLACE))
-    firsts = described.withColumn("copy", copy).where((F.col("copy") == 1) & (F.col("size") > 0))
-    return firsts.select(F.monotonically_increasing_id().alias("line"), *_PLACE, "size", "prefix")
 
 
-def _suspects(lines: DataFrame, bounds: _Bounds) -> DataFrame:
-    """The lines that share enough runs with others, with those ``hits`` and a ``rank`` in order.
+def _level(count: float) -> int:
+    return math.ceil(math.log2(count) * _LEVELS_PER_DOUBLING)
+
+
+def _partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    A run is no more frequent than its first word. Where that still allows more rows than a task's
-    fair share, the run counts as shared without the semi join, which could not split it.
+
+def _suspects(lines: DataFrame, bounds: _Bounds, count_bits: int) -> DataFrame:
+    """The lines that share enough runs with others: those ``hits``, bitmaps and a ``rank``.
+
+    A semi join cannot split a hot run, so such a run is salted and counts as shared untested.
     """
-    runs, at = bounds.prefix_runs(F.col("size")), F.col("position")
-    partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    fair_share = (lines.agg(F.sum(runs)).first()[0] or 1) / partitions
-    level = F.shiftright(F.get("prefix", at), _HASH_BITS - 32)
-    may_be_hot = level > math.log2(fair_share) * _LEVELS_PER_DOUBLING
-
-    run = F.xxhash64(*[F.get("prefix", at + step) for step in range(bounds.run_words)]).alias("run")
-    positions = lines.withColumn("position", F.explode(F.sequence(F.lit(0), runs - 1)))
-    hot, tame = (
-        positions.where(test).select(run, "line", "size", at) for test in (may_be_hot, ~may_be_hot)
-    )
-    partner = (F.col("a.run") == F.col("b.run")) & (F.col("a.line") != F.col("b.line"))
-    shared = tame.alias("a").join(
-        tame.alias("b"), partner & bounds.lengths_and_positions_fit(), "left_semi"
-    )
-    return (
-        shared.union(hot)
-        .groupBy("line", "size")
-        .agg(F.collect_list(F.struct("run", "position")).alias("hits"))
-        .where(F.size("hits") >= bounds.runs_needed(F.col("size")))
-        .join(lines.select("line", *_PLACE), "line")
-        .orderBy(*_PLACE)
-        .select(*_PLACE, F.monotonically_increasing_id().alias("rank"), "hits")
+
+    def salt_toggled(rows: DataFrame) -> DataFrame:
+        salt = F.when(_may_be_hot(F.col("spot")), F.xxhash64("line")).otherwise(0)
+        return rows.withColumn("run", F.col("run").bitwiseXOR(salt))
+
+    def bitmap(part: int) -> Column:
+        def flip(bits: Column, word: Column) -> Column:
+            flipped = bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), word))
+            return F.when(F.shiftrightunsigned(word, 30) == part, flipped).otherwise(bits)
+
+        return F.aggregate("words", F.lit(0).cast("bigint"), flip).alias(_BITMAPS[part])
+
+    runs = salt_toggled(_prefix_runs(lines, bounds, count_bits))
+    a, b = F.col("a.spot"), F.col("b.spot")
+    is_partner = (F.col("a.line") != F.col("b.line")) & bounds.lengths_and_positions_fit(a, b)
+    is_shared = (F.col("a.run") == F.col("b.run")) & (_may_be_hot(a) | is_partner)
+    hits = stage(
+        salt_toggled(runs.alias("a").join(runs.alias("b"), is_shared, "left_semi"))
+        .groupBy("line")
+        .agg(F.sort_array(F.collect_list(F.struct("spot", "run"))).alias("hits"))
+        .where(F.size("hits") >= bounds.runs_needed(_size(F.col("hits")[0]["spot"])))
     )
+    rank = F.monotonically_increasing_id().alias("rank")
+    in_order = lines.join(hits, "line").orderBy(*_PLACE)
+    return in_order.select(*_PLACE, rank, "hits", *map(bitmap, range(len(_BITMAPS))))
 
 
-def _with_words(texts: DataFrame, suspects: DataFrame) -> DataFrame:
-    """Fetch the suspects' distinct ``words`` from their documents, and make their bitmaps."""
+def _fetch_lines(texts: DataFrame, suspects: DataFrame) -> DataFrame:
+    """The ``line`` of each suspect's ``rank``, from its document."""
 
     def fetched(lines: Column) -> Column:
         return F.transform("wanted", lambda one: one.withField("line", lines[one["number"]]))
 
-    def bitmap(part: int) -> Column:
-        def flip(bits: Column, bit: Column) -> Column:
-            flipped = bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit))
-            return F.when(F.shiftrightunsigned(bit, 30) == part, flipped).otherwise(bits)
-
-        return F.aggregate("hashes", F.lit(0).cast("bigint"), flip).alias(_BITMAPS[part])
-
-    wanted = F.collect_list(F.struct("number", "rank", "hits")).alias("wanted")
+    wanted = F.collect_list(F.struct("number", "rank")).alias("wanted")
     return (
         join_grouped(texts, suspects.groupBy(*_DOCUMENT).agg(wanted), _DOCUMENT)
-        .select(*_DOCUMENT, F.inline(let(_split_lines(), fetched)))
-        .dropDuplicates(["rank"])
-        .withColumn("words", F.array_distinct(_words()))
-        .withColumn("hashes", F.transform("words", lambda word: F.hash(word)))
-        .withColumn("size", F.size("words"))
-        .select(*_PLACE, "rank", "hits", "words", "size", *map(bitmap, range(len(_BITMAPS))))
+        .select(F.inline(let(_split_lines(), fetched)))
+        .select("rank", "line")
+        .distinct()
     )
 
 
-def _later_matches(suspects: DataFrame, bounds: _Bounds) -> DataFrame:
+def _later_matches(suspects: DataFrame, texts: DataFrame, bounds: _Bounds) -> DataFrame:
     """The places of the lines that are similar to an earlier one.
 
-    One match is enough to remove a line. Each is first tried against the earliest line of its size
-    in each of its runs, which settles a large group of near copies without forming its pairs. Only
-    the lines still standing are then tried against every earlier line with which they share a run.
+    One match is enough to remove a line. In each of its runs it is first tried against the earliest
+    line, which near copies tend to match, and the shortest earlier one, which lines around a shared
+    passage do. That settles large groups without forming their pairs. Only the lines still standing
+    are then tried against every earlier line with which they share runs.
     """
-    postings = suspects.select("rank", "size", *_BITMAPS, F.inline("hits"))
-    words = suspects.select("rank", "words")
-    may_match = (F.col("b.rank") < F.col("a.rank")) & bounds.bitmaps_fit()
-
-    def verified(later: DataFrame, earlier: DataFrame, keys: list[str]) -> DataFrame:
-        pairs = (
-            later.alias("a")
-            .join(earlier.alias("b"), keys)
-            .where(may_match & bounds.lengths_and_positions_fit())
-            .select("a.rank", F.col("b.rank").alias("other"))
-            .distinct()
-        )
-        both = pairs.join(words.toDF("other", "other_words"), "other").join(words, "rank")
-        shared = F.size(F.array_intersect("words", "other_words"))
-        needed = bounds.overlap_needed(F.size("words"), F.size("other_words"))
-        return stage(both.where(shared >= needed).select("rank"))
-
-    of_first = [F.min_by(name, "rank").alias(name) for name in ("rank", "position", *_BITMAPS)]
-    earliest = postings.groupBy("run", "size").agg(*of_first).hint("rebalance")
-    settled = verified(postings, earliest, ["run", "size"])
-    others = verified(postings.join(settled, "rank", "left_anti"), postings, ["run"])
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        both = pairs.join(texts.toDF("other", "other_line"), "other").join(texts, "rank")
+        words = (F.array_remove(_split_words(name), "") for name in ("line", "other_line"))
+        sets = F.array(*map(F.array_distinct, words))
+        return stage(both.where(let(sets, is_similar)).select("rank"))
+
+    def is_similar(sets: Column) -> Column:
+        shared = F.size(F.array_intersect(sets[0], sets[1]))
+        return shared >= bounds.overlap_needed(F.size(sets[0]), F.size(sets[1]))
+
+    settled = verified(_likeliest_pairs(suspects, bounds))
+    standing = suspects.join(settled, "rank", "left_anti")
+    others = verified(_remaining_pairs(standing, suspects, bounds))
     return suspects.join(settled.union(others), "rank", "left_semi").select(*_PLACE)
 
 
-def _rebuild(docs: DataFrame, firsts: DataFrame, matches: DataFrame) -> DataFrame:
-    """Keep the blank lines, and those that are the first of their set and match no earlier one."""
+def _likeliest_pairs(suspects: DataFrame, bounds: _Bounds) -> DataFrame:
+    """Each ``rank`` with the earliest and the shortest ``other`` before it in its runs."""
+    spot = F.col("spot")
+    salt = F.when(_may_be_hot(spot), F.col("rank") % _partitions(suspects))
+    earlier = Window.partitionBy("run", salt).orderBy("rank")
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    earliest = F.struct(F.first("rank").over(earlier), F.first(spot).over(earlier))
+    shortest = F.struct(F.min_by("rank", spot).over(earlier), F.min(spot).over(earlier))
+    return (
+        suspects.select("rank", F.inline("hits"))
+        .withColumn("likeliest", F.array(earliest, shortest))
+        .select("rank", spot, F.inline("likeliest").alias("other", "other_spot"))
+        .where(bounds.lengths_and_positions_fit(spot, F.col("other_spot")))
+        .groupBy("rank", "other", _size(spot).alias("size"))
+        .count()
+        .where(F.col("count") > bounds.runs_needed(F.col("size")))
+    )
+
+
+def _remaining_pairs(later: DataFrame, suspects: DataFrame, bounds: _Bounds) -> DataFrame:
+    """Each ``rank`` of ``later`` with every earlier ``other`` that passes all the filters.
+
+    Two lines that also share the hit before a run have met already, and do not meet there again.
+    """
+    hits = F.transform("hits", lambda hit, n: hit.withField("before", F.get("hits", n - 1)["run"]))
+    a, b = (lines.select("rank", *_BITMAPS, F.inline(hits)) for lines in (later, suspects))
+    return (
+        a.alias("a")
+        .join(b.alias("b"), "run")
+        .where(F.col("b.rank") < F.col("a.rank"))
+        .where(F.coalesce(F.col("a.before") != F.col("b.before"), F.lit(True)))
+        .where(bounds.lengths_and_positions_fit(F.col("a.spot"), F.col("b.spot")))
+        .where(bounds.bitmaps_fit())
+        .select("a.rank", F.col("b.rank").alias("other"))
+        .distinct()
+    )
+
+
+def _kept_numbers(firsts: DataFrame, matches: DataFrame) -> DataFrame:
+    """Per document, the ``numbers`` of its lines that neither copy nor match an earlier one."""
     marked = firsts.select(*_DOCUMENT, F.col("number").alias("first"))
     numbers = F.array_except(F.collect_list("first"), F.collect_list("number")).alias("numbers")
-    kept = marked.unionByName(matches, allowMissingColumns=True).groupBy(*_DOCUMENT).agg(numbers)
+    return marked.unionByName(matches, allowMissingColumns=True).groupBy(*_DOCUMENT).agg(numbers)
+
+
+def _rebuild(docs: DataFrame, kept: DataFrame) -> DataFrame:
+    """Put each text together again from its kept lines and its blank ones."""
     numbers = F.coalesce("numbers", F.array().cast("array<int>"))
 
     def shortened(lines: Column) -> Column:
         def join_up(blank: Column) -> Column:
-            staying = F.transform(F.sort_array(F.concat(numbers, blank)), lambda n: lines[n])
-            n_lines = F.size(lines) - F.size(blank)
+            staying = F.array_union(numbers, blank)
+            text = F.concat_ws("\n", F.transform(F.sort_array(staying), lambda n: lines[n]))
             return F.struct(
-                F.when(F.isnotnull("text"), F.concat_ws("\n", staying)).alias("text"),
-                n_lines.alias("n_lines"),
-                (n_lines - F.size(numbers)).alias("n_removed"),
+                F.when(F.isnotnull("text"), text).alias("text"),
+                (F.size(lines) - F.size(blank)).alias("n_lines"),
+                (F.size(lines) - F.size(staying)).alias("n_removed"),
             )
 
-        every = F.sequence(F.lit(0), F.size(lines) - 1)
-        return let(F.filter(every, lambda n: F.ltrim(lines[n], F.lit(_BLANKS)) == ""), join_up)
+        def is_blank(number: Column) -> Column:
+            return (lines[number] < "!") & (F.ltrim(lines[number], F.lit(_BLANKS)) == "")
+
+        return let(F.filter(F.sequence(F.lit(0), F.size(lines) - 1), is_blank), join_up)
 
     results = ("text", "n_lines", "n_removed")
     others = F.struct("*").dropFields(*results).alias("others")
-    rows = docs.select(*_document(), "text", others).join(stage(kept), _DOCUMENT, "left")
+    rows = docs.select(*_document(), "text", others).join(kept, _DOCUMENT, "left")
     columns = {name.lower(): F.col("others")[name].alias(name) for name in docs.columns}
     columns |= {name: F.col("result")[name].alias(name) for name in results}
     return rows.withColumn("result", let(_split_lines(), shortened)).select(*columns.values())
