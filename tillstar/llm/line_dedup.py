@@ -224,7 +224,10 @@ def _suspects(lines: DataFrame, bounds: _Bounds, count_bits: int) -> DataFrame:
 
     runs = salt_toggled(_prefix_runs(lines, bounds, count_bits))
     a, b = F.col("a.spot"), F.col("b.spot")
-    is_partner = (F.col("a.line") != F.col("b.line")) & bounds.lengths_and_positions_fit(a, b)
+    # An equal spot is accepted too. Else each of many near copies would search all the others in
+    # vain, for the runs at the end of its prefix that only a shorter line could need.
+    may_fit = (a == b) | bounds.lengths_and_positions_fit(a, b)
+    is_partner = (F.col("a.line") != F.col("b.line")) & may_fit
     is_shared = (F.col("a.run") == F.col("b.run")) & (_may_be_hot(a) | is_partner)
     hits = stage(
         salt_toggled(runs.alias("a").join(runs.alias("b"), is_shared, "left_semi"))
