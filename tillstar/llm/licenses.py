@@ -58,16 +58,16 @@ class LicenseModel:
         A notice has its ``paragraph`` from 0, ``family``, ``probability``, ``template_overlap`` and
         whether that reaches ``least_overlap``, which makes it ``confirmed``. ``licenses`` are the
         confirmed families, sorted. Both are empty for a null or empty text. A paragraph gets one
-        verdict, so one that is evenly split between two families is ``unknown``. Repeated rows are
+        family, so one that is evenly split between two families is ``unknown``. Repeated rows are
         judged alike, columns with other names pass through, and an empty table gives no rows.
         """
 
         def notices(weights: Column) -> Column:
             def judged(paragraph: Column, number: Column) -> Column:
                 known = F.filter(_ngrams(paragraph), lambda n: look_up(weights, n).isNotNull())
-                return let(F.array_distinct(known), lambda own: verdict(own, number))
+                return let(F.array_distinct(known), lambda own: classified(own, number))
 
-            def verdict(ngrams: Column, number: Column) -> Column:
+            def classified(ngrams: Column, number: Column) -> Column:
                 logits = F.aggregate(
                     ngrams,
                     constant(self.intercepts, "array<double>"),
