@@ -5,6 +5,9 @@ and Savino, 2008; Tellez, Chávez and Navarro, 2013). Close vectors see much the
 pivot has the inverted list of the vectors that name it, two vectors are candidates if they meet in
 enough lists, and every candidate is verified by its cosine in double precision.
 
+Where pivots crowd, two close vectors agree less on which are nearest. So how many a vector names is
+not fixed: it is measured on each table, as the number that pairs at the threshold need to meet.
+
 A pair is handled only in the list of its lowest shared pivot, and so is counted once. Long lists
 are split by a second shared pivot, and what is still long is compared in tiles. A task returns
 counts and a spanning forest, so a dense cluster never becomes a table of its pairs.
@@ -30,26 +33,31 @@ from tillstar.sources.scratch import keeping_only_the_last
 _PIVOTS_PER_ROOT = 8
 _MAX_PIVOT_COSINE = 0.9
 _SCORES_AT_ONCE = 1 << 21
+_TRIAL_PAIRS = 4096
 
 
 @dataclass(frozen=True)
 class PivotIndex:
     """The shape of the index.
 
-    A vector names its ``nearest`` pivots, and candidates share ``least_shared`` of them. There are
+    A vector names its ``nearest`` pivots, and as many more as it takes for a share ``recall`` of
+    trial pairs at the threshold to be candidates, which share ``least_shared`` of them. There are
     eight pivots per square root of the number of vectors, up to ``max_pivots``; they are drawn from
     a sample of at most twice as many vectors. A task compares blocks of about ``block_size``.
     """
 
     nearest: int = 10
-    least_shared: int = 3
+    least_shared: int = 2
     max_pivots: int = 16_384
     block_size: int = 1024
     seed: int = 0
+    recall: float = 0.999
 
     def __post_init__(self):
         if not 2 <= self.least_shared <= self.nearest <= min(self.max_pivots, 100):
             raise ValueError("need 2 <= least_shared <= nearest <= min(max_pivots, 100)")
+        if not 0 < self.recall <= 1:
+            raise ValueError("recall must be in (0, 1]")
 
 
 @keeping_only_the_last()
@@ -102,8 +110,9 @@ def _can_link() -> Column:
 def _search(distinct: DataFrame, threshold: float, index: PivotIndex) -> DataFrame:
     """Per tile and linked ``node``, its ``links`` there and a ``label`` that it is connected to."""
     count = distinct.count()
-    pivots = _draw_pivots(distinct, count, index)
-    shipped, nearest = distinct.sparkSession.sparkContext.broadcast(pivots), index.nearest
+    pivots, others = _draw_pivots(distinct, count, index)
+    nearest = _pivots_to_name(others[-_TRIAL_PAIRS:], pivots, threshold, index)
+    shipped = distinct.sparkSession.sparkContext.broadcast(pivots)
 
     @F.arrow_udf("array<int>")
     def permutation(embeddings: pa.Array) -> pa.Array:
@@ -112,7 +121,7 @@ def _search(distinct: DataFrame, threshold: float, index: PivotIndex) -> DataFra
     described = stage(
         distinct.select("node", "copies", "embedding", permutation("embedding").alias("pivots"))
     )
-    entries = count * math.comb(index.nearest, 2)
+    entries = count * math.comb(nearest, 2)
     splits = min(entries // (len(pivots) * 2 * index.block_size) + 1, len(pivots))
     postings = described.select("*", F.size("embedding").alias("width"), F.inline(_lists(splits)))
 
@@ -140,8 +149,13 @@ def _lists(splits: int) -> Column:
     return F.flatten(F.transform("pivots", of_pivot))
 
 
-def _draw_pivots(distinct: DataFrame, count: int, index: PivotIndex) -> np.ndarray:
-    """Sampled vectors that are not near copies of each other; random ones if those run out."""
+def _draw_pivots(
+    distinct: DataFrame, count: int, index: PivotIndex
+) -> tuple[np.ndarray, np.ndarray]:
+    """The pivots, and the rest of the sample that they were drawn from.
+
+    Pivots are sampled vectors that are not near copies of each other; random ones if those run out.
+    """
     wanted = int(np.clip(_PIVOTS_PER_ROOT * math.sqrt(count), index.nearest, index.max_pivots))
     lot = F.xxhash64(F.lit(index.seed), "digest")
     drawn = distinct.where(F.pmod(lot, F.lit(max(count, 1))) < 2 * wanted).orderBy(lot)
@@ -155,7 +169,37 @@ def _draw_pivots(distinct: DataFrame, count: int, index: PivotIndex) -> np.ndarr
         is_close = points[start : start + step] @ points.T > _MAX_PIVOT_COSINE
         is_new[start : start + step] = ~np.tril(is_close, start - 1).any(axis=1)
     spare = np.random.default_rng(index.seed).standard_normal((wanted, width), np.float32)
-    return np.concatenate([points[is_new], _unit(spare)])[:wanted]
+    chosen = np.flatnonzero(is_new)[:wanted]
+    return np.concatenate([points[chosen], _unit(spare)])[:wanted], np.delete(points, chosen, 0)
+
+
+def _pivots_to_name(
+    points: np.ndarray, pivots: np.ndarray, threshold: float, index: PivotIndex
+) -> int:
+    """How many pivots a vector must name for ``index.recall`` of the trial pairs to meet.
+
+    Each point is paired with itself turned to the threshold, towards the nearest point that is no
+    near copy of it. So the pairs lie where the vectors lie, and differ in the ways that those do.
+    """
+    if not len(points):
+        return index.nearest
+    step = max(_SCORES_AT_ONCE // max(len(pivots), len(points)), 1)
+    chance, needed = np.random.default_rng([index.seed, 1]), []
+    for start in range(0, len(points), step):
+        own = points[start : start + step]
+        cosines = own @ points.T
+        is_apart = cosines < threshold
+        towards = points[np.where(is_apart, cosines, -2).argmax(axis=1)]
+        anywhere = chance.standard_normal(own.shape, np.float32)
+        towards = np.where(is_apart.any(axis=1, keepdims=True), towards, anywhere)
+        sideways = _unit(towards - (towards * own).sum(axis=1, keepdims=True) * own)
+        turned = threshold * own + math.sqrt(1 - threshold**2) * sideways
+
+        ranks = [np.argsort(-side @ pivots.T).argsort() for side in (own, turned)]
+        last = index.least_shared - 1
+        needed.append(np.partition(np.maximum(*ranks), last)[:, last] + 1)
+    enough = np.quantile(np.concatenate(needed), index.recall, method="higher")
+    return max(int(enough), index.nearest)
 
 
 def _unit(matrix: np.ndarray) -> np.ndarray:
@@ -193,25 +237,26 @@ def _link_tile(
     nodes, copies, block = (tile[name].to_numpy() for name in ("node", "copies", "block"))
     left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
 
+    # Cosines cost less than comparing many pivots, and leave few vectors to compare them for.
+    points = _unit(as_matrix(tile["embedding"]).astype(np.float64))
+    is_ours = (left[:, None] < right) | (low != high)
+    is_ours &= points[left] @ points[right].T >= threshold
+    rows, columns = is_ours.any(axis=1), is_ours.any(axis=0)
+    left, right, is_ours = left[rows], right[columns], is_ours[np.ix_(rows, columns)]
+
     named = np.sort(as_matrix(tile["pivots"]), axis=1)
     local = np.unique(named, return_inverse=True)[1].reshape(named.shape)
     inverted = np.zeros((local.max() + 1, len(right)), bool)
     inverted[local[right], np.arange(len(right))[:, None]] = True
 
-    shared = np.zeros((len(left), len(right)), np.uint8)
-    is_ours = (left[:, None] < right) | (low != high)
+    shared = np.zeros((len(left), len(right)), np.min_scalar_type(named.shape[1]))
     for column in range(named.shape[1]):
         meets, number = inverted[local[left, column]], named[left, column, None]
         elsewhere = (shared == 0) & (number != pivot) | (shared == 1) & (number % splits != split)
         is_ours &= ~(meets & elsewhere)
         shared += meets
-    is_candidate = is_ours & (shared >= least_shared)
 
-    rows, columns = is_candidate.any(axis=1), is_candidate.any(axis=0)
-    left, right = left[rows], right[columns]
-    points = _unit(as_matrix(tile["embedding"]).astype(np.float64))
-    is_close = points[left] @ points[right].T >= threshold
-    a, b = np.nonzero(is_candidate[rows][:, columns] & is_close)
+    a, b = np.nonzero(is_ours & (shared >= least_shared))
     ends, others = np.append(left[a], right[b]), np.append(right[b], left[a])
 
     links = np.bincount(ends, copies[others], len(nodes)).astype(np.int64)
