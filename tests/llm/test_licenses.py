@@ -1,5 +1,7 @@
 """Licence scans on notices that the model was not trained on. All are made up for the tests."""
 
+import textwrap
+
 import pytest
 
 from tests.llm import corpus
@@ -31,6 +33,21 @@ NO_NOTICES = [
     "Er kam mit dem Zug.",
     "A driving license is needed to rent a car.",
 ]
+# Sentences of the licences' published texts.
+BODIES = {
+    "BSD": "Redistribution and use in source and binary forms, with or without modification, are"
+    " permitted provided that the following conditions are met:",
+    "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this"
+    ' software and associated documentation files (the "Software"), to deal in the Software without'
+    " restriction, including without limitation the rights to use, copy, modify, merge, publish,"
+    " distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the"
+    " Software is furnished to do so, subject to the following conditions:",
+    "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with"
+    " or without fee is hereby granted, provided that the above copyright notice and this"
+    " permission notice appear in all copies.",
+    "LGPL": "This library is free software; you can redistribute it and/or modify it under the"
+    " terms of the GNU Lesser General Public License, version 3.",
+}
 # The notices that occur in the sample corpus.
 SAMPLE_NOTICES = {
     "Licensed under CC BY-NC 4.0.": "CC-BY-NC",
@@ -56,6 +73,32 @@ def test_families_are_named_and_confirmed_in_unseen_wording(spark, model):
     assert found == {text: [family] for text, family in NOTICES.items()}
 
 
+def test_a_notice_is_confirmed_wherever_its_lines_break(spark, model):
+    expected = {
+        margin + (end + margin).join(textwrap.wrap(body, width, break_long_words=False)): [family]
+        for family, body in BODIES.items()
+        for width in (1, 20, 30, 40, 50, 60, 72, 78, 1000)
+        for margin, end in (("", "\n"), (" * ", "\r\n"))
+    }
+    assert {text: row.licenses for text, row in scanned(spark, model, expected).items()} == expected
+
+
+def test_notices_on_neighbouring_lines_keep_their_families_and_places(spark, model):
+    bsd, mit = (textwrap.fill(BODIES[family], 78) for family in ("BSD", "MIT"))
+    expected = {
+        f"Copyright 2031 Ann Example\nAll rights reserved.\n\n{bsd}": {1: "proprietary", 3: "BSD"},
+        f"{bsd}\n{mit}": {0: "BSD", 2: "MIT"},
+        "MIT License\nLicense: GPL-2.0\nLicense: Apache-2.0": {0: "MIT", 1: "GPL", 2: "Apache"},
+        "import os\n# released under the MIT License\nimport sys": {1: "MIT"},
+        "\n".join(NO_NOTICES): {},
+    }
+    found = {
+        text: {notice.paragraph: notice.family for notice in row.notices if notice.confirmed}
+        for text, row in scanned(spark, model, expected).items()
+    }
+    assert found == expected
+
+
 def test_a_notice_of_an_unlisted_licence_is_unknown(spark, model):
     for row in scanned(spark, model, UNLISTED).values():
         assert [(notice.family, notice.confirmed) for notice in row.notices] == [("unknown", False)]

@@ -3,12 +3,14 @@
 A paragraph is the set of its words and word pairs. A logistic regression over those gives it one of
 the licence families, ``unknown`` (a notice, but of no family that can be named with confidence) or
 no notice at all. A family is then confirmed by how much of one of its templates the paragraph has.
+
+Hard wrapping cuts a notice into several paragraphs, so those that run on are also judged as one.
 """
 
 from __future__ import annotations
 
 import random
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -60,12 +62,24 @@ class LicenseModel:
         confirmed families, sorted. Both are empty for a null or empty text. A paragraph gets one
         family, so one that is evenly split between two families is ``unknown``. Repeated rows are
         judged alike, columns with other names pass through, and an empty table gives no rows.
+
+        A paragraph that does not end a sentence runs on into the next if that starts in lower case,
+        or if the two words at the break follow each other in notices. A notice confirmed on such a
+        run, which may have any length, has the number of the run's first paragraph.
         """
 
         def notices(weights: Column) -> Column:
-            def judged(paragraph: Column, number: Column) -> Column:
-                known = F.filter(_ngrams(paragraph), lambda n: look_up(weights, n).isNotNull())
-                return let(F.array_distinct(known), lambda own: classified(own, number))
+            def is_known(ngram: Column) -> Column:
+                return look_up(weights, ngram).isNotNull()
+
+            def of_run(run: Column) -> Column:
+                whole = F.array(run[0].withField("words", F.flatten(run["words"])))
+                readings = F.when(F.size(run) > 1, F.concat(whole, run)).otherwise(run)
+                return let(F.transform(readings, judged), _reconciled)
+
+            def judged(paragraph: Column) -> Column:
+                known = F.array_distinct(F.filter(_with_pairs(paragraph["words"]), is_known))
+                return let(known, lambda own: classified(own, paragraph["number"]))
 
             def classified(ngrams: Column, number: Column) -> Column:
                 logits = F.aggregate(
@@ -75,7 +89,8 @@ class LicenseModel:
                 )
                 return let(logits, lambda own: self._notice(own, ngrams, number, least_overlap))
 
-            return F.array_compact(F.transform(F.split(whole_text(), self.paragraph_break), judged))
+            runs = _runs(F.split(whole_text(), self.paragraph_break), is_known)
+            return F.flatten(F.transform(runs, of_run))
 
         confirmed = F.filter("notices", lambda notice: notice["confirmed"])["family"]
         scanned = with_table(docs, "notices", self.weights, notices)
@@ -156,16 +171,66 @@ def fit_licenses(
     )
 
 
-def _ngrams(paragraph: Column) -> Column:
-    """Hashes of a paragraph's words, without function words, and of each two that follow."""
+def _runs(texts: Column, is_known: Callable[[Column], Column]) -> Column:
+    """The paragraphs that have ``words``, with their ``number``, in arrays of those that run on."""
+
+    def described(text: Column, number: Column) -> Column:
+        return F.struct(number.alias("number"), text.alias("text"), _words(text).alias("words"))
+
+    def runs_on(earlier: Column, later: Column) -> Column:
+        pair = F.xxhash64(F.element_at(earlier["words"], -1), later["words"][0])
+        continues = later["text"].rlike(r"^[^\p{L}\p{N}]*+\p{Ll}") | is_known(pair)
+        return continues & ~earlier["text"].rlike(r"[.!?]\s*+$")
+
+    def grouped(paragraphs: Column) -> Column:
+        def if_first(paragraph: Column, at: Column) -> Column:
+            return F.when(at == 0, at).when(~runs_on(paragraphs[at - 1], paragraph), at)
+
+        def between(starts: Column) -> Column:
+            def run(start: Column, at: Column) -> Column:
+                end = F.coalesce(F.get(starts, at + 1), F.size(paragraphs))
+                return F.transform(F.sequence(start, end - 1), lambda place: paragraphs[place])
+
+            return F.transform(starts, run)
+
+        return let(F.array_compact(F.transform(paragraphs, if_first)), between)
+
+    worded = F.filter(F.transform(texts, described), lambda own: F.size(own["words"]) > 0)
+    return let(worded, grouped)
+
+
+def _reconciled(verdicts: Column) -> Column:
+    """The notices of a run, from the verdict on all of it followed by those on its paragraphs.
+
+    A family that only the whole run confirms replaces the verdicts on its fragments, but not the
+    notices that are as complete on their own.
+    """
+    whole, parts = verdicts[0], F.slice(verdicts, 2, F.size(verdicts))
+    alone = F.filter(parts, lambda own: own["confirmed"])
+    complete = F.filter(alone, lambda own: own["template_overlap"] >= whole["template_overlap"])
+    is_new = whole["confirmed"] & ~F.array_contains(alone["family"], whole["family"])
+    return F.array_compact(
+        F.when(F.size(verdicts) == 1, verdicts)
+        .when(is_new, F.concat(F.array(whole), complete))
+        .otherwise(parts)
+    )
+
+
+def _words(paragraph: Column) -> Column:
+    """Hashes of a paragraph's words, without function words."""
     spelled = F.replace(F.lower(paragraph), F.lit("licence"), F.lit("license"))
     words = F.filter(F.split(spelled, r"[^\p{L}\p{N}]+"), lambda w: ~w.isin("", *_STOP_WORDS))
+    return F.transform(words, lambda word: F.xxhash64(word))
+
 
-    def with_pairs(hashes: Column) -> Column:
-        later = F.slice(hashes, 2, F.size(hashes))
-        return F.concat(hashes, F.transform(later, lambda word, at: F.xxhash64(hashes[at], word)))
+def _with_pairs(hashes: Column) -> Column:
+    later = F.slice(hashes, 2, F.size(hashes))
+    return F.concat(hashes, F.transform(later, lambda word, at: F.xxhash64(hashes[at], word)))
 
-    return let(F.transform(words, lambda word: F.xxhash64(word)), with_pairs)
+
+def _ngrams(paragraph: Column) -> Column:
+    """Hashes of a paragraph's words, without function words, and of each two that follow."""
+    return let(_words(paragraph), _with_pairs)
 
 
 def _examples(families: Mapping[str, Family], seed: int) -> Iterator[dict[str, str]]:
