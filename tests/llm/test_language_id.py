@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.llm import corpus
 from tests.support import frame, rows_of, sql_rows
-from tillstar.llm import queries
+from tillstar.llm import language_id, queries
 from tillstar.llm.language_id import fit_languages
 
 LABELLED = "lang string, text string"
@@ -62,6 +62,18 @@ def test_code_lengths_are_exact(spark, order):
         assert row.score == pytest.approx(2 ** -bits[best] / sum(2**-b for b in bits.values()))
 
 
+@pytest.mark.parametrize(("order", "max_nodes"), [(3, 60), (6, 200), (3, 1), (0, 1)])
+def test_trees_too_large_to_send_give_the_same_results(spark, monkeypatch, order, max_nodes):
+    monkeypatch.setattr(language_id, "_SHARD_NODES", 20)
+    texts = ["t", "the mat", "the mat", "die matte und", "ßüx the katze!", "qqq", "12", "", None]
+    docs, training = corpus.documents(spark, enumerate(texts)), frame(spark, LABELLED, TRAINING)
+    whole = rows_of(fit_languages(training, order).predict(docs))
+    divided = rows_of(fit_languages(training, order, max_nodes).predict(docs))
+    assert [row[:3] for row in divided] == [row[:3] for row in whole]
+    for own, other in zip(divided, whole):
+        assert own[3:] == (other[3:] if other[2] == "und" else pytest.approx(other[3:], rel=1e-12))
+
+
 def test_held_out_documents_get_their_language(spark, sample_corpus):
     truth = dict(sql_rows(sample_corpus, "SELECT doc_id, lang FROM documents"))
     result = queries.document_languages(spark, sample_corpus).collect()
@@ -70,7 +82,7 @@ def test_held_out_documents_get_their_language(spark, sample_corpus):
     assert sum(right) >= 0.98 * len(right)
 
 
-def test_odd_rows_clashing_columns_and_pruned_trees(spark):
+def test_odd_rows_clashing_columns_and_divided_trees(spark):
     models = fit_languages(frame(spark, LABELLED, TRAINING), max_nodes=60)
     assert 0 < sum(len(tree[0]) for tree in models.trees.values()) <= 60
 

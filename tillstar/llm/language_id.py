@@ -6,6 +6,9 @@ after an escape from each longer one, and bytes that those have ruled out are ex
 do not adapt while a text is scored, so the cost of each distinct context and byte is found once.
 
 A node of a tree is its bytes behind a leading 1, read as one integer. The root is 1.
+
+Trees too large to send to every task are divided. The common contexts are sent, and the rare ones
+stay in a table to which the texts' bytes are joined. The code lengths are the same either way.
 """
 
 from __future__ import annotations
@@ -17,29 +20,42 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.llm.batches import chunk_bounds, per_text, readable_text
-from tillstar.llm.frames import most_frequent, stage, with_fields
-from tillstar.llm.text import raw_bytes
+from tillstar.llm.batches import as_lists, chunk_bounds, matrix_rows, per_text, readable_text
+from tillstar.llm.frames import most_frequent, spare_name, stage, with_fields
+from tillstar.llm.text import frequencies, raw_bytes
+from tillstar.sources.scratch import keeping_only_the_last
 
 UNDETERMINED = "und"
 MAX_ORDER = 6
 
+_ROOT = 1
 _COUNTING_BYTES = 4 << 20
+_SHARD_NODES = 1 << 20
 _PREDICTION = {"lang_pred": "string", "score": "double", "bits_per_byte": "double"}
+_PARTLY_CODED = "length long, bits array<double>, nodes array<long>, times array<long>"
 
 # The sorted nodes with the bits of their last byte, then the contexts with the bits to leave them.
 ContextTree = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
+@dataclass(frozen=True)
+class DividedCounts:
+    """Each ``lang`` and ``node``'s ``count``, by whether its context is ``common`` or ``rare``."""
+
+    common: pa.Table
+    rare: DataFrame
+
+
 @dataclass(frozen=True)
 class LanguageModels:
-    """One context tree per language."""
+    """One context tree per language. If ``divided``, the trees hold only the common contexts."""
 
     order: int
     trees: Mapping[str, ContextTree]
+    divided: DividedCounts | None = None
 
     def predict(self, docs: DataFrame) -> DataFrame:
         """Add ``lang_pred``, its probability ``score`` and the ``bits_per_byte`` that it needs.
@@ -49,6 +65,8 @@ class LanguageModels:
         ``und`` with a score of 0 and null bits. Columns with other names pass through, and an empty
         table gives no rows.
         """
+        if self.divided is not None:
+            return _predict_by_join(self, docs)
         trees, order = docs.sparkSession.sparkContext.broadcast(dict(self.trees)), self.order
         returns = ", ".join(f"{name} {kind}" for name, kind in _PREDICTION.items())
         prediction = per_text(lambda texts: _predict(trees.value, order, texts), returns)
@@ -59,19 +77,33 @@ def fit_languages(docs: DataFrame, order: int = 3, max_nodes: int = 1 << 21) ->
     """Count the contexts of up to ``order`` bytes in every lower-cased ``text`` with a ``lang``.
 
     Repeated rows count each time. The trees are sent to every task, so if together they have over
-    ``max_nodes`` nodes, the rarest are pruned and their bytes are coded in shorter contexts.
+    ``max_nodes`` nodes, the rarest contexts stay in a table, and predicting takes shuffles. No
+    count is dropped. The roots, of at most 256 nodes each, are always sent.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must be from 0 to {MAX_ORDER}")
     labelled = docs.where(F.isnotnull("lang")).select("lang", readable_text().alias("text"))
     seen = labelled.mapInArrow(partial(_count_nodes, order), "lang string, node long, count long")
     counts = stage(seen.groupBy("lang", "node").agg(F.sum("count").alias("count")))
-    table = most_frequent(counts, max_nodes).toArrow().sort_by("node")
-    trees = {}
+    if counts.count() <= max_nodes:
+        return LanguageModels(order, _trees(counts.toArrow()))
+
+    # A context is never commoner than its shorter forms, so those are sent whenever it is.
+    context = F.shiftright("node", 8)
+    weighted = counts.withColumn("own", F.col("count"))
+    weighted = stage(weighted.withColumn("count", F.sum("own").over(Window.partitionBy(context))))
+    sent = most_frequent(weighted, max_nodes).union(weighted.where(context == _ROOT)).distinct()
+    sent = stage(sent.select("lang", "node", F.col("own").alias("count")))
+    divided = DividedCounts(sent.toArrow(), stage(counts.join(sent, ["lang", "node"], "anti")))
+    return LanguageModels(order, _trees(divided.common), divided)
+
+
+def _trees(counts: pa.Table) -> dict[str, ContextTree]:
+    table, trees = counts.sort_by("node"), {}
     for lang in sorted(pc.unique(table["lang"]).to_pylist()):
         own = table.filter(pc.equal(table["lang"], lang))
         trees[lang] = _freeze(own["node"].to_numpy(), own["count"].to_numpy())
-    return LanguageModels(order, trees)
+    return trees
 
 
 def _longest_nodes(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -154,10 +186,14 @@ def _code_lengths(tree: ContextTree, wanted: np.ndarray) -> np.ndarray:
     return bits
 
 
+def _has_letter(texts: pa.Array) -> np.ndarray:
+    return pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
+
+
 def _predict(trees: Mapping[str, ContextTree], order: int, texts: pa.Array) -> pa.Array:
     names = np.full(len(texts), UNDETERMINED, object)
     scores, rates = np.zeros(len(texts)), np.zeros(len(texts))
-    judged = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False) & bool(trees)
+    judged = _has_letter(texts) & bool(trees)
     if judged.any():
         nodes, lengths = _longest_nodes(texts.filter(judged), order)
         encoded = pa.array(nodes).dictionary_encode()
@@ -170,3 +206,91 @@ def _predict(trees: Mapping[str, ContextTree], order: int, texts: pa.Array) -> p
         rates[judged] = bits.min(axis=0) / lengths
     columns = [pa.array(names, pa.string()), pa.array(scores), pa.array(rates, mask=~judged)]
     return pa.StructArray.from_arrays(columns, list(_PREDICTION))
+
+
+@keeping_only_the_last()
+def _predict_by_join(models: LanguageModels, docs: DataFrame) -> DataFrame:
+    """Code each distinct text in the common contexts, and add what its other bytes cost."""
+    trees, order = docs.sparkSession.sparkContext.broadcast(dict(models.trees)), models.order
+    digest, key = F.unhex(F.sha2(readable_text(), 256)), spare_name(docs, "_digest")
+    texts = docs.select(digest.alias(key), "text").dropDuplicates([key])
+    partly = per_text(lambda chunk: _code_common(trees.value, order, chunk), _PARTLY_CODED)
+    coded = stage(texts.select(key, partly.alias("partly")).select(key, "partly.*"))
+
+    uses = coded.select(key, F.inline(F.arrays_zip("nodes", "times"))).toDF(key, "node", "times")
+    costs = _rare_code_lengths(models.divided, stage(uses.select("node").distinct()))
+    common = coded.where("length > 0").select(key, "length", "bits", F.lit(1).alias("times"))
+    parts = common.unionByName(uses.join(stage(costs), "node"), allowMissingColumns=True)
+    sums = (F.sum(F.col("times") * F.col("bits")[at]) for at in range(len(models.trees)))
+    totals = parts.groupBy(key).agg(F.max("length").alias("length"), F.array(*sums).alias("bits"))
+
+    least = F.array_min("bits")
+    name = F.element_at(F.lit(list(models.trees)), F.array_position("bits", least).cast("int"))
+    score = 1 / F.aggregate("bits", F.lit(0.0), lambda total, own: total + F.pow(2, least - own))
+    judged, undetermined = (
+        F.struct(*(F.lit(v).cast(kind).alias(n) for v, (n, kind) in zip(row, _PREDICTION.items())))
+        for row in ((name, score, least / F.col("length")), (UNDETERMINED, 0, None))
+    )
+    held = spare_name(docs, "_prediction")
+    predictions = stage(totals.select(key, judged.alias(held)))
+    joined = docs.withColumn(key, digest).join(predictions, key, "left")
+    return with_fields(joined, F.coalesce(held, undetermined), list(_PREDICTION)).drop(key, held)
+
+
+def _code_common(trees: Mapping[str, ContextTree], order: int, texts: pa.Array) -> pa.Array:
+    """Per text its length, each language's bits for the bytes in common contexts, and the rest.
+
+    The rest are distinct nodes and how often each occurs. A text without a letter counts as empty.
+    """
+    nodes, lengths = _longest_nodes(pc.if_else(_has_letter(texts), texts, ""), order)
+    encoded = pa.array(nodes).dictionary_encode()
+    distinct, owners = encoded.dictionary.to_numpy(), np.repeat(np.arange(len(texts)), lengths)
+    rows, codes, times = frequencies(owners, encoded.indices.to_numpy())
+    is_common = np.any([_find(tree[2], distinct >> 8)[1] for tree in trees.values()], axis=0)
+    costs = (_code_lengths(tree, distinct) * is_common for tree in trees.values())
+    bits = np.stack([np.bincount(rows, cost[codes] * times, len(texts)) for cost in costs], axis=1)
+
+    rest = ~is_common[codes]
+    sizes = np.bincount(rows[rest], minlength=len(texts))
+    lists = [as_lists(values[rest], sizes) for values in (distinct[codes], times)]
+    columns = [pa.array(lengths), matrix_rows(bits.astype(np.float64)), *lists]
+    return pa.StructArray.from_arrays(columns, ["length", "bits", "nodes", "times"])
+
+
+def _rare_code_lengths(counts: DividedCounts, wanted: DataFrame) -> DataFrame:
+    """Each language's ``bits`` for every wanted ``node``, whose context is not common.
+
+    Nodes are dealt into shards by their branch. With the common counts, a shard thus has every
+    context that its bytes can escape to.
+    """
+    broadcast = wanted.sparkSession.sparkContext.broadcast
+    common = broadcast(counts.common)
+    contexts = broadcast(np.unique(counts.common["node"].to_numpy() >> 8))
+
+    @F.arrow_udf("long")
+    def branch(nodes: pa.Array) -> pa.Array:
+        return pa.array(_branches(contexts.value, nodes.to_numpy()))
+
+    def code(own: pa.Table, asked: pa.Table) -> pa.Table:
+        own = own.select(common.value.column_names).cast(common.value.schema)
+        trees, nodes = _trees(pa.concat_tables([common.value, own])), asked["node"].to_numpy()
+        bits = np.stack([_code_lengths(tree, nodes) for tree in trees.values()], axis=1)
+        return pa.table({"node": nodes, "bits": matrix_rows(bits)})
+
+    shards = (counts.rare.count() + wanted.count()) // _SHARD_NODES + 1
+    known, asked = (
+        nodes.withColumn("shard", F.pmod(F.xxhash64(branch("node")), shards)).groupBy("shard")
+        for nodes in (counts.rare, wanted)
+    )
+    return known.cogroup(asked).applyInArrow(code, "node long, bits array<double>")
+
+
+def _branches(common: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """The shortest form of each node's rare context that is not among the ``common`` ones."""
+    branches, pending = nodes >> 8, np.arange(len(nodes))
+    while len(pending):
+        shorter = _shortened(branches[pending])
+        is_rare = ~_find(common, shorter)[1]
+        pending = pending[is_rare]
+        branches[pending] = shorter[is_rare]
+    return branches
