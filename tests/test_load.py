@@ -107,6 +107,31 @@ def test_the_first_offending_table_stops_the_load_and_leaves_no_trace(spark, war
     assert offender.name in str(raised.value) and rule in str(raised.value)
 
 
+def test_a_load_stopped_among_the_operational_tables_has_built_no_star(spark, warehouse):
+    def fail(spec):
+        if spec is specs.TRANSACTIONS:
+            raise OSError("storage hiccup")
+
+    with pytest.raises(OSError, match="hiccup"):
+        load_warehouse(warehouse, processed(spark), fail)
+    assert warehouse.table(specs.TRANSACTIONS).unused_paths()
+    assert not [path for spec in specs.ANALYTIC for path in warehouse.table(spec).unused_paths()]
+
+
+def test_only_unusual_keys_are_reduced_to_their_last_version_before_the_merge(spark):
+    prices = [(1, 1.0), (1, 2.0), (2, 1e12), (2, 3.0), (3, 4.0), (3, 1e12), (None, 5.0)]
+    prices += [(None, 5.0), *[(4, 6.0)] * rules.MANY_VERSIONS, (4, 7.0)]
+    lines = [(line, *price) for line, price in enumerate(prices)]
+    books = frame(spark, "line_no bigint, book_id bigint, base_price double", lines, partitions=3)
+
+    usual, unusual = (
+        rows_of(rows.select("book_id", "base_price", "fits"))
+        for rows in rules.split_off_unusual(books, specs.BOOKS)
+    )
+    assert usual == [(1, 1, True), (1, 2, True)]
+    assert unusual == [*[(None, 5, True)] * 2, (2, 3, True), (3, None, False), (4, 7, True)]
+
+
 def test_a_database_gets_the_same_tables_and_enforces_their_rules_itself(spark, first_load):
     with embedded_database(spark) as database:
         warehouse = DatabaseWarehouse(database)

@@ -30,6 +30,18 @@ def test_known_keys_change_only_in_the_update_columns(spark, target, update_colu
     assert rows_of(merged) == [(1, "Ann", 30), known_row, (3, "Cy", 50)]
 
 
+@pytest.mark.parametrize(
+    ("update_columns", "known_row"), [(None, (2, None, 42)), (["age"], (2, "Bo", 42))]
+)
+def test_the_last_version_of_a_repeated_key_is_merged(spark, target, update_columns, known_row):
+    versions = [(2, None, 42, -1), (2, "Bob", 41, -2), (3, "C", 49, 3), (3, "Cy", None, 4)]
+    source = frame(spark, f"{PEOPLE}, line_no bigint", versions, partitions=3)
+    merged = merge.upsert(target, source, ["id"], update_columns, order="line_no")
+    assert rows_of(merged) == [(1, "Ann", 30), known_row, (3, "Cy", None)]
+    with pytest.raises(ValueError, match="one row per key"):
+        merge.upsert(target, source, ["id"], add_columns=["age"], order="line_no")
+
+
 def test_columns_match_by_name_and_missing_ones_are_kept(spark, target):
     source = frame(spark, "extra string, age int, id bigint", [("x", 41, 2), ("y", 50, 3)])
     assert rows_of(merge.upsert(target, source, ["id"])) == [

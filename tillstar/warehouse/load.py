@@ -15,8 +15,7 @@ from tillstar.operators.constraints import FITS, conform
 from tillstar.plans import star
 from tillstar.plans.cleaning import Delivery
 from tillstar.plans.summaries import Processed
-from tillstar.session import for_each, side_by_side
-from tillstar.sources.scratch import materialize
+from tillstar.session import for_each
 from tillstar.sources.table import Draft
 from tillstar.warehouse import rules, specs
 from tillstar.warehouse.specs import TableSpec
@@ -47,7 +46,7 @@ class LoadResult:
 
 
 class _Candidate(NamedTuple):
-    """A table's draft, its whole ``content``, the part ``in_doubt``, and the new rows."""
+    """A table's draft, its whole ``content``, the part ``in_doubt``, and new rows to vet."""
 
     draft: Draft
     content: DataFrame
@@ -60,7 +59,8 @@ def load_warehouse(
 ) -> LoadResult:
     """Merge the three operational tables, then replace the six analytic ones.
 
-    All nine are drafted and checked side by side, then published in turn, parents first.
+    The tables of each kind are drafted and checked side by side, then published in turn, parents
+    first. So a load that ends among the operational tables has not built the star in vain.
     The first table that breaks a rule is rejected and keeps its rows, as do all tables after it.
     ``before_publish`` is called for each table once it is written and checked.
 
@@ -68,22 +68,19 @@ def load_warehouse(
     check it. Otherwise the check covers what the delivery wrote, and not the history.
     """
     warehouse.create()
-    drafting = {
-        "oltp": lambda: _draft_operational(warehouse, processed),
-        "olap": lambda: _draft_analytic(warehouse, processed),
-    }
-    namespaces = side_by_side(warehouse.spark, drafting)
-    candidates = namespaces["oltp"] | namespaces["olap"]
-    broken_rules = _broken_rules(candidates)
-    drafts = {spec: candidate.draft for spec, candidate in candidates.items()}
-
-    for position, spec in enumerate(specs.ALL_TABLES):
-        if broken := broken_rules[spec.name]:
-            log.error("%s is rejected: it would break %s", spec.name, ", ".join(broken))
-            for unpublished in specs.ALL_TABLES[position:]:
-                drafts[unpublished].discard()
-            return LoadResult(specs.ALL_TABLES[:position], spec, broken)
-        _publish(spec, drafts, before_publish)
+    drafting = ((specs.OPERATIONAL, _draft_operational), (specs.ANALYTIC, _draft_analytic))
+    for tables, draft_all in drafting:
+        candidates = draft_all(warehouse, processed)
+        broken_rules = _broken_rules(candidates)
+        drafts = {spec: candidate.draft for spec, candidate in candidates.items()}
+
+        for position, spec in enumerate(tables):
+            if broken := broken_rules[spec.name]:
+                log.error("%s is rejected: it would break %s", spec.name, ", ".join(broken))
+                for unpublished in tables[position:]:
+                    drafts[unpublished].discard()
+                return LoadResult(specs.ALL_TABLES[: specs.ALL_TABLES.index(spec)], spec, broken)
+            _publish(spec, drafts, before_publish)
     return LoadResult(specs.ALL_TABLES)
 
 
@@ -156,10 +153,12 @@ def _draft_operational(warehouse: Warehouse, processed: Processed) -> dict[Table
     delivered = operational_sources(processed)
 
     def candidate(spec: TableSpec) -> _Candidate:
-        converted = materialize(rules.rows_to_store(delivered[spec], spec))
-        source, unkeyed = rules.split_by_key(converted, spec)
+        usual, converted = rules.split_off_unusual(delivered[spec], spec)
+        keyed, unkeyed = rules.split_by_key(converted, spec)
+        source = usual.unionByName(keyed)
         draft = warehouse.table(spec).rewrite(
-            source.select(spec.key), lambda stored: merge.upsert(stored, source, [spec.key])
+            source.select(spec.key),
+            lambda stored: merge.upsert(stored, source, [spec.key], order="line_no"),
         )
         content, written = (
             rows.unionByName(unkeyed, allowMissingColumns=True)
