@@ -2,9 +2,11 @@
 
 import dataclasses
 import json
+from pathlib import Path
 
 import pytest
 
+from tests.small_delivery import delivery
 from tests.support import rows_of
 from tillstar import cli
 from tillstar.errors import NoDataAvailable, RuleViolation, SchemaDrift, UnreadableDelivery
@@ -80,6 +82,23 @@ def test_a_second_run_changes_nothing_and_reports_its_audit(finished):
     assert alerts == [Alert("Data Load Complete", counts)]
 
 
+def test_a_compressed_delivery_is_read_back_as_it_was_exported(spark, tmp_path):
+    sent = delivery(spark)
+    root = transform.export_delivery(sent, str(tmp_path), files=2, compression="gzip")
+    assert {path.suffix for path in tmp_path.rglob("part-*")} == {".gz"}
+    read = transform.read_delivery(spark, root)
+    for name in transform.INPUT_TYPES:
+        assert rows_of(read.raw(name)) == rows_of(sent.raw(name))
+
+
+def test_tables_are_packed_tightly_while_datasets_stay_snappy(finished):
+    def codecs(root):
+        return {path.suffixes[-2] for path in Path(root).rglob("part-*.parquet")}
+
+    assert codecs(finished.warehouse.location) == {".zstd"}
+    assert codecs(finished.processed_root) == {".snappy"}
+
+
 def test_a_receiver_that_is_down_fails_no_run(finished):
     def unreachable(alert):
         raise ConnectionError(alert.title)

@@ -104,11 +104,13 @@ def read_delivery(spark: SparkSession, root: str) -> Delivery:
     return Delivery(for_each(spark, paths, read).get)
 
 
-def export_delivery(delivery: Delivery, root: str, files: int | None = None) -> str:
+def export_delivery(
+    delivery: Delivery, root: str, files: int | None = None, compression: str | None = None
+) -> str:
     """Write a delivery's raw rows under an unused root, as the inputs that a run expects."""
 
     def export(name: str) -> None:
-        write_csv(delivery.raw(name), f"{root}/{name}.csv", files)
+        write_csv(delivery.raw(name), f"{root}/{name}.csv", files, compression)
 
     for_each(delivery.books.sparkSession, INPUT_TYPES, export)
     return root

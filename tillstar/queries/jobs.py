@@ -57,7 +57,8 @@ def _interrupt_before(stop_at: TableSpec) -> BeforePublish:
 
 
 def _csv_inputs(delivery: Delivery) -> str:
-    return transform.export_delivery(delivery, scratch_path(delivery.books.sparkSession, "input"))
+    root = scratch_path(delivery.books.sparkSession, "input")
+    return transform.export_delivery(delivery, root, compression="gzip")
 
 
 def _status(statuses: Mapping[str, str]) -> Column:

@@ -36,10 +36,12 @@ _FAULTS_BY_WORDING = {
 }
 
 
-def write_csv(rows: DataFrame, path: str, files: int | None = None) -> None:
+def write_csv(
+    rows: DataFrame, path: str, files: int | None = None, compression: str | None = None
+) -> None:
     """Write a new folder of files whose names and records follow ``line_no``, which is left out."""
     ranged = rows.repartitionByRange(files, LINE_NO) if files else rows.repartitionByRange(LINE_NO)
-    _writer(ranged.sortWithinPartitions(LINE_NO)).csv(path)
+    _writer(ranged.sortWithinPartitions(LINE_NO)).csv(path, compression=compression)
 
 
 def add_header_file(rows: DataFrame, path: str) -> None:
@@ -117,7 +119,7 @@ def _scan(spark: SparkSession, path: str) -> DataFrame:
 
 def _land(spark: SparkSession, path: str) -> DataFrame:
     try:
-        return materialize(_scan(spark, path))
+        return materialize(_scan(spark, path), compression="zstd")
     except Py4JJavaError as error:
         for wording, fault in _FAULTS_BY_WORDING.items():
             if wording in str(error):
