@@ -1,6 +1,7 @@
 """Models against held-out rows, and their laws on odd rows."""
 
 import datetime as dt
+import re
 from collections import Counter, defaultdict
 from decimal import Decimal
 from itertools import islice
@@ -10,8 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.made_up_shop import STORED_TRANSACTIONS
-from tests.support import frame, rows_of, sql_rows
+from tests.support import final_plan, frame, rows_of, sql_rows
 from tillstar.functions.calendar import local_time
+from tillstar.models import recommender
 from tillstar.models.categories import predict_categories
 from tillstar.models.forecast import forecast_revenue
 from tillstar.models.recommender import cluster_books, measure_hits, recommend
@@ -61,6 +63,29 @@ def test_suggestions_beat_the_most_popular_books_on_later_purchases(spark, large
     assert hits > 1.25 * baseline_hits
 
 
+@pytest.mark.parametrize("tasks", [70, 140])
+def test_more_purchases_mean_more_tasks_and_not_larger_ones(spark, monkeypatch, tasks):
+    monkeypatch.setattr(recommender, "CANDIDATES_PER_TASK", 50)
+    sales = [
+        (sale, sale // 5, sale % 37, Decimal(5), dt.datetime(2023, 1, 1))
+        for sale in range(5 * tasks)
+    ]
+    suggestions = recommend(frame(spark, STORED_TRANSACTIONS, sales))
+    dealt = re.findall(r"book_id#\w+, (\d+)\), REPARTITION_BY_NUM", final_plan(suggestions))
+    assert dealt == [str(max(tasks, spark.sparkContext.defaultParallelism))]
+    suggested = {(user, book) for user, _, book, _ in suggestions.collect()}
+    assert len(suggested - {sale[1:3] for sale in sales}) == 10 * tasks
+
+
+def test_hits_are_counted_without_giving_every_task_all_suggestions(spark):
+    advice = [(1, 1, 7), (1, 2, 8), (2, 1, 7), (3, 1, 7), (None, 1, 7)]
+    suggestions = frame(spark, "user_id bigint, rank int, book_id bigint", advice)
+    purchases = [(1, 7), (1, 7), (1, 8), (2, 8), (2, None), (4, 7), (None, 7)]
+    hits = measure_hits(suggestions, frame(spark, "user_id bigint, book_id bigint", purchases))
+    assert not re.search(r"BroadcastHashJoin .*book_id", final_plan(hits))
+    assert rows_of(hits) == [(2, 1)]
+
+
 @pytest.mark.parametrize("shop", ["sample_shop", "odd_shop"])
 def test_suggestions_equal_scoring_every_unowned_book(spark, request, shop):
     data_dir = request.getfixturevalue(shop)

@@ -8,15 +8,19 @@ is exact under that score, yet its candidates number only a constant times the p
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.joins import join_grouped
+from tillstar.operators.joins import join_grouped, union_all
 from tillstar.operators.ordering import number_rows
 from tillstar.operators.ranking import top_k_per_group
 from tillstar.plans.affinity import next_purchases
 from tillstar.sources.scratch import materialize
 
+CANDIDATES_PER_TASK = 1_000_000
+
 
 def cluster_books(transactions: DataFrame, passes: int = 3) -> DataFrame:
     """The ``cluster`` of each ``book_id`` that was ever bought just before or after another.
@@ -56,30 +60,36 @@ def recommend(transactions: DataFrame, count: int = 10) -> DataFrame:
     books = _standings(owned, cluster_books(transactions))
     shelves = materialize(owned.join(books.drop("share", "overall_share"), "book_id"))
 
-    in_cluster = _first_unowned(shelves, ["user_id", "cluster"], "place", count)
-    overall = _first_unowned(shelves, ["user_id"], "overall_place", count)
+    offers = [
+        _first_unowned(shelves, books, ["cluster"], "place", F.count("user_id"), count),
+        # A book that only this list offers needs no affinity: the user has none for its cluster,
+        # or is offered ``count`` better books from there.
+        _first_unowned(shelves, books, [], "overall_place", F.lit(0), count),
+    ]
+    # Spark sizes tasks by the compressed bytes that they read, which says little about the memory
+    # that candidates take. So they are dealt out by number before anything sorts or groups them.
+    cores = transactions.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(owned.count() * count / CANDIDATES_PER_TASK))
     candidates = (
-        in_cluster.join(books, ["cluster", "place"])
-        .unionByName(overall.join(books, "overall_place"))
-        .distinct()
+        union_all(offers)
+        .repartition(tasks, "user_id", "book_id")
+        .groupBy("user_id", "book_id")
+        .agg(F.max("score").alias("score"), F.min("overall_place").alias("overall_place"))
         .join(owned, ["user_id", "book_id"], "left_anti")
     )
-    affinities = shelves.groupBy("user_id", "cluster").agg(F.count("*").alias("affinity"))
-    score = F.round(F.zeroifnull("affinity") * F.col("share") + F.col("overall_share"), 12)
-    scored = join_grouped(candidates, affinities, ["user_id", "cluster"], "left")
-    order = [F.desc("score"), "overall_place"]
-    best = top_k_per_group(scored.withColumn("score", score), ["user_id"], order, count)
+    best = top_k_per_group(candidates, ["user_id"], [F.desc("score"), "overall_place"], count)
     return best.select("user_id", "rank", "book_id", "score")
 
 
 def measure_hits(suggestions: DataFrame, later_transactions: DataFrame) -> DataFrame:
     """One row: the advised ``returning_users``, and the ``hits`` who bought a suggestion."""
     bought = later_transactions.select("user_id", "book_id").distinct()
+    # Suggestions pack so well on disk that Spark would broadcast millions of them.
     outcomes = (
-        bought.join(suggestions, ["user_id", "book_id"], "left")
+        bought.join(suggestions.hint("merge"), ["user_id", "book_id"], "left")
         .groupBy("user_id")
         .agg(F.count("rank").alias("followed"))
-        .join(suggestions, "user_id", "left_semi")
+        .join(suggestions.select("user_id").distinct(), "user_id")
     )
     return outcomes.agg(
         F.count("*").alias("returning_users"), F.count_if(F.col("followed") > 0).alias("hits")
@@ -103,14 +113,45 @@ def _standings(owned: DataFrame, clusters: DataFrame) -> DataFrame:
     return materialize(books.drop("readers", "total"))
 
 
-def _first_unowned(shelves: DataFrame, keys: list[str], place: str, count: int) -> DataFrame:
-    """Per value of the keys, places that include the ``count`` best ones that are not owned.
+def _first_unowned(
+    shelves: DataFrame,
+    books: DataFrame,
+    within: list[str],
+    place: str,
+    affinity: Column,
+    count: int,
+) -> DataFrame:
+    """Per user and ``within`` group, scored books that include the ``count`` best unowned ones.
 
     Those lie within ``count`` places after the top, or after a book that is owned, and never
-    further down than the number of books owned plus ``count``.
+    further down than the number of books owned plus ``count``. ``affinity`` is an aggregate over
+    the user's books in the group.
     """
-    libraries = shelves.groupBy(*keys).agg((F.count("*") + count).alias("lowest_place"))
+    keys = ["user_id", *within]
+    libraries = shelves.groupBy(*keys).agg(
+        (F.count("*") + count).alias("lowest_place"), affinity.alias("affinity")
+    )
     blockers = join_grouped(shelves, libraries, keys).where(F.col(place) < F.col("lowest_place"))
-    starts = blockers.select(*keys, place).union(libraries.select(*keys, F.lit(0)))
-    following = F.explode(F.sequence(F.col(place) + 1, F.col(place) + count))
-    return starts.select(*keys, following.alias(place))
+    starts = libraries.withColumn("start", F.lit(0)).union(
+        blockers.select(*libraries.columns, place)
+    )
+    score = F.round(F.col("affinity") * F.col("share") + F.col("overall_share"), 12)
+    # Spark's estimate overlooks that each book is listed ``count`` times, and would broadcast them.
+    following = _following(books, within, place, count).hint("merge")
+    return (
+        join_grouped(starts, following, [*within, "start"])
+        .select("user_id", "lowest_place", "affinity", F.inline("following"))
+        .where(F.col(place) <= F.col("lowest_place"))
+        .select("user_id", "book_id", "overall_place", score.alias("score"))
+    )
+
+
+def _following(books: DataFrame, within: list[str], place: str, count: int) -> DataFrame:
+    """The at most ``count`` books ``following`` each ``start``, which is a place or 0."""
+    earlier = F.sequence(F.greatest(F.col(place) - count, F.lit(0)), F.col(place) - 1)
+    book = F.struct("book_id", "place", "overall_place", "share", "overall_share")
+    return (
+        books.withColumn("start", F.explode(earlier))
+        .groupBy(*within, "start")
+        .agg(F.collect_list(book).alias("following"))
+    )
