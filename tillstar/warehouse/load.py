@@ -68,10 +68,12 @@ def load_warehouse(
     check it. Otherwise the check covers what the delivery wrote, and not the history.
     """
     warehouse.create()
-    drafting = ((specs.OPERATIONAL, _draft_operational), (specs.ANALYTIC, _draft_analytic))
-    for tables, draft_all in drafting:
+    for tables, draft_all, check in (
+        (specs.OPERATIONAL, _draft_operational, _broken_rules),
+        (specs.ANALYTIC, _draft_analytic, _broken_star_rules),
+    ):
         candidates = draft_all(warehouse, processed)
-        broken_rules = _broken_rules(candidates)
+        broken_rules = check(candidates)
         drafts = {spec: candidate.draft for spec, candidate in candidates.items()}
 
         for position, spec in enumerate(tables):
@@ -185,6 +187,13 @@ def _draft_analytic(warehouse: Warehouse, processed: Processed) -> dict[TableSpe
     return candidates
 
 
+def _broken_star_rules(candidates: Mapping[TableSpec, _Candidate]) -> dict[str, list[str]]:
+    return rules.broken_by_replacing(
+        {spec: candidate.content for spec, candidate in candidates.items()},
+        {spec: candidate.converted for spec, candidate in candidates.items()},
+    )
+
+
 def _broken_rules(candidates: Mapping[TableSpec, _Candidate]) -> dict[str, list[str]]:
     """Check all drafts in one query, each against the drafts of its parents."""
     contents = {spec: candidate.content for spec, candidate in candidates.items()}
