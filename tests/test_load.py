@@ -12,12 +12,19 @@ from tests.small_delivery import BOOKS, SALES, USERS, delivery, processed
 from tests.support import assert_same_rows, frame, ordered_rows, rows_of, sql_rows
 from tillstar.errors import RuleViolation
 from tillstar.jobs.serving import WarehouseSource
+from tillstar.plans.star import dim_date
 from tillstar.plans.summaries import daily_book_sales
 from tillstar.queries import jobs, merges
 from tillstar.sources.database import embedded_database
+from tillstar.sources.scratch import materialize
 from tillstar.sources.table import Draft, StoredTable
 from tillstar.warehouse import changes, referential, rules, specs
-from tillstar.warehouse.load import load_warehouse, operational_sources, refresh_star
+from tillstar.warehouse.load import (
+    build_analytic,
+    load_warehouse,
+    operational_sources,
+    refresh_star,
+)
 from tillstar.warehouse.quarantine import load_with_quarantine
 from tillstar.warehouse.relational import DatabaseWarehouse, load_database
 from tillstar.warehouse.store import Warehouse
@@ -118,6 +125,17 @@ def test_a_load_stopped_among_the_operational_tables_has_built_no_star(spark, wa
     assert not [path for spec in specs.ANALYTIC for path in warehouse.table(spec).unused_paths()]
 
 
+@pytest.mark.parametrize(
+    "sales", [[], [(None, "1", "101", 1.0, None), *SALES, *SALES]], ids=["empty", "odd"]
+)
+def test_the_date_dimension_is_built_without_reading_the_sales_again(spark, sales):
+    cleaned = processed(spark, sales=sales)
+    written = cleaned._replace(daily_sales=materialize(cleaned.daily_sales))
+    dates = build_analytic(written, lambda spec, rows: rows)[specs.DIM_DATE]
+    assert set(dates.inputFiles()) == set(written.daily_sales.inputFiles())
+    assert rows_of(dates) == rows_of(dim_date(written.transactions))
+
+
 def test_only_unusual_keys_are_reduced_to_their_last_version_before_the_merge(spark):
     prices = [(1, 1.0), (1, 2.0), (2, 1e12), (2, 3.0), (3, 4.0), (3, 1e12), (None, 5.0)]
     prices += [(None, 5.0), *[(4, 6.0)] * rules.MANY_VERSIONS, (4, 7.0)]

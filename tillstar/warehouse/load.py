@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillstar.errors import RuleViolation
 from tillstar.operators import merge
@@ -131,13 +132,15 @@ def build_analytic(
     """Build the analytic tables, in load order.
 
     ``store`` writes a table's rows and returns them as written, so the fact takes its keys from
-    the very dimensions that are loaded with it.
+    the very dimensions that are loaded with it. The days come from the daily summary, which has
+    one row for each, and one for the undated sales.
     """
     spark, sales = processed.users.sparkSession, processed.transactions
+    days = processed.daily_sales.select(F.col("date").alias("timestamp"))
     builders = {
         specs.DIM_USER: lambda: star.dim_user(processed.users),
         specs.DIM_BOOK: lambda: star.dim_book(processed.books),
-        specs.DIM_DATE: lambda: star.dim_date(sales),
+        specs.DIM_DATE: lambda: star.dim_date(days),
     }
     dimensions = for_each(spark, builders, lambda spec: store(spec, builders[spec]()))
 
