@@ -196,6 +196,48 @@ def test_a_killed_run_resumes_at_its_load(run, finished, stop_at):
     assert contents(run.warehouse) == contents(finished.warehouse)
 
 
+def kill_before(run, stop_at):
+    def kill(spec):
+        if spec is stop_at:
+            raise Killed
+
+    with pytest.raises(Killed):
+        dataclasses.replace(run, before_publish=kill).run()
+
+
+def test_a_restart_writes_no_table_twice(run, finished):
+    kill_before(run, specs.TRANSACTIONS)
+    kill_before(run, specs.FACT_TRANSACTIONS)
+    assert run.run().error is None
+    assert len(list(Path(run.warehouse.location).glob("*/*/data-*"))) == len(specs.ALL_TABLES)
+    assert all(map(run.warehouse.is_checked, specs.OPERATIONAL))
+    assert contents(run.warehouse) == contents(finished.warehouse)
+
+
+def test_a_restart_trusts_no_draft_whose_files_parents_or_datasets_have_changed(spark, run):
+    users, _, sales = map(run.warehouse.table, specs.OPERATIONAL)
+    kill_before(run, specs.TRANSACTIONS)
+    next(Path(run.warehouse.location).glob("oltp/transactions/data-*/part-*")).unlink()
+    kill_before(run, specs.TRANSACTIONS)
+    assert len(sales.unused_paths()) == 2
+
+    users.replace(users.read().limit(0)).publish()
+    kill_before(run, specs.TRANSACTIONS)
+    assert (len(sales.unused_paths()), users.read().count()) == (3, 1)
+
+    transform.write_processed(delivery(spark), run.processed_root)
+    assert run.run().error is None
+    assert rows_of(sales.read().select("transaction_id", "amount")) == [(1, 12), (2, 20)]
+
+
+def test_a_restart_rejects_a_null_key_again(run, tmp_path):
+    repeated_and_unkeyed = "3,USER_1,101.0,4.0,\n,USER_1,101.0,1.0,\n"
+    deliver(tmp_path, transactions=FILES["transactions"] + repeated_and_unkeyed)
+    kill_before(run, specs.BOOKS)
+    assert "not_null(transaction_id) in 1 rows" in str(run.run().error)
+    assert run.warehouse.read(specs.TRANSACTIONS).isEmpty()
+
+
 @pytest.mark.parametrize(("failures", "failed_stage"), [(2, None), (3, "load")])
 def test_a_failing_stage_is_tried_three_times_in_all(run, failures, failed_stage):
     attempts, alerts = [], []

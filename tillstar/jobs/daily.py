daily_batch_restart: publish checked drafts instead of merging again

Symptom: A restart merged and checked all three operational tables again, although two were published and the third was written and valid.
Evidence: At 10 times sf0.1 every merge step ran twice; the repeated rule query alone read 10.7 of the 84.3 million rows.
Fix: The load records drafts that broke no rule with the run's journal, and a restart or retry publishes those. It loads afresh if a table or a dataset has changed since, or a written file is missing.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1452 -> 1219 s, shuffle 5.44 -> 4.32 GB, spill 0.00 -> 0.00 GB, read 7.03 -> 4.91 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 6742 -> 5398 s, shuffle 39.79 -> 32.55 GB, spill 6.64 -> 3.54 GB, read 42.96 -> 30.01 GB, longest task 36 -> 33 s, peak JVM execution memory of a task 1074 -> 1074 MB; with hot keys, at 1 GB of input CPU 1621 -> 1146 s, shuffle 5.46 -> 4.30 GB, spill 0.00 -> 0.00 GB, read 7.17 -> 4.97 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 578 -> 578 MB.

@@ -14,6 +14,7 @@ from tillstar.jobs.journal import Journal
 from tillstar.jobs.schema_gate import check_schemas
 from tillstar.plans.summaries import Processed, load_audit
 from tillstar.warehouse.load import BeforePublish, LoadResult, load_warehouse
+from tillstar.warehouse.progress import LoadProgress
 from tillstar.warehouse.relational import DatabaseWarehouse, load_database
 from tillstar.warehouse.store import Warehouse
 
@@ -41,7 +42,8 @@ class DailyRun:
     ``processed_root`` receives the five datasets, the gate's files under ``schema`` and the run
     records under ``runs``. A stage that fails for any reason but the data is tried twice more.
     Running again over the same inputs resumes an unfinished run at the stage that failed. Loading
-    is idempotent, so it does not matter where in the load the run stopped.
+    is idempotent, so it does not matter where in the load the run stopped. In a folder, tables that
+    were written and checked by then are not made again.
 
     ``alert`` receives the row counts of a finished run, or the stage at which one stopped, and with
     drift the changes. Each alert is sent once, however often a stage was tried.
@@ -73,7 +75,7 @@ class DailyRun:
         try:
             processed = transform.read_processed(spark, stage("transform", self._transform))
             report.gate_status = stage("schema_gate", lambda: self._gate(processed, report))
-            report.table_statuses = stage("load", lambda: self._load(processed, report))
+            report.table_statuses = stage("load", lambda: self._load(processed, report, journal))
             report.audit = stage("audit", lambda: self._audit(processed))
             report.failed_stage = None
         except Exception as error:
@@ -95,9 +97,12 @@ class DailyRun:
         gate.raise_on_drift()
         return gate.status
 
-    def _load(self, processed: Processed, report: RunReport) -> dict[str, str]:
-        load = load_database if isinstance(self.warehouse, DatabaseWarehouse) else load_warehouse
-        result = load(self.warehouse, processed, self.before_publish)
+    def _load(self, processed: Processed, report: RunReport, journal: Journal) -> dict[str, str]:
+        if isinstance(self.warehouse, DatabaseWarehouse):
+            result = load_database(self.warehouse, processed, self.before_publish)
+        else:
+            progress = LoadProgress(self.warehouse, processed, journal.location_for("load"))
+            result = load_warehouse(self.warehouse, processed, self.before_publish, progress)
         report.table_statuses = result.statuses()
         result.raise_if_rejected()
         return result.statuses()

@@ -34,5 +34,9 @@ class Journal:
         """Note that a stage has finished."""
         self._folder.create_json(self._file(stage), outcome)
 
+    def location_for(self, stage: str) -> str:
+        """A folder in which a stage of this run can note how far it has come."""
+        return self._folder.path_of(f"{self.run:06d}/{stage}")
+
     def _file(self, stage: str) -> str:
         return f"{self.run:06d}/{stage}.json"

@@ -140,6 +140,17 @@ class StoredTable:
                 lambda stored: merge.upsert(stored, rows, keys, update_columns, add_columns),
             )
 
+    def resume(self, record: Mapping[str, Any]) -> Draft | None:
+        """The draft of a ``Draft.record``, which may have been published since.
+
+        There is none if the table has changed in any other way, or if written files are missing.
+        """
+        schema = StructType.fromJson(record["schema"])
+        version = _Version(record["number"], schema, record["paths"], self.properties())
+        draft = Draft(self, version, None)
+        is_current = self.version() == version.number - 1 or draft.is_published()
+        return draft if is_current and draft.record() == record else None
+
     def unused_paths(self, also_keep: Iterable[int] = ()) -> list[str]:
         """What neither the latest version nor those given need, for a retention job to remove."""
         used = {path for number in (None, *also_keep) for path in self._existing(number).paths}
@@ -195,7 +206,7 @@ class Draft:
 
     _table: StoredTable
     _version: _Version
-    _written: OwnFolder
+    _written: OwnFolder | None
 
     @property
     def version(self) -> int:
@@ -208,15 +219,31 @@ class Draft:
 
     def read_written(self) -> DataFrame:
         """Those of them that were written for this draft, without the files that it only keeps."""
-        return self._table._read(_Version(schema=self._version.schema, paths=[self._written.name]))
+        written = self._version.paths[-1:]
+        return self._table._read(_Version(schema=self._version.schema, paths=written))
+
+    def record(self) -> dict[str, Any]:
+        """The draft as plain values, with which another process can ``StoredTable.resume`` it."""
+        return {
+            "number": self.version,
+            "schema": self._version.schema.jsonValue(),
+            "paths": list(self._version.paths),
+            "files_written": len(self._table.folder.names(self._version.paths[-1])),
+        }
+
+    def is_published(self) -> bool:
+        """Whether this is the table's latest version."""
+        latest = self._table._latest()
+        return (latest.number, latest.paths) == (self.version, self._version.paths)
 
     def publish(self, **properties: Any) -> None:
         """Make this the table's content. Fails if the table has changed since it was drafted."""
         self._table._publish(self._version, properties)
 
     def discard(self) -> None:
-        """Remove the files written for a draft that will not be published."""
-        self._written.remove()
+        """Remove the files written for a draft that will not be published. A resumed one's stay."""
+        if self._written:
+            self._written.remove()
 
 
 def _version_file(number: int) -> str:

@@ -19,6 +19,7 @@ from tillstar.plans.summaries import Processed
 from tillstar.session import for_each
 from tillstar.sources.table import Draft
 from tillstar.warehouse import rules, specs
+from tillstar.warehouse.progress import LoadProgress
 from tillstar.warehouse.specs import TableSpec
 from tillstar.warehouse.store import BUILT_WITH, CHECKED_WITH, MONEY_COLUMNS, Warehouse
 
@@ -56,7 +57,10 @@ class _Candidate(NamedTuple):
 
 
 def load_warehouse(
-    warehouse: Warehouse, processed: Processed, before_publish: BeforePublish | None = None
+    warehouse: Warehouse,
+    processed: Processed,
+    before_publish: BeforePublish | None = None,
+    progress: LoadProgress | None = None,
 ) -> LoadResult:
     """Merge the three operational tables, then replace the six analytic ones.
 
@@ -67,23 +71,31 @@ def load_warehouse(
 
     An operational table is checked whole only the first time, and again after a change that did not
     check it. Otherwise the check covers what the delivery wrote, and not the history.
+
+    Given the ``progress`` of a load that was stopped, its checked drafts are published as they are.
     """
     warehouse.create()
     for tables, draft_all, check in (
         (specs.OPERATIONAL, _draft_operational, _broken_rules),
         (specs.ANALYTIC, _draft_analytic, _broken_star_rules),
     ):
-        candidates = draft_all(warehouse, processed)
-        broken_rules = check(candidates)
-        drafts = {spec: candidate.draft for spec, candidate in candidates.items()}
+        drafts = progress.resume(tables) if progress else None
+        broken_rules = {}
+        if not drafts:
+            candidates = draft_all(warehouse, processed)
+            broken_rules = check(candidates)
+            drafts = {spec: candidate.draft for spec, candidate in candidates.items()}
+            if progress and not any(broken_rules.values()):
+                progress.record(drafts)
 
         for position, spec in enumerate(tables):
-            if broken := broken_rules[spec.name]:
+            if broken := broken_rules.get(spec.name):
                 log.error("%s is rejected: it would break %s", spec.name, ", ".join(broken))
                 for unpublished in tables[position:]:
                     drafts[unpublished].discard()
                 return LoadResult(specs.ALL_TABLES[: specs.ALL_TABLES.index(spec)], spec, broken)
-            _publish(spec, drafts, before_publish)
+            if not drafts[spec].is_published():
+                _publish(spec, drafts, before_publish)
     return LoadResult(specs.ALL_TABLES)
 
 
